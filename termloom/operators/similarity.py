@@ -1,0 +1,223 @@
+"""Documents that are alike by the cosine of their unit vectors (``doc, term, weight`` rows).
+
+Comparing every two documents that share a term would compare nearly all of them, through the
+common terms. These steps avoid that and still miss nothing (after Bayardo et al., 2007, and
+Anastasiu and Karypis, 2014):
+
+1. Copies are folded into one vector, and unfolded only in the result.
+2. Terms are ordered from common to rare. An entry's *reach* is the length of its vector up to
+   and including that term. By Cauchy-Schwarz, the shared terms at which two reaches multiply to
+   less than some ``bound`` add less than ``bound`` to the cosine, so they are never joined.
+   Common terms, having little weight and coming first, drop out altogether.
+3. The other shared terms are joined and summed. A pair can reach a threshold only if this
+   *evidence* is at least the threshold less the bound.
+4. The few pairs that remain get their true cosine, over all terms.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from termloom.functions.weights import comparable
+from termloom.operators.graphs import both_ways, connected_components
+from termloom.operators.ordering import with_total_before
+from termloom.operators.skew import hot_keys, repeat_per_salt, salt_rows, salted_join, top_k
+from termloom.workspace import materialize
+
+# The bound as a share of the threshold. Any share below 1 is exact; a higher one joins fewer
+# entries but verifies more pairs.
+_EXACT_BOUND = 0.7
+
+# The approximate search counts on common terms adding far less than they could at worst.
+_APPROXIMATE_BOUND = 1.25
+_APPROXIMATE_EVIDENCE = 0.5
+
+# Absorbs floating-point error in the bounds.
+_SLACK = 1e-6
+
+# A join looks at about this many pairs in the time it takes to shuffle one row.
+_PAIRS_PER_ROW = 50
+
+# A term that survives the bound in more vectors than this marks a crowd of near copies.
+CROWD_SIZE = 1000
+
+
+def _side(entries: DataFrame, suffix: str) -> DataFrame:
+    return entries.withColumnsRenamed(
+        {column: f"{column}_{suffix}" for column in entries.columns if column != "term"}
+    )
+
+
+def _join_in_tiles(
+    left: DataFrame, right: DataFrame, key: str, sizes: DataFrame, salt_by: str
+) -> DataFrame:
+    """A many-to-many join in which a key gets tasks by the square of its ``count`` in ``sizes``."""
+    work = sizes.withColumn("work", F.pow("count", 2) / _PAIRS_PER_ROW)
+    hot = hot_keys(work, [key], "work")
+    salted, repeated = salt_rows(left, hot, [key], salt_by), repeat_per_salt(right, hot, [key])
+    # A stated partition count keeps Spark from merging partitions that are small but costly.
+    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = salted.repartition(n_tasks, key, "_salt")
+    return tiles.join(repeated, [key, "_salt"]).drop("_salt")
+
+
+class _VectorSet:
+    """The distinct vectors, each with an ``id``, stored with their reaches."""
+
+    def __init__(self, vectors: DataFrame):
+        vectors = materialize(vectors)
+        # Two order-free 64-bit hashes: a false match is out of reach even among 10^12 documents.
+        hashes = (F.bit_xor(F.xxhash64(F.lit(i), "term", comparable("weight", 12))) for i in (0, 1))
+        documents = vectors.groupBy("doc").agg(
+            F.array(*hashes).alias("fingerprint"), F.count("*").alias("n_terms")
+        )
+        self.groups = materialize(
+            documents.groupBy("fingerprint", "n_terms")
+            .agg(F.min("doc").alias("doc"), F.count("*").alias("n_copies"))
+            .withColumn("id", F.monotonically_increasing_id())
+        )
+        self.members = salted_join(
+            documents,
+            self.groups.drop("doc"),
+            ["fingerprint", "n_terms"],
+            salt_by="doc",
+            size="n_copies",
+        ).select("doc", "id")
+        frequencies = vectors.groupBy("term").agg(F.count("*").alias("df"))
+        originals = self.groups.select("doc", "id", "n_terms")
+        entries = salted_join(vectors, originals, ["doc"], salt_by="term", size="n_terms")
+        entries = salted_join(entries.drop("doc"), frequencies, ["term"], salt_by="id", size="df")
+        square = F.col("weight") * F.col("weight")
+        summed = with_total_before(entries, ["id"], [F.desc("df"), "term"], square, "before")
+        reach = F.sqrt(F.col("before") + square).alias("reach")
+        self.entries = materialize(summed.select("id", "term", "weight", reach))
+
+    def within_reach(self, bound: float) -> DataFrame:
+        """The entries that can meet ``bound`` with some partner."""
+        return self.entries.where(F.col("reach") >= bound - _SLACK)
+
+    def verify(self, pairs: DataFrame, threshold: float) -> DataFrame:
+        """The ``id_a, id_b`` pairs whose true ``cosine`` meets the threshold at nine decimals."""
+        sizes = self.groups.select("id", "n_terms")
+        sized = pairs.join(_side(sizes, "a"), "id_a").join(_side(sizes, "b"), "id_b")
+        # Only the shorter vector is spelt out; the longer one is probed term by term.
+        swap = F.col("n_terms_a") > F.col("n_terms_b")
+        shorter_first = sized.select(
+            F.when(swap, F.col("id_b")).otherwise(F.col("id_a")).alias("id_a"),
+            F.when(swap, F.col("id_a")).otherwise(F.col("id_b")).alias("id_b"),
+        )
+        weights = self.entries.drop("reach")
+        return materialize(
+            materialize(shorter_first)
+            .join(_side(weights, "a"), "id_a")
+            .join(_side(weights, "b"), ["id_b", "term"])
+            .groupBy("id_a", "id_b")
+            .agg(F.sum(F.col("weight_a") * F.col("weight_b")).alias("cosine"))
+            .where(comparable("cosine") >= comparable(F.lit(threshold)))
+        )
+
+    def copy_links(self) -> DataFrame:
+        """A link from each vector that has copies to itself."""
+        copied = self.groups.where(F.col("n_copies") > 1)
+        return copied.select("id", "id", F.lit(1.0)).toDF("id_a", "id_b", "cosine")
+
+
+def _candidates(index: DataFrame, bound: float, evidence: float) -> DataFrame:
+    """The pairs with enough evidence. Two entries that are both ``settled`` are not joined."""
+    if "settled" not in index.columns:
+        index = index.withColumn("settled", F.lit(False))
+    # A hash collision can only add evidence, and longs join faster than strings.
+    index = index.withColumns({"term": F.xxhash64("term"), "weight": F.abs("weight")})
+    probes = _side(index.where(~F.col("settled")), "a")
+    return (
+        _join_in_tiles(probes, _side(index, "b"), "term", index.groupBy("term").count(), "id_a")
+        .where(F.col("reach_a") * F.col("reach_b") >= bound - _SLACK)
+        .where(F.col("settled_b") | (F.col("id_a") < F.col("id_b")))
+        .groupBy(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"))
+        .agg(F.sum(F.col("weight_a") * F.col("weight_b")).alias("evidence"))
+        .where(F.col("evidence") >= evidence - _SLACK)
+        .drop("evidence")
+    )
+
+
+def similar_pairs(vectors: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """Every ``doc_a < doc_b`` whose ``cosine`` is at least the positive ``threshold``."""
+    distinct, bound = _VectorSet(vectors), _EXACT_BOUND * threshold
+    candidates = _candidates(distinct.within_reach(bound), bound, threshold - bound)
+    links = distinct.verify(candidates, threshold).unionByName(distinct.copy_links())
+    copies = distinct.groups.select(F.col("id").alias("id_b"), F.col("n_copies").alias("count"))
+    halves = salted_join(_side(distinct.members, "a"), links, ["id_a"], salt_by="doc_a")
+    pairs = _join_in_tiles(halves, _side(distinct.members, "b"), "id_b", copies, "doc_a")
+    return pairs.where("id_a != id_b OR doc_a < doc_b").select(
+        F.least("doc_a", "doc_b").alias("doc_a"),
+        F.greatest("doc_a", "doc_b").alias("doc_b"),
+        "cosine",
+    )
+
+
+def nearest_documents(vectors: DataFrame, k: int = 5, threshold: float = 0.2) -> DataFrame:
+    """Up to ``k`` of each ``doc``'s most similar others as ``neighbour``, with the true ``cosine``.
+
+    A pair that owes more than half the threshold to common terms may be missed.
+    """
+    distinct, bound = _VectorSet(vectors), min(_APPROXIMATE_BOUND * threshold, 0.5)
+    candidates = _candidates(distinct.within_reach(bound), bound, _APPROXIMATE_EVIDENCE * threshold)
+    links = both_ways(distinct.verify(candidates, threshold), "id_a", "id_b")
+    # Copies tie, so k + 1 of them serve every document, even one that is among them.
+    stand_ins = top_k(distinct.members, ["id"], ["doc"], k + 1).select(
+        F.col("id").alias("id_b"), F.col("doc").alias("neighbour")
+    )
+    offers = links.unionByName(distinct.copy_links()).join(stand_ins, "id_b")
+    best_first = [comparable("cosine").desc(), "neighbour"]
+    shortlists = top_k(offers, ["id_a"], best_first, k + 1).withColumnRenamed("id_a", "id")
+    offered = salted_join(distinct.members, shortlists, ["id"], salt_by="doc")
+    nearest = top_k(offered.where("doc != neighbour"), ["doc"], best_first, k)
+    return nearest.select("doc", "neighbour", "cosine")
+
+
+def _spanning_links(distinct: _VectorSet, threshold: float, crowd_size: int) -> DataFrame:
+    """Enough ``id_a, id_b`` links to connect whatever all the links would connect.
+
+    The holders of a crowded term are first compared with its heaviest holder. Those that link to
+    it are connected already and skip each other, so a crowd costs linear work.
+    """
+    bound = _EXACT_BOUND * threshold
+    index = distinct.within_reach(bound)
+    crowds = materialize(
+        index.groupBy("term")
+        .agg(F.count("*").alias("size"), F.max_by("id", F.abs("weight")).alias("leader"))
+        .where(F.col("size") > crowd_size)
+    )
+    if crowds.isEmpty():
+        return distinct.verify(_candidates(index, bound, threshold - bound), threshold)
+    led = salted_join(index, crowds, ["term"], salt_by="id", size="size", how="left")
+    spokes = led.where("id != leader").select(F.least("id", "leader"), F.greatest("id", "leader"))
+    stars = distinct.verify(spokes.distinct().toDF("id_a", "id_b"), threshold)
+    followers = both_ways(stars, "id_a", "id_b").toDF("id", "leader", "cosine")
+    marked = led.join(followers, ["id", "leader"], "left").select(
+        *index.columns, F.col("cosine").isNotNull().alias("settled")
+    )
+    candidates = _candidates(materialize(marked), bound, threshold - bound)
+    return stars.unionByName(distinct.verify(candidates, threshold))
+
+
+def document_families(
+    vectors: DataFrame, threshold: float = 0.3, crowd_size: int = CROWD_SIZE
+) -> DataFrame:
+    """``doc, family, family_size``: documents joined by chains of cosines of ``threshold`` or more.
+
+    A family is named after its first document.
+    """
+    distinct = _VectorSet(vectors)
+    links = _spanning_links(distinct, threshold, crowd_size)
+    components = connected_components(links.select("id_a", "id_b")).toDF("id", "component")
+    groups = distinct.groups.join(components, "id", "left").withColumn(
+        "component", F.coalesce("component", "id")
+    )
+    families = groups.groupBy("component").agg(
+        F.min("doc").alias("family"), F.sum("n_copies").alias("family_size")
+    )
+    named = salted_join(groups.drop("doc"), families, ["component"], salt_by="id", size="family_size")
+    documents = salted_join(distinct.members, named, ["id"], salt_by="doc", size="n_copies")
+    return documents.select("doc", "family", "family_size")
