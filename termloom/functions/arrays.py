@@ -24,9 +24,13 @@ def neighbours(items: Column) -> Column:
     )
 
 
+def _positions(width: int) -> Column:
+    return F.sequence(F.lit(0), F.lit(width - 1))
+
+
 def one_hot(position: Column, width: int) -> Column:
-    """A vector with 1 at ``position``, counted from 0; all zeros if the position is null."""
-    return F.array(*(F.when(position == i, 1.0).otherwise(0.0) for i in range(width)))
+    """A vector of zeros with 1 at ``position``, counted from 0."""
+    return F.transform(_positions(width), lambda i: (i == position).cast("double"))
 
 
 def arg_max(vector: Column) -> Column:
@@ -38,6 +42,10 @@ def total(vector: Column) -> Column:
     return F.aggregate(vector, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
+def dot(one: Column | str, other: Column | str) -> Column:
+    return total(F.zip_with(one, other, lambda a, b: a * b))
+
+
 def noise(key: Column | str, width: int) -> Column:
     """A vector spread evenly over -1 to 1 and fixed by ``key``, so a retried task repeats it."""
-    return F.array(*(F.xxhash64(key, F.lit(i)) / 2.0**63 for i in range(width)))
+    return F.transform(_positions(width), lambda i: F.xxhash64(key, i) / 2.0**63)

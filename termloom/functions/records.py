@@ -45,7 +45,7 @@ def two_decimals(value: Column) -> Column:
 
 
 def entry_text(doc: Column, n: Column) -> Column:
-    return F.concat(storable(doc, ENTRY_SEPARATORS), F.lit(":"), n.cast("string"), F.lit(";"))
+    return F.concat(storable(doc, ";"), F.lit(":"), n.cast("string"), F.lit(";"))
 
 
 def entries_of(postings_text: Column | str) -> Column:

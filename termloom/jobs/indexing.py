@@ -9,14 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.functions.records import ENTRY_SEPARATORS, FIELD_SEPARATORS, holds_any
+from termloom.functions.records import ENTRY_SEPARATORS, FIELD_SEPARATORS, LINE_BREAKS, holds_any
 from termloom.operators.index import text_index
-from termloom.operators.stored import check_records, parse_records
+from termloom.operators.stored import (
+    check_records,
+    explode_postings,
+    newest_postings,
+    parse_records,
+)
 from termloom.operators.terms import add_up_counts, count_terms
 from termloom.sources.corpus_folder import read_corpus_lines, read_file_names
 from termloom.sources.filesystem import check_outputs
 from termloom.sources.line_files import read_lines, write_index, write_ranking
-from termloom.sources.reports import refuse_any, write_report
+from termloom.sources.reports import refuse_any, write_report, write_with_report
 
 
 def indexable(corpus: DataFrame) -> DataFrame:
@@ -81,6 +86,20 @@ def index_partial_counts(
     write_report(rejected, output)
 
 
+def merge_runs(
+    index_text: DataFrame, output: str, *, overwrite: bool = False, single_file: bool = False
+) -> None:
+    """Store one index for ``run_id, term, postings_text`` rows, each document from its last run.
+
+    A merged row that a corrupt run has given a line break is set aside.
+    """
+    check_outputs(index_text.sparkSession, [output], overwrite=overwrite)
+    index = text_index(newest_postings(explode_postings(index_text)))
+    broken = holds_any("term", LINE_BREAKS) | holds_any("postings_text", LINE_BREAKS)
+    options = {"overwrite": overwrite, "single_file": single_file}
+    write_with_report(index, broken, write_index, output, **options)
+
+
 def rank_index(
     spark: SparkSession,
     index: str,

@@ -18,16 +18,11 @@ from termloom.operators.terms import count_terms
 from termloom.sources.corpus_folder import read_corpus_lines
 from termloom.sources.filesystem import check_outputs, count_entries
 from termloom.sources.line_files import read_lines, write_term_idf, write_tfidf
-from termloom.sources.reports import refuse_any, write_report
-from termloom.workspace import materialize
+from termloom.sources.reports import refuse_any, write_report, write_with_report
 
 
 def _publish(rows: DataFrame, write: Callable[..., None], output: str, **options) -> None:
-    # The rows are read three times: to sample the sort bounds, to sort and to report.
-    rows = materialize(rows)
-    unstorable = holds_any("doc", FIELD_SEPARATORS)
-    write(rows.where(~unstorable), output, **options)
-    write_report(rows.where(unstorable), output)
+    write_with_report(rows, holds_any("doc", FIELD_SEPARATORS), write, output, **options)
 
 
 def score_corpus(

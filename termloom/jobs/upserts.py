@@ -48,15 +48,14 @@ class PostingsTable:
             "changed_at": F.lit(None).cast("timestamp"),
             "change_id": F.lit(None).cast("long"),
         }
-        self._rows.add(0, counts.withColumns(unversioned))
+        self._rows.append(counts.withColumns(unversioned))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply the changes that are newer than what is stored; quarantine unknown operations.
 
         A merge shows all at once or not at all, and repeating it changes nothing.
         """
-        number = self._rows.last_number() + 1
-        self._quarantine.add(self._quarantine.last_number() + 1, changes.where(~is_known_op()))
+        self._quarantine.append(changes.where(~is_known_op()))
         newer = (
             winning_changes(changes)
             .join(_latest_versions(self._rows.unfolded()), "doc", "left")
@@ -64,7 +63,7 @@ class PostingsTable:
         )
         postings = count_terms(newer.where(is_put()), ["changed_at", "change_id"])
         versions = newer.select("doc", "changed_at", "change_id")
-        self._rows.add(number, postings.unionByName(versions, allowMissingColumns=True))
+        self._rows.append(postings.unionByName(versions, allowMissingColumns=True))
 
     def compact(self) -> None:
         """Store a snapshot without the replaced postings, to keep reads short."""

@@ -39,13 +39,14 @@ def _greatest_gain(lengths: list[float]) -> Column:
     A short text is closest to whichever centre holds it, merely by being part of that centre,
     so moving to the nearest centre alone would hardly leave a random start.
     """
-    gains = []
-    for cluster, length in enumerate(lengths):
-        twice_dot = 2 * F.col("vector")[cluster]
-        staying = length - F.sqrt(F.greatest(length**2 - twice_dot + 1, F.lit(0.0)))
-        joining = F.sqrt(length**2 + twice_dot + 1) - length
-        gains.append(F.when(F.col("cluster_no") == cluster, staying).otherwise(joining))
-    return arg_max(F.array(*gains))
+
+    def gain(length: Column, cluster: Column) -> Column:
+        square, twice_dot = length * length + 1, 2 * F.col("vector")[cluster]
+        staying = length - F.sqrt(F.greatest(square - twice_dot, F.lit(0.0)))
+        joining = F.sqrt(square + twice_dot) - length
+        return F.when(F.col("cluster_no") == cluster, staying).otherwise(joining)
+
+    return arg_max(F.transform(F.lit(lengths), gain))
 
 
 def _refill(state: DataFrame, empty: list[int]) -> Column | None:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.weights import bm25, idf
-from termloom.operators.matching import count_wanted, request_terms
-from termloom.operators.relevance import judged_pairs, request_hits
+from termloom.operators.matching import request_terms, searched_counts
+from termloom.operators.relevance import Search, judged_pairs
 from termloom.operators.terms import document_frequency, text_lengths
 from termloom.workspace import materialize
 
@@ -21,18 +21,19 @@ def pair_features(
 
     Most are shares of what the request could score at best, so they carry over to new requests.
     """
-    wanted = request_terms(requests)
-    counts, lengths = count_wanted(corpus, wanted), materialize(text_lengths(corpus))
+    counts, lengths = searched_counts(corpus, requests), materialize(text_lengths(corpus))
     n_texts, mean_len = lengths.agg(F.count("*"), F.avg("doc_len")).first()
     n, df, doc_len = F.col("n"), F.col("df"), F.col("doc_len")
     rarity = F.greatest(idf(n_docs, df), F.lit(0.0))
     possible = (
-        wanted.join(document_frequency(counts), "term")
+        request_terms(requests)
+        .join(document_frequency(counts), "term")
         .groupBy("query_id")
         .agg(F.sum(rarity).alias("possible"))
     )
     matched = (
-        request_hits(counts, lengths, requests)
+        Search(requests, counts, lengths)
+        .hits()
         .groupBy("query_id", "doc")
         .agg(
             F.sum(1 / F.col("n_slots")).alias("coverage"),

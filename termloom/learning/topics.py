@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.arrays import noise, total
+from termloom.functions.arrays import dot, noise, total
 from termloom.operators.features import unit_vectors
 from termloom.operators.matrix import Links, gram
 from termloom.operators.skew import top_k
@@ -39,9 +39,7 @@ class TopicModel(NamedTuple):
 def _other_factor(links: Links, factor: DataFrame, k: int) -> DataFrame:
     """The least-squares partner of ``factor``, with negative loadings set to 0."""
     inverse = F.lit(np.linalg.pinv(gram(factor, k), rcond=1e-9, hermitian=True).tolist())
-    loadings = F.transform(
-        inverse, lambda row: F.greatest(total(F.zip_with("vector", row, lambda a, b: a * b)), F.lit(0.0))
-    )
+    loadings = F.transform(inverse, lambda row: F.greatest(dot("vector", row), F.lit(0.0)))
     return materialize(links.sums(factor, k).select(links.target, loadings.alias("vector")))
 
 

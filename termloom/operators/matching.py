@@ -29,23 +29,27 @@ def request_terms(requests: DataFrame) -> DataFrame:
     return _slots(requests, distinct_terms_of("text"))
 
 
-def count_wanted(corpus: DataFrame, wanted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The counts of the ``wanted`` terms alone."""
-    return term_counts(tokenize(corpus, by).join(wanted.select("term"), "term", "left_semi"), by)
+def _rules(requests: DataFrame) -> DataFrame:
+    """``request_terms`` and the excluded terms, which have no slot."""
+    excluded = requests.select("query_id", F.explode(terms_of("exclude_text")).alias("term"))
+    return request_terms(requests).unionByName(excluded, allowMissingColumns=True)
+
 
+def searched_counts(corpus: DataFrame, requests: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The counts of only the terms that ``requests`` name, to search text that has no index."""
+    tokens = tokenize(corpus, by).join(_rules(requests).select("term"), "term", "left_semi")
+    return term_counts(tokens, by)
 
-def boolean_search(corpus: DataFrame, requests: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+
+def boolean_search(counts: DataFrame, requests: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``query_id, doc, hits`` for documents with all of a request's terms and no excluded one.
 
     ``hits`` sums the occurrences of the request's terms. Columns in ``by`` tell versions of a
     document apart.
     """
-    excluded = requests.select("query_id", F.explode(terms_of("exclude_text")).alias("term"))
-    rules = request_terms(requests).unionByName(excluded, allowMissingColumns=True)
     has_all, has_no_excluded = F.count("slot") == F.max("n_slots"), F.count("slot") == F.count("*")
     return (
-        count_wanted(corpus, rules, by)
-        .join(rules, "term")
+        counts.join(_rules(requests), "term")
         .groupBy("query_id", *by, "doc")
         .agg(F.sum("n").alias("hits"), (has_all & has_no_excluded).alias("matches"))
         .where("matches")

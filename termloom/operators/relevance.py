@@ -6,23 +6,41 @@ rows were partitioned. The scores themselves are returned unrounded.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.weights import bm25, comparable, idf
-from termloom.operators.matching import count_wanted, request_terms
+from termloom.operators.matching import request_terms, searched_counts
 from termloom.operators.skew import salted_join, top_k
-from termloom.operators.terms import document_frequency, text_lengths
+from termloom.operators.terms import document_frequency, document_lengths, text_lengths
 
 
-def request_hits(counts: DataFrame, lengths: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each request's terms with their postings, ``df`` and the ``doc_len`` from ``lengths``.
+@dataclass(frozen=True)
+class Search:
+    """What ranking needs: the ``counts`` of the requested terms and all document ``lengths``."""
 
-    ``counts`` must be complete for the searched terms; other terms are not needed.
-    """
-    sized = salted_join(counts, lengths.select("doc", "doc_len"), ["doc"], salt_by="term")
-    wanted = request_terms(requests).join(document_frequency(counts), "term")
-    return salted_join(sized, wanted, ["term"], salt_by="doc", size="df")
+    requests: DataFrame
+    counts: DataFrame
+    lengths: DataFrame
+
+    @classmethod
+    def in_text(cls, corpus: DataFrame, requests: DataFrame) -> Search:
+        """Search a corpus that has no index, shuffling nothing of its other terms."""
+        return cls(requests, searched_counts(corpus, requests), text_lengths(corpus))
+
+    @classmethod
+    def in_counts(cls, counts: DataFrame, requests: DataFrame) -> Search:
+        """Search complete counts, such as a stored postings table, without the text."""
+        requested = counts.join(request_terms(requests), "term", "left_semi")
+        return cls(requests, requested, document_lengths(counts).select("doc", "doc_len"))
+
+    def hits(self) -> DataFrame:
+        """Each request's terms with their postings, ``df`` and ``doc_len``."""
+        sized = salted_join(self.counts, self.lengths, ["doc"], salt_by="term")
+        wanted = request_terms(self.requests).join(document_frequency(self.counts), "term")
+        return salted_join(sized, wanted, ["term"], salt_by="doc", size="df")
 
 
 def _summed(hits: DataFrame, weight: Column) -> DataFrame:
@@ -33,27 +51,21 @@ def _best(candidates: DataFrame, k: int) -> DataFrame:
     return top_k(candidates, ["query_id"], [comparable("score").desc(), "doc"], k)
 
 
-def tfidf_scores(corpus: DataFrame, requests: DataFrame, n_docs: int) -> DataFrame:
+def tfidf_scores(search: Search, n_docs: int) -> DataFrame:
     """``query_id, doc, score``: the summed TF-IDF of every document with any requested term."""
-    counts = count_wanted(corpus, request_terms(requests))
-    hits = request_hits(counts, text_lengths(corpus), requests)
-    return _summed(hits, F.col("n") / F.col("doc_len") * idf(n_docs, F.col("df")))
+    return _summed(search.hits(), F.col("n") / F.col("doc_len") * idf(n_docs, F.col("df")))
 
 
-def tfidf_search(corpus: DataFrame, requests: DataFrame, n_docs: int, k: int = 10) -> DataFrame:
-    """Each request's ``k`` best documents by summed TF-IDF."""
-    best = _best(tfidf_scores(corpus, requests, n_docs), k)
-    return best.select("query_id", "place", "doc", "score")
+def bm25_scores(search: Search) -> DataFrame:
+    """The same by BM25, for which the corpus is the documents that have any term."""
+    size = search.lengths.agg(F.struct(F.count("*").alias("n"), F.avg("doc_len").alias("mean")))
+    weight = bm25(F.col("n"), F.col("doc_len"), F.col("df"), F.col("size.n"), F.col("size.mean"))
+    return _summed(search.hits().withColumn("size", size.scalar()), weight)
 
 
-def bm25_search(corpus: DataFrame, requests: DataFrame, k: int = 10) -> DataFrame:
-    """Each request's ``k`` best documents by BM25, over the documents that have any term."""
-    lengths = text_lengths(corpus)
-    size = lengths.agg(F.struct(F.count("*").alias("n"), F.avg("doc_len").alias("mean"))).scalar()
-    hits = request_hits(count_wanted(corpus, request_terms(requests)), lengths, requests)
-    weight = bm25(F.col("n"), F.col("doc_len"), F.col("df"), F.col("size.n"), F.col("size.mean"))
-    best = _best(_summed(hits.withColumn("size", size), weight), k)
-    return best.select("query_id", "place", "doc", "score")
+def best_documents(candidates: DataFrame, k: int = 10) -> DataFrame:
+    """Each request's ``k`` candidates with the highest ``score``."""
+    return _best(candidates, k).select("query_id", "place", "doc", "score")
 
 
 def expand_queries(

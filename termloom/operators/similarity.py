@@ -27,11 +27,11 @@ from termloom.workspace import materialize
 
 # The bound as a share of the threshold. Any share below 1 is exact; a higher one joins fewer
 # entries but verifies more pairs.
-_EXACT_BOUND = 0.7
+_EXACT_BOUND = 0.9
 
-# The approximate search counts on common terms adding far less than they could at worst.
-_APPROXIMATE_BOUND = 1.25
-_APPROXIMATE_EVIDENCE = 0.5
+# The approximate search takes the threshold itself as the bound, so every true pair is joined,
+# but asks for this share of it as evidence: common terms add far less than they could at worst.
+_APPROXIMATE_EVIDENCE = 0.25
 
 # Absorbs floating-point error in the bounds.
 _SLACK = 1e-6
@@ -159,10 +159,10 @@ def similar_pairs(vectors: DataFrame, threshold: float = 0.3) -> DataFrame:
 def nearest_documents(vectors: DataFrame, k: int = 5, threshold: float = 0.2) -> DataFrame:
     """Up to ``k`` of each ``doc``'s most similar others as ``neighbour``, with the true ``cosine``.
 
-    A pair that owes more than half the threshold to common terms may be missed.
+    A pair that owes nearly all of its cosine to common terms may be missed.
     """
-    distinct, bound = _VectorSet(vectors), min(_APPROXIMATE_BOUND * threshold, 0.5)
-    candidates = _candidates(distinct.within_reach(bound), bound, _APPROXIMATE_EVIDENCE * threshold)
+    distinct, evidence = _VectorSet(vectors), _APPROXIMATE_EVIDENCE * threshold
+    candidates = _candidates(distinct.within_reach(threshold), threshold, evidence)
     links = both_ways(distinct.verify(candidates, threshold), "id_a", "id_b")
     # Copies tie, so k + 1 of them serve every document, even one that is among them.
     stand_ins = top_k(distinct.members, ["id"], ["doc"], k + 1).select(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.weights import idf
+from termloom.workspace import materialize
 
 # HyperLogLog registers, as powers of two: standard errors of about 1.1% and 0.4%.
 _DOCUMENT_REGISTERS = 13
@@ -16,7 +17,7 @@ _VOCABULARY_REGISTERS = 16
 _COUNT_MIN_DEPTH = 4
 _COUNT_MIN_WIDTH = 1 << 16
 
-# Scan tasks whose frequent-item summaries one task merges on the way to the final merge.
+# Scan tasks whose frequent-item summaries one task merges.
 _MERGE_FAN_IN = 1024
 
 
@@ -52,26 +53,23 @@ def estimate_vocabulary(summaries: DataFrame) -> DataFrame:
 def heavy_hitters(tokens: DataFrame, one_in: int = 1000) -> DataFrame:
     """``term, cf_estimate, n_tokens`` for every term that is at least one in ``one_in`` words.
 
-    No term below half that share is reported. Only frequent-item summaries are shuffled. They
-    track ``20 * one_in`` terms, which keeps every error below a quarter of the share, so cutting
-    at three quarters of it meets both bounds.
+    No term below half that share is reported. Only frequent-item summaries are shuffled, and each
+    group of scan tasks merges its own. A summary is off by less than a ninth of the share, and
+    passing on only its leading terms loses at most an eighth. Together that is under a quarter,
+    so cutting at three quarters of the share meets both bounds.
     """
-    tracked = 20 * one_in
-    merged = (
+    leaders = F.expr(f"approx_top_k(term, {8 * one_in:d}, {20 * one_in:d})")
+    summaries = materialize(
         tokens.withColumn("tasks", F.floor(F.spark_partition_id() / _MERGE_FAN_IN))
         .groupBy("tasks")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(term, {tracked:d})").alias("summary"),
-            F.count("*").alias("n_tokens"),
-        )
-        .agg(
-            F.expr(f"approx_top_k_combine(summary, {tracked:d})").alias("summary"),
-            F.sum("n_tokens").alias("n_tokens"),
-        )
+        .agg(leaders.alias("leaders"), F.count("*").alias("n_tokens"))
     )
-    leaders = F.inline(F.expr(f"approx_top_k_estimate(summary, {2 * one_in:d})"))
-    return merged.select(leaders.alias("term", "cf_estimate"), "n_tokens").where(
-        F.col("cf_estimate") >= 0.75 * F.col("n_tokens") / one_in
+    return (
+        summaries.select(F.inline("leaders").alias("term", "n"))
+        .groupBy("term")
+        .agg(F.sum("n").alias("cf_estimate"))
+        .withColumn("n_tokens", summaries.agg(F.sum("n_tokens")).scalar())
+        .where(F.col("cf_estimate") >= 0.75 * F.col("n_tokens") / one_in)
     )
 
 

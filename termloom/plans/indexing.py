@@ -6,22 +6,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from termloom.functions.records import two_decimals
 from termloom.jobs import indexing
 from termloom.operators import index, positions, posting_layouts
 from termloom.operators.ranking import with_places
-from termloom.operators.stored import explode_postings, newest_postings, split_records
+from termloom.operators.stored import split_records
 from termloom.operators.terms import as_corpus
 from termloom.plans import sql
-from termloom.plans.inputs import archived_index, corpus_counts, line_folder, text_folder
+from termloom.plans.inputs import archived_index, corpus_counts, run_on_lines, text_folder
 from termloom.sources.corpus_folder import read_corpus
 from termloom.sources.filesystem import check_outputs
-from termloom.sources.line_files import read_lines, read_ranking, write_index
+from termloom.sources.line_files import read_lines, read_ranking
+from termloom.sources.reports import read_report
 from termloom.sources.tables import Tables, store_table
 from termloom.workspace import materialize, new_path
 
 
-def index_as_written(spark: SparkSession, path: str) -> DataFrame:
+def _as_written(spark: SparkSession, path: str) -> DataFrame:
     """The three text fields of a stored index: ``term, avg_text, postings``."""
     fields = split_records(read_lines(spark, path), "index")
     return fields.withColumnRenamed("postings_text", "postings")
@@ -33,7 +36,7 @@ def inverted_index(
     """Store the index of ``corpus_lines``: each term's mean count and posting list."""
     output = output or new_path(spark, "index")
     indexing.index_corpus(Tables(spark, data_dir).corpus(), output, **options)
-    return index_as_written(spark, output)
+    return _as_written(spark, output)
 
 
 INVERTED_INDEX_SQL = sql.text_index(sql.INDEXABLE_COUNTS)
@@ -45,7 +48,7 @@ def folder_inverted_index(
     """Restore ``raw_files`` to a folder and store that folder's index."""
     output = output or new_path(spark, "index")
     indexing.index_folder(spark, text_folder(Tables(spark, data_dir)), output, **options)
-    return index_as_written(spark, output)
+    return _as_written(spark, output)
 
 
 def read_corpus_folder(
@@ -63,7 +66,7 @@ def index_from_partial_counts(
     output = output or new_path(spark, "index")
     pieces = Tables(spark, data_dir).read_spread("partial_counts")
     indexing.index_partial_counts(pieces, output, **options)
-    return index_as_written(spark, output)
+    return _as_written(spark, output)
 
 
 INDEX_FROM_PARTIAL_COUNTS_SQL = sql.text_index(sql.SOUND_PARTIAL_COUNTS)
@@ -74,15 +77,12 @@ def merge_index_runs(
 ) -> DataFrame:
     """Store one index for all runs of ``index_lines``, each document as its newest run saw it."""
     output = output or new_path(spark, "index")
-    counts = newest_postings(explode_postings(archived_index(Tables(spark, data_dir))))
-    write_index(index.text_index(counts), output, **options)
-    return index_as_written(spark, output)
+    indexing.merge_runs(archived_index(Tables(spark, data_dir)), output, **options)
+    set_aside = read_report(spark, output).withColumn("avg_freq", two_decimals(F.col("avg_freq")))
+    return _as_written(spark, output).union(set_aside)
 
 
-MERGE_INDEX_RUNS_SQL = sql.text_index(f"""(
-    SELECT doc, term, max(n) AS n
-    FROM (FROM {sql.STORED_POSTINGS} QUALIFY run_id = max(run_id) OVER (PARTITION BY doc))
-    GROUP BY ALL)""")
+MERGE_INDEX_RUNS_SQL = sql.text_index(sql.NEWEST_POSTINGS)
 
 
 def term_ranking(
@@ -109,17 +109,11 @@ TERM_RANKING_SQL = f"""
 
 
 def stored_index_ranking(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    *,
-    strict: bool = False,
-    **options,
+    spark: SparkSession, data_dir: str, output: str | None = None, **options
 ) -> DataFrame:
-    """Restore ``index_lines`` to a folder and rank its lines by their stored mean."""
+    """Restore ``index_lines`` to a folder and rank its lines; ``strict=True`` refuses bad ones."""
     output = output or new_path(spark, "ranking")
-    stored = line_folder(Tables(spark, data_dir), "index_lines", strict=strict)
-    indexing.rank_index(spark, stored, output, strict=strict, **options)
+    run_on_lines(indexing.rank_index, Tables(spark, data_dir), "index_lines", output, **options)
     return with_places(read_ranking(spark, output, avg_type="float"))
 
 

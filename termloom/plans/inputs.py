@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -12,10 +12,10 @@ from termloom.operators.stored import split_records
 from termloom.operators.terms import count_terms
 from termloom.operators.vocabulary import with_month
 from termloom.sources.archive import unpack_files
-from termloom.sources.line_files import restore_lines
+from termloom.sources.line_files import not_lines, restore_lines
 from termloom.sources.reports import refuse_any, write_report
 from termloom.sources.tables import Tables
-from termloom.workspace import new_path, scratch_path
+from termloom.workspace import scratch_path
 
 
 def corpus_counts(tables: Tables) -> DataFrame:
@@ -46,15 +46,30 @@ def text_folder(tables: Tables) -> str:
     return folder
 
 
-def line_folder(tables: Tables, name: str, by: Sequence[str] = (), *, strict: bool = False) -> str:
-    """A folder of part files that hold the lines of table ``name``.
+def line_folder(tables: Tables, name: str, by: Sequence[str] = ()) -> str:
+    """A folder of part files that hold the lines of table ``name``."""
+    folder = scratch_path(tables.spark, name)
+    restore_lines(tables.read_spread(name), folder, by)
+    return folder
+
 
-    A null or a value with a line break is no line. Such rows are reported with the folder, or
-    refused if ``strict``.
+def run_on_lines(
+    job: Callable[..., None],
+    tables: Tables,
+    name: str,
+    output: str,
+    by: Sequence[str] = (),
+    *,
+    strict: bool = False,
+    **options,
+) -> None:
+    """Run a folder-to-folder ``job`` on table ``name``.
+
+    The rows that no file can hold as a line are treated like the job's malformed lines: they
+    are added to its report, or refused if ``strict``.
     """
-    folder = new_path(tables.spark, name)
-    not_lines = restore_lines(tables.read_spread(name), folder, by)
+    rejected = not_lines(tables.read(name), by)
     if strict:
-        refuse_any(not_lines)
-    write_report(not_lines, folder)
-    return folder
+        refuse_any(rejected)
+    job(tables.spark, line_folder(tables, name, by), output, strict=strict, **options)
+    write_report(rejected, output)

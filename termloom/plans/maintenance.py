@@ -9,6 +9,7 @@ from termloom.operators import changes
 from termloom.operators.scoring import score_counts
 from termloom.plans import sql
 from termloom.plans.inputs import corpus_counts
+from termloom.sources.segments import SegmentedTable
 from termloom.sources.tables import Tables, store_table
 from termloom.workspace import materialize, new_path
 
@@ -31,13 +32,15 @@ INDEX_UPSERT_SQL = f"FROM {_CHANGED_COUNTS}"
 
 
 def tfidf_after_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replace the scores table whole: one changed file can move the IDF of every other."""
+    """Replace the scores table whole and at once: one changed file can move every IDF."""
     tables = Tables(spark, data_dir)
     winners = changes.winning_changes(tables.read("file_changes"))
     n_docs = changes.apply_to_listing(tables.read("corpus_entries"), winners).count()
     counts = materialize(changes.apply_to_counts(corpus_counts(tables), winners))
-    scores = score_counts(counts, n_docs).select("doc", "term", "tfidf")
-    return store_table(scores, output or new_path(spark, "scores"), overwrite=True)
+    output = output or new_path(spark, "scores")
+    table = SegmentedTable(spark, output, "doc string, term string, tfidf double")
+    table.replace(score_counts(counts, n_docs).select("doc", "term", "tfidf"))
+    return table.read()
 
 
 TFIDF_AFTER_CHANGES_SQL = f"""

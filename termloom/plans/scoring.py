@@ -16,7 +16,7 @@ from termloom.operators.ranking import preview, rank_order
 from termloom.operators.stored import split_records
 from termloom.operators.terms import as_corpus, average_frequency, corpus_size, count_terms
 from termloom.plans import sql
-from termloom.plans.inputs import corpus_counts, line_folder, text_folder
+from termloom.plans.inputs import corpus_counts, run_on_lines, text_folder
 from termloom.sources.filesystem import check_outputs
 from termloom.sources.line_files import read_lines, read_tfidf
 from termloom.sources.tables import Tables, store_table
@@ -68,17 +68,11 @@ TERM_IDF_STAGE_SQL = f"SELECT doc, term, n, idf FROM {sql.SCORES} WHERE {sql.FIT
 
 
 def score_stored_term_idf(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    *,
-    strict: bool = False,
-    **options,
+    spark: SparkSession, data_dir: str, output: str | None = None, **options
 ) -> DataFrame:
-    """Restore ``term_idf_lines`` to a folder per run and store each run's scores."""
+    """Restore ``term_idf_lines`` to a folder per run and score each; this job can be ``strict``."""
     tables, output = Tables(spark, data_dir), output or new_path(spark, "scores")
-    intermediate = line_folder(tables, "term_idf_lines", ["run_id"], strict=strict)
-    jobs.score_intermediate(spark, intermediate, output, strict=strict, **options)
+    run_on_lines(jobs.score_intermediate, tables, "term_idf_lines", output, ["run_id"], **options)
     scores = read_tfidf(spark, output)
     run_id = F.col("run_id") if "run_id" in scores.columns else F.lit(None)
     return scores.select(run_id.cast("long").alias("run_id"), "doc", "term", "tfidf")

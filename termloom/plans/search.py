@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.operators import matching, relevance, suggestions
+from termloom.operators.stored import explode_postings, newest_postings
 from termloom.operators.terms import document_frequency
 from termloom.plans import sql
-from termloom.plans.inputs import corpus_counts, corpus_scores
+from termloom.plans.inputs import archived_index, corpus_counts, corpus_scores
 from termloom.sources.tables import Tables
 from termloom.workspace import materialize
 
@@ -20,7 +21,8 @@ _SUMMED_TFIDF = f"""(
 def boolean_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold all of a search's terms and none of its excluded ones."""
     tables = Tables(spark, data_dir)
-    return matching.boolean_search(tables.corpus(), tables.read("search_requests"))
+    requests = tables.read("search_requests")
+    return matching.boolean_search(matching.searched_counts(tables.corpus(), requests), requests)
 
 
 BOOLEAN_SEARCH_SQL = sql.boolean_matches(sql.COUNTS, "doc")
@@ -82,8 +84,8 @@ SEARCH_SNIPPETS_SQL = f"""
 def tfidf_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search's ten best documents by summed TF-IDF."""
     tables = Tables(spark, data_dir)
-    requests = tables.read("search_requests")
-    return relevance.tfidf_search(tables.corpus(), requests, tables.n_entries())
+    search = relevance.Search.in_text(tables.corpus(), tables.read("search_requests"))
+    return relevance.best_documents(relevance.tfidf_scores(search, tables.n_entries()))
 
 
 TFIDF_SEARCH_SQL = f"""
@@ -93,13 +95,15 @@ TFIDF_SEARCH_SQL = f"""
 def bm25_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search's ten best documents by BM25, which damps repeats and allows for length."""
     tables = Tables(spark, data_dir)
-    return relevance.bm25_search(tables.corpus(), tables.read("search_requests"))
+    search = relevance.Search.in_text(tables.corpus(), tables.read("search_requests"))
+    return relevance.best_documents(relevance.bm25_scores(search))
 
 
-BM25_SEARCH_SQL = f"""
+def _best_by_bm25(counted: str) -> str:
+    return f"""
     WITH postings AS (
         SELECT *, count(DISTINCT doc) OVER () AS n_docs, sum(n) OVER () AS n_tokens
-        FROM {sql.SCORES}),
+        FROM {sql.scores(counted)}),
     candidates AS (
         SELECT query_id, doc, sum(ln(1 + (n_docs - df + 0.5) / (df + 0.5)) * 2.2 * n
                                   / (n + 1.2 * (0.25 + 0.75 * len / (n_tokens / n_docs)))) AS score
@@ -107,6 +111,20 @@ BM25_SEARCH_SQL = f"""
     SELECT query_id, place, doc, score FROM {sql.best("candidates", "query_id", _BY_SCORE, 10)}"""
 
 
+BM25_SEARCH_SQL = _best_by_bm25(sql.COUNTS)
+
+
+def stored_index_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each search's ten best archived documents by BM25, from the merged ``index_lines`` alone."""
+    tables = Tables(spark, data_dir)
+    counts = materialize(newest_postings(explode_postings(archived_index(tables))))
+    search = relevance.Search.in_counts(counts, tables.read("search_requests"))
+    return relevance.best_documents(relevance.bm25_scores(search))
+
+
+STORED_INDEX_SEARCH_SQL = _best_by_bm25(sql.NEWEST_POSTINGS)
+
+
 def query_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five further terms for each search, drawn from its ten best documents."""
     tables = Tables(spark, data_dir)
@@ -126,10 +144,9 @@ QUERY_EXPANSION_SQL = f"""
 def search_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well TF-IDF orders each search's documents in ``relevance_labels``: DCG and NDCG."""
     tables = Tables(spark, data_dir)
-    requests = tables.read("search_requests")
-    candidates = relevance.tfidf_scores(tables.corpus(), requests, tables.n_entries())
-    judged = relevance.judged_pairs(tables.read("relevance_labels"), requests)
-    return relevance.search_quality(candidates, judged)
+    search = relevance.Search.in_text(tables.corpus(), tables.read("search_requests"))
+    judged = relevance.judged_pairs(tables.read("relevance_labels"), search.requests)
+    return relevance.search_quality(relevance.tfidf_scores(search, tables.n_entries()), judged)
 
 
 SEARCH_QUALITY_SQL = f"""

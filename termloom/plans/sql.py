@@ -138,6 +138,11 @@ STORED_ENTRIES = """(
 
 STORED_POSTINGS = f"(SELECT run_id, term, doc, n FROM {STORED_ENTRIES} WHERE n IS NOT NULL)"
 
+NEWEST_POSTINGS = f"""(
+    SELECT doc, term, max(n) AS n
+    FROM (FROM {STORED_POSTINGS} QUALIFY run_id = max(run_id) OVER (PARTITION BY doc))
+    GROUP BY ALL)"""
+
 SOUND_PARTIAL_COUNTS = rf"""(
     SELECT doc, term, sum(n)::BIGINT AS n FROM partial_counts
     WHERE n >= 1 AND {FITS_A_POSTING} AND NOT regexp_matches(term, '[\t\r\n]') GROUP BY ALL)"""

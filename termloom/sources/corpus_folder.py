@@ -13,6 +13,13 @@ from pyspark.sql import functions as F
 
 from termloom.sources.filesystem import literal_pattern
 
+# Spark skips most hidden names by itself, but not those that look like a partition, as in "_a=b".
+_VISIBLE = "[!_.]*"
+
+# The extensions by which Spark unpacks a file.
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+_BYTE_ORDER_MARK_SIZE = 3
+
 
 def _decoded(name: Column) -> Column:
     """Spark reports names as parts of a URI, in which ``+`` stands for itself."""
@@ -26,9 +33,13 @@ def _tagged(lines: DataFrame) -> DataFrame:
     )
 
 
+def _scan(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
+    return spark.read.load(literal_pattern(folder), file_format, pathGlobFilter=_VISIBLE)
+
+
 def read_corpus_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One ``doc, text`` row per line. Files without lines leave no trace."""
-    return _tagged(spark.read.text(literal_pattern(folder)))
+    return _tagged(_scan(spark, folder, "text"))
 
 
 def read_file_names(lines: DataFrame) -> DataFrame:
@@ -48,7 +59,13 @@ def read_file_names(lines: DataFrame) -> DataFrame:
 def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """One ``doc, text`` row per line, and one with null text for each file without lines."""
     lines = read_corpus_lines(spark, folder)
-    lineless = read_file_names(lines).join(lines.select("doc").distinct(), "doc", "left_anti")
+    # A plain file's size tells that it has lines. Only the others are opened to find out.
+    name, size = F.col("_metadata.file_name"), F.col("_metadata.file_size")
+    in_doubt = (size <= _BYTE_ORDER_MARK_SIZE) | name.rlike(_COMPRESSED)
+    by_size = _scan(spark, folder, "binaryFile").where(~in_doubt).select(_decoded(name))
+    by_content = _scan(spark, folder, "text").where(in_doubt).select(_decoded(name)).distinct()
+    with_lines = by_size.union(by_content).toDF("doc")
+    lineless = read_file_names(lines).join(with_lines, "doc", "left_anti")
     return lines.unionByName(lineless, allowMissingColumns=True)
 
 
@@ -56,4 +73,4 @@ def watch_corpus(spark: SparkSession, folder: str, files_per_batch: int = 100_00
     """The lines of the files that arrive in ``folder``, as a stream. A file is read once, whole."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # A file that is moved in keeps its old time stamp; by default Spark would ignore it.
-    return _tagged(reader.option("maxFileAge", "36500d").text(folder))
+    return _tagged(reader.option("maxFileAge", "36500d").text(folder, pathGlobFilter=_VISIBLE))

@@ -60,18 +60,28 @@ def write_lines(
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``line`` rows of all part files, with a column for each level of ``name=value``."""
-    return spark.read.text(filesystem.literal_pattern(path)).withColumnRenamed("value", "line")
+    """The ``line`` rows of all part files, with a text column for each level of ``name=value``."""
+    scan = spark.read.text(filesystem.literal_pattern(path))
+    levels = (F.col(name).cast("string") for name in scan.columns if name != "value")
+    return scan.select(F.col("value").alias("line"), *levels)
 
 
-def restore_lines(lines: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
-    """Write a table of archived lines back to a folder; return the rows no file can hold."""
-    is_one_line = F.col("line").isNotNull() & ~records.holds_any("line", records.LINE_BREAKS)
-    write_lines(lines.where(is_one_line), F.col("line"), path, by=by)
-    return lines.where(~is_one_line).select("line", *by, F.lit("not_a_line").alias("reason"))
+def _is_one_line() -> Column:
+    return F.col("line").isNotNull() & ~records.holds_any("line", records.LINE_BREAKS)
 
 
-def _name(column: str) -> Column:
+def restore_lines(lines: DataFrame, path: str, by: Sequence[str] = ()) -> None:
+    """Write a table of archived lines back to a folder, all but its ``not_lines``."""
+    write_lines(lines.where(_is_one_line()), F.col("line"), path, by=by)
+
+
+def not_lines(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The archived rows that are null or hold a line break, shaped like other rejected lines."""
+    levels = (F.col(name).cast("string") for name in by)
+    return lines.where(~_is_one_line()).select("line", *levels, F.lit("not_a_line").alias("reason"))
+
+
+def _text(column: str) -> Column:
     return records.storable(F.col(column), records.FIELD_SEPARATORS)
 
 
@@ -84,25 +94,25 @@ def write_index(index: DataFrame, path: str, **options) -> None:
     if "postings_text" not in index.columns:
         entries = F.transform("postings", lambda each: records.entry_text(each["doc"], each["n"]))
         index = index.withColumn("postings_text", F.array_join(entries, "")).drop("postings")
-    line = _line(_name("term"), records.two_decimals(F.col("avg_freq")), F.col("postings_text"))
+    line = _line(_text("term"), records.two_decimals(F.col("avg_freq")), _text("postings_text"))
     write_lines(index, line, path, ["term"], **options)
 
 
 def write_ranking(ranking: DataFrame, path: str, **options) -> None:
     """Write ``term, avg_freq``, the mean in its shortest form: ``1.5``, ``2.0``."""
-    line = _line(_name("term"), F.col("avg_freq").cast("float"))
+    line = _line(_text("term"), F.col("avg_freq").cast("float"))
     write_lines(ranking, line, path, rank_order(), **options)
 
 
 def write_term_idf(term_idf: DataFrame, path: str, **options) -> None:
     """Write ``doc, term, n, idf`` at full precision."""
-    line = _line(_name("doc"), _name("term"), F.col("n"), F.col("idf"))
+    line = _line(_text("doc"), _text("term"), F.col("n"), F.col("idf"))
     write_lines(term_idf, line, path, ["term", "doc"], **options)
 
 
 def write_tfidf(scores: DataFrame, path: str, **options) -> None:
     """Write ``doc, term, tfidf`` at full precision."""
-    line = _line(_name("doc"), _name("term"), F.col("tfidf"))
+    line = _line(_text("doc"), _text("term"), F.col("tfidf"))
     write_lines(scores, line, path, ["doc", "term"], **options)
 
 

@@ -6,9 +6,12 @@ output replaces its report too.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from termloom.sources.filesystem import literal_pattern
+from termloom.workspace import materialize
 
 _REPORT = "_set_aside"
 
@@ -18,7 +21,18 @@ class MalformedInputError(ValueError):
 
 
 def write_report(set_aside: DataFrame, output: str) -> None:
-    set_aside.write.parquet(f"{output}/{_REPORT}")
+    """Add rows to the report of an output that has just been written."""
+    set_aside.write.mode("append").parquet(f"{output}/{_REPORT}")
+
+
+def write_with_report(
+    rows: DataFrame, set_aside: Column, write: Callable[..., None], output: str, **options
+) -> None:
+    """Report the rows for which ``set_aside`` holds and ``write`` the others."""
+    # The rows are read three times: to sample the sort bounds, to sort and to report.
+    rows = materialize(rows)
+    write(rows.where(~set_aside), output, **options)
+    write_report(rows.where(set_aside), output)
 
 
 def read_report(spark: SparkSession, output: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,9 @@ class SegmentedTable:
     """Each update is a *segment* folder; reading applies ``fold`` to the rows of all of them.
 
     A folder counts only once its write has committed (``_SUCCESS``), so readers never see half
-    an update, and an update costs its own size rather than the table's. There must be one writer
-    at a time. Nothing is ever deleted: after ``compact``, the folders that the snapshot replaces
-    may be removed by their owner.
+    an update, and an update costs its own size rather than the table's. A *snapshot* folder
+    stands for everything up to its number. There must be one writer at a time. Nothing is ever
+    deleted: unfinished folders and those older than a snapshot are left for their owner to remove.
     """
 
     def __init__(
@@ -30,50 +31,55 @@ class SegmentedTable:
         self.schema = schema
         self.fold = fold
 
-    def _folder(self, kind: str, number: int) -> str:
-        return f"{self.path}/{kind}-{number:010d}"
-
-    def _finished(self, kind: str, up_to: int | None = None) -> list[int]:
+    def _finished(self, kind: str) -> dict[int, str]:
         markers = filesystem.find(self.spark, self.path, f"{kind}-*/_SUCCESS")
-        numbers = (int(marker.split("/")[-2].rpartition("-")[2]) for marker in markers)
-        return sorted(number for number in numbers if up_to is None or number <= up_to)
+        folders = (marker.removesuffix("/_SUCCESS") for marker in markers)
+        return {int(folder.split("-")[-2]): folder for folder in folders}
 
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
         return reader.parquet(*map(filesystem.literal_pattern, folders))
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(folder)
+    def _write(self, kind: str, number: int, rows: DataFrame) -> None:
+        # Each attempt has a folder of its own, so a failed one cannot mix with its retry.
+        folder = f"{self.path}/{kind}-{number:010d}-{uuid.uuid4().hex}"
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
 
     def last_number(self) -> int:
         """The number of the latest finished update, or -1 if there is none."""
-        return max(self._finished("*"), default=-1)
+        return max(self._finished("{segment,snapshot}"), default=-1)
 
     def add(self, number: int, rows: DataFrame) -> None:
         """Store ``rows`` as update ``number``, unless the table has come that far already."""
         if number > self.last_number():
-            self._write(rows, self._folder("segment", number))
+            self._write("segment", number, rows)
+
+    def append(self, rows: DataFrame) -> None:
+        """Store ``rows`` as the next update."""
+        self._write("segment", self.last_number() + 1, rows)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table. Until they are all written, readers get the old one."""
+        self._write("snapshot", self.last_number() + 1, rows)
+
+    def compact(self) -> None:
+        """Store the folded table as a snapshot, from which later reads start."""
+        number = self.last_number()
+        if number >= 0 and number not in self._finished("snapshot"):
+            self._write("snapshot", number, self.read(number))
 
     def segment(self, number: int) -> DataFrame:
         """The rows of one finished update."""
-        return self._scan([self._folder("segment", number)])
+        return self._scan([self._finished("segment")[number]])
 
     def unfolded(self, up_to: int | None = None) -> DataFrame:
         """The stored rows as they are: the latest snapshot and the segments after it."""
-        snapshot = max(self._finished("snapshot", up_to), default=-1)
-        segments = [number for number in self._finished("segment", up_to) if number > snapshot]
-        folders = [self._folder("segment", number) for number in segments]
-        if snapshot >= 0:
-            folders.append(self._folder("snapshot", snapshot))
-        return self._scan(folders)
+        last = self.last_number() if up_to is None else up_to
+        snapshots, segments = self._finished("snapshot"), self._finished("segment")
+        base = max((number for number in snapshots if number <= last), default=-1)
+        later = [folder for number, folder in segments.items() if base < number <= last]
+        return self._scan([snapshots[base], *later] if base >= 0 else later)
 
     def read(self, up_to: int | None = None) -> DataFrame:
         """The table after update ``up_to``; by default, after the latest."""
         return self.fold(self.unfolded(up_to))
-
-    def compact(self) -> None:
-        """Store the folded table as a snapshot, from which later reads start."""
-        number = self.last_number()
-        if number >= 0 and number not in self._finished("snapshot"):
-            self._write(self.read(number), self._folder("snapshot", number))

@@ -6,6 +6,8 @@ to arrive. Repeated deliveries are recognised by ``change_id``, which is all the
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from termloom.functions.dates import utc_date
 from termloom.functions.weights import idf
 from termloom.jobs.upserts import PostingsTable
 from termloom.operators.changes import is_put
-from termloom.operators.matching import boolean_search
+from termloom.operators.matching import boolean_search, searched_counts
 from termloom.operators.scoring import inverse_document_frequency, term_frequency
 from termloom.operators.skew import salted_join
 from termloom.operators.summaries import keywords
@@ -24,6 +26,11 @@ from termloom.sources.tables import SCHEMAS, store_table
 from termloom.streaming.base import StreamJob
 from termloom.streaming.corpus import add_up_totals
 
+_DAILY_COUNTS = "change_date date, doc string, term string, n bigint, is_new boolean"
+_DAILY_TOTALS = "change_date date, term string, cf bigint, df bigint"
+_ALERTS = "query_id bigint, change_id bigint, doc string, hits bigint"
+_TAGS = "change_id bigint, place int, doc string, term string, tfidf double"
+
 
 class IndexUpserts(StreamJob):
     """A ``PostingsTable`` that follows the feed. The table's own versions reject repeats."""
@@ -47,34 +54,33 @@ class _EachPutOnce(StreamJob):
 class DailyTermCounts(_EachPutOnce):
     """``change_date, term, cf, df`` by the UTC day of writing.
 
-    Puts without a time, or received more than ``max_delay_hours`` after it, go to ``set_aside``.
+    Puts without a time, or received more than ``max_delay`` after it, go to ``set_aside``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_delay_hours: int = 24):
+    def __init__(self, spark: SparkSession, path: str, max_delay: timedelta = timedelta(days=1)):
         super().__init__(spark, path)
-        self.max_delay_hours = max_delay_hours
+        self.max_delay = max_delay
         self.set_aside = SegmentedTable(spark, f"{path}/set_aside", SCHEMAS["file_changes"])
-        self.counted = SegmentedTable(
-            spark, f"{path}/counted", "change_date date, doc string, term string, n long, new boolean"
-        )
-        self.totals = SegmentedTable(
-            spark, f"{path}/totals", "change_date date, term string, cf long, df long", add_up_totals
-        )
+        self.counts = SegmentedTable(spark, f"{path}/counts", _DAILY_COUNTS)
+        self.totals = SegmentedTable(spark, f"{path}/totals", _DAILY_TOTALS, add_up_totals)
+
+    def _batch_counts(self, puts: DataFrame, number: int) -> DataFrame:
+        """Counts by day; ``is_new`` tells that no earlier batch had that day, document and term."""
+        dated = puts.withColumn("change_date", utc_date("changed_at"))
+        # Parquet statistics let the scan skip what was counted for older days.
+        first_day = F.lit(dated.agg(F.min("change_date")).first()[0]).cast("date")
+        earlier = self.counts.read(number - 1).where(F.col("change_date") >= first_day)
+        key = ["change_date", "doc", "term"]
+        known = earlier.where("is_new").select(*key, F.lit(False).alias("is_new"))
+        return count_terms(dated, ["change_date"]).join(known, key, "left").fillna({"is_new": True})
 
     def store(self, rows: DataFrame, number: int) -> None:
         delay = F.unix_micros("received_at") - F.unix_micros("changed_at")
-        is_timely = (delay <= self.max_delay_hours * 3_600_000_000).eqNullSafe(True)
+        is_timely = (delay <= self.max_delay // timedelta(microseconds=1)).eqNullSafe(True)
         self.set_aside.add(number, rows.where(~is_timely))
-        timely = rows.where(is_timely).withColumn("change_date", utc_date("changed_at"))
-        # Only the batch's own days can hold its pairs; Parquet statistics skip the older ones.
-        first_day = timely.agg(F.min("change_date")).first()[0]
-        earlier = self.counted.read(number - 1).where(F.col("change_date") >= F.lit(first_day))
-        pair = ["change_date", "doc", "term"]
-        known = earlier.where("new").select(*pair, F.lit(False).alias("new"))
-        counts = count_terms(timely, ["change_date"]).join(known, pair, "left").fillna({"new": True})
-        self.counted.add(number, counts)
-        increments = self.counted.segment(number).groupBy("change_date", "term")
-        self.totals.add(number, increments.agg(F.sum("n").alias("cf"), F.count_if("new").alias("df")))
+        self.counts.add(number, self._batch_counts(rows.where(is_timely), number))
+        terms = self.counts.segment(number).groupBy("change_date", "term")
+        self.totals.add(number, terms.agg(F.sum("n").alias("cf"), F.count_if("is_new").alias("df")))
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -86,12 +92,11 @@ class StandingSearches(_EachPutOnce):
     def __init__(self, spark: SparkSession, path: str, requests: DataFrame):
         super().__init__(spark, path)
         self.requests = requests
-        self.alerts = SegmentedTable(
-            spark, f"{path}/alerts", "query_id long, change_id long, doc string, hits long"
-        )
+        self.alerts = SegmentedTable(spark, f"{path}/alerts", _ALERTS)
 
     def store(self, rows: DataFrame, number: int) -> None:
-        self.alerts.add(number, boolean_search(rows, self.requests, ["change_id"]))
+        counts = searched_counts(rows, self.requests, ["change_id"])
+        self.alerts.add(number, boolean_search(counts, self.requests, ["change_id"]))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -103,9 +108,7 @@ class KeywordTagger(_EachPutOnce):
     def __init__(self, spark: SparkSession, path: str, k: int = 5):
         super().__init__(spark, path)
         self.k = k
-        self.tags = SegmentedTable(
-            spark, f"{path}/tags", "change_id long, place int, doc string, term string, tfidf double"
-        )
+        self.tags = SegmentedTable(spark, f"{path}/tags", _TAGS)
 
     def fix_idf(self, counts: DataFrame, n_docs: int) -> None:
         """Store the IDF of a corpus's terms, and the one that unseen terms get."""

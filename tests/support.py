@@ -8,6 +8,8 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pytest
 
 from termloom.operators.skew import HOT_KEY_ROWS, SMALL_INPUT_BYTES
 from termloom.sources.tables import SCHEMAS
@@ -20,6 +22,30 @@ AS_IF_HUGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+on_larger_and_awkward = pytest.mark.parametrize("data_dir", ["larger", "awkward"], indirect=True)
+
+_COMPOSITE = (dict, list, tuple, datetime)
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "boolean": pa.bool_(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
+
+
+def arrow_table(schema: str, rows) -> pa.Table:
+    columns = map(str.split, schema.split(","))
+    fields = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in columns)
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
+def frame_of(spark, schema: str, rows):
+    """A DataFrame of ``rows``. Going through Arrow spares every scan a Python worker."""
+    return spark.createDataFrame(arrow_table(schema, rows))
+
 
 @contextmanager
 def session_settings(spark, settings):
@@ -29,7 +55,7 @@ def session_settings(spark, settings):
     try:
         yield
     finally:
-        for name, value in before.items():
+        for name, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(name)
             else:
@@ -37,13 +63,10 @@ def session_settings(spark, settings):
 
 
 def _plain(value):
-    if isinstance(value, dict):
-        value = list(value.values())
-    if isinstance(value, (list, tuple)):
-        return tuple(_plain(item) for item in value)
     if isinstance(value, datetime):
         return round(value.timestamp() * 1e6)
-    return value
+    items = value.values() if isinstance(value, dict) else value
+    return tuple([_plain(item) if isinstance(item, _COMPOSITE) else item for item in items])
 
 
 def rows_of(frame) -> list[tuple]:
@@ -54,7 +77,7 @@ def rows_of(frame) -> list[tuple]:
 
 def _sort_key(row):
     exact = repr([value for value in row if not isinstance(value, (float, tuple))])
-    return exact, [value for value in row if isinstance(value, float)]
+    return exact, *[value for value in row if isinstance(value, float)]
 
 
 def _is_close(one, other) -> bool:
