@@ -90,7 +90,7 @@ def _stretch_from(hit: Column, index: Column) -> Column:
 
 
 def proximity_search(corpus: DataFrame, requests: DataFrame, max_span: int = 20) -> DataFrame:
-    """``query_id, doc, span, first_position`` of the shortest stretch with all of a request's terms.
+    """``query_id, doc, span, first_position`` of the shortest stretch with all requested terms.
 
     Only requests with several terms and stretches of at most ``max_span`` count. Documents are
     cut into half-overlapping frames of twice that length. Every such stretch lies within one, so

@@ -40,7 +40,7 @@ def attach_idf(counts: DataFrame, term_weights: DataFrame, by: Sequence[str] = (
 def term_frequency(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``tf``, the count's share of its document; null if the document's counts sum to 0."""
     lengths = document_lengths(counts, by)
-    joined = salted_join(counts, lengths, [*by, "doc"], salt_by="term", size="n_terms", how="left")
+    joined = salted_join(counts, lengths, [*by, "doc"], salt_by="term", size="doc_len", how="left")
     return joined.select(*counts.columns, F.try_divide("n", "doc_len").alias("tf"))
 
 

@@ -20,24 +20,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.weights import comparable
+from termloom.operators.candidates import SLACK, candidate_pairs
 from termloom.operators.graphs import both_ways, connected_components
 from termloom.operators.ordering import with_total_before
-from termloom.operators.skew import hot_keys, repeat_per_salt, salt_rows, salted_join, top_k
+from termloom.operators.skew import salted_join, top_k
 from termloom.workspace import materialize
 
-# The bound as a share of the threshold. Any share below 1 is exact; a higher one joins fewer
-# entries but verifies more pairs.
-_EXACT_BOUND = 0.9
+# The bound as a share of the threshold. Any share below 1 is exact; a higher one forms fewer
+# products but leaves more pairs to verify.
+_BOUND = 0.5
 
-# The approximate search takes the threshold itself as the bound, so every true pair is joined,
-# but asks for this share of it as evidence: common terms add far less than they could at worst.
-_APPROXIMATE_EVIDENCE = 0.25
-
-# Absorbs floating-point error in the bounds.
-_SLACK = 1e-6
-
-# A join looks at about this many pairs in the time it takes to shuffle one row.
-_PAIRS_PER_ROW = 50
+# The evidence that the approximate search asks for, as a share of the threshold. It is more than
+# is safe, because common terms add far less than they could at worst.
+_APPROXIMATE_EVIDENCE = 0.65
 
 # A term that survives the bound in more vectors than this marks a crowd of near copies.
 CROWD_SIZE = 1000
@@ -49,19 +44,6 @@ def _side(entries: DataFrame, suffix: str) -> DataFrame:
     )
 
 
-def _join_in_tiles(
-    left: DataFrame, right: DataFrame, key: str, sizes: DataFrame, salt_by: str
-) -> DataFrame:
-    """A many-to-many join in which a key gets tasks by the square of its ``count`` in ``sizes``."""
-    work = sizes.withColumn("work", F.pow("count", 2) / _PAIRS_PER_ROW)
-    hot = hot_keys(work, [key], "work")
-    salted, repeated = salt_rows(left, hot, [key], salt_by), repeat_per_salt(right, hot, [key])
-    # A stated partition count keeps Spark from merging partitions that are small but costly.
-    n_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = salted.repartition(n_tasks, key, "_salt")
-    return tiles.join(repeated, [key, "_salt"]).drop("_salt")
-
-
 class _VectorSet:
     """The distinct vectors, each with an ``id``, stored with their reaches."""
 
@@ -69,8 +51,10 @@ class _VectorSet:
         vectors = materialize(vectors)
         # Two order-free 64-bit hashes: a false match is out of reach even among 10^12 documents.
         hashes = (F.bit_xor(F.xxhash64(F.lit(i), "term", comparable("weight", 12))) for i in (0, 1))
-        documents = vectors.groupBy("doc").agg(
-            F.array(*hashes).alias("fingerprint"), F.count("*").alias("n_terms")
+        documents = materialize(
+            vectors.groupBy("doc").agg(
+                F.array(*hashes).alias("fingerprint"), F.count("*").alias("n_terms")
+            )
         )
         self.groups = materialize(
             documents.groupBy("fingerprint", "n_terms")
@@ -91,11 +75,11 @@ class _VectorSet:
         square = F.col("weight") * F.col("weight")
         summed = with_total_before(entries, ["id"], [F.desc("df"), "term"], square, "before")
         reach = F.sqrt(F.col("before") + square).alias("reach")
-        self.entries = materialize(summed.select("id", "term", "weight", reach))
+        self.entries = materialize(summed.select("id", "n_terms", "term", "weight", reach))
 
     def within_reach(self, bound: float) -> DataFrame:
         """The entries that can meet ``bound`` with some partner."""
-        return self.entries.where(F.col("reach") >= bound - _SLACK)
+        return self.entries.where(F.col("reach") >= bound - SLACK)
 
     def verify(self, pairs: DataFrame, threshold: float) -> DataFrame:
         """The ``id_a, id_b`` pairs whose true ``cosine`` meets the threshold at nine decimals."""
@@ -107,7 +91,7 @@ class _VectorSet:
             F.when(swap, F.col("id_b")).otherwise(F.col("id_a")).alias("id_a"),
             F.when(swap, F.col("id_a")).otherwise(F.col("id_b")).alias("id_b"),
         )
-        weights = self.entries.drop("reach")
+        weights = self.entries.select("id", "term", "weight")
         return materialize(
             materialize(shorter_first)
             .join(_side(weights, "a"), "id_a")
@@ -123,32 +107,18 @@ class _VectorSet:
         return copied.select("id", "id", F.lit(1.0)).toDF("id_a", "id_b", "cosine")
 
 
-def _candidates(index: DataFrame, bound: float, evidence: float) -> DataFrame:
-    """The pairs with enough evidence. Two entries that are both ``settled`` are not joined."""
-    if "settled" not in index.columns:
-        index = index.withColumn("settled", F.lit(False))
-    # A hash collision can only add evidence, and longs join faster than strings.
-    index = index.withColumns({"term": F.xxhash64("term"), "weight": F.abs("weight")})
-    probes = _side(index.where(~F.col("settled")), "a")
-    return (
-        _join_in_tiles(probes, _side(index, "b"), "term", index.groupBy("term").count(), "id_a")
-        .where(F.col("reach_a") * F.col("reach_b") >= bound - _SLACK)
-        .where(F.col("settled_b") | (F.col("id_a") < F.col("id_b")))
-        .groupBy(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"))
-        .agg(F.sum(F.col("weight_a") * F.col("weight_b")).alias("evidence"))
-        .where(F.col("evidence") >= evidence - _SLACK)
-        .drop("evidence")
-    )
-
-
 def similar_pairs(vectors: DataFrame, threshold: float = 0.3) -> DataFrame:
     """Every ``doc_a < doc_b`` whose ``cosine`` is at least the positive ``threshold``."""
-    distinct, bound = _VectorSet(vectors), _EXACT_BOUND * threshold
-    candidates = _candidates(distinct.within_reach(bound), bound, threshold - bound)
+    distinct, bound = _VectorSet(vectors), _BOUND * threshold
+    index = distinct.within_reach(bound)
+    candidates = candidate_pairs(index, index, bound, threshold - bound)
     links = distinct.verify(candidates, threshold).unionByName(distinct.copy_links())
-    copies = distinct.groups.select(F.col("id").alias("id_b"), F.col("n_copies").alias("count"))
     halves = salted_join(_side(distinct.members, "a"), links, ["id_a"], salt_by="doc_a")
-    pairs = _join_in_tiles(halves, _side(distinct.members, "b"), "id_b", copies, "doc_a")
+    # The result lists copies pair by pair, so a vector gets tasks by the square of their number.
+    work = distinct.groups.select(F.col("id").alias("id_b"), F.pow("n_copies", 2).alias("work"))
+    pairs = salted_join(
+        halves, _side(distinct.members, "b"), ["id_b"], salt_by="doc_a", size="work", sizes=work
+    )
     return pairs.where("id_a != id_b OR doc_a < doc_b").select(
         F.least("doc_a", "doc_b").alias("doc_a"),
         F.greatest("doc_a", "doc_b").alias("doc_b"),
@@ -159,10 +129,11 @@ def similar_pairs(vectors: DataFrame, threshold: float = 0.3) -> DataFrame:
 def nearest_documents(vectors: DataFrame, k: int = 5, threshold: float = 0.2) -> DataFrame:
     """Up to ``k`` of each ``doc``'s most similar others as ``neighbour``, with the true ``cosine``.
 
-    A pair that owes nearly all of its cosine to common terms may be missed.
+    A pair that owes much of its cosine to common terms may be missed.
     """
-    distinct, evidence = _VectorSet(vectors), _APPROXIMATE_EVIDENCE * threshold
-    candidates = _candidates(distinct.within_reach(threshold), threshold, evidence)
+    distinct, bound = _VectorSet(vectors), _BOUND * threshold
+    index = distinct.within_reach(bound)
+    candidates = candidate_pairs(index, index, bound, _APPROXIMATE_EVIDENCE * threshold)
     links = both_ways(distinct.verify(candidates, threshold), "id_a", "id_b")
     # Copies tie, so k + 1 of them serve every document, even one that is among them.
     stand_ins = top_k(distinct.members, ["id"], ["doc"], k + 1).select(
@@ -182,7 +153,7 @@ def _spanning_links(distinct: _VectorSet, threshold: float, crowd_size: int) ->
     The holders of a crowded term are first compared with its heaviest holder. Those that link to
     it are connected already and skip each other, so a crowd costs linear work.
     """
-    bound = _EXACT_BOUND * threshold
+    bound = _BOUND * threshold
     index = distinct.within_reach(bound)
     crowds = materialize(
         index.groupBy("term")
@@ -190,22 +161,25 @@ def _spanning_links(distinct: _VectorSet, threshold: float, crowd_size: int) ->
         .where(F.col("size") > crowd_size)
     )
     if crowds.isEmpty():
-        return distinct.verify(_candidates(index, bound, threshold - bound), threshold)
+        return distinct.verify(candidate_pairs(index, index, bound, threshold - bound), threshold)
     led = salted_join(index, crowds, ["term"], salt_by="id", size="size", how="left")
     spokes = led.where("id != leader").select(F.least("id", "leader"), F.greatest("id", "leader"))
     stars = distinct.verify(spokes.distinct().toDF("id_a", "id_b"), threshold)
     followers = both_ways(stars, "id_a", "id_b").toDF("id", "leader", "cosine")
-    marked = led.join(followers, ["id", "leader"], "left").select(
-        *index.columns, F.col("cosine").isNotNull().alias("settled")
-    )
-    candidates = _candidates(materialize(marked), bound, threshold - bound)
+    marked = salted_join(led, followers, ["id", "leader"], salt_by="term", how="left")
+    marked = materialize(marked.select(*index.columns, F.isnotnull("cosine").alias("follows")))
+    # Followers are posted under a key of their own, which only the others probe.
+    postings = marked.withColumn("term", F.struct("term", "follows"))
+    sought = F.explode(F.when(F.col("follows"), F.lit([False])).otherwise(F.lit([False, True])))
+    probes = marked.withColumn("sought", sought).withColumn("term", F.struct("term", "sought"))
+    candidates = candidate_pairs(probes, postings, bound, threshold - bound)
     return stars.unionByName(distinct.verify(candidates, threshold))
 
 
 def document_families(
     vectors: DataFrame, threshold: float = 0.3, crowd_size: int = CROWD_SIZE
 ) -> DataFrame:
-    """``doc, family, family_size``: documents joined by chains of cosines of ``threshold`` or more.
+    """``doc, family, family_size`` by chains of cosines of ``threshold`` or more.
 
     A family is named after its first document.
     """
@@ -218,6 +192,8 @@ def document_families(
     families = groups.groupBy("component").agg(
         F.min("doc").alias("family"), F.sum("n_copies").alias("family_size")
     )
-    named = salted_join(groups.drop("doc"), families, ["component"], salt_by="id", size="family_size")
-    documents = salted_join(distinct.members, named, ["id"], salt_by="doc", size="n_copies")
+    named = salted_join(groups, families, ["component"], salt_by="id", size="family_size")
+    documents = salted_join(
+        distinct.members, named.drop("doc"), ["id"], salt_by="doc", size="n_copies"
+    )
     return documents.select("doc", "family", "family_size")

@@ -88,21 +88,21 @@ def salted_join(
     *,
     salt_by: str,
     size: str | None = None,
+    sizes: DataFrame | None = None,
     how: str = "inner",
 ) -> DataFrame:
-    """Join skewed ``rows`` to a ``lookup`` that has few rows per key.
+    """Join skewed ``rows`` to a ``lookup``, sharing each hot key among several tasks.
 
-    ``salt_by`` names a column of ``rows`` that varies within a key. ``size`` names a column of
-    ``lookup`` that bounds the key's number of rows; without it they are counted. ``how`` is
-    ``inner``, ``left``, ``left_semi`` or ``left_anti``. The lookup is never forced into a
-    broadcast, though Spark may choose one when it measures the lookup as small.
+    ``salt_by`` names a column of ``rows`` that varies within a key. ``size`` names a column that
+    bounds a key's number of rows, in ``sizes`` or else in ``lookup``; without it the rows are
+    counted. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The lookup is never
+    forced into a broadcast, though Spark may choose one when it measures the lookup as small.
     """
     if is_small(rows):
         return join_on_group(rows, lookup, keys, how)
-    if size:
-        hot = hot_keys(lookup, keys, size)
-    else:
-        hot = hot_keys(rows.groupBy(*keys).count(), keys, "count")
+    if size is None:
+        sizes, size = rows.groupBy(*keys).count(), "count"
+    hot = hot_keys(lookup if sizes is None else sizes, keys, size)
     salted = salt_rows(rows, hot, keys, salt_by)
     repeated = repeat_per_salt(lookup, hot, keys)
     return join_on_group(salted, repeated, [*keys, "_salt"], how).drop("_salt")

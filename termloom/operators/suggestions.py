@@ -54,7 +54,7 @@ def substring_matches(counts: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def _segment(word: str, n_segments: int, shift: Column | int = 0) -> Column:
-    """The part of ``word`` where a term of ``length`` has its ``segment_no``, moved by ``shift``."""
+    """The part of ``word`` where a term of ``length`` has its ``segment_no``, shifted."""
     start, end = (
         F.floor(F.col("length") * (F.col("segment_no") + step) / n_segments).cast("int")
         for step in (0, 1)

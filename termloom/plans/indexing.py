@@ -153,7 +153,8 @@ CASE_FOLDED_INDEX_SQL = rf"""
         FROM cores WHERE core <> ''),
     lists AS ({sql.typed_index("(SELECT doc, term, sum(n) AS n FROM words GROUP BY ALL)")})
     SELECT term, n_forms, cf, postings
-    FROM (SELECT term, count(DISTINCT word) AS n_forms, sum(n)::BIGINT AS cf FROM words GROUP BY ALL)
+    FROM (SELECT term, count(DISTINCT word) AS n_forms, sum(n)::BIGINT AS cf
+          FROM words GROUP BY ALL)
     JOIN lists USING (term)"""
 
 

@@ -78,7 +78,8 @@ SEARCH_SNIPPETS_SQL = f"""
         FROM {sql.counts(keys="doc, line_no, text")} JOIN {sql.REQUEST_TERMS} USING (term)
         QUALIFY count(DISTINCT term) OVER (PARTITION BY query_id, doc) = n_words),
     lines AS (SELECT query_id, doc, line_no, count(*)::INT AS matched, text FROM hits GROUP BY ALL)
-    SELECT * EXCLUDE (place) FROM {sql.best("lines", "query_id, doc", "matched DESC, line_no", 1)}"""
+    SELECT * EXCLUDE (place)
+    FROM {sql.best("lines", "query_id, doc", "matched DESC, line_no", 1)}"""
 
 
 def tfidf_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,7 +76,7 @@ def test_spelling_misses_no_term_within_two_edits(spark, known, searched):
 
 
 def test_variable_length_numbers_at_every_width(spark):
-    values = [(2 ** (7 * width) + step, width + 1 + step) for width in range(1, 7) for step in (-1, 0)]
+    values = [(128**width + step, width + 1 + step) for width in range(1, 7) for step in (-1, 0)]
     numbers = frame_of(spark, "value bigint, width bigint", [(0, 1), *values])
     digits = varint.leb128_hex(F.col("value"))
     pair = varint.leb128_pairs(F.unhex(F.concat(digits, F.lit("05"))))[0]

@@ -23,8 +23,8 @@ def test_folder_lines(spark, data_dir):
 
 
 def test_folder_index(spark, data_dir):
-    lists = defaultdict(list)
-    for (doc, term), n in sorted(brute_force.count(brute_force.load(data_dir).folder_lines).items()):
+    counts, lists = brute_force.count(brute_force.load(data_dir).folder_lines), defaultdict(list)
+    for (doc, term), n in sorted(counts.items()):
         if not set(doc) & set(";\t\r\n"):
             lists[term].append((doc, n))
     expected = []

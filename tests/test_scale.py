@@ -92,7 +92,7 @@ def test_retried_unpacking_leaves_no_extra_entries(spark, output):
 
 
 def _shuffles(plan: str) -> list[str]:
-    return re.findall(r"(?<!Reused)Exchange (hash|range|Single)", re.sub("ReusedExchange.*", "", plan))
+    return re.findall("Exchange (hash|range|Single)", re.sub("ReusedExchange.*", "", plan))
 
 
 def test_tfidf_splits_the_text_once_and_sorts_no_group(spark, awkward_dir, as_if_huge):

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from termloom.operators import similarity
+from termloom.operators.candidates import candidate_pairs
 from termloom.operators.graphs import connected_components
 from termloom.plans import mining
 from tests import brute_force
@@ -40,6 +41,17 @@ def test_no_pair_is_missed(spark, points, threshold):
     assert_same_rows(similarity.similar_pairs(_vectors(spark, points), threshold), expected)
 
 
+@pytest.mark.parametrize("block_entries", [40, 1_000_000])
+def test_candidates_are_complete_when_long_vectors_are_cut(spark, points, block_entries):
+    weights, n_terms = np.abs(points), np.count_nonzero(points, axis=1)
+    rows = [(i, n_terms[i], j, weights[i, j], 1.0) for i, j in zip(*points.nonzero())]
+    schema = "id bigint, n_terms bigint, term bigint, weight double, reach double"
+    entries = frame_of(spark, schema, rows)
+    found = set(rows_of(candidate_pairs(entries, entries, 0.1, 0.4, block_entries)))
+    expected = set(zip(*np.nonzero(np.triu(weights @ weights.T, 1) >= 0.4)))
+    assert found == expected if block_entries > len(rows) else found >= expected
+
+
 def test_a_pair_exactly_at_the_threshold_counts(spark):
     points = np.array([[1.0, 0.0], [0.3, np.sqrt(0.91)]])
     assert_same_rows(similarity.similar_pairs(_vectors(spark, points)), [("d00", "d01", 0.3)])
@@ -49,7 +61,9 @@ def test_families_are_exact_when_crowds_skip_their_pairs(spark, points):
     linked = points @ points.T >= 0.3
     for _ in range(7):
         linked = linked @ linked
-    expected = [(f"d{i:02d}", f"d{row.argmax():02d}", int(row.sum())) for i, row in enumerate(linked)]
+    expected = [
+        (f"d{i:02d}", f"d{row.argmax():02d}", int(row.sum())) for i, row in enumerate(linked)
+    ]
     assert len({family for _, family, _ in expected}) > 3
     assert_same_rows(similarity.document_families(_vectors(spark, points), crowd_size=3), expected)
 

@@ -113,8 +113,8 @@ def test_a_segmented_table_ignores_repeats_and_unfinished_writes(spark, output):
 
 def test_a_delete_outlives_compaction_and_older_puts(spark, counts_of, output):
     def change(change_id, doc, op, text, day):
-        moment = datetime(2024, 1, day, tzinfo=UTC)
-        return frame_of(spark, SCHEMAS["file_changes"], [(change_id, doc, op, text, moment, moment)])
+        at = datetime(2024, 1, day, tzinfo=UTC)
+        return frame_of(spark, SCHEMAS["file_changes"], [(change_id, doc, op, text, at, at)])
 
     table = PostingsTable(spark, output)
     table.create(counts_of(("gone", "x", 1), ("kept", "x", 2)))

@@ -18,7 +18,7 @@ from tests.support import assert_same_rows, frame_of, rows_of
     [
         (" a\tb\fc\r\nd ", ["a", "b", "c", "d"]),
         ("A a,", ["A", "a,"]),
-        ("c\x0bd e\xa0f g　h i\x85j", ["c\x0bd", "e\xa0f", "g　h", "i\x85j"]),
+        ("c\x0bd e\xa0f g\u3000h i\x85j", ["c\x0bd", "e\xa0f", "g\u3000h", "i\x85j"]),
         ("", []),
         (" \t\r\n\f", []),
         (None, []),
