@@ -35,8 +35,10 @@ def _documents(counts: DataFrame, labels: DataFrame) -> DataFrame:
     return materialize(document_lengths(counts).join(_training_labels(labels), "doc", "left"))
 
 
-def _with_category(counts: DataFrame, documents: DataFrame) -> DataFrame:
-    return salted_join(counts, documents, ["doc"], salt_by="term", size="n_terms")
+def _split(counts: DataFrame, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The training documents' counts, with their ``category``, and the other documents' counts."""
+    joined = salted_join(counts, documents, ["doc"], salt_by="term", size="n_terms")
+    return joined.where(F.isnotnull("category")), joined.where(F.isnull("category"))
 
 
 def _categories(documents: DataFrame) -> list:
@@ -62,11 +64,9 @@ def _sum_within(category: str, value: str) -> Column:
     return F.sum(F.when(F.col("category") == category, F.col(value)).otherwise(0))
 
 
-def _linear_scores(
-    counts: DataFrame, weights: DataFrame, width: int, value: Column, size: str | None = None
-) -> DataFrame:
+def _linear_scores(counts: DataFrame, weights: DataFrame, width: int, value: Column) -> DataFrame:
     """Per document, the sum of ``value`` times its terms' ``weights``; unknown terms add 0."""
-    known = salted_join(counts, weights, ["term"], salt_by="doc", size=size, how="left")
+    known = salted_join(counts, weights, ["term"], salt_by="doc", how="left")
     sums = (F.coalesce(F.sum(value * F.col("weights")[i]), F.lit(0.0)) for i in range(width))
     return known.groupBy("doc").agg(_vector(sums).alias("scores"))
 
@@ -80,17 +80,14 @@ def naive_bayes(counts: DataFrame, labels: DataFrame) -> DataFrame:
     counts = materialize(counts)
     documents = _documents(counts, labels)
     categories = _categories(documents)
-    occurrences = materialize(
-        _with_category(counts, documents.dropna())
-        .groupBy("term")
-        .agg(_vector(_sum_within(each.category, "n") for each in categories).alias("seen"))
-    )
+    training, others = _split(counts, documents)
+    seen = _vector(_sum_within(each.category, "n") for each in categories)
+    occurrences = materialize(training.groupBy("term").agg(seen.alias("seen")))
     n_terms, n_docs = occurrences.count(), sum(each.n_docs for each in categories)
     log_likelihoods = _vector(
         F.log((F.col("seen")[i] + 1) / (each.n_tokens + n_terms))
         for i, each in enumerate(categories)
     )
-    others = _with_category(counts, documents.where(F.isnull("category")))
     weights = occurrences.select("term", log_likelihoods.alias("weights"))
     posteriors = _vector(
         F.col("scores")[i] + math.log(each.n_docs / n_docs) for i, each in enumerate(categories)
@@ -122,7 +119,7 @@ def train_classifier(
     # The largest category comes first, and so gets the documents that give no evidence.
     categories = sorted(_categories(documents), key=lambda each: -each.n_docs)
     vocabulary = inverse_document_frequency(counts, n_docs)
-    training = attach_idf(_with_category(counts, documents.dropna()), vocabulary)
+    training = attach_idf(_split(counts, documents)[0], vocabulary)
     weight = (F.col("n") * F.col("idf")).alias("weight")
     means = _vector(_sum_within(each.category, "weight") / each.n_docs for each in categories)
     centroids = (
@@ -147,7 +144,7 @@ def classify(counts: DataFrame, model: str) -> DataFrame:
     The confidence is the best score's lead over the second best, as a share of the best.
     """
     weights, names = _read_model(counts.sparkSession, model)
-    scored = _linear_scores(counts, weights, len(names), F.col("n") * F.col("idf"), size="df")
+    scored = _linear_scores(counts, weights, len(names), F.col("n") * F.col("idf"))
     ranked = F.sort_array("scores", asc=False)
     lead = 1 - F.try_divide(F.coalesce(F.get(ranked, 1), F.lit(0.0)), F.get(ranked, 0))
     return scored.where(F.lit(bool(names))).select(

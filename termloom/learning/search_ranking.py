@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from termloom.functions.weights import bm25, idf
 from termloom.operators.matching import request_terms, searched_counts
 from termloom.operators.relevance import Search, judged_pairs
+from termloom.operators.skew import salted_join
 from termloom.operators.terms import document_frequency, text_lengths
 from termloom.workspace import materialize
 
@@ -56,9 +57,9 @@ def pair_features(
     )
     vector = array_to_vector(F.array(*(F.coalesce(each, F.lit(0.0)) for each in features)))
     return (
-        pairs.join(matched, ["query_id", "doc"], "left")
+        salted_join(pairs, possible, ["query_id"], salt_by="doc", how="left")
+        .join(matched, ["query_id", "doc"], "left")
         .join(lengths, "doc", "left")
-        .join(possible, "query_id", "left")
         .select(*pairs.columns, vector.alias("features"))
     )
 
@@ -70,11 +71,7 @@ def predict_relevance(
 
     A logistic regression learns from the other requests' pairs whether a grade is 1 or more.
     """
-    pairs = (
-        judged_pairs(labels, requests)
-        .join(requests.select("query_id", "holdout"), "query_id")
-        .withColumn("label", (F.col("gain") >= 1).cast("double"))
-    )
+    pairs = judged_pairs(labels, requests).withColumn("label", (F.col("gain") >= 1).cast("double"))
     examples = materialize(pair_features(pairs, corpus, requests, n_docs))
     training, held_out = examples.where(~F.col("holdout")), examples.where("holdout").drop("label")
     base_rate = training.agg(F.avg("label")).first()[0]

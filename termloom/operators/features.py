@@ -29,12 +29,11 @@ def pruned_tfidf(
 
     Document lengths count only the terms that are kept.
     """
-    kept = (
-        inverse_document_frequency(counts, n_docs)
-        .where(F.col("df").between(min_df, max_share * n_docs))
-        .join(stop_terms.select("term"), "term", "left_anti")
-    )
-    shares = term_frequency(salted_join(counts, kept, ["term"], salt_by="doc", size="df"))
+    vocabulary = inverse_document_frequency(counts, n_docs)
+    useful = vocabulary.where(F.col("df").between(min_df, max_share * n_docs))
+    useful = useful.join(stop_terms.select("term").distinct(), "term", "left_anti")
+    kept = salted_join(counts, useful, ["term"], salt_by="doc", size="df", sizes=vocabulary)
+    shares = term_frequency(kept)
     return shares.select("doc", "term", "n", (F.col("tf") * F.col("idf")).alias("tfidf"))
 
 

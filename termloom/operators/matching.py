@@ -2,8 +2,8 @@
 
 A *request* has ``query_id, text, exclude_text``. Its words are split like any text, and no
 character is an operator. All requests are answered together by joins on the term. Occurrences
-of other terms are dropped before anything is shuffled, as long as Spark measures the requests as
-small enough to broadcast.
+of other terms are dropped before anything is shuffled, as long as the requests are small enough to
+broadcast; beyond that the joins are salted.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.text import distinct_terms_of, terms_of
 from termloom.operators.positions import term_positions
-from termloom.operators.terms import term_counts, tokenize
+from termloom.operators.terms import join_terms, only_terms, term_counts, tokenize
 
 
 def _slots(requests: DataFrame, terms: Column) -> DataFrame:
@@ -37,7 +37,7 @@ def _rules(requests: DataFrame) -> DataFrame:
 
 def searched_counts(corpus: DataFrame, requests: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The counts of only the terms that ``requests`` name, to search text that has no index."""
-    tokens = tokenize(corpus, by).join(_rules(requests).select("term"), "term", "left_semi")
+    tokens = only_terms(tokenize(corpus, by), _rules(requests))
     return term_counts(tokens, by)
 
 
@@ -49,7 +49,7 @@ def boolean_search(counts: DataFrame, requests: DataFrame, by: Sequence[str] = (
     """
     has_all, has_no_excluded = F.count("slot") == F.max("n_slots"), F.count("slot") == F.count("*")
     return (
-        counts.join(_rules(requests), "term")
+        join_terms(counts, _rules(requests))
         .groupBy("query_id", *by, "doc")
         .agg(F.sum("n").alias("hits"), (has_all & has_no_excluded).alias("matches"))
         .where("matches")
@@ -65,8 +65,7 @@ def phrase_search(corpus: DataFrame, requests: DataFrame) -> DataFrame:
     """
     phrases = _slots(requests, terms_of("text"))
     return (
-        term_positions(corpus, phrases)
-        .join(phrases, "term")
+        join_terms(term_positions(corpus, phrases), phrases, "position")
         .groupBy("query_id", "n_slots", "doc", (F.col("position") - F.col("slot")).alias("start"))
         .count()
         .where(F.col("count") == F.col("n_slots"))
@@ -99,8 +98,7 @@ def proximity_search(corpus: DataFrame, requests: DataFrame, max_span: int = 20)
     wanted = request_terms(requests).where(F.col("n_slots").between(2, max_span))
     frame = F.expr(f"position div {max_span:d}")
     return (
-        term_positions(corpus, wanted)
-        .join(wanted, "term")
+        join_terms(term_positions(corpus, wanted), wanted, "position")
         .withColumn("frame", F.explode(F.array(frame - 1, frame)))
         .groupBy("query_id", "n_slots", "doc", "frame")
         .agg(F.sort_array(F.collect_list(F.struct("position", "slot"))).alias("hits"))
@@ -115,7 +113,7 @@ def proximity_search(corpus: DataFrame, requests: DataFrame, max_span: int = 20)
 def search_snippets(corpus: DataFrame, requests: DataFrame) -> DataFrame:
     """For each document with all of a request's terms, its first line with the most of them."""
     tokens = corpus.select("doc", "line_no", F.explode(distinct_terms_of("text")).alias("term"))
-    hits = tokens.join(request_terms(requests), "term")
+    hits = join_terms(tokens, request_terms(requests), "line_no")
     complete = (
         hits.groupBy("query_id", "doc", "n_slots")
         .agg(F.count_distinct("slot").alias("n_found"))

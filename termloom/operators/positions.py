@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.text import terms_of
 from termloom.operators.ordering import concat_in_order, with_total_before
+from termloom.operators.terms import only_terms
 
 
 def line_starts(corpus: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def term_positions(corpus: DataFrame, wanted: DataFrame | None = None) -> DataFr
     if wanted is None:
         tokens = corpus.join(starts, line, "left").select("doc", "start", numbered)
     else:
-        hits = corpus.select(*line, numbered).join(wanted.select("term"), "term", "left_semi")
+        hits = only_terms(corpus.select(*line, numbered), wanted, "line_no")
         tokens = hits.join(starts, line, "left")
     return tokens.select("doc", "term", (F.col("start") + F.col("offset")).alias("position"))
 

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from termloom.functions.weights import bm25, comparable, idf
 from termloom.operators.matching import request_terms, searched_counts
 from termloom.operators.skew import salted_join, top_k
-from termloom.operators.terms import document_frequency, document_lengths, text_lengths
+from termloom.operators.terms import (
+    document_frequency,
+    document_lengths,
+    join_terms,
+    only_terms,
+    text_lengths,
+)
 
 
 @dataclass(frozen=True)
@@ -33,14 +39,15 @@ class Search:
     @classmethod
     def in_counts(cls, counts: DataFrame, requests: DataFrame) -> Search:
         """Search complete counts, such as a stored postings table, without the text."""
-        requested = counts.join(request_terms(requests), "term", "left_semi")
+        requested = only_terms(counts, request_terms(requests))
         return cls(requests, requested, document_lengths(counts).select("doc", "doc_len"))
 
     def hits(self) -> DataFrame:
         """Each request's terms with their postings, ``df`` and ``doc_len``."""
         sized = salted_join(self.counts, self.lengths, ["doc"], salt_by="term")
-        wanted = request_terms(self.requests).join(document_frequency(self.counts), "term")
-        return salted_join(sized, wanted, ["term"], salt_by="doc", size="df")
+        frequencies = document_frequency(self.counts)
+        wanted = request_terms(self.requests).join(frequencies, "term")
+        return salted_join(sized, wanted, ["term"], salt_by="doc", size="df", sizes=frequencies)
 
 
 def _summed(hits: DataFrame, weight: Column) -> DataFrame:
@@ -73,7 +80,7 @@ def expand_queries(
 ) -> DataFrame:
     """Per request, the ``k`` further terms that weigh most in its best ``n_documents``."""
     wanted = request_terms(requests).select("query_id", "term")
-    best = _best(_summed(scores.join(wanted, "term"), F.col("tfidf")), n_documents)
+    best = _best(_summed(join_terms(scores, wanted), F.col("tfidf")), n_documents)
     candidates = (
         salted_join(scores, best.select("query_id", "doc"), ["doc"], salt_by="term")
         .join(wanted, ["query_id", "term"], "left_anti")
@@ -85,9 +92,10 @@ def expand_queries(
 
 
 def judged_pairs(labels: DataFrame, requests: DataFrame) -> DataFrame:
-    """``query_id, doc, gain``: a pair's best ``grade``, at least 0, for the known requests."""
-    graded = labels.where(F.col("grade").isNotNull()).join(requests, "query_id", "left_semi")
-    return graded.groupBy("query_id", "doc").agg(F.greatest(F.max("grade"), F.lit(0)).alias("gain"))
+    """``query_id, doc, gain``: a pair's best ``grade``, at least 0, with its request's flags."""
+    gain = F.greatest(F.max("grade"), F.lit(0)).alias("gain")
+    pairs = labels.where(F.isnotnull("grade")).groupBy("query_id", "doc").agg(gain)
+    return salted_join(pairs, requests.drop("text", "exclude_text"), ["query_id"], salt_by="doc")
 
 
 def _discounted_gain(ranked: DataFrame, name: str) -> DataFrame:

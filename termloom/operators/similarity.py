@@ -70,7 +70,9 @@ class _VectorSet:
         ).select("doc", "id")
         frequencies = vectors.groupBy("term").agg(F.count("*").alias("df"))
         originals = self.groups.select("doc", "id", "n_terms")
-        entries = salted_join(vectors, originals, ["doc"], salt_by="term", size="n_terms")
+        entries = salted_join(
+            vectors, originals, ["doc"], salt_by="term", size="n_terms", sizes=documents
+        )
         entries = salted_join(entries.drop("doc"), frequencies, ["term"], salt_by="id", size="df")
         square = F.col("weight") * F.col("weight")
         summed = with_total_before(entries, ["id"], [F.desc("df"), "term"], square, "before")
@@ -84,7 +86,8 @@ class _VectorSet:
     def verify(self, pairs: DataFrame, threshold: float) -> DataFrame:
         """The ``id_a, id_b`` pairs whose true ``cosine`` meets the threshold at nine decimals."""
         sizes = self.groups.select("id", "n_terms")
-        sized = pairs.join(_side(sizes, "a"), "id_a").join(_side(sizes, "b"), "id_b")
+        sized = salted_join(materialize(pairs), _side(sizes, "a"), ["id_a"], salt_by="id_b")
+        sized = salted_join(sized, _side(sizes, "b"), ["id_b"], salt_by="id_a")
         # Only the shorter vector is spelt out; the longer one is probed term by term.
         swap = F.col("n_terms_a") > F.col("n_terms_b")
         shorter_first = sized.select(
@@ -93,8 +96,7 @@ class _VectorSet:
         )
         weights = self.entries.select("id", "term", "weight")
         return materialize(
-            materialize(shorter_first)
-            .join(_side(weights, "a"), "id_a")
+            shorter_first.join(_side(weights, "a"), "id_a")
             .join(_side(weights, "b"), ["id_b", "term"])
             .groupBy("id_a", "id_b")
             .agg(F.sum(F.col("weight_a") * F.col("weight_b")).alias("cosine"))

@@ -40,6 +40,11 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= _setting(rows, SMALL_INPUT_BYTES)
 
 
+def _fits_a_broadcast(lookup: DataFrame) -> bool:
+    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
 def hot_keys(sizes: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """The hashes of the keys whose ``size`` passes the limit, with the pieces each one needs."""
     limit = _setting(sizes, HOT_KEY_ROWS)
@@ -69,7 +74,9 @@ def join_on_group(
     return rows.join(lookup.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def salt_rows(rows: DataFrame, hot: DataFrame, keys: Sequence[str], salt_by: str) -> DataFrame:
+def salt_rows(
+    rows: DataFrame, hot: DataFrame, keys: Sequence[str], salt_by: Column | str
+) -> DataFrame:
     """Deal a hot key's rows over its pieces, by a hash so that a retried task deals alike."""
     salt = F.pmod(F.xxhash64(salt_by), F.col("_pieces")).cast("int")
     return with_pieces(rows, hot, keys).withColumn("_salt", salt).drop("_pieces")
@@ -86,20 +93,23 @@ def salted_join(
     lookup: DataFrame,
     keys: Sequence[str],
     *,
-    salt_by: str,
+    salt_by: Column | str,
     size: str | None = None,
     sizes: DataFrame | None = None,
     how: str = "inner",
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``lookup``, sharing each hot key among several tasks.
 
-    ``salt_by`` names a column of ``rows`` that varies within a key. ``size`` names a column that
-    bounds a key's number of rows, in ``sizes`` or else in ``lookup``; without it the rows are
-    counted. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The lookup is never
-    forced into a broadcast, though Spark may choose one when it measures the lookup as small.
+    A lookup within the session's broadcast threshold is broadcast, which makes skew harmless.
+    Beyond it, hot keys are salted by ``salt_by``, a column of ``rows`` that varies within a key.
+    They are found by counting the rows, unless ``size`` names a column that bounds those counts.
+    It is read from ``sizes``, by default the lookup, which must then have every key of ``rows``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if is_small(rows):
         return join_on_group(rows, lookup, keys, how)
+    if _fits_a_broadcast(lookup):
+        return join_on_group(rows, F.broadcast(lookup), keys, how)
     if size is None:
         sizes, size = rows.groupBy(*keys).count(), "count"
     hot = hot_keys(lookup if sizes is None else sizes, keys, size)

@@ -37,16 +37,17 @@ def substring_matches(counts: DataFrame, requests: DataFrame) -> DataFrame:
     """Per searched ``fragment`` of three or more characters, totals of the terms containing it."""
     fragments = _searched_words(requests, "fragment").where(F.length("fragment") >= _GRAM)
     grams = F.regexp_extract_all("term", F.lit(f"(?s)(?=(.{{{_GRAM}}}))."), 1)
+    totals = term_totals(counts)
+    pieces = totals.withColumn("gram", F.explode(F.array_distinct(grams)))
+    starts = fragments.withColumn("gram", F.substring("fragment", 1, _GRAM))
     matches = (
-        term_totals(counts)
-        .withColumn("gram", F.explode(F.array_distinct(grams)))
-        .join(fragments.withColumn("gram", F.substring("fragment", 1, _GRAM)), "gram")
+        salted_join(pieces, starts, ["gram"], salt_by="term")
         .where(F.contains("term", "fragment"))
-        .select("fragment", "term", "cf", "df")
+        .select("fragment", "term", "cf")
     )
     terms = matches.groupBy("fragment").agg(F.count("*").alias("n_terms"), F.sum("cf").alias("cf"))
     documents = (
-        salted_join(counts, matches, ["term"], salt_by="doc", size="df")
+        salted_join(counts, matches, ["term"], salt_by="doc", size="cf", sizes=totals)
         .groupBy("fragment")
         .agg(F.count_distinct("doc").alias("df"))
     )
@@ -86,7 +87,7 @@ def spelling_suggestions(
     )
     distance = F.levenshtein("unknown_term", "term", max_distance)
     candidates = (
-        segments.join(probes, ["length", "segment_no", "segment"])
+        salted_join(segments, probes, ["length", "segment_no", "segment"], salt_by="term")
         .select("unknown_term", F.col("term").alias("suggestion"), distance.alias("distance"), "df")
         .where(F.col("distance") > 0)
         .distinct()

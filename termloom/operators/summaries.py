@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from termloom.functions.text import distinct_terms_of
 from termloom.functions.weights import comparable
+from termloom.operators.scoring import inverse_document_frequency
 from termloom.operators.skew import salted_join, top_k
+from termloom.operators.terms import document_lengths
 
 
 def keywords(scores: DataFrame, k: int = 10, by: Sequence[str] = ()) -> DataFrame:
@@ -31,23 +33,20 @@ def key_lines(corpus: DataFrame, scores: DataFrame, k: int = 3) -> DataFrame:
     return best.join(corpus, ["doc", "line_no"]).select("doc", "place", "line_no", "score", "text")
 
 
-def category_key_terms(scores: DataFrame, labels: DataFrame, k: int = 20) -> DataFrame:
+def category_key_terms(counts: DataFrame, labels: DataFrame, n_docs: int, k: int = 20) -> DataFrame:
     """Per ``category`` of the labelled documents, the ``k`` terms with the highest mean TF-IDF."""
-    members = (
-        scores.groupBy("doc")
-        .agg(F.count("*").alias("n_terms"))
-        .join(labels.select("doc", "category").dropna(), "doc")
-    )
-    sizes = members.groupBy("category").agg(
-        F.count("*").alias("n_members"), F.sum("n_terms").alias("n_postings")
-    )
-    totals = (
-        salted_join(scores, members, ["doc"], salt_by="term", size="n_terms")
+    lengths = document_lengths(counts).select("doc", "doc_len")
+    members = lengths.join(labels.select("doc", "category").dropna(), "doc")
+    sizes = members.groupBy("category").agg(F.count("*").alias("n_members"))
+    members = salted_join(members, sizes, ["category"], salt_by="doc")
+    # IDF is a common factor of a term's scores, so it is joined to the sums, not to the counts.
+    share = F.col("n") / F.col("doc_len") / F.col("n_members")
+    means = (
+        salted_join(counts, members, ["doc"], salt_by="term", size="doc_len", sizes=lengths)
         .groupBy("category", "term")
-        .agg(F.count("*").alias("n_docs"), F.sum("tfidf").alias("total"))
-    )
-    means = salted_join(totals, sizes, ["category"], salt_by="term", size="n_postings").withColumn(
-        "mean_tfidf", F.col("total") / F.col("n_members")
+        .agg(F.count("*").alias("n_docs"), F.sum(share).alias("mean_tf"))
+        .join(inverse_document_frequency(counts, n_docs), "term")
+        .withColumn("mean_tfidf", F.col("mean_tf") * F.col("idf"))
     )
     best = top_k(means, ["category"], [comparable("mean_tfidf").desc(), "term"], k)
     return best.select("category", "place", "term", "n_docs", "mean_tfidf")

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from termloom.functions.text import has_terms, terms_of
 from termloom.functions.weights import mean_count
+from termloom.operators.skew import salted_join
+
+_NO_NULLS = "doc IS NOT NULL AND term IS NOT NULL"
 
 
 def as_corpus(table: DataFrame, doc: str, text: str = "text", by: Sequence[str] = ()) -> DataFrame:
@@ -22,8 +25,21 @@ def as_corpus(table: DataFrame, doc: str, text: str = "text", by: Sequence[str]
 def tokenize(corpus: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One ``doc, term`` row per occurrence. A row without a document name fails the job."""
     doc = F.coalesce("doc", F.raise_error("a corpus row has no document name"))
-    named = corpus.withColumn("doc", doc)
-    return named.select(*by, "doc", F.explode(terms_of("text")).alias("term"))
+    term = F.explode(terms_of("text")).alias("term")
+    # Neither is ever null. Saying so once keeps inner joins from adding that filter to some
+    # branches of a plan only, which would stop them from sharing a shuffle.
+    return corpus.withColumn("doc", doc).select(*by, "doc", term).where(_NO_NULLS)
+
+
+def join_terms(rows: DataFrame, wanted: DataFrame, *within_doc: str) -> DataFrame:
+    """Join on the term. ``within_doc`` names what tells a document's rows for one term apart."""
+    return salted_join(rows, wanted, ["term"], salt_by=F.struct("doc", *within_doc))
+
+
+def only_terms(rows: DataFrame, wanted: DataFrame, *within_doc: str) -> DataFrame:
+    """The rows whose term is ``wanted``, once each."""
+    salt_by = F.struct("doc", *within_doc)
+    return salted_join(rows, wanted.select("term"), ["term"], salt_by=salt_by, how="left_semi")
 
 
 def term_counts(tokens: DataFrame, by: Sequence[str] = ()) -> DataFrame:

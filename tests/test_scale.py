@@ -15,6 +15,7 @@ from termloom.operators.index import text_index
 from termloom.operators.terms import count_terms
 from termloom.sources.archive import unpack_files
 from termloom.sources.tables import Tables
+from tests import awkward_tables
 from tests.catalogue import QUERIES
 from tests.support import assert_same_rows, final_plan, rows_of, session_settings
 
@@ -91,6 +92,55 @@ def test_retried_unpacking_leaves_no_extra_entries(spark, output):
     assert unpacked == {str(i): str(i) for i in range(20)}
 
 
+@pytest.fixture(scope="module")
+def lopsided_dir(tmp_path_factory):
+    """Tables in which one document, one term and one request each have a third of the rows."""
+    numbers = range(3000)
+    rows = {
+        **awkward_tables.ROWS,
+        "corpus_lines": [("huge", i, f"word{i}") for i in numbers]
+        + [(f"doc{i}", 1, f"cat word{i}") for i in numbers],
+        "corpus_entries": [(f"doc{i}", False, None) for i in numbers],
+        "doc_labels": [(f"doc{i}", "pets", False) for i in numbers],
+        "relevance_labels": [(0, f"doc{i}", 1) for i in numbers],
+    }
+    return awkward_tables.write(tmp_path_factory.mktemp("lopsided"), rows)
+
+
+def _shuffle_sizes(node):
+    """The bytes per partition of every shuffle below an executed plan node."""
+    if node.nodeName() == "ShuffleQueryStage" and node.mapStats().isDefined():
+        yield list(node.mapStats().get().bytesByPartitionId())
+    if node.nodeName().endswith("QueryStage"):
+        yield from _shuffle_sizes(node.plan())
+    for i in range(node.children().size()):
+        yield from _shuffle_sizes(node.children().apply(i))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "boolean_search",
+        "category_key_terms",
+        "champion_lists",
+        "document_keywords",
+        "key_lines",
+        "phrase_search",
+        "pruned_tfidf",
+        "search_quality",
+        "search_snippets",
+        "substring_term_search",
+        "term_dispersion",
+    ],
+)
+def test_no_shuffle_sends_a_hot_key_to_one_task(spark, lopsided_dir, skewed, name):
+    result = QUERIES[name](spark, lopsided_dir)
+    result.toArrow()
+    shuffles = _shuffle_sizes(result._jdf.queryExecution().executedPlan().executedPlan())
+    shares = [max(sizes) / sum(sizes) for sizes in shuffles if sum(sizes) > 25_000]
+    assert shares and max(shares) < 0.2
+
+
 def _shuffles(plan: str) -> list[str]:
     return re.findall("Exchange (hash|range|Single)", re.sub("ReusedExchange.*", "", plan))
 
