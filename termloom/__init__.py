@@ -2,7 +2,7 @@
 
 from termloom.operators.index import index_from_counts, inverted_index
 from termloom.operators.ranking import rank_terms
-from termloom.operators.scoring import score_term_idf, tfidf
+from termloom.operators.scoring import score_term_idf, tfidf, tfidf_of_whole_texts
 from termloom.operators.terms import as_corpus, count_terms
 from termloom.session import build_session
 from termloom.sources.corpus_folder import read_corpus
@@ -31,6 +31,7 @@ __all__ = [
     "read_tfidf",
     "score_term_idf",
     "tfidf",
+    "tfidf_of_whole_texts",
     "write_index",
     "write_ranking",
     "write_term_idf",

@@ -24,6 +24,14 @@ def neighbours(items: Column) -> Column:
     )
 
 
+def run_edges(items: Column) -> Column:
+    """The positions at which a run of equal items starts, followed by the end of the last run."""
+    return F.filter(
+        F.sequence(F.lit(0), F.size(items)),
+        lambda i: ~F.get(items, i - 1).eqNullSafe(F.get(items, i)),
+    )
+
+
 def _positions(width: int) -> Column:
     return F.sequence(F.lit(0), F.lit(width - 1))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.text import distinct_terms_of, terms_of
@@ -113,21 +113,14 @@ def proximity_search(corpus: DataFrame, requests: DataFrame, max_span: int = 20)
 def search_snippets(corpus: DataFrame, requests: DataFrame) -> DataFrame:
     """For each document with all of a request's terms, its first line with the most of them."""
     tokens = corpus.select("doc", "line_no", F.explode(distinct_terms_of("text")).alias("term"))
-    hits = join_terms(tokens, request_terms(requests), "line_no")
-    complete = (
-        hits.groupBy("query_id", "doc", "n_slots")
-        .agg(F.count_distinct("slot").alias("n_found"))
-        .where(F.col("n_found") == F.col("n_slots"))
-    )
-    best_lines = (
-        hits.groupBy("query_id", "doc", "line_no")
-        .agg((-F.count("*")).cast("int").alias("fewer"))
-        .groupBy("query_id", "doc")
-        .agg(F.min(F.struct("fewer", "line_no")).alias("best"))
-        .select("query_id", "doc", "best.line_no", (-F.col("best.fewer")).alias("matched"))
-    )
+    on_line = F.count("*").over(Window.partitionBy("query_id", "doc", "line_no")).cast("int")
     return (
-        best_lines.join(complete, ["query_id", "doc"], "left_semi")
+        join_terms(tokens, request_terms(requests), "line_no")
+        .withColumn("fewer", -on_line)
+        .groupBy("query_id", "n_slots", "doc")
+        .agg(F.count_distinct("slot").alias("n"), F.min(F.struct("fewer", "line_no")).alias("best"))
+        .where(F.col("n") == F.col("n_slots"))
+        .select("query_id", "doc", "best.line_no", (-F.col("best.fewer")).alias("matched"))
         .join(corpus, ["doc", "line_no"])
         .select("query_id", "doc", "line_no", "matched", "text")
     )

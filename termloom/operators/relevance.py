@@ -13,14 +13,10 @@ from pyspark.sql import functions as F
 
 from termloom.functions.weights import bm25, comparable, idf
 from termloom.operators.matching import request_terms, searched_counts
+from termloom.operators.scoring import inverse_document_frequency
 from termloom.operators.skew import salted_join, top_k
-from termloom.operators.terms import (
-    document_frequency,
-    document_lengths,
-    join_terms,
-    only_terms,
-    text_lengths,
-)
+from termloom.operators.terms import document_frequency, document_lengths, only_terms, text_lengths
+from termloom.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -76,16 +72,19 @@ def best_documents(candidates: DataFrame, k: int = 10) -> DataFrame:
 
 
 def expand_queries(
-    scores: DataFrame, requests: DataFrame, n_documents: int = 10, k: int = 5
+    counts: DataFrame, requests: DataFrame, n_docs: int, n_best: int = 10, k: int = 5
 ) -> DataFrame:
-    """Per request, the ``k`` further terms that weigh most in its best ``n_documents``."""
-    wanted = request_terms(requests).select("query_id", "term")
-    best = _best(_summed(join_terms(scores, wanted), F.col("tfidf")), n_documents)
+    """Per request, the ``k`` further terms with the most TF-IDF in its ``n_best`` documents."""
+    search = Search.in_counts(counts, requests)
+    # Once stored, the best documents are known to be few, so the counts need not be shuffled.
+    best = materialize(_best(tfidf_scores(search, n_docs), n_best).join(search.lengths, "doc"))
     candidates = (
-        salted_join(scores, best.select("query_id", "doc"), ["doc"], salt_by="term")
-        .join(wanted, ["query_id", "term"], "left_anti")
+        salted_join(counts, best, ["doc"], salt_by="term", size="doc_len", sizes=search.lengths)
         .groupBy("query_id", "term")
-        .agg(F.sum("tfidf").alias("weight"))
+        .agg(F.sum(F.col("n") / F.col("doc_len")).alias("tf"))
+        .join(request_terms(requests), ["query_id", "term"], "left_anti")
+        .join(inverse_document_frequency(counts, n_docs), "term")
+        .withColumn("weight", F.col("tf") * F.col("idf"))
     )
     heaviest = top_k(candidates, ["query_id"], [comparable("weight").desc(), "term"], k)
     return heaviest.select("query_id", "place", "term", "weight")

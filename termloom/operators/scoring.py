@@ -12,16 +12,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.text import distinct_terms_of
 from termloom.functions.weights import idf
+from termloom.operators.ranking import preview
 from termloom.operators.skew import salted_join
-from termloom.operators.terms import corpus_size, count_terms, document_frequency, document_lengths
+from termloom.operators.terms import (
+    corpus_size,
+    count_rows,
+    count_terms,
+    count_whole_texts,
+    document_frequency,
+    document_lengths,
+)
 
 
-def inverse_document_frequency(
-    counts: DataFrame, n_docs: int | DataFrame, by: Sequence[str] = ()
-) -> DataFrame:
-    """``term, df, idf``. ``n_docs`` is a number or the result of ``terms.corpus_size``."""
-    frequencies = document_frequency(counts, by)
+def _with_idf(frequencies: DataFrame, n_docs: int | DataFrame, by: Sequence[str]) -> DataFrame:
     if not isinstance(n_docs, DataFrame):
         sized = frequencies.withColumn("n_docs", F.lit(n_docs))
     elif by:
@@ -31,6 +36,13 @@ def inverse_document_frequency(
     return sized.select(*by, "term", "df", idf(F.col("n_docs"), F.col("df")).alias("idf"))
 
 
+def inverse_document_frequency(
+    counts: DataFrame, n_docs: int | DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """``term, df, idf``. ``n_docs`` is a number or the result of ``terms.corpus_size``."""
+    return _with_idf(document_frequency(counts, by), n_docs, by)
+
+
 def attach_idf(counts: DataFrame, term_weights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add each term's ``idf`` from ``inverse_document_frequency`` to its rows."""
     joined = salted_join(counts, term_weights, [*by, "term"], salt_by="doc", size="df", how="left")
@@ -66,3 +78,21 @@ def tfidf(corpus: DataFrame, n_docs: int | None = None, by: Sequence[str] = ())
     """Corpus to ``doc, term, tfidf``. By default ``n_docs`` counts the corpus's documents."""
     size = corpus_size(corpus, by) if n_docs is None else n_docs
     return score_counts(count_terms(corpus, by), size, by).select(*by, "doc", "term", "tfidf")
+
+
+def tfidf_of_whole_texts(texts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The same scores when each row is a whole document, with one large shuffle, not three."""
+    holdings = texts.select(*by, F.explode(distinct_terms_of("text")).alias("term"))
+    frequencies = count_rows(holdings, [*by, "term"], "df")
+    term_weights = _with_idf(frequencies, texts.groupBy(*by).agg(F.count("*").alias("n_docs")), by)
+    weighted = attach_idf(count_whole_texts(texts, by), term_weights, by)
+    return weighted.select(*by, "doc", "term", (F.col("tf") * F.col("idf")).alias("tfidf"))
+
+
+def preview_scores(counts: DataFrame, n_docs: int) -> DataFrame:
+    """The ``preview`` of the scores by document and term. Only its hundred rows are scored."""
+    first = preview(counts, ["doc", "term"])
+    sized = document_lengths(counts).join(F.broadcast(first), "doc")
+    weighted = inverse_document_frequency(counts, n_docs).join(F.broadcast(sized), "term")
+    score = F.col("n") / F.col("doc_len") * F.col("idf")
+    return weighted.select("place", "doc", "term", score.alias("tfidf"))

@@ -7,9 +7,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.arrays import neighbours, run_edges
 from termloom.functions.text import has_terms, terms_of
 from termloom.functions.weights import mean_count
 from termloom.operators.skew import salted_join
@@ -22,13 +23,16 @@ def as_corpus(table: DataFrame, doc: str, text: str = "text", by: Sequence[str]
     return table.select(*by, F.col(doc).cast("string").alias("doc"), F.col(text).alias("text"))
 
 
+def _named(corpus: DataFrame) -> DataFrame:
+    return corpus.withColumn("doc", F.coalesce("doc", F.raise_error("a row has no document name")))
+
+
 def tokenize(corpus: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One ``doc, term`` row per occurrence. A row without a document name fails the job."""
-    doc = F.coalesce("doc", F.raise_error("a corpus row has no document name"))
     term = F.explode(terms_of("text")).alias("term")
     # Neither is ever null. Saying so once keeps inner joins from adding that filter to some
     # branches of a plan only, which would stop them from sharing a shuffle.
-    return corpus.withColumn("doc", doc).select(*by, "doc", term).where(_NO_NULLS)
+    return _named(corpus).select(*by, "doc", term).where(_NO_NULLS)
 
 
 def join_terms(rows: DataFrame, wanted: DataFrame, *within_doc: str) -> DataFrame:
@@ -42,12 +46,16 @@ def only_terms(rows: DataFrame, wanted: DataFrame, *within_doc: str) -> DataFram
     return salted_join(rows, wanted.select("term"), ["term"], salt_by=salt_by, how="left_semi")
 
 
+def count_rows(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """The rows per group, in a form that all branches of a plan can share."""
+    # The filter is always true. It keeps the count from being pruned in some branches, so that
+    # they all reuse one shuffle and the text is split only once.
+    return rows.groupBy(*keys).agg(F.count("*").alias(name)).where(F.col(name) > 0)
+
+
 def term_counts(tokens: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How often each term occurs in each document: ``doc, term, n``."""
-    counts = tokens.groupBy(*by, "doc", "term").agg(F.count("*").alias("n"))
-    # Always true. It keeps ``n`` from being pruned in some branches of a plan, so that all of
-    # them share one shuffle and the text is split only once.
-    return counts.where(F.col("n") > 0)
+    return count_rows(tokens, [*by, "doc", "term"], "n")
 
 
 def count_terms(corpus: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -55,6 +63,23 @@ def count_terms(corpus: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return term_counts(tokenize(corpus, by), by)
 
 
+def count_whole_texts(texts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``doc, term, n, tf`` for a corpus in which each row is a whole document, with no shuffle."""
+
+    def counted(run: Column) -> Column:
+        n = (run["second"] - run["first"]).cast("long")
+        return F.struct(F.get("terms", run["first"]).alias("term"), n.alias("n"))
+
+    counts = F.inline(F.transform(neighbours(F.col("edges")), counted))
+    return (
+        _named(texts)
+        .withColumn("terms", F.sort_array(terms_of("text")))
+        .withColumns({"edges": run_edges(F.col("terms")), "doc_len": F.size("terms")})
+        .select(*by, "doc", "doc_len", counts)
+        .select(*by, "doc", "term", "n", (F.col("n") / F.col("doc_len")).alias("tf"))
+    )
+
+
 def add_up_counts(partial_counts: DataFrame) -> DataFrame:
     """Counts from rows that each cover only a piece of a document."""
     counts = partial_counts.groupBy("doc", "term").agg(F.sum("n").alias("n"))

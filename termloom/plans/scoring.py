@@ -109,17 +109,16 @@ def result_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     counts = corpus_counts(tables)
     means = average_frequency(counts).withColumn("doc", F.lit(None).cast("string"))
-    scores = scoring.score_counts(counts, tables.n_entries())
 
-    def first_rows(name, result, order, score):
-        return preview(result, order).select(
+    def labelled(name: str, rows: DataFrame, score: str) -> DataFrame:
+        return rows.select(
             F.lit(name).alias("result_name"), "place", "doc", "term", F.col(score).alias("score")
         )
 
     return (
-        first_rows("index", means, ["term"], "avg_freq")
-        .union(first_rows("ranking", means, rank_order(), "avg_freq"))
-        .union(first_rows("scores", scores, ["doc", "term"], "tfidf"))
+        labelled("index", preview(means, ["term"]), "avg_freq")
+        .union(labelled("ranking", preview(means, rank_order()), "avg_freq"))
+        .union(labelled("scores", scoring.preview_scores(counts, tables.n_entries()), "tfidf"))
     )
 
 
@@ -160,7 +159,7 @@ SOURCE_TFIDF_SQL = f"""
 def tfidf_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of ``documents`` with each language, and the unknown one, as a corpus of its own."""
     corpus = Tables(spark, data_dir).read_spread("documents").withColumnRenamed("doc_id", "doc")
-    scores = scoring.tfidf(corpus, by=["lang"])
+    scores = scoring.tfidf_of_whole_texts(corpus, by=["lang"])
     return scores.select(F.col("doc").alias("doc_id"), "lang", "term", "tfidf")
 
 

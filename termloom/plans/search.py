@@ -8,7 +8,7 @@ from termloom.operators import matching, relevance, suggestions
 from termloom.operators.stored import explode_postings, newest_postings
 from termloom.operators.terms import document_frequency
 from termloom.plans import sql
-from termloom.plans.inputs import archived_index, corpus_counts, corpus_scores
+from termloom.plans.inputs import archived_index, corpus_counts
 from termloom.sources.tables import Tables
 from termloom.workspace import materialize
 
@@ -129,8 +129,8 @@ STORED_INDEX_SEARCH_SQL = _best_by_bm25(sql.NEWEST_POSTINGS)
 def query_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five further terms for each search, drawn from its ten best documents."""
     tables = Tables(spark, data_dir)
-    scores = materialize(corpus_scores(tables).select("doc", "term", "tfidf"))
-    return relevance.expand_queries(scores, tables.read("search_requests"))
+    counts = materialize(corpus_counts(tables))
+    return relevance.expand_queries(counts, tables.read("search_requests"), tables.n_entries())
 
 
 QUERY_EXPANSION_SQL = f"""

@@ -233,7 +233,8 @@ def write_tfidf(
 ) -> DataFrame:
     """Export the scores of ``documents`` as text, and read them back."""
     output = output or new_path(spark, "scores")
-    line_files.write_tfidf(scoring.tfidf(_numbered_documents(spark, data_dir)), output, **options)
+    scores = scoring.tfidf_of_whole_texts(_numbered_documents(spark, data_dir))
+    line_files.write_tfidf(scores, output, **options)
     return line_files.read_tfidf(spark, output)
 
 

@@ -20,6 +20,8 @@ _VISIBLE = "[!_.]*"
 _COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 _BYTE_ORDER_MARK_SIZE = 3
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def _decoded(name: Column) -> Column:
     """Spark reports names as parts of a URI, in which ``+`` stands for itself."""
@@ -69,8 +71,22 @@ def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
     return lines.unionByName(lineless, allowMissingColumns=True)
 
 
-def watch_corpus(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The lines of the files that arrive in ``folder``, as a stream. A file is read once, whole."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
+    """A stream with a row for each file that arrives in ``folder``, for ``read_arrivals``."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     # A file that is moved in keeps its old time stamp; by default Spark would ignore it.
-    return _tagged(reader.option("maxFileAge", "36500d").text(folder, pathGlobFilter=_VISIBLE))
+    files = reader.load(
+        folder, pathGlobFilter=_VISIBLE, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+    )
+    return files.select("_metadata.file_name")
+
+
+def read_arrivals(arrivals: DataFrame, folder: str) -> DataFrame:
+    """The ``doc, text`` lines of one batch of ``watch_folder``, whose names alone are collected.
+
+    The lines are not streamed directly because Spark's file stream reads a batch's files twice
+    if any of their names holds a glob character, as ``draft [2].txt`` does.
+    """
+    names = [name for (name,) in arrivals.distinct().collect()]
+    scan = _scan(arrivals.sparkSession, folder, "text")
+    return _tagged(scan.where(F.col("_metadata.file_name").isin(names)))

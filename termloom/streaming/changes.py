@@ -16,10 +16,10 @@ from termloom.functions.weights import idf
 from termloom.jobs.upserts import PostingsTable
 from termloom.operators.changes import is_put
 from termloom.operators.matching import boolean_search, searched_counts
-from termloom.operators.scoring import inverse_document_frequency, term_frequency
+from termloom.operators.scoring import inverse_document_frequency
 from termloom.operators.skew import salted_join
 from termloom.operators.summaries import keywords
-from termloom.operators.terms import count_terms
+from termloom.operators.terms import count_terms, count_whole_texts
 from termloom.sources.filesystem import literal_pattern
 from termloom.sources.segments import SegmentedTable
 from termloom.sources.tables import SCHEMAS, store_table
@@ -120,7 +120,7 @@ class KeywordTagger(_EachPutOnce):
         return self.spark.read.schema(schema).parquet(literal_pattern(f"{self.path}/{name}"))
 
     def store(self, rows: DataFrame, number: int) -> None:
-        shares = term_frequency(count_terms(rows, ["change_id"]), ["change_id"])
+        shares = count_whole_texts(rows, ["change_id"])
         known = self._stored("idf", "term string, idf double")
         unseen = self._stored("unseen_idf", "idf double").scalar()
         scores = salted_join(shares, known, ["term"], salt_by="change_id", how="left").withColumn(

@@ -6,15 +6,20 @@ each delivery and resumes from its checkpoint for the next, as a scheduled job w
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.operators.skew import input_bytes
 from termloom.sources import filesystem
 from termloom.sources.archive import unpack_files
-from termloom.sources.corpus_folder import watch_corpus
+from termloom.sources.corpus_folder import watch_folder
 from termloom.streaming.base import StreamJob
+from termloom.streaming.corpus import FolderIndex
 from termloom.workspace import scratch_path
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_MIN_PARTITION_BYTES = 512 << 10
+
 
 def _deal(rows: DataFrame, n_deliveries: int) -> list[str]:
     """Store every row in one of the deliveries, in one pass, and return their folders."""
@@ -25,25 +30,39 @@ def _deal(rows: DataFrame, n_deliveries: int) -> list[str]:
     return filesystem.find(spark, staging, "delivery=*")
 
 
+def _sized_session(rows: DataFrame) -> SparkSession:
+    """A copy of the session with no more shuffle partitions than ``rows`` can use.
+
+    A stream keeps one state store per partition and never merges them, however little they hold.
+    """
+    spark = rows.sparkSession
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    useful = input_bytes(rows) // _MIN_PARTITION_BYTES + 2
+    session.conf.set(_PARTITIONS, min(int(spark.conf.get(_PARTITIONS)), useful))
+    return session
+
+
 def replay_rows(rows: DataFrame, job: StreamJob, n_deliveries: int = 3) -> DataFrame:
     """Stream all ``rows`` through a new ``job`` and return its result."""
     spark = rows.sparkSession
     filesystem.check_outputs(spark, [job.checkpoint], overwrite=False)
     feed = scratch_path(spark, "feed")
     filesystem.make_folder(spark, feed)
+    reader = _sized_session(rows).readStream.schema(rows.schema)
     for number, delivery in enumerate(_deal(rows, n_deliveries)):
         filesystem.move(spark, delivery, f"{feed}/{number}")
-        reader = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-        job.start(reader.parquet(feed)).awaitTermination()
+        job.start(reader.parquet(feed, recursiveFileLookup=True)).awaitTermination()
     return job.result()
 
 
-def replay_files(files: DataFrame, job: StreamJob, n_deliveries: int = 3) -> DataFrame:
-    """Deliver ``doc, file_bytes`` rows into a folder that a new ``job`` watches."""
+def replay_files(files: DataFrame, job: FolderIndex, n_deliveries: int = 3) -> DataFrame:
+    """Deliver ``doc, file_bytes`` rows into the folder that a new ``job`` watches."""
     spark = files.sparkSession
     filesystem.check_outputs(spark, [job.checkpoint], overwrite=False)
-    watched = scratch_path(spark, "watched")
     for delivery in _deal(files, n_deliveries):
-        unpack_files(spark.read.schema(files.schema).parquet(delivery), watched)
-        job.start(watch_corpus(spark, watched)).awaitTermination()
+        unpack_files(spark.read.schema(files.schema).parquet(delivery), job.folder)
+        job.start(watch_folder(spark, job.folder)).awaitTermination()
     return job.result()

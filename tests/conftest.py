@@ -14,17 +14,15 @@ from tests.support import AS_IF_HUGE, frame_of, session_settings
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
-        # The tests are many short jobs, which the quick compiler serves best.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-        ),
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that a date taken in the session's zone would be noticed.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
     # Two attempts per task, so that the tests can lose one.
-    session = build_session("termloom-tests", "local[4,2]", settings)
+    session = build_session("termloom-tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

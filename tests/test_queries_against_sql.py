@@ -1,26 +1,46 @@
 """Each ready-made query gives the rows that its SQL statement gives in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.catalogue import QUERIES, STATEMENTS
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import AS_IF_HUGE, assert_same_rows, rows_of, run_sql
+
+CASES = [
+    *(("sample", name) for name in STATEMENTS),
+    *(("awkward", name) for name in STATEMENTS),
+    *(("empty", name) for name in QUERIES),
+]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, data_dir, name):
+def _check(session, tables: str, data_dir: str, name: str) -> None:
+    result = QUERIES[name](session, data_dir)
+    if name not in STATEMENTS:
+        assert rows_of(result) == []
+        return
     columns, expected = run_sql(STATEMENTS[name], data_dir)
-    result = QUERIES[name](spark, data_dir)
-    assert expected, "the tables should give every query something to return"
+    assert expected or tables == "empty", "the tables should give the query something to return"
     assert result.columns == columns
     assert_same_rows(result, expected)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in STATEMENTS:
-        columns, expected = run_sql(STATEMENTS[name], empty_dir)
-        assert result.columns == columns
-        assert_same_rows(result, expected)
-    else:
-        assert rows_of(result) == []
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """The selected cases, run a few at a time: on small tables a query mostly waits on planning."""
+    as_if_huge = spark.newSession()
+    for setting, value in AS_IF_HUGE.items():
+        as_if_huge.conf.set(setting, value)
+    selected = (item for item in request.session.items if item.module is request.module)
+    pool, running = ThreadPoolExecutor(5), {}
+    for tables, name in (item.callspec.params.values() for item in selected):
+        session = as_if_huge if tables == "awkward" else spark
+        data_dir = request.getfixturevalue(f"{tables}_dir")
+        running[tables, name] = pool.submit(_check, session, tables, data_dir, name)
+    yield running
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_query_matches_its_statement(checks, tables, name):
+    checks[tables, name].result()

@@ -9,7 +9,7 @@ import pytest
 from termloom.jobs.upserts import PostingsTable
 from termloom.plans import maintenance, streams
 from termloom.plans.inputs import corpus_counts
-from termloom.sources.corpus_folder import watch_corpus
+from termloom.sources.corpus_folder import watch_folder
 from termloom.sources.segments import SegmentedTable
 from termloom.sources.tables import SCHEMAS, Tables
 from termloom.streaming import changes, corpus
@@ -74,15 +74,17 @@ def test_a_crashed_batch_counts_once(spark, awkward_dir, tmp_path, output, monke
 
 
 def test_a_watched_file_is_indexed_once(spark, folder_of, output, monkeypatch):
-    folder, job = folder_of({"a.txt": "x x"}), corpus.FolderIndex(spark, output)
-    _crash_after_storing(job, watch_corpus(spark, folder), monkeypatch)
+    folder = folder_of({"a.txt": "x x", "draft [2].txt": "y"})
+    job = corpus.FolderIndex(spark, output, folder)
+    _crash_after_storing(job, watch_folder(spark, folder), monkeypatch)
     Path(folder, "b.txt").write_text("x")
-    query = job.start(watch_corpus(spark, folder), every="100 milliseconds")
+    query = job.start(watch_folder(spark, folder), every="100 milliseconds")
     try:
         query.processAllAvailable()
     finally:
         query.stop()
-    assert_same_rows(job.result(), [("a.txt", "x", 2), ("b.txt", "x", 1)])
+    expected = [("a.txt", "x", 2), ("b.txt", "x", 1), ("draft [2].txt", "y", 1)]
+    assert_same_rows(job.result(), expected)
 
 
 def test_scores_are_served_from_whole_batches_only(spark, counts_of, output):
