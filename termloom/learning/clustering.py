@@ -24,40 +24,56 @@ logger = logging.getLogger(__name__)
 _NOISE = 1e-12
 
 
-def _own(vector: str) -> Column:
-    return F.col(vector)[F.col("cluster_no")]
-
-
-def _centre_lengths(state: DataFrame) -> dict[int, float]:
-    squares = state.groupBy("cluster_no").agg(F.sum(_own("vector"))).collect()
-    return {cluster: math.sqrt(square) for cluster, square in squares}
-
-
-def _greatest_gain(lengths: list[float]) -> Column:
-    """The cluster whose centre the document lengthens most, its own judged without it.
-
-    A short text is closest to whichever centre holds it, merely by being part of that centre,
-    so moving to the nearest centre alone would hardly leave a random start.
-    """
-
-    def gain(length: Column, cluster: Column) -> Column:
-        square, twice_dot = length * length + 1, 2 * F.col("vector")[cluster]
-        staying = length - F.sqrt(F.greatest(square - twice_dot, F.lit(0.0)))
-        joining = F.sqrt(square + twice_dot) - length
-        return F.when(F.col("cluster_no") == cluster, staying).otherwise(joining)
-
-    return arg_max(F.transform(F.lit(lengths), gain))
-
-
-def _refill(state: DataFrame, empty: list[int]) -> Column | None:
-    """Move the worst-fitting documents to the ``empty`` clusters; None if all fit perfectly."""
-    misfits = state.where(F.col("similarity") < 1 - _NOISE)
-    worst_first = ["similarity", "doc"]
-    chosen = top_k(misfits, ["cluster_no"], worst_first, 1).orderBy(*worst_first).take(len(empty))
-    if not chosen:
+class _Clusters:
+    """One assignment of documents to clusters, with every document's ``cosines`` to the centres."""
+
+    def __init__(self, assignment: DataFrame, to_terms: Links, to_docs: Links, k: int):
+        self._links = to_terms, to_docs
+        own = F.col("cluster_no")
+        centres = to_terms.sums(assignment.withColumn("vector", one_hot(own, k)), k)
+        dots = materialize(to_docs.sums(centres, k).join(assignment, "doc"))
+        squares = dict(dots.groupBy(own).agg(F.sum(F.col("vector")[own])).collect())
+        self.lengths = [math.sqrt(squares.get(cluster, 0.0)) for cluster in range(k)]
+        cosines = F.zip_with("vector", F.lit(self.lengths), F.try_divide)
+        rows = dots.withColumn("cosines", cosines)
+        self.rows = rows.withColumn("similarity", F.col("cosines")[own])
+
+    def after(self, move: Column) -> _Clusters:
+        """The clusters once documents have gone to ``move``; they stay where it is null."""
+        assignment = self.rows.select("doc", F.coalesce(move, "cluster_no").alias("cluster_no"))
+        return _Clusters(assignment, *self._links, len(self.lengths))
+
+    def greatest_gain(self) -> Column:
+        """The cluster whose centre a document lengthens most, its own judged without it.
+
+        A short text is closest to whichever centre holds it, merely by being part of that
+        centre, so moving to the nearest centre alone would hardly leave a random start.
+        """
+
+        def gain(length: Column, cluster: Column) -> Column:
+            square, twice_dot = length * length + 1, 2 * F.col("vector")[cluster]
+            staying = length - F.sqrt(F.greatest(square - twice_dot, F.lit(0.0)))
+            joining = F.sqrt(square + twice_dot) - length
+            return F.when(F.col("cluster_no") == cluster, staying).otherwise(joining)
+
+        return arg_max(F.transform(F.lit(self.lengths), gain))
+
+    def _misfits(self, n: int) -> list[str]:
+        """Up to ``n`` of the worst-fitting documents, from different clusters."""
+        worst_first = ["similarity", "doc"]
+        unlike = self.rows.where(F.col("similarity") < 1 - _NOISE)
+        worst = top_k(unlike, ["cluster_no"], worst_first, 1).orderBy(*worst_first)
+        return [row.doc for row in worst.take(n)]
+
+    def correction(self, tolerance: float) -> Column | None:
+        """The move that fills empty clusters, or else goes to nearer centres; None if settled."""
+        empty = [cluster for cluster, length in enumerate(self.lengths) if length == 0]
+        if empty and (misfits := self._misfits(len(empty))):
+            return F.coalesce(*(F.when(F.col("doc") == doc, to) for doc, to in zip(misfits, empty)))
+        has_nearer = F.array_max("cosines") > F.col("similarity") + _NOISE
+        if self.rows.agg(F.count_if(has_nearer) > tolerance * F.count("*")).first()[0]:
+            return F.when(has_nearer, arg_max(F.col("cosines")))
         return None
-    moves = (F.when(F.col("doc") == row.doc, cluster) for row, cluster in zip(chosen, empty))
-    return F.coalesce(*moves, "cluster_no")
 
 
 def cluster_documents(
@@ -74,27 +90,23 @@ def cluster_documents(
     Then they move to the nearest centre until at most ``tolerance`` of them have a nearer one.
     """
     vectors = materialize(vectors)
-    start = F.pmod(F.xxhash64("doc"), F.lit(k)).cast("int")
-    assignment = vectors.select("doc").distinct().withColumn("cluster_no", start)
-    has_nearer = F.array_max("cosines") > F.col("similarity") + _NOISE
+    by_name = F.pmod(F.xxhash64("doc"), F.lit(k)).cast("int")
+    start = vectors.select("doc").distinct().withColumn("cluster_no", by_name)
     with Links(vectors, "doc", "term") as to_terms, Links(vectors, "term", "doc") as to_docs:
-        for iteration in range(max_iterations):
-            members = assignment.withColumn("vector", one_hot(F.col("cluster_no"), k))
-            state = materialize(to_docs.sums(to_terms.sums(members, k), k).join(assignment, "doc"))
-            found = _centre_lengths(state)
-            lengths = [found.get(cluster, 0.0) for cluster in range(k)]
-            cosines = F.zip_with("vector", F.lit(lengths), F.try_divide)
-            state = state.withColumn("cosines", cosines).withColumn("similarity", _own("cosines"))
-            empty = [cluster for cluster in range(k) if cluster not in found]
-            if iteration < warm_up:
-                move = _greatest_gain(lengths)
-            elif empty and (refill := _refill(state, empty)) is not None:
-                move = refill
-            elif state.agg(F.count_if(has_nearer) > tolerance * F.count("*")).first()[0]:
-                move = F.when(has_nearer, arg_max(F.col("cosines"))).otherwise(F.col("cluster_no"))
+        clusters, moving_share = _Clusters(start, to_terms, to_docs, k), 0.8
+        for iteration in range(warm_up):
+            may_move = F.abs(F.xxhash64("doc", F.lit(iteration)) / 2.0**63) < moving_share
+            trial = clusters.after(F.when(may_move, clusters.greatest_gain()))
+            # Documents that move at once can all crowd into one cluster; then fewer may try.
+            if sum(trial.lengths) > sum(clusters.lengths):
+                clusters = trial
             else:
+                moving_share /= 3
+        for _ in range(max_iterations):
+            move = clusters.correction(tolerance)
+            if move is None:
                 break
-            assignment = state.select("doc", move.alias("cluster_no"))
+            clusters = clusters.after(move)
         else:
             logger.warning("clusters had not settled after %d iterations", max_iterations)
-    return state.select("doc", "cluster_no", "similarity")
+    return clusters.rows.select("doc", "cluster_no", "similarity")

@@ -29,13 +29,15 @@ from termloom.workspace import materialize
 # The bound as a share of the threshold. Any share below 1 is exact; a higher one forms fewer
 # products but leaves more pairs to verify.
 _BOUND = 0.5
+_SAFE_EVIDENCE = 1 - _BOUND
 
 # The evidence that the approximate search asks for, as a share of the threshold. It is more than
 # is safe, because common terms add far less than they could at worst.
 _APPROXIMATE_EVIDENCE = 0.65
 
-# A term that survives the bound in more vectors than this marks a crowd of near copies.
+# A term that survives the bound in more vectors than this may mark a crowd of near copies.
 CROWD_SIZE = 1000
+_NEAR_COPY = 0.5
 
 
 def _side(entries: DataFrame, suffix: str) -> DataFrame:
@@ -109,18 +111,56 @@ class _VectorSet:
         return copied.select("id", "id", F.lit(1.0)).toDF("id_a", "id_b", "cosine")
 
 
+def _links(distinct: _VectorSet, threshold: float, evidence: float) -> DataFrame:
+    """``id_a, id_b, cosine`` for the similar vectors that show ``evidence``."""
+    bound = _BOUND * threshold
+    index = distinct.within_reach(bound)
+    return distinct.verify(candidate_pairs(index, index, bound, evidence), threshold)
+
+
+def _links_around_crowds(
+    distinct: _VectorSet, threshold: float, evidence: float, crowd_size: int, closeness: float
+) -> tuple[DataFrame, DataFrame | None]:
+    """``_links`` except those inside crowds, and the crowds' links to their leaders, if any.
+
+    The holders of a crowded term are compared with its heaviest holder, its leader. Those that
+    come within ``closeness`` follow it and skip each other, so a crowd costs linear work.
+    """
+    bound = _BOUND * threshold
+    index = distinct.within_reach(bound)
+    # Ties go by id, so that the terms of one crowd agree on their leader.
+    heaviness = F.struct(F.abs(comparable("weight")), "id")
+    crowds = materialize(
+        index.groupBy("term")
+        .agg(F.count("*").alias("size"), F.max(heaviness)["id"].alias("leader"))
+        .where(F.col("size") > crowd_size)
+    )
+    if crowds.isEmpty():
+        return _links(distinct, threshold, evidence), None
+    led = salted_join(index, crowds, ["term"], salt_by="id", size="size", how="left")
+    spokes = led.where("id != leader").select(F.least("id", "leader"), F.greatest("id", "leader"))
+    stars = distinct.verify(spokes.distinct().toDF("id_a", "id_b"), closeness)
+    followers = both_ways(stars, "id_a", "id_b").toDF("id", "leader", "cosine")
+    marked = salted_join(led, followers, ["id", "leader"], salt_by="term", how="left")
+    marked = materialize(marked.select(*index.columns, F.isnotnull("cosine").alias("follows")))
+    # Followers are posted under a key of their own, which only the others probe.
+    postings = marked.withColumn("term", F.struct("term", "follows"))
+    sought = F.explode(F.when(F.col("follows"), F.lit([False])).otherwise(F.lit([False, True])))
+    probes = marked.withColumn("sought", sought).withColumn("term", F.struct("term", "sought"))
+    return distinct.verify(candidate_pairs(probes, postings, bound, evidence), threshold), stars
+
+
 def similar_pairs(vectors: DataFrame, threshold: float = 0.3) -> DataFrame:
     """Every ``doc_a < doc_b`` whose ``cosine`` is at least the positive ``threshold``."""
-    distinct, bound = _VectorSet(vectors), _BOUND * threshold
-    index = distinct.within_reach(bound)
-    candidates = candidate_pairs(index, index, bound, threshold - bound)
-    links = distinct.verify(candidates, threshold).unionByName(distinct.copy_links())
-    halves = salted_join(_side(distinct.members, "a"), links, ["id_a"], salt_by="doc_a")
-    # The result lists copies pair by pair, so a vector gets tasks by the square of their number.
+    distinct = _VectorSet(vectors)
+    links = _links(distinct, threshold, _SAFE_EVIDENCE * threshold).union(distinct.copy_links())
+    ones, others = _side(distinct.members, "a"), _side(distinct.members, "b")
+    # The result lists copies pair by pair, so even a few rows are dealt out before they unfold,
+    # and a vector gets tasks by the square of its copies.
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    halves = salted_join(ones, links, ["id_a"], salt_by="doc_a").repartition(cores, "doc_a")
     work = distinct.groups.select(F.col("id").alias("id_b"), F.pow("n_copies", 2).alias("work"))
-    pairs = salted_join(
-        halves, _side(distinct.members, "b"), ["id_b"], salt_by="doc_a", size="work", sizes=work
-    )
+    pairs = salted_join(halves, others, ["id_b"], salt_by="doc_a", size="work", sizes=work)
     return pairs.where("id_a != id_b OR doc_a < doc_b").select(
         F.least("doc_a", "doc_b").alias("doc_a"),
         F.greatest("doc_a", "doc_b").alias("doc_b"),
@@ -128,20 +168,32 @@ def similar_pairs(vectors: DataFrame, threshold: float = 0.3) -> DataFrame:
     )
 
 
-def nearest_documents(vectors: DataFrame, k: int = 5, threshold: float = 0.2) -> DataFrame:
+def _nearest_links(distinct: _VectorSet, k: int, threshold: float, crowd_size: int) -> DataFrame:
+    """Links that include each vector's ``k`` best. A crowd yields only those, found exactly."""
+    evidence = _APPROXIMATE_EVIDENCE * threshold
+    links, stars = _links_around_crowds(distinct, threshold, evidence, crowd_size, _NEAR_COPY)
+    if stars is None:
+        return links
+    in_crowd = stars.select(F.explode(F.array("id_a", "id_b")).alias("id")).distinct()
+    entries = materialize(salted_join(distinct.entries, in_crowd, ["id"], salt_by="term"))
+    inner = distinct.verify(candidate_pairs(entries, entries, 0.0, threshold, nearest=k), threshold)
+    return links.union(inner).groupBy("id_a", "id_b").agg(F.max("cosine").alias("cosine"))
+
+
+def nearest_documents(
+    vectors: DataFrame, k: int = 5, threshold: float = 0.2, crowd_size: int = CROWD_SIZE
+) -> DataFrame:
     """Up to ``k`` of each ``doc``'s most similar others as ``neighbour``, with the true ``cosine``.
 
     A pair that owes much of its cosine to common terms may be missed.
     """
-    distinct, bound = _VectorSet(vectors), _BOUND * threshold
-    index = distinct.within_reach(bound)
-    candidates = candidate_pairs(index, index, bound, _APPROXIMATE_EVIDENCE * threshold)
-    links = both_ways(distinct.verify(candidates, threshold), "id_a", "id_b")
+    distinct = _VectorSet(vectors)
+    links = both_ways(_nearest_links(distinct, k, threshold, crowd_size), "id_a", "id_b")
     # Copies tie, so k + 1 of them serve every document, even one that is among them.
     stand_ins = top_k(distinct.members, ["id"], ["doc"], k + 1).select(
         F.col("id").alias("id_b"), F.col("doc").alias("neighbour")
     )
-    offers = links.unionByName(distinct.copy_links()).join(stand_ins, "id_b")
+    offers = salted_join(links.union(distinct.copy_links()), stand_ins, ["id_b"], salt_by="id_a")
     best_first = [comparable("cosine").desc(), "neighbour"]
     shortlists = top_k(offers, ["id_a"], best_first, k + 1).withColumnRenamed("id_a", "id")
     offered = salted_join(distinct.members, shortlists, ["id"], salt_by="doc")
@@ -149,35 +201,6 @@ def nearest_documents(vectors: DataFrame, k: int = 5, threshold: float = 0.2) ->
     return nearest.select("doc", "neighbour", "cosine")
 
 
-def _spanning_links(distinct: _VectorSet, threshold: float, crowd_size: int) -> DataFrame:
-    """Enough ``id_a, id_b`` links to connect whatever all the links would connect.
-
-    The holders of a crowded term are first compared with its heaviest holder. Those that link to
-    it are connected already and skip each other, so a crowd costs linear work.
-    """
-    bound = _BOUND * threshold
-    index = distinct.within_reach(bound)
-    crowds = materialize(
-        index.groupBy("term")
-        .agg(F.count("*").alias("size"), F.max_by("id", F.abs("weight")).alias("leader"))
-        .where(F.col("size") > crowd_size)
-    )
-    if crowds.isEmpty():
-        return distinct.verify(candidate_pairs(index, index, bound, threshold - bound), threshold)
-    led = salted_join(index, crowds, ["term"], salt_by="id", size="size", how="left")
-    spokes = led.where("id != leader").select(F.least("id", "leader"), F.greatest("id", "leader"))
-    stars = distinct.verify(spokes.distinct().toDF("id_a", "id_b"), threshold)
-    followers = both_ways(stars, "id_a", "id_b").toDF("id", "leader", "cosine")
-    marked = salted_join(led, followers, ["id", "leader"], salt_by="term", how="left")
-    marked = materialize(marked.select(*index.columns, F.isnotnull("cosine").alias("follows")))
-    # Followers are posted under a key of their own, which only the others probe.
-    postings = marked.withColumn("term", F.struct("term", "follows"))
-    sought = F.explode(F.when(F.col("follows"), F.lit([False])).otherwise(F.lit([False, True])))
-    probes = marked.withColumn("sought", sought).withColumn("term", F.struct("term", "sought"))
-    candidates = candidate_pairs(probes, postings, bound, threshold - bound)
-    return stars.unionByName(distinct.verify(candidates, threshold))
-
-
 def document_families(
     vectors: DataFrame, threshold: float = 0.3, crowd_size: int = CROWD_SIZE
 ) -> DataFrame:
@@ -186,7 +209,11 @@ def document_families(
     A family is named after its first document.
     """
     distinct = _VectorSet(vectors)
-    links = _spanning_links(distinct, threshold, crowd_size)
+    evidence = _SAFE_EVIDENCE * threshold
+    links, stars = _links_around_crowds(distinct, threshold, evidence, crowd_size, threshold)
+    if stars is not None:
+        # Followers are connected through their leader, whatever links they have among them.
+        links = links.union(stars)
     components = connected_components(links.select("id_a", "id_b")).toDF("id", "component")
     groups = distinct.groups.join(components, "id", "left").withColumn(
         "component", F.coalesce("component", "id")

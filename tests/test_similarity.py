@@ -47,7 +47,7 @@ def test_candidates_are_complete_when_long_vectors_are_cut(spark, points, block_
     rows = [(i, n_terms[i], j, weights[i, j], 1.0) for i, j in zip(*points.nonzero())]
     schema = "id bigint, n_terms bigint, term bigint, weight double, reach double"
     entries = frame_of(spark, schema, rows)
-    found = set(rows_of(candidate_pairs(entries, entries, 0.1, 0.4, block_entries)))
+    found = set(rows_of(candidate_pairs(entries, entries, 0.1, 0.4, block_entries=block_entries)))
     expected = set(zip(*np.nonzero(np.triu(weights @ weights.T, 1) >= 0.4)))
     assert found == expected if block_entries > len(rows) else found >= expected
 
@@ -68,6 +68,18 @@ def test_families_are_exact_when_crowds_skip_their_pairs(spark, points):
     assert_same_rows(similarity.document_families(_vectors(spark, points), crowd_size=3), expected)
 
 
+def test_nearest_documents_within_a_crowd_are_the_true_ones(spark, points):
+    crowd = np.abs(points[:30])
+    cosines = (crowd @ crowd.T - 2 * np.eye(30)).tolist()
+    expected = [
+        (f"d{i:02d}", f"d{j:02d}", row[j])
+        for i, row in enumerate(cosines)
+        for j in np.argsort(row)[-2:]
+    ]
+    nearest = similarity.nearest_documents(_vectors(spark, crowd), k=2, crowd_size=3)
+    assert_same_rows(nearest, expected)
+
+
 def test_a_long_chain_and_a_hub_are_one_component_each(spark):
     chain = np.random.default_rng(0).permutation(100).tolist()
     hub = [(300, leaf) for leaf in range(200, 250)]
