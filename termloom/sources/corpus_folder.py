@@ -87,6 +87,8 @@ def read_arrivals(arrivals: DataFrame, folder: str) -> DataFrame:
     The lines are not streamed directly because Spark's file stream reads a batch's files twice
     if any of their names holds a glob character, as ``draft [2].txt`` does.
     """
-    names = [name for (name,) in arrivals.distinct().collect()]
+    # One SQL list of hexadecimal names needs no escaping and is built far faster than ``isin``.
+    batch = arrivals.select(F.hex("file_name")).distinct().collect()
+    names = "', '".join(name for (name,) in batch)
     scan = _scan(arrivals.sparkSession, folder, "text")
-    return _tagged(scan.where(F.col("_metadata.file_name").isin(names)))
+    return _tagged(scan.where(f"hex(_metadata.file_name) IN ('{names}')"))

@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from termloom.sources.filesystem import literal_pattern
+from termloom.sources.filesystem import find, literal_pattern
 from termloom.workspace import materialize
 
 _REPORT = "_set_aside"
@@ -37,7 +37,10 @@ def write_with_report(
 
 def read_report(spark: SparkSession, output: str) -> DataFrame:
     """The rows that the job which wrote ``output`` set aside."""
-    return spark.read.parquet(f"{literal_pattern(output)}/{_REPORT}/part-*")
+    parts = find(spark, output, f"{_REPORT}/part-*")
+    if not parts:
+        raise FileNotFoundError(f"{output} holds no report")
+    return spark.read.parquet(*map(literal_pattern, parts))
 
 
 def refuse_any(rejected: DataFrame) -> None:

@@ -18,6 +18,7 @@ from termloom.streaming.corpus import FolderIndex
 from termloom.workspace import scratch_path
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MIN_PARTITION_BYTES = 512 << 10
 
 
@@ -31,9 +32,10 @@ def _deal(rows: DataFrame, n_deliveries: int) -> list[str]:
 
 
 def _sized_session(rows: DataFrame) -> SparkSession:
-    """A copy of the session with no more shuffle partitions than ``rows`` can use.
+    """A copy of the session with no more tasks than ``rows`` can use.
 
-    A stream keeps one state store per partition and never merges them, however little they hold.
+    A stream keeps one state store per partition and never merges them, however little they hold,
+    and by default it lists each arriving file in a task of its own.
     """
     spark = rows.sparkSession
     session = spark.newSession()
@@ -42,6 +44,7 @@ def _sized_session(rows: DataFrame) -> SparkSession:
             session.conf.set(name, value)
     useful = input_bytes(rows) // _MIN_PARTITION_BYTES + 2
     session.conf.set(_PARTITIONS, min(int(spark.conf.get(_PARTITIONS)), useful))
+    session.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
     return session
 
 
@@ -60,7 +63,7 @@ def replay_rows(rows: DataFrame, job: StreamJob, n_deliveries: int = 3) -> DataF
 
 def replay_files(files: DataFrame, job: FolderIndex, n_deliveries: int = 3) -> DataFrame:
     """Deliver ``doc, file_bytes`` rows into the folder that a new ``job`` watches."""
-    spark = files.sparkSession
+    spark = _sized_session(files)
     filesystem.check_outputs(spark, [job.checkpoint], overwrite=False)
     for delivery in _deal(files, n_deliveries):
         unpack_files(spark.read.schema(files.schema).parquet(delivery), job.folder)

@@ -6,10 +6,11 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from termloom.operators import similarity
-from termloom.operators.candidates import candidate_pairs
 from termloom.operators.graphs import connected_components
 from termloom.plans import mining
+from termloom.similarity import crowds, documents
+from termloom.similarity.candidates import candidate_pairs
+from termloom.similarity.vectors import VectorSet
 from tests import brute_force
 from tests.support import assert_same_rows, frame_of, on_larger_and_awkward, rows_of
 
@@ -38,7 +39,7 @@ def test_no_pair_is_missed(spark, points, threshold):
         for i, j in combinations(range(len(points)), 2)
         if round(cosines[i][j], 9) >= threshold
     ]
-    assert_same_rows(similarity.similar_pairs(_vectors(spark, points), threshold), expected)
+    assert_same_rows(documents.similar_pairs(_vectors(spark, points), threshold), expected)
 
 
 @pytest.mark.parametrize("block_entries", [40, 1_000_000])
@@ -54,7 +55,7 @@ def test_candidates_are_complete_when_long_vectors_are_cut(spark, points, block_
 
 def test_a_pair_exactly_at_the_threshold_counts(spark):
     points = np.array([[1.0, 0.0], [0.3, np.sqrt(0.91)]])
-    assert_same_rows(similarity.similar_pairs(_vectors(spark, points)), [("d00", "d01", 0.3)])
+    assert_same_rows(documents.similar_pairs(_vectors(spark, points)), [("d00", "d01", 0.3)])
 
 
 def test_families_are_exact_when_crowds_skip_their_pairs(spark, points):
@@ -65,7 +66,7 @@ def test_families_are_exact_when_crowds_skip_their_pairs(spark, points):
         (f"d{i:02d}", f"d{row.argmax():02d}", int(row.sum())) for i, row in enumerate(linked)
     ]
     assert len({family for _, family, _ in expected}) > 3
-    assert_same_rows(similarity.document_families(_vectors(spark, points), crowd_size=3), expected)
+    assert_same_rows(documents.document_families(_vectors(spark, points), crowd_size=3), expected)
 
 
 def test_nearest_documents_within_a_crowd_are_the_true_ones(spark, points):
@@ -76,10 +77,18 @@ def test_nearest_documents_within_a_crowd_are_the_true_ones(spark, points):
         for i, row in enumerate(cosines)
         for j in np.argsort(row)[-2:]
     ]
-    nearest = similarity.nearest_documents(_vectors(spark, crowd), k=2, crowd_size=3)
+    nearest = documents.nearest_documents(_vectors(spark, crowd), k=2, crowd_size=3)
     assert_same_rows(nearest, expected)
 
 
+def test_the_pairs_within_a_crowd_are_never_listed(spark, points):
+    distinct = VectorSet(_vectors(spark, points[:30]), 0.3)
+    followers = crowds.find_followers(distinct, crowd_size=10)
+    assert followers.count() == 29
+    sides = crowds.without_crowds(distinct.index, followers)
+    assert candidate_pairs(*sides, distinct.bound, 0.15).count() == 29
+
+
 def test_a_long_chain_and_a_hub_are_one_component_each(spark):
     chain = np.random.default_rng(0).permutation(100).tolist()
     hub = [(300, leaf) for leaf in range(200, 250)]
