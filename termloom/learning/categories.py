@@ -23,6 +23,7 @@ from termloom.sources.filesystem import check_outputs, literal_pattern
 from termloom.sources.tables import store_table
 from termloom.workspace import materialize
 
+# Bounds the list of categories that is collected, and so the width of the score vectors.
 MAX_CATEGORIES = 1000
 
 

@@ -49,6 +49,7 @@ def learn_topics(counts: DataFrame, k: int = 8, iterations: int = 8) -> TopicMod
     names = counts.select("doc").distinct()
     # Two more than the true size keep every IDF, and so the whole matrix, positive.
     entries = materialize(unit_vectors(counts, names.count() + 2))
+    # The fourth power gives each document a favourite or two, so the topics part ways sooner.
     documents = names.withColumn("vector", F.transform(noise("doc", k), lambda value: value**4))
     with Links(entries, "doc", "term") as to_terms, Links(entries, "term", "doc") as to_docs:
         for _ in range(iterations):

@@ -51,10 +51,9 @@ def _with_lowest(edges: DataFrame) -> DataFrame:
 
 def _is_stars(edges: DataFrame) -> bool:
     """Whether every node that points somewhere has no other edge."""
-    ends = both_ways(edges, "node", "other").groupBy("node").agg(
-        F.count("*").alias("degree"), F.min("other").alias("other")
-    )
-    return ends.where("degree > 1 AND other < node").isEmpty()
+    ends = both_ways(edges, "node", "other")
+    nodes = ends.groupBy("node").agg(F.count("*").alias("degree"), F.min("other").alias("other"))
+    return nodes.where("degree > 1 AND other < node").isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

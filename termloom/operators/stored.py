@@ -101,6 +101,7 @@ def unreadable_entries(index_text: DataFrame) -> DataFrame:
 def distinct_postings(postings: DataFrame) -> DataFrame:
     """One row per ``run_id, doc, term``; a repeated posting counts once, with its greatest n."""
     greatest = postings.groupBy("run_id", "doc", "term").agg(F.max("n").alias("n"))
+    # Always true; as in ``terms.count_rows``, it lets all branches of a plan share this shuffle.
     return greatest.where(F.col("n") > 0)
 
 

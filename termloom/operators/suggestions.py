@@ -36,6 +36,7 @@ def prefix_completions(frequencies: DataFrame, max_length: int = 4, k: int = 5)
 def substring_matches(counts: DataFrame, requests: DataFrame) -> DataFrame:
     """Per searched ``fragment`` of three or more characters, totals of the terms containing it."""
     fragments = _searched_words(requests, "fragment").where(F.length("fragment") >= _GRAM)
+    # The look-ahead takes overlapping grams in one pass over the term.
     grams = F.regexp_extract_all("term", F.lit(f"(?s)(?=(.{{{_GRAM}}}))."), 1)
     totals = term_totals(counts)
     pieces = totals.withColumn("gram", F.explode(F.array_distinct(grams)))

@@ -81,7 +81,7 @@ def count_whole_texts(texts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def add_up_counts(partial_counts: DataFrame) -> DataFrame:
-    """Counts from rows that each cover only a piece of a document."""
+    """Counts from rows that each cover only a piece of a document. Only positive sums count."""
     counts = partial_counts.groupBy("doc", "term").agg(F.sum("n").alias("n"))
     return counts.where(F.col("n") > 0)
 

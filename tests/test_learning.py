@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from termloom.learning import categories, clustering, latent, search_ranking, thesaurus, topics
 from termloom.operators.features import unit_vectors
+from termloom.operators.scoring import score_counts
 from termloom.operators.terms import count_terms
 from termloom.plans import mining
-from termloom.sources.tables import Tables
+from termloom.sources.tables import SCHEMAS, Tables
 from termloom.workspace import materialize
 from tests import brute_force
-from tests.support import assert_same_rows, on_larger_and_awkward, rows_of
+from tests.support import assert_same_rows, frame_of, on_larger_and_awkward, rows_of
 
 
 @pytest.fixture
@@ -147,6 +148,15 @@ def test_classifier_labels_everything_outside_training(spark, data_dir, output):
     assert_same_rows(spark.read.parquet(f"{output}/accuracy"), [(len(hits), float(np.mean(hits)))])
 
 
+def test_nothing_is_predicted_without_training_documents(spark, counts_of, output):
+    counts = counts_of(("a", "oar", 1), ("b", "sail", 2))
+    labels = frame_of(spark, SCHEMAS["doc_labels"], [("a", "sea", True), ("gone", "sea", False)])
+    categories.train_classifier(counts, labels, 10, output)
+    assert rows_of(categories.classify(counts, output)) == []
+    assert rows_of(categories.naive_bayes(counts, labels)) == []
+    assert rows_of(categories.propagate_categories(score_counts(counts, 10), labels, 1)) == []
+
+
 def test_stored_classifier_labels_new_text(spark, corpus_of, output):
     corpus = corpus_of(("a", "oar sail"), ("b", "sail mast"), ("c", "plough seed"))
     labels = spark.createDataFrame(

@@ -13,6 +13,7 @@ from termloom.sources.corpus_folder import watch_folder
 from termloom.sources.segments import SegmentedTable
 from termloom.sources.tables import SCHEMAS, Tables
 from termloom.streaming import changes, corpus
+from termloom.streaming.replay import replay_rows
 from tests import awkward_tables
 from tests.support import arrow_table, assert_same_rows, frame_of, rows_of, run_sql
 
@@ -87,6 +88,18 @@ def test_a_watched_file_is_indexed_once(spark, folder_of, output, monkeypatch):
     assert_same_rows(job.result(), expected)
 
 
+def test_late_puts_and_unknown_operations_are_kept_aside(spark, awkward_dir, output):
+    feed = Tables(spark, awkward_dir).read("file_changes")
+    daily = changes.DailyTermCounts(spark, f"{output}/daily")
+    upserts = changes.IndexUpserts(spark, f"{output}/upserts")
+    for job in (daily, upserts):
+        replay_rows(feed, job, n_deliveries=1)
+    assert_same_rows(daily.set_aside.read().select("change_id"), [(2,), (4,), (12,), (14,)])
+    assert_same_rows(upserts.table.quarantined().select("change_id"), [(8,), (9,), (10,)])
+    with pytest.raises(FileExistsError):
+        replay_rows(feed, daily)
+
+
 def test_scores_are_served_from_whole_batches_only(spark, counts_of, output):
     job = corpus.LiveTfidf(spark, output)
     job.counts.add(0, counts_of(("a", "x", 1)))
