@@ -12,7 +12,7 @@ from termloom.operators.scoring import (
     score_counts,
     term_frequency,
 )
-from termloom.operators.skew import is_small, salted_join
+from termloom.operators.skew import salted_join
 from termloom.operators.terms import term_counts, tokenize
 from termloom.workspace import materialize
 
@@ -72,9 +72,7 @@ def sparse_vectors(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def unit_length(entries: DataFrame) -> DataFrame:
     """Scale ``doc, term, weight`` rows to length 1 per document. Zero weights are dropped."""
-    entries = entries.where(F.col("weight") != 0)
-    if not is_small(entries):
-        entries = materialize(entries)
+    entries = materialize(entries.where(F.col("weight") != 0))
     lengths = entries.groupBy("doc").agg(
         F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length"),
         F.count("*").alias("n_terms"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from termloom.operators.matrix import Links
 from termloom.operators.skew import salted_join
 from termloom.operators.vocabulary import adjacent_pairs
-from termloom.workspace import materialize
+from termloom.workspace import materialize, supersede
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
@@ -29,7 +29,7 @@ def term_centrality(corpus: DataFrame, iterations: int = 20, damping: float = 0.
         .agg(F.count("*").cast("double").alias("weight"))
     )
     terms = edges.groupBy("term").agg(F.count("*").alias("degree"), F.sum("weight").alias("total"))
-    scores = terms.withColumn("score", F.lit(1.0))
+    scores = stored = terms.withColumn("score", F.lit(1.0))
     share = F.array(F.col("score") / F.col("total")).alias("vector")
     score = (1 - damping + damping * F.col("vector")[0]).alias("score")
     with Links(edges, "source", "term") as links:
@@ -37,7 +37,7 @@ def term_centrality(corpus: DataFrame, iterations: int = 20, damping: float = 0.
             received = links.sums(scores.select(F.col("term").alias("source"), share), 1)
             scores = received.select("term", "total", score)
             if left % _ITERATIONS_PER_CHECKPOINT == 0:
-                scores = materialize(scores)
+                scores = stored = supersede(stored, scores)
     return terms.select("term", "degree").join(scores.select("term", "score"), "term")
 
 
@@ -68,5 +68,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large = _with_lowest(both_ways(edges, "node", "other")).where("other > node")
         small = _with_lowest(large.select("other", "lowest").distinct().toDF("node", "other"))
         moved = small.select(F.explode(F.array("node", "other")), "lowest").toDF("node", "other")
-        edges = materialize(moved.where("node != other").distinct())
+        edges = supersede(edges, moved.where("node != other").distinct())
     return edges.toDF("node", "component")

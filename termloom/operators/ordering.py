@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termloom.operators.skew import hot_keys, is_small, join_on_group, with_pieces
+from termloom.operators.skew import hot_keys, join_on_group, with_pieces
 from termloom.workspace import materialize
 
 
@@ -47,11 +47,7 @@ def with_total_before(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column, name: str
 ) -> DataFrame:
     """Add the sum of ``value`` over the earlier rows of the same group, 0 for its first row."""
-    rows = rows.withColumn("_value", value)
-    if is_small(rows):
-        before = _sum_of_earlier("_value", keys, order)
-        return rows.withColumn(name, F.coalesce(before, F.lit(0))).drop("_value")
-    stored = materialize(_sliced(rows, [*keys, *order]))
+    stored = materialize(_sliced(rows.withColumn("_value", value), [*keys, *order]))
     # Only a group that crosses a boundary carries anything: fewer rows than there are slices.
     carried = (
         stored.groupBy(*keys, "_slice")
@@ -69,8 +65,6 @@ def with_total_before(
 
 def with_next(rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
     """Add the next value of ``order``, which is never null, in the group; null for its last."""
-    if is_small(rows):
-        return rows.withColumn(name, F.lead(order).over(Window.partitionBy(*keys).orderBy(order)))
     stored = materialize(_sliced(rows, [*keys, order]))
     across = F.lead(order).over(Window.partitionBy(*keys).orderBy("_slice"))
     # Only a group that crosses a boundary continues: fewer rows than there are slices.
@@ -119,10 +113,9 @@ def concat_in_order(
         ).withColumn(piece, concat(F.col(piece)))
 
     pieces = pieces.select(*keys, order, piece, *sums)
-    if not is_small(pieces):
-        hot_by = hot_by or keys
-        hot = hot_keys(pieces.groupBy(*hot_by).count(), hot_by, "count")
-        marked = with_pieces(pieces, hot, hot_by)
-        runs = merge(_sliced(marked.where("_pieces > 1"), [*keys, order]), [*keys, "_slice"])
-        pieces = marked.where("_pieces = 1").drop("_pieces").unionByName(runs)
+    hot_by = hot_by or keys
+    hot = hot_keys(pieces.groupBy(*hot_by).count(), hot_by, "count")
+    marked = with_pieces(pieces, hot, hot_by)
+    runs = merge(_sliced(marked.where("_pieces > 1"), [*keys, order]), [*keys, "_slice"])
+    pieces = marked.where("_pieces = 1").drop("_pieces").unionByName(runs)
     return merge(pieces.repartitionByRange(*keys), keys).drop(order).sortWithinPartitions(*keys)

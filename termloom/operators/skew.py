@@ -1,12 +1,8 @@
 """Joins and per-group rankings that stay even when one key holds much of the data.
 
 Text is skewed twice over: the commonest term occurs in most documents, and one document may be a
-large share of the corpus. Two session settings tune the countermeasures:
-
-``spark.termloom.hotKeyRows``
-    A key with more rows than this is split over several tasks.
-``spark.termloom.smallInputBytes``
-    Work on inputs up to this size fits one task whole, so looking for hot keys is skipped.
+large share of the corpus. A key with more rows than the session's ``spark.termloom.hotKeyRows``
+is split over several tasks. Where there is no such key, Spark drops the salting at run time.
 """
 
 from __future__ import annotations
@@ -17,29 +13,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS = "spark.termloom.hotKeyRows"
-SMALL_INPUT_BYTES = "spark.termloom.smallInputBytes"
-_DEFAULTS = {HOT_KEY_ROWS: 100_000, SMALL_INPUT_BYTES: 32 << 20}
+_DEFAULT_HOT_KEY_ROWS = "100000"
 
 # Bounds the broadcast of hot keys at 12 bytes each. A key that misses the list has, by counting,
 # less than a 100,000th of the rows.
 MAX_HOT_KEYS = 100_000
 
 
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
-
-
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of the largest table behind ``rows``; huge if Spark does not know it."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return max(int(leaves.apply(i).computeStats().sizeInBytes()) for i in range(leaves.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` come from so little input that no key can overload a task."""
-    return input_bytes(rows) <= _setting(rows, SMALL_INPUT_BYTES)
-
-
 def _fits_a_broadcast(lookup: DataFrame) -> bool:
     limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
@@ -47,7 +33,7 @@ def _fits_a_broadcast(lookup: DataFrame) -> bool:
 
 def hot_keys(sizes: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """The hashes of the keys whose ``size`` passes the limit, with the pieces each one needs."""
-    limit = _setting(sizes, HOT_KEY_ROWS)
+    limit = int(sizes.sparkSession.conf.get(HOT_KEY_ROWS, _DEFAULT_HOT_KEY_ROWS))
     n_tasks = max(2, int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return (
         sizes.where(F.col(size) > limit)
@@ -106,8 +92,6 @@ def salted_join(
     It is read from ``sizes``, by default the lookup, which must then have every key of ``rows``.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    if is_small(rows):
-        return join_on_group(rows, lookup, keys, how)
     if _fits_a_broadcast(lookup):
         return join_on_group(rows, F.broadcast(lookup), keys, how)
     if size is None:

@@ -55,6 +55,13 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     fs.deleteOnExit(hadoop_path)
 
 
+def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder of ``make_temporary_folder`` before exit. Any other path is left alone."""
+    fs, hadoop_path = _resolve(spark, folder)
+    if fs.cancelDeleteOnExit(hadoop_path):
+        fs.delete(hadoop_path, True)
+
+
 def make_empty_file(spark: SparkSession, path: str) -> None:
     fs, hadoop_path = _resolve(spark, path)
     fs.create(hadoop_path, False).close()

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,8 @@ from termloom.sources import filesystem
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_folder_of_table: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -49,4 +52,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(filesystem.literal_pattern(path))
+    _folder_of_table[table] = path.rpartition("/")[0]
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the space of tables that ``materialize`` returned; nothing may read them afterwards.
+
+    Other DataFrames are ignored, so a loop need not treat its first input differently.
+    """
+    for table in tables:
+        if folder := _folder_of_table.pop(table, None):
+            filesystem.remove_temporary_folder(table.sparkSession, folder)
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize ``rows``, the next state of an iteration, and only then discard ``table``."""
+    successor = materialize(rows)
+    discard(table)
+    return successor

@@ -11,12 +11,11 @@ import duckdb
 import pyarrow as pa
 import pytest
 
-from termloom.operators.skew import HOT_KEY_ROWS, SMALL_INPUT_BYTES
+from termloom.operators.skew import HOT_KEY_ROWS
 from termloom.sources.tables import SCHEMAS
 
 # Makes a few rows take the paths that huge tables take: salted, shuffled and in many slices.
 AS_IF_HUGE = {
-    SMALL_INPUT_BYTES: "0",
     HOT_KEY_ROWS: "3",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
