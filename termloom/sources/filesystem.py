@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +42,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in fs.globStatus(hadoop_path) or ())
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    fs, hadoop_path = _resolve(spark, path)
+    with closing(fs.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     fs, hadoop_path = _resolve(spark, folder)
     fs.mkdirs(hadoop_path)

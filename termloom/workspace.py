@@ -10,6 +10,9 @@ import re
 import tempfile
 import uuid
 import weakref
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +21,7 @@ from termloom.sources import filesystem
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _folder_of_table: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_tables_in_scope: ContextVar[list[DataFrame]] = ContextVar("tables_in_scope")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -44,11 +48,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{folder}/{label}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a shared Parquet table and read that table.
-
-    This cuts the lineage, and later steps gain column pruning and a true size to plan with.
-    """
+def _store(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
@@ -57,8 +57,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a shared Parquet table and read that table.
+
+    This cuts the lineage, and later steps gain column pruning and a true size to plan with. The
+    table lasts until the enclosing ``scratch_scope`` or else the application ends.
+    """
+    table = _store(rows)
+    _tables_in_scope.get([]).append(table)
+    return table
+
+
 def discard(*tables: DataFrame) -> None:
-    """Free the space of tables that ``materialize`` returned; nothing may read them afterwards.
+    """Free the space of tables that this module made; nothing may read them afterwards.
 
     Other DataFrames are ignored, so a loop need not treat its first input differently.
     """
@@ -68,7 +79,21 @@ def discard(*tables: DataFrame) -> None:
 
 
 def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
-    """Materialize ``rows``, the next state of an iteration, and only then discard ``table``."""
-    successor = materialize(rows)
+    """Store ``rows``, the next state of an iteration, and only then discard ``table``.
+
+    The new table outlives any ``scratch_scope``.
+    """
+    successor = _store(rows)
     discard(table)
     return successor
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard, on leaving the block, every table that was materialized inside it."""
+    token = _tables_in_scope.set(tables := [])
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(token)
+        discard(*tables)
