@@ -134,14 +134,17 @@ def _slide(values: np.ndarray, width: int, combine) -> np.ndarray:
     return values
 
 
-def _anchors(codes: np.ndarray, window: int) -> np.ndarray:
-    gram = (window + 1) // 2
-    anchors = np.empty(max(0, len(codes) - window + 1), np.uint64)
-    for start in range(0, len(anchors), _CACHED_UNITS):
-        part = codes[start : start + _CACHED_UNITS + window - 1].astype(np.uint64)
-        grams = _slide(part, gram, lambda left, right: scramble(left) + right)
-        anchors[start : start + _CACHED_UNITS] = _slide(grams, window - gram + 1, np.minimum)
-    return anchors
+def _anchors(codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each window's anchor, and whether the window ends with it."""
+    gram, n_windows = (window + 1) // 2, max(0, len(codes) - window + 1)
+    anchors, at_end = np.empty(n_windows, np.uint64), np.empty(n_windows, bool)
+    for start in range(0, n_windows, _CACHED_UNITS):
+        part = slice(start, start + _CACHED_UNITS)
+        units = codes[start : part.stop + window - 1].astype(np.uint64)
+        grams = _slide(units, gram, lambda left, right: scramble(left) + right)
+        anchors[part] = _slide(grams, window - gram + 1, np.minimum)
+        at_end[part] = anchors[part] == grams[window - gram :]
+    return anchors, at_end
 
 
 def _values(table: pa.Table, column: str) -> np.ndarray:
@@ -158,7 +161,7 @@ class _Block:
     def __init__(self, docs: pa.Table, units: type[Units], window: int, n_shards: int):
         self.docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.units, self.window = units(self.docs["text"].combine_chunks()), window
-        bounds, anchors = self.units.bounds, _anchors(self.units.codes(), window)
+        bounds, (anchors, at_end) = self.units.bounds, _anchors(self.units.codes(), window)
 
         # Windows that cross from one text into the next form runs of their own, which are dropped.
         breaks = np.append(run_starts(anchors), True)
@@ -172,6 +175,10 @@ class _Block:
         self.starts = edges[runs] + ranges(0, n_parts) * _MAX_WINDOWS
         self.n_windows = np.minimum(edges[runs + 1] - self.starts, _MAX_WINDOWS)
         self.keys = (scramble(anchors[self.starts]) % np.uint64(n_shards << 32)).astype(np.int64)
+        # In periodic text a passage meets its anchor more than once, and may repeat itself.
+        returns = np.flatnonzero(at_end & ~breaks[:-1])
+        before, through = np.searchsorted(returns, [self.starts, self.starts + self.n_windows])
+        self.periodic = through > before
 
     def _addresses(self, sorted_keys: np.ndarray) -> tuple[dict, np.ndarray]:
         """One row per shard among the keys, and where each shard's keys start."""
@@ -186,7 +193,7 @@ class _Block:
         keys = self.keys[order]
         shards = np.repeat(shared["shard"].to_numpy(), _lengths(shared, "tags"))
         again = ~run_starts(keys)
-        again |= np.roll(again, -1)
+        again |= np.roll(again, -1) | self.periodic[order]
         again[np.searchsorted(keys, shards << 32 | _values(shared, "tags").view(np.uint32))] = True
         chosen = np.sort(order[again])
         chosen = chosen[np.argsort(self.keys[chosen], kind="stable")]
