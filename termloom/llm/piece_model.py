@@ -91,13 +91,10 @@ class PieceModel:
         return normalizers.Sequence(steps) if steps else None
 
     def _unigram(self) -> models.Model:
-        # Text must not match the special pieces. No text holds a space by now, so one hides them;
-        # the byte pieces need their names and get the worst score instead.
-        scores = self._of_kind(NORMAL, USER_DEFINED)
-        worst = len("<0x00>") * (min(scores.values(), default=0) - 10)
+        # Text must not match the special pieces. No text holds a space by now, so one hides them.
         entries = [
-            (piece if piece in scores or kind == BYTE else f" {piece}", scores.get(piece, worst))
-            for piece, kind in zip(self.pieces, self.kinds)
+            (f" {piece}" if kind in (UNKNOWN, CONTROL, UNUSED) else piece, score)
+            for piece, score, kind in zip(self.pieces, self.scores, self.kinds)
         ]
         return models.Unigram(entries, self.unknown_id, self.byte_fallback)
 
@@ -123,7 +120,11 @@ class PieceModel:
     def tokenizer(self) -> Tokenizer:
         """Encodes text that is already normalised and has its leading space."""
         tokenizer = Tokenizer(self._unigram() if self.algorithm == UNIGRAM else self._bpe())
-        tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(SPACE_MARK, "never", split=False)
+        steps = [pre_tokenizers.Metaspace(SPACE_MARK, "never", split=False)]
+        if self.algorithm == UNIGRAM and self.byte_fallback:
+            # The byte pieces need their names, so a text that spells one is cut in two instead.
+            steps.append(pre_tokenizers.Split(Regex("<(?=0x[0-9A-F]{2}>)"), "merged_with_previous"))
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(steps)
         fixed = [piece.replace(SPACE_MARK, " ") for piece in self._of_kind(USER_DEFINED)]
         tokenizer.add_tokens([AddedToken(piece, normalized=False) for piece in fixed])
         return tokenizer
