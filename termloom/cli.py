@@ -29,7 +29,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--show", action="store_true", help="print the first 100 rows")
         return options
 
-    command("index", indexing.index_folder, "build an inverted index", "folder", "output")
+    index = command("index", indexing.index_folder, "build an inverted index", "folder", "output")
     rank = command("rank", indexing.rank_index, "rank the terms of an index", "index", "output")
     tfidf = command(
         "tfidf", scoring.score_folder, "score in two stages", "folder", "intermediate", "output"
@@ -38,6 +38,8 @@ def _parser() -> argparse.ArgumentParser:
         "score", scoring.score_intermediate, "run the second stage alone", "intermediate", "output"
     )
     tfidf.add_argument("--n-docs", type=int, help="corpus size; by default the folder's entries")
+    for options in (index, rank):
+        options.add_argument("--glob", action="store_true", help="take the input as a path pattern")
     for options in (rank, score):
         options.add_argument("--strict", action="store_true", help="fail on a malformed line")
     return parser
@@ -58,12 +60,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or build_session(f"termloom {command}")
     try:
         job(spark, **arguments)
-    except (FileExistsError, MalformedInputError) as error:
+    except (FileExistsError, FileNotFoundError, MalformedInputError) as error:
         print(f"termloom: {error}", file=sys.stderr)
         return 1
-    reported = arguments["intermediate" if command == "tfidf" else "output"]
-    if n_set_aside := read_report(spark, reported).count():
-        print(f"termloom: {n_set_aside} set aside, reported in {reported}", file=sys.stderr)
+    output = arguments["output"]
+    if n_set_aside := read_report(spark, output).count():
+        print(f"termloom: {n_set_aside} set aside, reported in {output}", file=sys.stderr)
     if show:
-        _first_rows(spark, command, arguments["output"]).show(PREVIEW_ROWS, truncate=100)
+        _first_rows(spark, command, output).show(PREVIEW_ROWS, truncate=100)
     return 0

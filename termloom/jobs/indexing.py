@@ -18,10 +18,11 @@ from termloom.operators.stored import (
     parse_records,
 )
 from termloom.operators.terms import add_up_counts, count_terms
-from termloom.sources.corpus_folder import read_corpus_lines, read_file_names
-from termloom.sources.filesystem import check_outputs
+from termloom.sources.corpus_folder import TextFiles
+from termloom.sources.filesystem import check_outputs, matches
 from termloom.sources.line_files import read_lines, write_index, write_ranking
-from termloom.sources.reports import refuse_any, write_report, write_with_report
+from termloom.sources.reports import refuse_any, write_report
+from termloom.workspace import materialize, scratch_scope
 
 
 def indexable(corpus: DataFrame) -> DataFrame:
@@ -48,15 +49,21 @@ def index_folder(
     folder: str,
     output: str,
     *,
+    glob: bool = False,
     overwrite: bool = False,
     single_file: bool = False,
 ) -> None:
-    """Store the index of a folder of text files. The text is read once."""
-    check_outputs(spark, [output], overwrite=overwrite, inputs=[folder])
-    corpus = read_corpus_lines(spark, folder)
-    index = text_index(count_terms(indexable(corpus)))
+    """Store the index of a folder of text files. The text is read once.
+
+    With ``glob``, ``folder`` is a pattern of folders or files, and the counts of equally named
+    files add up. A pattern that matches nothing fails the job.
+    """
+    inputs = matches(spark, folder) if glob else [folder]
+    check_outputs(spark, [output], overwrite=overwrite, inputs=inputs)
+    files = TextFiles(spark, folder, glob=glob)
+    index = text_index(count_terms(indexable(files.lines())))
     write_index(index, output, overwrite=overwrite, single_file=single_file)
-    write_report(unindexable_names(read_file_names(corpus)), output)
+    write_report(unindexable_names(files.names()), output)
 
 
 def index_partial_counts(
@@ -91,13 +98,15 @@ def merge_runs(
 ) -> None:
     """Store one index for ``run_id, term, postings_text`` rows, each document from its last run.
 
-    A merged row that a corrupt run has given a line break is set aside.
+    A remaining posting that a corrupt run has given a line break is set aside.
     """
     check_outputs(index_text.sparkSession, [output], overwrite=overwrite)
-    index = text_index(newest_postings(explode_postings(index_text)))
-    broken = holds_any("term", LINE_BREAKS) | holds_any("postings_text", LINE_BREAKS)
-    options = {"overwrite": overwrite, "single_file": single_file}
-    write_with_report(index, broken, write_index, output, **options)
+    broken = holds_any("term", LINE_BREAKS) | holds_any("doc", LINE_BREAKS)
+    with scratch_scope():
+        postings = materialize(newest_postings(explode_postings(index_text)))
+        index = text_index(postings.where(~broken))
+        write_index(index, output, overwrite=overwrite, single_file=single_file)
+        write_report(postings.where(broken), output)
 
 
 def rank_index(
@@ -105,16 +114,19 @@ def rank_index(
     index: str,
     output: str,
     *,
+    glob: bool = False,
     strict: bool = False,
     overwrite: bool = False,
     single_file: bool = False,
 ) -> None:
     """Store the terms of the index at ``index`` by their stored mean count, highest first.
 
-    Malformed lines are set aside; with ``strict`` they fail the job.
+    Malformed lines are set aside; with ``strict`` they fail the job. With ``glob``, ``index`` is
+    a pattern, and the lines of all the indexes that it matches are ranked together.
     """
-    check_outputs(spark, [output], overwrite=overwrite, inputs=[index])
-    lines = read_lines(spark, index)
+    inputs = matches(spark, index) if glob else [index]
+    check_outputs(spark, [output], overwrite=overwrite, inputs=inputs)
+    lines = read_lines(spark, index, glob=glob)
     rejected = check_records(lines, "index")
     if strict:
         refuse_any(rejected)

@@ -15,10 +15,10 @@ from termloom.functions.records import FIELD_SEPARATORS, holds_any
 from termloom.operators.scoring import score_term_idf, term_idf, tfidf
 from termloom.operators.stored import check_records, parse_records
 from termloom.operators.terms import count_terms
-from termloom.sources.corpus_folder import read_corpus_lines
+from termloom.sources.corpus_folder import TextFiles
 from termloom.sources.filesystem import check_outputs, count_entries
-from termloom.sources.line_files import read_lines, write_term_idf, write_tfidf
-from termloom.sources.reports import refuse_any, write_report, write_with_report
+from termloom.sources.line_files import read_lines, read_term_idf, write_term_idf, write_tfidf
+from termloom.sources.reports import read_report, refuse_any, write_report, write_with_report
 
 
 def _publish(rows: DataFrame, write: Callable[..., None], output: str, **options) -> None:
@@ -92,11 +92,12 @@ def score_folder(
 
     By default ``n_docs`` counts every entry of the folder, hidden and empty ones included. The
     output is not touched until the first stage has finished. The rows set aside are reported
-    with the intermediate.
+    with the intermediate and again with the output.
     """
     check_outputs(spark, [intermediate, output], overwrite=overwrite, inputs=[folder])
     if n_docs is None:
         n_docs = count_entries(spark, folder)
     options = {"overwrite": overwrite, "single_file": single_file}
-    store_term_idf(read_corpus_lines(spark, folder), intermediate, n_docs, **options)
-    score_intermediate(spark, intermediate, output, **options)
+    store_term_idf(TextFiles(spark, folder).lines(), intermediate, n_docs, **options)
+    write_tfidf(score_term_idf(read_term_idf(spark, intermediate)), output, **options)
+    write_report(read_report(spark, intermediate), output)

@@ -10,8 +10,9 @@ from termloom.operators.skew import salted_join
 from termloom.operators.terms import count_terms
 from termloom.sources.segments import SegmentedTable
 from termloom.sources.tables import SCHEMAS
+from termloom.workspace import materialize, scratch_scope
 
-_ROW_SCHEMA = "doc string, term string, n bigint, changed_at timestamp, change_id bigint"
+VERSIONED_POSTINGS = "doc string, term string, n bigint, changed_at timestamp, change_id bigint"
 
 
 def _latest_versions(rows: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ class PostingsTable:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._rows = SegmentedTable(spark, f"{path}/postings", _ROW_SCHEMA, _current)
+        self._rows = SegmentedTable(spark, f"{path}/postings", VERSIONED_POSTINGS, _current)
         self._quarantine = SegmentedTable(
             spark, f"{path}/quarantine", SCHEMAS["file_changes"], lambda rows: rows.distinct()
         )
@@ -50,15 +51,20 @@ class PostingsTable:
         }
         self._rows.append(counts.withColumns(unversioned))
 
+    @scratch_scope()
     def merge(self, changes: DataFrame) -> None:
         """Apply the changes that are newer than what is stored; quarantine unknown operations.
 
         A merge shows all at once or not at all, and repeating it changes nothing.
         """
         self._quarantine.append(changes.where(~is_known_op()))
+        touched = materialize(changes.select("doc").distinct())
+        # Only the versions of these documents are shuffled, however large the table is.
+        stored = self._rows.unfolded().where(F.isnull("term"))
+        stored = salted_join(stored, touched, ["doc"], salt_by="change_id", how="left_semi")
         newer = (
             winning_changes(changes)
-            .join(_latest_versions(self._rows.unfolded()), "doc", "left")
+            .join(_latest_versions(stored), "doc", "left")
             .where(F.isnull("latest") | (version() > F.col("latest")))
         )
         postings = count_terms(newer.where(is_put()), ["changed_at", "change_id"])
@@ -66,7 +72,7 @@ class PostingsTable:
         self._rows.append(postings.unionByName(versions, allowMissingColumns=True))
 
     def compact(self) -> None:
-        """Store a snapshot without the replaced postings, to keep reads short."""
+        """Drop the replaced postings now, without waiting for enough merges to pile up."""
         self._rows.compact()
 
     def postings(self) -> DataFrame:

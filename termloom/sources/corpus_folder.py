@@ -1,23 +1,35 @@
 """A flat folder of text files as a corpus.
 
-Each file is a document, known by its base name. Names that start with ``_`` or ``.`` are skipped,
-compressed files are unpacked by their extension, a leading byte order mark is dropped and invalid
-UTF-8 becomes U+FFFD. Lines end at LF, CR or CRLF. Plain files are read in splits, so no task holds
-a whole file.
+Each file directly inside the folder is a document, known by its base name. Names that start with
+``_`` or ``.`` are skipped, a leading byte order mark is dropped and invalid UTF-8 becomes U+FFFD.
+Lines end at LF, CR or CRLF. Plain files are read in splits, so no task holds a whole file.
+
+``*.gz`` files are unpacked. The session setting ``spark.termloom.compressedExtensions`` can list
+others that Spark has a codec for, as in ``gz,bz2``. A file that only has such a name is plain text,
+and is read whole; if it turns out to be compressed after all, the job fails.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termloom.sources import filesystem
 from termloom.sources.filesystem import literal_pattern
 
+COMPRESSED_EXTENSIONS = "spark.termloom.compressedExtensions"
+
 # Spark skips most hidden names by itself, but not those that look like a partition, as in "_a=b".
 _VISIBLE = "[!_.]*"
+# Spark's readers never list these, taking them for copies in progress.
+_UNLISTED = f"{_VISIBLE}._COPYING_"
 
-# The extensions by which Spark unpacks a file.
-_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+# The extensions by which Spark unpacks a file, and how gzip, bzip2 and zstandard data begin.
+_CODEC_NAME = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+_CODEC_HEADER = r"\A(1F8B08|425A683.314159265359|28B52FFD)"
 _BYTE_ORDER_MARK_SIZE = 3
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -25,60 +37,132 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 
 def _decoded(name: Column) -> Column:
     """Spark reports names as parts of a URI, in which ``+`` stands for itself."""
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("doc")
 
 
-def _tagged(lines: DataFrame) -> DataFrame:
-    return lines.select(
-        _decoded(F.col("_metadata.file_name")).alias("doc"),
-        F.make_valid_utf8("value").alias("text"),
-    )
+def _doc() -> Column:
+    return _decoded(F.col("_metadata.file_name"))
 
 
-def _scan(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
-    return spark.read.load(literal_pattern(folder), file_format, pathGlobFilter=_VISIBLE)
+def _steps(uri: Column) -> Column:
+    """The names along the path of ``uri``, from the root down."""
+    return F.split(F.regexp_replace(uri, r"\A[^:]+:(//[^/]*)?/", ""), "/")
 
 
-def read_corpus_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """One ``doc, text`` row per line. Files without lines leave no trace."""
-    return _tagged(_scan(spark, folder, "text"))
+def _plain_lines(files: DataFrame) -> DataFrame:
+    """The ``doc, text`` lines of whole ``doc, content`` files."""
+    advice = F.concat("doc", F.lit(f" is compressed; list its extension in {COMPRESSED_EXTENSIONS}"))
+    is_compressed = F.hex(F.substring("content", 1, 10)).rlike(_CODEC_HEADER)
+    text = F.when(is_compressed, F.raise_error(advice)).otherwise(F.col("content").cast("string"))
+    text = F.regexp_replace(F.make_valid_utf8(text), r"\A\uFEFF", "")
+    lines = F.regexp_extract_all(text, F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n|\r|\n|\z)"), 1)
+    return files.select("doc", F.explode(lines).alias("text"))
 
 
-def read_file_names(lines: DataFrame) -> DataFrame:
-    """The ``doc`` of every file behind ``lines``, empty ones included, without opening any.
+class TextFiles:
+    """The files of ``folder``, or only those with the given ``names``.
 
-    The names come from the listing that Spark made to plan the scan, and stay in the JVM.
+    With ``glob``, ``folder`` is a pattern with ``*``, ``?``, ``[a-z]`` or ``{a,b}`` that matches
+    folders or files. Equally named files are then one document.
     """
-    spark = lines.sparkSession
-    uris = spark._jsparkSession.createDataset(
-        spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(lines._jdf.inputFiles()),
-        spark._jvm.org.apache.spark.sql.Encoders.STRING(),
-    )
-    name = _decoded(F.substring_index("value", "/", -1))
-    return DataFrame(uris.toDF(), spark).select(name.alias("doc"))
 
-
-def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        *,
+        glob: bool = False,
+        names: Sequence[str] | None = None,
+    ):
+        pattern = filesystem.input_pattern(spark, folder, glob=glob)
+        self._spark, self._glob, self._depth = spark, glob, filesystem.depth(spark, folder)
+        if names is None:
+            self._patterns = [pattern]
+            self._unlisted = filesystem.matches(spark, f"{pattern}/{_UNLISTED}")
+        else:
+            self._patterns = [f"{pattern}/{literal_pattern(name)}" for name in names]
+            self._unlisted = []
+        self._text, self._binary = self._scan("text"), self._scan("binaryFile")
+
+    def _is_direct(self, uri: Column) -> Column:
+        steps = _steps(uri)
+        is_direct = F.size(steps) <= self._depth + 1
+        return is_direct & ~steps[self._depth - 1].rlike(r"\A[_.]") if self._glob else is_direct
+
+    def _scan(self, file_format: str) -> DataFrame:
+        # Without the recursive lookup, a subfolder like "year=2023" would pass for the whole table.
+        files = self._spark.read.load(
+            self._patterns, file_format, pathGlobFilter=_VISIBLE, recursiveFileLookup=True
+        )
+        return files.where(self._is_direct(F.col("_metadata.file_path")))
+
+    def _unlisted_files(self) -> DataFrame:
+        # Hadoop splits its input at commas, so one inside a path has to be a wildcard.
+        patterns = ",".join(literal_pattern(path).replace(",", "?") for path in self._unlisted)
+        files = self._spark.sparkContext.binaryFiles(patterns).toDF("path string, content binary")
+        files = files.where(F.col("path").isin(self._unlisted))
+        return files.select(F.substring_index("path", "/", -1).alias("doc"), "content")
+
+    def _lines(self, chosen: Column) -> DataFrame:
+        name = F.col("_metadata.file_name")
+        extensions = self._spark.conf.get(COMPRESSED_EXTENSIONS, "gz").split(",")
+        misleading = name.rlike(_CODEC_NAME) & ~F.substring_index(name, ".", -1).isin(extensions)
+        whole = self._binary.where(chosen & misleading).select(_doc(), "content")
+        if self._unlisted:
+            whole = whole.union(self._unlisted_files())
+        split = self._text.where(chosen & ~misleading).select(_doc(), F.make_valid_utf8("value"))
+        return _plain_lines(whole).union(split)
+
+    def lines(self) -> DataFrame:
+        """One ``doc, text`` row per line. Files without lines leave no trace."""
+        return self._lines(F.lit(True))
+
+    def names(self) -> DataFrame:
+        """The ``doc`` of every file, empty ones included.
+
+        The names come from the listing that Spark made to plan the scan, and stay in the JVM.
+        """
+        spark, listing = self._spark, self._text._jdf.inputFiles()
+        uris = spark._jsparkSession.createDataset(
+            spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listing),
+            spark._jvm.org.apache.spark.sql.Encoders.STRING(),
+        )
+        direct = DataFrame(uris.toDF(), spark).where(self._is_direct(F.col("value")))
+        names = direct.select(_decoded(F.substring_index("value", "/", -1)))
+        return names.union(self._unlisted_files().select("doc")) if self._unlisted else names
+
+    def lineless(self) -> DataFrame:
+        """The ``doc`` of the documents without any line."""
+        # A plain file's size tells that it has lines. Only the others are opened to find out.
+        name, size = F.col("_metadata.file_name"), F.col("_metadata.file_size")
+        in_doubt = (size <= _BYTE_ORDER_MARK_SIZE) | name.rlike(_CODEC_NAME)
+        by_size = self._binary.where(~in_doubt).select(_doc())
+        by_content = self._lines(in_doubt).select("doc").distinct()
+        return self.names().distinct().join(by_size.union(by_content), "doc", "left_anti")
+
+
+def read_corpus(spark: SparkSession, folder: str, *, glob: bool = False) -> DataFrame:
     """One ``doc, text`` row per line, and one with null text for each file without lines."""
-    lines = read_corpus_lines(spark, folder)
-    # A plain file's size tells that it has lines. Only the others are opened to find out.
-    name, size = F.col("_metadata.file_name"), F.col("_metadata.file_size")
-    in_doubt = (size <= _BYTE_ORDER_MARK_SIZE) | name.rlike(_COMPRESSED)
-    by_size = _scan(spark, folder, "binaryFile").where(~in_doubt).select(_decoded(name))
-    by_content = _scan(spark, folder, "text").where(in_doubt).select(_decoded(name)).distinct()
-    with_lines = by_size.union(by_content).toDF("doc")
-    lineless = read_file_names(lines).join(with_lines, "doc", "left_anti")
-    return lines.unionByName(lineless, allowMissingColumns=True)
-
-
-def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """A stream with a row for each file that arrives in ``folder``, for ``read_arrivals``."""
+    files = TextFiles(spark, folder, glob=glob)
+    return files.lines().unionByName(files.lineless(), allowMissingColumns=True)
+
+
+def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """A stream with a row for each file that arrives in ``folder``, for ``read_arrivals``.
+
+    A file named ``*._COPYING_`` is still on its way, and counts once it has been renamed.
+    """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    # A file that is moved in keeps its old time stamp; by default Spark would ignore it.
     files = reader.load(
-        folder, pathGlobFilter=_VISIBLE, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
+        literal_pattern(folder),
+        pathGlobFilter=_VISIBLE,
+        recursiveFileLookup=True,
+        maxFilesPerTrigger=files_per_batch,
+        # A file that is moved in keeps its old time stamp; by default Spark would ignore it.
+        maxFileAge="36500d",
     )
-    return files.select("_metadata.file_name")
+    is_direct = F.size(_steps(F.col("_metadata.file_path"))) == filesystem.depth(spark, folder) + 1
+    return files.where(is_direct).select(_doc())
 
 
 def read_arrivals(arrivals: DataFrame, folder: str) -> DataFrame:
@@ -87,8 +171,5 @@ def read_arrivals(arrivals: DataFrame, folder: str) -> DataFrame:
     The lines are not streamed directly because Spark's file stream reads a batch's files twice
     if any of their names holds a glob character, as ``draft [2].txt`` does.
     """
-    # One SQL list of hexadecimal names needs no escaping and is built far faster than ``isin``.
-    batch = arrivals.select(F.hex("file_name")).distinct().collect()
-    names = "', '".join(name for (name,) in batch)
-    scan = _scan(arrivals.sparkSession, folder, "text")
-    return _tagged(scan.where(f"hex(_metadata.file_name) IN ('{names}')"))
+    names = [name for (name,) in arrivals.distinct().collect()]
+    return TextFiles(arrivals.sparkSession, folder, names=names).lines()

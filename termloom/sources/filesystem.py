@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# The paths that ``own_path`` has made up in this process. Nothing else is ever removed.
+_own_paths: set[str] = set()
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
@@ -36,10 +40,38 @@ def count_entries(spark: SparkSession, folder: str) -> int:
     return len(fs.listStatus(hadoop_path))
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the root to ``path``."""
+    fs, hadoop_path = _resolve(spark, path)
+    return fs.makeQualified(hadoop_path).depth()
+
+
+def total_bytes(spark: SparkSession, folders: Sequence[str]) -> int:
+    resolved = (_resolve(spark, folder) for folder in folders)
+    return sum(fs.getContentSummary(hadoop_path).getLength() for fs, hadoop_path in resolved)
+
+
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match the glob ``pattern``, in name order."""
+    fs, hadoop_path = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in fs.globStatus(hadoop_path) or ())
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match the glob ``pattern``, in name order."""
-    fs, hadoop_path = _resolve(spark, f"{literal_pattern(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in fs.globStatus(hadoop_path) or ())
+    return matches(spark, f"{literal_pattern(folder)}/{pattern}")
+
+
+def input_pattern(spark: SparkSession, path: str, *, glob: bool) -> str:
+    """What to give a reader for ``path``. With ``glob`` it is a pattern, which has to match."""
+    if not glob:
+        return literal_pattern(path)
+    if re.search(r"\{[^}]*/", path):
+        raise ValueError(f"the alternatives in {path} must not hold a slash")
+    fs, hadoop_path = _resolve(spark, path)
+    if not fs.globStatus(hadoop_path):
+        raise FileNotFoundError(f"nothing matches {path}")
+    return path
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
@@ -54,20 +86,29 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     fs.mkdirs(hadoop_path)
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Make a new folder that is removed at exit. An existing one is refused, never adopted."""
+def own_path(spark: SparkSession, parent: str, label: str) -> str:
+    """A path in ``parent`` that nobody has used, and that ``remove_if_own`` will accept."""
+    path = qualified(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+    _own_paths.add(path)
+    return path
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Make a folder at an ``own_path`` that is removed at exit, if not before."""
+    folder = own_path(spark, parent, label)
     fs, hadoop_path = _resolve(spark, folder)
-    if fs.exists(hadoop_path):
-        raise FileExistsError(folder)
     fs.mkdirs(hadoop_path)
     fs.deleteOnExit(hadoop_path)
+    return folder
 
 
-def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder of ``make_temporary_folder`` before exit. Any other path is left alone."""
-    fs, hadoop_path = _resolve(spark, folder)
-    if fs.cancelDeleteOnExit(hadoop_path):
+def remove_if_own(spark: SparkSession, path: str) -> None:
+    """Remove what this process wrote to an ``own_path``. Any other path is left alone."""
+    if path in _own_paths:
+        fs, hadoop_path = _resolve(spark, path)
         fs.delete(hadoop_path, True)
+        fs.cancelDeleteOnExit(hadoop_path)
+        _own_paths.discard(path)
 
 
 def make_empty_file(spark: SparkSession, path: str) -> None:

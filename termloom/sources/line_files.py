@@ -23,12 +23,21 @@ from pyspark.sql import functions as F
 from termloom.functions import records
 from termloom.operators.ordering import position_in_partition
 from termloom.operators.ranking import rank_order
+from termloom.operators.skew import top_k
 from termloom.operators.stored import parse_records
 from termloom.sources import filesystem
+from termloom.workspace import materialize, scratch_scope
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
+def _opens_subfolder(stored: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> Column:
+    """Whether a line with a byte order mark is its subfolder's first. One id each is collected."""
+    firsts = top_k(stored, by, order, 1).where(F.col("_line").startswith(_BYTE_ORDER_MARK))
+    return F.col("_row").isin([row for (row,) in firsts.select("_row").collect()])
+
+
+@scratch_scope()
 def write_lines(
     rows: DataFrame,
     line: Column,
@@ -41,16 +50,22 @@ def write_lines(
 ) -> None:
     """Write ``line`` for each row, in a ``name=value`` subfolder for each column of ``by``."""
     filesystem.check_outputs(rows.sparkSession, [path], overwrite=overwrite)
+    opens_subfolder = F.lit(False)
+    if by:
+        rows = materialize(rows.withColumns({"_line": line, "_row": F.monotonically_increasing_id()}))
+        line, order = F.col("_line"), [*order, "_row"]
+        opens_subfolder = _opens_subfolder(rows, by, order)
     if single_file:
         rows = rows.repartition(1).sortWithinPartitions(*by, *order)
     elif order:
         rows = rows.orderBy(*by, *order)
     # Readers drop a file's leading byte order mark, so a first line that starts with one of its
-    # own gets another in front.
-    exposed = (F.col("_position") == 0) & F.col("value").startswith(_BYTE_ORDER_MARK)
+    # own gets another in front. A task starts a file with its first row and with each subfolder.
+    opens_file = (position_in_partition() == 0) | opens_subfolder
+    exposed = F.col("_opens_file") & F.col("value").startswith(_BYTE_ORDER_MARK)
     value = F.when(exposed, F.concat(F.lit(_BYTE_ORDER_MARK), "value")).otherwise(F.col("value"))
     (
-        rows.select(*by, line.alias("value"), position_in_partition().alias("_position"))
+        rows.select(*by, line.alias("value"), opens_file.alias("_opens_file"))
         .select(*by, value.alias("value"))
         .write.mode("overwrite" if overwrite else "errorifexists")
         .options(maxRecordsPerFile=0, partitionOverwriteMode="static")
@@ -59,9 +74,9 @@ def write_lines(
     )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, *, glob: bool = False) -> DataFrame:
     """The ``line`` rows of all part files, with a text column for each level of ``name=value``."""
-    scan = spark.read.text(filesystem.literal_pattern(path))
+    scan = spark.read.text(filesystem.input_pattern(spark, path, glob=glob))
     levels = (F.col(name).cast("string") for name in scan.columns if name != "value")
     return scan.select(F.col("value").alias("line"), *levels)
 

@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.sources import filesystem
 
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
+# Segments are folded into a snapshot once they are this many and as large as the last one, which
+# costs each update about its own size. At the second number they are folded whatever their size.
+COMPACT_FROM, COMPACT_AT = 16, 512
+
 
 class SegmentedTable:
     """Each update is a *segment* folder; reading applies ``fold`` to the rows of all of them.
 
     A folder counts only once its write has committed (``_SUCCESS``), so readers never see half
     an update, and an update costs its own size rather than the table's. A *snapshot* folder
-    stands for everything up to its number. There must be one writer at a time. Nothing is ever
-    deleted: unfinished folders and those older than a snapshot are left for their owner to remove.
+    stands for everything up to its number. There must be one writer at a time.
+
+    The folders that a snapshot replaces are removed if this application wrote them. Those of an
+    earlier one are never touched; ``superseded`` lists them for their owner.
     """
 
     def __init__(
@@ -40,10 +47,36 @@ class SegmentedTable:
         reader = self.spark.read.schema(self.schema)
         return reader.parquet(*map(filesystem.literal_pattern, folders))
 
-    def _write(self, kind: str, number: int, rows: DataFrame) -> None:
+    def _new_folder(self, kind: str, number: int) -> str:
         # Each attempt has a folder of its own, so a failed one cannot mix with its retry.
-        folder = f"{self.path}/{kind}-{number:010d}-{uuid.uuid4().hex}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        return filesystem.own_path(self.spark, self.path, f"{kind}-{number:010d}")
+
+    def _write(self, kind: str, number: int, rows: DataFrame) -> None:
+        rows.write.options(**MARK_SUCCESS).parquet(self._new_folder(kind, number))
+
+    def _parts(self, last: int) -> tuple[list[str], list[str]]:
+        """The latest snapshot up to update ``last``, if there is one, and the segments after it."""
+        snapshots, segments = self._finished("snapshot"), self._finished("segment")
+        if 0 <= last < max(snapshots, default=-1) and last not in snapshots | segments:
+            raise LookupError(f"update {last} of {self.path} has been compacted away")
+        base = max((number for number in snapshots if number <= last), default=-1)
+        later = [folder for number, folder in segments.items() if base < number <= last]
+        return [snapshots[base]] if base >= 0 else [], later
+
+    def _free(self) -> None:
+        for folder in self.superseded():
+            filesystem.remove_if_own(self.spark, folder)
+
+    def _compact_when_due(self, number: int) -> None:
+        snapshot, segments = self._parts(number)
+        if len(segments) % COMPACT_FROM == 0 and (
+            len(segments) >= COMPACT_AT
+            or filesystem.total_bytes(self.spark, segments)
+            >= filesystem.total_bytes(self.spark, snapshot)
+        ):
+            # What this snapshot replaces stays until the next, for readers that are under way.
+            self._free()
+            self._write("snapshot", number, self.read(number))
 
     def last_number(self) -> int:
         """The number of the latest finished update, or -1 if there is none."""
@@ -53,20 +86,44 @@ class SegmentedTable:
         """Store ``rows`` as update ``number``, unless the table has come that far already."""
         if number > self.last_number():
             self._write("segment", number, rows)
+            self._compact_when_due(number)
 
     def append(self, rows: DataFrame) -> None:
         """Store ``rows`` as the next update."""
-        self._write("segment", self.last_number() + 1, rows)
+        self.add(self.last_number() + 1, rows)
+
+    def restore(self, rows: DataFrame, segment_id: str) -> None:
+        """Store an exported table in one pass, as updates 0, 1, ... in the order of that column.
+
+        Updates that the table already has are skipped, so an interrupted call can be repeated.
+        """
+        staging, last = filesystem.own_path(self.spark, self.path, "_restoring"), self.last_number()
+        rows.hint("rebalance", segment_id).write.partitionBy(segment_id).parquet(staging)
+        folders = filesystem.find(self.spark, staging, f"{segment_id}=*")
+        for number, folder in enumerate(sorted(folders, key=lambda f: int(f.rpartition("=")[2]))):
+            if number > last:
+                segment = self._new_folder("segment", number)
+                filesystem.move(self.spark, folder, segment)
+                filesystem.make_empty_file(self.spark, f"{segment}/_SUCCESS")
+        filesystem.remove_if_own(self.spark, staging)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Until they are all written, readers get the old one."""
         self._write("snapshot", self.last_number() + 1, rows)
+        self._free()
 
     def compact(self) -> None:
-        """Store the folded table as a snapshot, from which later reads start."""
+        """Store the folded table as a snapshot now, and then free what it replaces."""
         number = self.last_number()
         if number >= 0 and number not in self._finished("snapshot"):
             self._write("snapshot", number, self.read(number))
+        self._free()
+
+    def superseded(self) -> list[str]:
+        """The finished folders that the current table no longer needs."""
+        snapshot, segments = self._parts(self.last_number())
+        finished = [*self._finished("snapshot").values(), *self._finished("segment").values()]
+        return sorted(set(finished) - {*snapshot, *segments})
 
     def segment(self, number: int) -> DataFrame:
         """The rows of one finished update."""
@@ -74,11 +131,8 @@ class SegmentedTable:
 
     def unfolded(self, up_to: int | None = None) -> DataFrame:
         """The stored rows as they are: the latest snapshot and the segments after it."""
-        last = self.last_number() if up_to is None else up_to
-        snapshots, segments = self._finished("snapshot"), self._finished("segment")
-        base = max((number for number in snapshots if number <= last), default=-1)
-        later = [folder for number, folder in segments.items() if base < number <= last]
-        return self._scan([snapshots[base], *later] if base >= 0 else later)
+        snapshot, segments = self._parts(self.last_number() if up_to is None else up_to)
+        return self._scan(snapshot + segments)
 
     def read(self, up_to: int | None = None) -> DataFrame:
         """The table after update ``up_to``; by default, after the latest."""

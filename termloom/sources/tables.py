@@ -23,6 +23,13 @@ SCHEMAS = {
     "stop_terms": "term string",
     "doc_labels": "doc string, category string, holdout boolean",
     "relevance_labels": "query_id bigint, doc string, grade int",
+    "search_moments": "query_id bigint, as_of timestamp",
+    "gap_docs": "run_id bigint, doc_no bigint, doc string",
+    "gap_index": "run_id bigint, term string, df bigint, encoded binary",
+    "posting_segments": (
+        "segment_id bigint, doc string, changed_at timestamp, change_id bigint, "
+        "term string, n bigint"
+    ),
     "documents": "doc_id bigint, text string, lang string, source string",
 }
 

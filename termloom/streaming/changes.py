@@ -20,11 +20,11 @@ from termloom.operators.scoring import inverse_document_frequency
 from termloom.operators.skew import salted_join
 from termloom.operators.summaries import keywords
 from termloom.operators.terms import count_terms, count_whole_texts
-from termloom.sources.filesystem import literal_pattern
 from termloom.sources.segments import SegmentedTable
-from termloom.sources.tables import SCHEMAS, store_table
+from termloom.sources.tables import SCHEMAS
 from termloom.streaming.base import StreamJob
 from termloom.streaming.corpus import add_up_totals
+from termloom.workspace import materialize
 
 _DAILY_COUNTS = "change_date date, doc string, term string, n bigint, is_new boolean"
 _DAILY_TOTALS = "change_date date, term string, cf bigint, df bigint"
@@ -67,12 +67,15 @@ class DailyTermCounts(_EachPutOnce):
     def _batch_counts(self, puts: DataFrame, number: int) -> DataFrame:
         """Counts by day; ``is_new`` tells that no earlier batch had that day, document and term."""
         dated = puts.withColumn("change_date", utc_date("changed_at"))
-        # Parquet statistics let the scan skip what was counted for older days.
-        first_day = F.lit(dated.agg(F.min("change_date")).first()[0]).cast("date")
-        earlier = self.counts.read(number - 1).where(F.col("change_date") >= first_day)
+        touched = materialize(dated.select("change_date", "doc").distinct())
+        days = [day for (day,) in touched.select("change_date").distinct().collect()]
+        # The counts are stored by day, so Parquet statistics let the scan skip all other days.
+        earlier = self.counts.read(number - 1).where(F.col("change_date").isin(days))
+        earlier = salted_join(earlier, touched, touched.columns, salt_by="term", how="left_semi")
         key = ["change_date", "doc", "term"]
         known = earlier.where("is_new").select(*key, F.lit(False).alias("is_new"))
-        return count_terms(dated, ["change_date"]).join(known, key, "left").fillna({"is_new": True})
+        counts = count_terms(dated, ["change_date"]).join(known, key, "left")
+        return counts.fillna({"is_new": True}).sortWithinPartitions("change_date")
 
     def store(self, rows: DataFrame, number: int) -> None:
         delay = F.unix_micros("received_at") - F.unix_micros("changed_at")
@@ -109,20 +112,20 @@ class KeywordTagger(_EachPutOnce):
         super().__init__(spark, path)
         self.k = k
         self.tags = SegmentedTable(spark, f"{path}/tags", _TAGS)
+        self._idf = SegmentedTable(spark, f"{path}/idf", "term string, idf double")
+        self._unseen_idf = SegmentedTable(spark, f"{path}/unseen_idf", "idf double")
 
     def fix_idf(self, counts: DataFrame, n_docs: int) -> None:
-        """Store the IDF of a corpus's terms, and the one that unseen terms get."""
-        store_table(inverse_document_frequency(counts, n_docs), f"{self.path}/idf")
+        """Store the IDF of a corpus's terms and that of unseen ones, unless it is fixed already."""
+        self._idf.add(0, inverse_document_frequency(counts, n_docs))
         unseen = self.spark.range(1, numPartitions=1).select(idf(n_docs, F.lit(0)).alias("idf"))
-        store_table(unseen, f"{self.path}/unseen_idf")
-
-    def _stored(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(literal_pattern(f"{self.path}/{name}"))
+        self._unseen_idf.add(0, unseen)
 
     def store(self, rows: DataFrame, number: int) -> None:
+        if self._unseen_idf.last_number() < 0:
+            raise FileNotFoundError(f"{self.path} holds no IDF yet; call fix_idf first")
         shares = count_whole_texts(rows, ["change_id"])
-        known = self._stored("idf", "term string, idf double")
-        unseen = self._stored("unseen_idf", "idf double").scalar()
+        known, unseen = self._idf.read(), self._unseen_idf.read().scalar()
         scores = salted_join(shares, known, ["term"], salt_by="change_id", how="left").withColumn(
             "tfidf", F.col("tf") * F.coalesce("idf", unseen)
         )

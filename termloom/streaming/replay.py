@@ -1,11 +1,15 @@
 """Feed stored rows to a streaming job, to backfill its tables.
 
 The rows are dealt by hash into deliveries, so they arrive in no useful order. The job stops after
-each delivery and resumes from its checkpoint for the next, as a scheduled job would.
+each delivery and resumes from its checkpoint for the next, as a scheduled job would. The deliveries
+lie beside that checkpoint, so a backfill that crashed continues when it is called again. One that
+has finished is refused.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,24 +17,15 @@ from termloom.operators.skew import input_bytes
 from termloom.sources import filesystem
 from termloom.sources.archive import unpack_files
 from termloom.sources.corpus_folder import watch_folder
+from termloom.sources.segments import MARK_SUCCESS
 from termloom.streaming.base import StreamJob
 from termloom.streaming.corpus import FolderIndex
-from termloom.workspace import scratch_path
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _MIN_PARTITION_BYTES = 512 << 10
 
 
-def _deal(rows: DataFrame, n_deliveries: int) -> list[str]:
-    """Store every row in one of the deliveries, in one pass, and return their folders."""
-    spark = rows.sparkSession
-    staging = scratch_path(spark, "deliveries")
-    dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), F.lit(n_deliveries)))
-    dealt.write.partitionBy("delivery").parquet(staging)
-    return filesystem.find(spark, staging, "delivery=*")
-
-
 def _sized_session(rows: DataFrame) -> SparkSession:
     """A copy of the session with no more tasks than ``rows`` can use.
 
@@ -40,7 +35,7 @@ def _sized_session(rows: DataFrame) -> SparkSession:
     spark = rows.sparkSession
     session = spark.newSession()
     for name, value in spark.conf.getAll.items():
-        if session.conf.isModifiable(name):
+        if session.conf.isModifiable(name) or name.startswith("spark.termloom."):
             session.conf.set(name, value)
     useful = input_bytes(rows) // _MIN_PARTITION_BYTES + 2
     session.conf.set(_PARTITIONS, min(int(spark.conf.get(_PARTITIONS)), useful))
@@ -48,24 +43,58 @@ def _sized_session(rows: DataFrame) -> SparkSession:
     return session
 
 
+class _Backfill:
+    """The deliveries for one job. Each moves from ``waiting`` to ``delivered`` in its turn."""
+
+    def __init__(self, rows: DataFrame, job: StreamJob, n_deliveries: int):
+        self.spark, self._job = _sized_session(rows), job
+        self._finished = f"{job.path}/_BACKFILLED"
+        dealt = filesystem.find(self.spark, job.path, "feed-*/waiting/_SUCCESS")
+        # Without its own deliveries, an existing checkpoint belongs to some other stream.
+        if filesystem.exists(self.spark, self._finished if dealt else job.checkpoint):
+            raise FileExistsError(f"{job.path} has been filled already; name a new output")
+        if dealt:
+            self._feed = dealt[0].removesuffix("/waiting/_SUCCESS")
+        else:
+            self._feed = filesystem.own_path(self.spark, job.path, "feed")
+            delivery = F.pmod(F.xxhash64(*rows.columns), F.lit(n_deliveries))
+            writer = rows.withColumn("delivery", delivery).write.options(**MARK_SUCCESS)
+            writer.partitionBy("delivery").parquet(f"{self._feed}/waiting")
+        self.delivered = f"{self._feed}/delivered"
+        filesystem.make_folder(self.spark, self.delivered)
+
+    def run(self, stream: DataFrame, deliver: Callable[[str], None] = lambda _: None) -> DataFrame:
+        if filesystem.exists(self.spark, self._job.checkpoint):
+            self._job.start(stream).awaitTermination()
+        waiting = filesystem.find(self.spark, self._feed, "waiting/delivery=*")
+        for delivery in waiting:
+            deliver(delivery)
+            filesystem.move(self.spark, delivery, f"{self.delivered}/{delivery.rpartition('=')[2]}")
+            self._job.start(stream).awaitTermination()
+        if not waiting:
+            self._job.start(stream).awaitTermination()
+        filesystem.make_empty_file(self.spark, self._finished)
+        filesystem.remove_if_own(self.spark, self._feed)
+        return self._job.result()
+
+
 def replay_rows(rows: DataFrame, job: StreamJob, n_deliveries: int = 3) -> DataFrame:
-    """Stream all ``rows`` through a new ``job`` and return its result."""
-    spark = rows.sparkSession
-    filesystem.check_outputs(spark, [job.checkpoint], overwrite=False)
-    feed = scratch_path(spark, "feed")
-    filesystem.make_folder(spark, feed)
-    reader = _sized_session(rows).readStream.schema(rows.schema)
-    for number, delivery in enumerate(_deal(rows, n_deliveries)):
-        filesystem.move(spark, delivery, f"{feed}/{number}")
-        job.start(reader.parquet(feed, recursiveFileLookup=True)).awaitTermination()
-    return job.result()
+    """Stream all ``rows`` through ``job`` and return its result."""
+    backfill = _Backfill(rows, job, n_deliveries)
+    reader = backfill.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+    pattern = filesystem.literal_pattern(backfill.delivered)
+    if pattern != backfill.delivered:
+        # Spark reads a batch once for each of its files whose path holds a glob character.
+        reader = reader.option("maxFilesPerTrigger", 1)
+    return backfill.run(reader.parquet(pattern))
 
 
 def replay_files(files: DataFrame, job: FolderIndex, n_deliveries: int = 3) -> DataFrame:
-    """Deliver ``doc, file_bytes`` rows into the folder that a new ``job`` watches."""
-    spark = _sized_session(files)
-    filesystem.check_outputs(spark, [job.checkpoint], overwrite=False)
-    for delivery in _deal(files, n_deliveries):
-        unpack_files(spark.read.schema(files.schema).parquet(delivery), job.folder)
-        job.start(watch_folder(spark, job.folder)).awaitTermination()
-    return job.result()
+    """Deliver ``doc, file_bytes`` rows into the folder that ``job`` watches."""
+    backfill = _Backfill(files, job, n_deliveries)
+    reader = backfill.spark.read.schema(files.schema)
+    filesystem.make_folder(backfill.spark, job.folder)
+    return backfill.run(
+        watch_folder(backfill.spark, job.folder),
+        lambda some: unpack_files(reader.parquet(filesystem.literal_pattern(some)), job.folder),
+    )

@@ -43,8 +43,7 @@ def new_path(spark: SparkSession, label: str) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path inside a newly made folder that is removed when the application ends."""
-    folder = new_path(spark, "scratch")
-    filesystem.make_temporary_folder(spark, folder)
+    folder = filesystem.make_temporary_folder(spark, shared_root(spark), "termloom-scratch")
     return f"{folder}/{label}"
 
 
@@ -75,16 +74,17 @@ def discard(*tables: DataFrame) -> None:
     """
     for table in tables:
         if folder := _folder_of_table.pop(table, None):
-            filesystem.remove_temporary_folder(table.sparkSession, folder)
+            filesystem.remove_if_own(table.sparkSession, folder)
 
 
-def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+def supersede(table: DataFrame | None, rows: DataFrame) -> DataFrame:
     """Store ``rows``, the next state of an iteration, and only then discard ``table``.
 
     The new table outlives any ``scratch_scope``.
     """
     successor = _store(rows)
-    discard(table)
+    if table is not None:
+        discard(table)
     return successor
 
 

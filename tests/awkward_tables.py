@@ -84,6 +84,10 @@ _RAW_FILES = [
     ("odd [1]{2}*?#=.txt", f"x {BOM}mid l{LINE_SEPARATOR}s\x0bv\x0cf".encode()),
     ("g.txt.gz", gzip.compress(f"{BOM}y\n".encode())),
     ("nothing.gz", gzip.compress(b"")),
+    ("notes.bz2", f"{BOM}plain after\r\n\rall\n".encode()),
+    ("NOTES.GZ", b"x \xff\n\n"),
+    ("a.deflate", b"x"),
+    ("void.zst", BOM.encode()),
     ("old;name.txt", b"x only-here"),
     ("tab\tname.txt", b"y"),
     ("invalid.txt", b"ca\xfft \xe2\x82 x"),
@@ -203,6 +207,34 @@ ROWS = {
         *[(10, "a.txt", 1), (9, "blank.txt", 0)],
         *[(5, f"many-{i}", i % 3) for i in range(15)],
     ],
+    "search_moments": [
+        *[(0, _at(1, 2)), (0, _at(1, 2)), (0, _at(1, 2) - timedelta(microseconds=1)), (0, None)],
+        *[(1, _at(2, 1)), (5, _at(2, 1)), (10, _at(2, 1)), (99, _at(2, 1))],
+        *[(2, _at(1, 11, hour)) for hour in (0, 5, 6, 7, 23)],
+        *[(2, _at(2, 1)), (2, _at(1, 1) - timedelta(days=1))],
+    ],
+    "gap_docs": [(1, 1, "a"), (1, 3, "c;"), (1, 203, "far"), (2, 1, "other"), (2, 2**63 - 1, "z")],
+    "gap_index": [
+        (run_id, term, df, None if digits is None else bytes.fromhex(digits))
+        for run_id, term, df, digits in [
+            *[(1, "cat", 2, "0301C80102")] * 2,
+            *[(2, "cat", 1, "0105"), (1, "padded", 1, "81008100"), (1, "none", 0, "")],
+            *[(2, "greatest", 1, f"{'FF' * 8}7F" * 2), (1, "overlong", 1, f"81{'80' * 8}0001")],
+            *[(1, None, 1, "0101"), (1, "no df", None, "0101"), (1, "no list", 1, None)],
+            *[(1, "cut", 1, "0181"), (1, "zero gap", 2, "01010001"), (1, "zero n", 1, "018000")],
+            *[(1, "odd", 1, "010102"), (1, "short", 2, "0101"), (1, "minus", 1 - 2**63, "0101")],
+            *[(1, "unnamed", 2, "01010101"), (3, "no run", 1, "0101")],
+            (2, "wraps", 3, f"{'FF' * 8}7F01" * 2 + "0301"),
+        ]
+    ],
+    "posting_segments": [
+        *[(1, "a", _at(1, 2), 1, "cat", 1), (10, "a", _at(1, 2), 1, "cat", 3)],
+        *[(1, "a", _at(1, 2), 1, None, None), (1, "a", _at(1, 2), 1, "zero", 0)],
+        *[(2, "a", _at(1, 1), 9, "late", 1), (2, "a", None, 10, "undated", 1)],
+        *[(-4, "gone", _at(1, 5), 2, None, None), (10, "gone", _at(1, 4), 3, "back", 1)],
+        *[(1, "tie", None, 4, "first", 1), (2, "tie", None, 5, "second", 2)],
+        *[(2, "void", _at(1, 1), 6, "x", None), (2, "void", _at(1, 1), 6, None, 7)],
+    ],
     "documents": [
         (1, "x x the", "en", "web"),
         (2, "x the", "en", "web"),
