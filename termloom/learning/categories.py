@@ -1,30 +1,25 @@
 """Assign genres to documents from hand-given labels, in three ways.
 
 *Labels* have ``doc, category, holdout``. Only those that are not held out are learnt from. Scores
-travel as vectors with one element per category.
+and weights are rows with a ``category``, so there may be any number of categories.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.arrays import arg_max
 from termloom.functions.weights import comparable
 from termloom.operators.features import unit_length
 from termloom.operators.matrix import Links
 from termloom.operators.scoring import attach_idf, inverse_document_frequency
-from termloom.operators.skew import salted_join
+from termloom.operators.skew import salted_join, top_k
 from termloom.operators.terms import document_lengths
 from termloom.sources.filesystem import check_outputs, literal_pattern
 from termloom.sources.tables import store_table
-from termloom.workspace import materialize
+from termloom.workspace import materialize, supersede
 
-# Bounds the list of categories that is collected, and so the width of the score vectors.
-MAX_CATEGORIES = 1000
+_TIE_DECIMALS = 6
 
 
 def _training_labels(labels: DataFrame) -> DataFrame:
@@ -42,67 +37,79 @@ def _split(counts: DataFrame, documents: DataFrame) -> tuple[DataFrame, DataFram
     return joined.where(F.isnotnull("category")), joined.where(F.isnull("category"))
 
 
-def _categories(documents: DataFrame) -> list:
-    """Each training category's ``category, n_docs, n_tokens``, in name order."""
-    sizes = documents.dropna().groupBy("category").agg(
-        F.count("*").alias("n_docs"), F.sum("doc_len").alias("n_tokens")
-    )
-    categories = sizes.orderBy("category").take(MAX_CATEGORIES + 1)
-    if len(categories) > MAX_CATEGORIES:
-        raise ValueError(f"the labels have more than {MAX_CATEGORIES} categories")
-    return categories
-
-
-def _vector(elements) -> Column:
-    return F.array(*elements).cast("array<double>")
-
+def _categories(documents: DataFrame) -> DataFrame:
+    """Each training category's ``category, n_docs, n_tokens``."""
+    training = documents.dropna().groupBy("category")
+    return training.agg(F.count("*").alias("n_docs"), F.sum("doc_len").alias("n_tokens"))
 
-def _names(categories: Sequence) -> Column:
-    return F.lit([each.category for each in categories]).cast("array<string>")
 
+def _verdict(genre: Column, n_known: Column, evidence: Column | float) -> Column:
+    """A category's score for a document, in a form whose minimum is the winner."""
+    score = genre.log_prior - n_known * genre.log_mass + evidence
+    rank = -comparable(score, _TIE_DECIMALS)
+    return F.struct(rank.alias("rank"), genre.category.alias("category"), score.alias("log_score"))
 
-def _sum_within(category: str, value: str) -> Column:
-    return F.sum(F.when(F.col("category") == category, F.col(value)).otherwise(0))
 
+def _contenders(genres: DataFrame) -> Column:
+    """The categories that can win without sharing a term with the document, as one array.
 
-def _linear_scores(counts: DataFrame, weights: DataFrame, width: int, value: Column) -> DataFrame:
-    """Per document, the sum of ``value`` times its terms' ``weights``; unknown terms add 0."""
-    known = salted_join(counts, weights, ["term"], salt_by="doc", how="left")
-    sums = (F.coalesce(F.sum(value * F.col("weights")[i]), F.lit(0.0)) for i in range(width))
-    return known.groupBy("doc").agg(_vector(sums).alias("scores"))
+    Of those with equally many documents, these are the first by name and the ones that tie for the
+    least text. ``D`` documents allow at most ``sqrt(2 * D)`` different counts.
+    """
+    peers = genres.groupBy("n_docs").agg(
+        F.min("genre.log_mass").alias("least"), F.min("category").alias("first")
+    )
+    is_least = F.col("genre.log_mass") <= F.col("least") + 10.0**-_TIE_DECIMALS
+    return (
+        salted_join(genres, peers, ["n_docs"], salt_by="category")
+        .where(is_least | (F.col("category") == F.col("first")))
+        .groupBy("n_docs", "n_tokens")
+        .agg(F.min("genre").alias("genre"))
+        .agg(F.collect_list("genre"))
+        .scalar()
+    )
 
 
 def naive_bayes(counts: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc, category, log_score`` for the documents outside the training set.
 
     The model is multinomial naive Bayes with add-one smoothing over the training vocabulary.
-    Scores that agree to six decimals tie, and the first category by name wins.
+    Scores that agree to six decimals tie, and the first category by name wins. A term adds
+    evidence only to the categories that it was seen in, so no other pair is ever formed.
     """
     counts = materialize(counts)
     documents = _documents(counts, labels)
-    categories = _categories(documents)
     training, others = _split(counts, documents)
-    seen = _vector(_sum_within(each.category, "n") for each in categories)
-    occurrences = materialize(training.groupBy("term").agg(seen.alias("seen")))
-    n_terms, n_docs = occurrences.count(), sum(each.n_docs for each in categories)
-    log_likelihoods = _vector(
-        F.log((F.col("seen")[i] + 1) / (each.n_tokens + n_terms))
-        for i, each in enumerate(categories)
+    seen = materialize(training.groupBy("term", "category").agg(F.sum("n").alias("seen")))
+    vocabulary = materialize(seen.select("term", F.lit(1).alias("known")).distinct())
+    genre = F.struct(
+        "category",
+        F.log(F.col("n_docs") / documents.dropna().count()).alias("log_prior"),
+        F.log(F.col("n_tokens") + vocabulary.count()).alias("log_mass"),
+    )
+    genres = materialize(_categories(documents).withColumn("genre", genre))
+
+    others = materialize(others.select("doc", "term", "n"))
+    lengths = materialize(
+        salted_join(others, vocabulary, ["term"], salt_by="doc", how="left")
+        .groupBy("doc")
+        .agg(F.sum(F.col("n") * F.coalesce("known", F.lit(0))).alias("n_known"))
     )
-    weights = occurrences.select("term", log_likelihoods.alias("weights"))
-    posteriors = _vector(
-        F.col("scores")[i] + math.log(each.n_docs / n_docs) for i, each in enumerate(categories)
+    shared = (
+        salted_join(others, seen, ["term"], salt_by="doc")
+        .groupBy("doc", "category")
+        .agg(F.sum(F.col("n") * F.log1p("seen")).alias("evidence"))
     )
+    shared = salted_join(shared, genres, ["category"], salt_by="doc").join(lengths, "doc")
+    n_known = F.col("n_known")
+    unshared = F.array_min(F.transform("contenders", lambda each: _verdict(each, n_known, 0.0)))
     return (
-        _linear_scores(others, weights, len(categories), F.col("n"))
-        .withColumn("scores", posteriors)
-        .withColumn("best", arg_max(F.transform("scores", lambda score: comparable(score, 6))))
-        .where(F.lit(bool(categories)))
-        .select(
-            "doc",
-            F.get(_names(categories), "best").alias("category"),
-            F.get("scores", "best").alias("log_score"),
-        )
+        shared.select("doc", _verdict(F.col("genre"), n_known, F.col("evidence")).alias("verdict"))
+        .union(lengths.withColumn("contenders", _contenders(genres)).select("doc", unshared))
+        .where(F.isnotnull("verdict"))
+        .groupBy("doc")
+        .agg(F.min("verdict").alias("verdict"))
+        .select("doc", "verdict.category", "verdict.log_score")
     )
 
 
@@ -112,47 +119,56 @@ def train_classifier(
     """Store a centroid (Rocchio) classifier: each category's mean unit TF-IDF vector.
 
     It takes no iterations and keeps the whole vocabulary. The folder ``model`` gets the tables
-    ``terms`` (``term, df, idf, weights``) and ``categories`` (``names``, in the weights' order).
+    ``terms`` (``term, df, idf``), ``categories`` (``category, n_docs, n_tokens``) and ``weights``
+    (``term, category, weight``).
     """
-    spark = counts.sparkSession
-    check_outputs(spark, [model], overwrite=overwrite)
+    check_outputs(counts.sparkSession, [model], overwrite=overwrite)
     documents = _documents(counts, labels)
-    # The largest category comes first, and so gets the documents that give no evidence.
-    categories = sorted(_categories(documents), key=lambda each: -each.n_docs)
+    sizes = store_table(_categories(documents), f"{model}/categories", overwrite=overwrite)
     vocabulary = inverse_document_frequency(counts, n_docs)
+    vocabulary = store_table(vocabulary, f"{model}/terms", overwrite=overwrite)
     training = attach_idf(_split(counts, documents)[0], vocabulary)
     weight = (F.col("n") * F.col("idf")).alias("weight")
-    means = _vector(_sum_within(each.category, "weight") / each.n_docs for each in categories)
-    centroids = (
+    sums = (
         unit_length(training.select("doc", "term", "category", weight))
-        .groupBy("term")
-        .agg(means.alias("weights"))
+        .groupBy("term", "category")
+        .agg(F.sum("weight").alias("total"))
     )
-    store_table(vocabulary.join(centroids, "term", "left"), f"{model}/terms", overwrite=overwrite)
-    names = spark.range(1, numPartitions=1).select(_names(categories).alias("names"))
-    store_table(names, f"{model}/categories", overwrite=overwrite)
-
-
-def _read_model(spark: SparkSession, model: str) -> tuple[DataFrame, list[str]]:
-    folder = literal_pattern(model)
-    names = spark.read.parquet(f"{folder}/categories").first()["names"]
-    return spark.read.parquet(f"{folder}/terms"), names
+    means = salted_join(sums, sizes, ["category"], salt_by="term", size="n_tokens")
+    means = means.select("term", "category", (F.col("total") / F.col("n_docs")).alias("weight"))
+    store_table(means, f"{model}/weights", overwrite=overwrite)
 
 
 def classify(counts: DataFrame, model: str) -> DataFrame:
     """``doc, category, confidence`` from a stored classifier and the IDF values stored with it.
 
-    The confidence is the best score's lead over the second best, as a share of the best.
+    The confidence is the best score's lead over the second best, as a share of the best. A
+    document that gives no evidence goes to the largest category.
     """
-    weights, names = _read_model(counts.sparkSession, model)
-    scored = _linear_scores(counts, weights, len(names), F.col("n") * F.col("idf"))
-    ranked = F.sort_array("scores", asc=False)
-    lead = 1 - F.try_divide(F.coalesce(F.get(ranked, 1), F.lit(0.0)), F.get(ranked, 0))
-    return scored.where(F.lit(bool(names))).select(
-        "doc",
-        F.get(F.lit(names).cast("array<string>"), arg_max(F.col("scores"))).alias("category"),
-        F.coalesce(lead, F.lit(0.0)).alias("confidence"),
+    terms, categories, weights = (
+        counts.sparkSession.read.parquet(literal_pattern(f"{model}/{table}"))
+        for table in ("terms", "categories", "weights")
+    )
+    weights = salted_join(weights, terms, ["term"], salt_by="category", size="df")
+    scores = (
+        salted_join(counts, weights, ["term"], salt_by="doc")
+        .groupBy("doc", "category")
+        .agg(F.sum(F.col("n") * F.col("idf") * F.col("weight")).alias("score"))
+    )
+    runner_up = F.sum(F.when(F.col("place") == 2, F.col("score")).otherwise(0.0))
+    verdicts = (
+        top_k(scores, ["doc"], [comparable("score").desc(), "category"], 2)
+        .groupBy("doc")
+        .agg(
+            F.min_by("category", "place").alias("category"),
+            (1 - F.try_divide(runner_up, F.max("score"))).alias("confidence"),
+        )
     )
+    labelled = counts.select("doc").distinct().join(verdicts, "doc", "left")
+    largest = categories.orderBy(F.desc("n_docs"), "category").first()
+    if largest is None:
+        return labelled.limit(0)
+    return labelled.fillna({"category": largest.category, "confidence": 0.0})
 
 
 def outside_training(counts: DataFrame, labels: DataFrame) -> DataFrame:
@@ -169,24 +185,34 @@ def holdout_accuracy(predictions: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def _averaging(entries: DataFrame, source: str, target: str) -> Links:
+    """Links whose weights sum to 1 for each ``target``."""
+    totals = entries.groupBy(target).agg(F.sum("weight").alias("total"), F.count("*").alias("size"))
+    shares = salted_join(entries, totals, [target], salt_by=source, size="size")
+    shares = shares.select(source, target, (F.col("weight") / F.col("total")).alias("weight"))
+    return Links(materialize(shares), source, target)
+
+
+def _passed_on(scores: DataFrame, links: Links) -> DataFrame:
+    received = links.joined(scores).groupBy(links.target, "category")
+    return received.agg(F.sum(F.col("weight") * F.col("score")).alias("score"))
+
+
 def propagate_categories(scores: DataFrame, labels: DataFrame, iterations: int = 5) -> DataFrame:
     """``doc, category, score`` for the other documents, spread from the labelled ones.
 
     Documents and terms are linked by their positive TF-IDF. In each iteration every term takes
-    the weighted mean of its documents, then every unlabelled document that of its terms.
+    the weighted mean of its documents, then every unlabelled document that of its terms. A score
+    of 0 has no row.
     """
-    entries = materialize(
-        scores.where("tfidf > 0").select("doc", "term", "n", F.col("tfidf").alias("weight"))
-    )
-    documents = _documents(entries, labels)
-    categories = _categories(documents)
-    width = len(categories)
-    known = _vector(F.col("category").eqNullSafe(each.category).cast("int") for each in categories)
-    held = F.when(F.isnull("category"), F.col("vector")).otherwise(known).alias("vector")
-    state = documents.withColumn("vector", known)
-    with Links(entries, "doc", "term") as to_terms, Links(entries, "term", "doc") as to_docs:
+    entries = materialize(scores.where("tfidf > 0").selectExpr("doc", "term", "tfidf AS weight"))
+    seeds = materialize(_training_labels(labels).withColumn("score", F.lit(1.0)))
+    others = seeds.limit(0)
+    with (
+        _averaging(entries, "doc", "term") as to_terms,
+        _averaging(outside_training(entries, labels), "term", "doc") as to_others,
+    ):
         for _ in range(iterations):
-            spread = to_docs.means(to_terms.means(state, width), width)
-            state = materialize(spread.join(documents, "doc").select("doc", "category", held))
-    per_category = F.inline(F.arrays_zip(_names(categories), "vector")).alias("category", "score")
-    return state.where(F.isnull("category")).select("doc", per_category).where("score > 0")
+            terms = _passed_on(seeds.union(others), to_terms)
+            others = supersede(others, _passed_on(terms, to_others))
+    return others.where("score > 0")

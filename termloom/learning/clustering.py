@@ -7,18 +7,16 @@ one row per cluster is ever collected.
 
 from __future__ import annotations
 
-import logging
 import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import arg_max, one_hot
+from termloom.learning.convergence import warn_unsettled
 from termloom.operators.matrix import Links
 from termloom.operators.skew import top_k
-from termloom.workspace import materialize
-
-logger = logging.getLogger(__name__)
+from termloom.workspace import discard, materialize
 
 # Differences in cosine below this are floating-point noise.
 _NOISE = 1e-12
@@ -31,7 +29,7 @@ class _Clusters:
         self._links = to_terms, to_docs
         own = F.col("cluster_no")
         centres = to_terms.sums(assignment.withColumn("vector", one_hot(own, k)), k)
-        dots = materialize(to_docs.sums(centres, k).join(assignment, "doc"))
+        dots = self.stored = materialize(to_docs.sums(centres, k).join(assignment, "doc"))
         squares = dict(dots.groupBy(own).agg(F.sum(F.col("vector")[own])).collect())
         self.lengths = [math.sqrt(squares.get(cluster, 0.0)) for cluster in range(k)]
         cosines = F.zip_with("vector", F.lit(self.lengths), F.try_divide)
@@ -99,14 +97,16 @@ def cluster_documents(
             trial = clusters.after(F.when(may_move, clusters.greatest_gain()))
             # Documents that move at once can all crowd into one cluster; then fewer may try.
             if sum(trial.lengths) > sum(clusters.lengths):
-                clusters = trial
+                clusters, trial = trial, clusters
             else:
                 moving_share /= 3
+            discard(trial.stored)
         for _ in range(max_iterations):
             move = clusters.correction(tolerance)
             if move is None:
                 break
-            clusters = clusters.after(move)
+            previous, clusters = clusters, clusters.after(move)
+            discard(previous.stored)
         else:
-            logger.warning("clusters had not settled after %d iterations", max_iterations)
+            warn_unsettled("the clusters", max_iterations)
     return clusters.rows.select("doc", "cluster_no", "similarity")

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import dot, noise, total
+from termloom.learning.convergence import warn_unsettled
 from termloom.operators.features import unit_vectors
 from termloom.operators.matrix import Links, gram
 from termloom.operators.skew import top_k
-from termloom.workspace import materialize
+from termloom.workspace import materialize, supersede
 
 
 class TopicModel(NamedTuple):
@@ -36,15 +37,21 @@ class TopicModel(NamedTuple):
         return terms.union(mixtures).toDF("kind", "topic", "name", "weight")
 
 
-def _other_factor(links: Links, factor: DataFrame, k: int) -> DataFrame:
-    """The least-squares partner of ``factor``, with negative loadings set to 0."""
-    inverse = F.lit(np.linalg.pinv(gram(factor, k), rcond=1e-9, hermitian=True).tolist())
+def _other_factor(links: Links, factor: DataFrame, products: np.ndarray) -> DataFrame:
+    """The least-squares partner of ``factor``, given its Gram matrix; negative loadings are 0."""
+    inverse = F.lit(np.linalg.pinv(products, rcond=1e-9, hermitian=True).tolist())
     loadings = F.transform(inverse, lambda row: F.greatest(dot("vector", row), F.lit(0.0)))
-    return materialize(links.sums(factor, k).select(links.target, loadings.alias("vector")))
+    return links.sums(factor, len(products)).select(links.target, loadings.alias("vector"))
 
 
-def learn_topics(counts: DataFrame, k: int = 8, iterations: int = 8) -> TopicModel:
-    """Learn ``k`` topics. Counts are weighted by IDF, or common terms would lead every topic."""
+def learn_topics(
+    counts: DataFrame, k: int = 8, iterations: int = 50, tolerance: float = 0.005
+) -> TopicModel:
+    """Learn ``k`` topics. Counts are weighted by IDF, or common terms would lead every topic.
+
+    Learning ends when the part of the matrix that the topics explain changes by less than the
+    share ``tolerance``, or with a ``NotConvergedWarning`` after ``iterations``.
+    """
     counts = materialize(counts)
     names = counts.select("doc").distinct()
     # Two more than the true size keep every IDF, and so the whole matrix, positive.
@@ -52,9 +59,17 @@ def learn_topics(counts: DataFrame, k: int = 8, iterations: int = 8) -> TopicMod
     # The fourth power gives each document a favourite or two, so the topics part ways sooner.
     documents = names.withColumn("vector", F.transform(noise("doc", k), lambda value: value**4))
     with Links(entries, "doc", "term") as to_terms, Links(entries, "term", "doc") as to_docs:
+        terms, of_documents, explained = None, gram(documents, k), 0.0
         for _ in range(iterations):
-            terms = _other_factor(to_terms, documents, k)
-            documents = _other_factor(to_docs, terms, k)
+            terms = supersede(terms, _other_factor(to_terms, documents, of_documents))
+            of_terms = gram(terms, k)
+            documents = supersede(documents, _other_factor(to_docs, terms, of_terms))
+            of_documents = gram(documents, k)
+            before, explained = explained, np.sum(of_terms * of_documents)
+            if abs(explained - before) <= tolerance * explained:
+                break
+        else:
+            warn_unsettled("the topics", iterations)
     masses = terms.agg(F.array(*(F.sum(F.col("vector")[i]) for i in range(k)))).scalar()
     term_weights = (
         terms.select("term", F.posexplode("vector").alias("topic", "loading"))

@@ -4,12 +4,16 @@ from collections import Counter
 from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from termloom.operators.features import unit_vectors
 from termloom.operators.graphs import connected_components
+from termloom.operators.terms import count_terms
 from termloom.plans import mining
 from termloom.similarity import crowds, documents
 from termloom.similarity.candidates import candidate_pairs
+from termloom.similarity.dense import nearest_vectors
 from termloom.similarity.vectors import VectorSet
 from tests import brute_force
 from tests.support import assert_same_rows, frame_of, on_larger_and_awkward, rows_of
@@ -81,6 +85,26 @@ def test_nearest_documents_within_a_crowd_are_the_true_ones(spark, points):
     assert_same_rows(nearest, expected)
 
 
+def test_a_neighbour_through_shared_boilerplate_is_found(corpus_of):
+    def text(i):
+        own = " ".join(f"own{i}-{j}" for j in range(21))
+        return f"head{i // 100} " * 10 + f"pair{i // 2} " * 2 + own
+
+    vectors = unit_vectors(count_terms(corpus_of(*((str(i), text(i)) for i in range(200)))), 200)
+    nearest = documents.nearest_documents(vectors).drop("cosine")
+    assert_same_rows(nearest, [(str(i), str(i ^ 1)) for i in range(200)])
+
+
+def test_dense_neighbours_are_nearly_all_true_ones(spark):
+    points = np.random.default_rng(0).normal(size=(4000, 16))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = spark.createDataFrame(pa.table({"id": range(4000), "vector": list(points)}))
+    ids, others, similarities, _ = map(np.array, zip(*rows_of(nearest_vectors(vectors, 5))))
+    cosines = points @ points.T - 2 * np.eye(4000)
+    assert np.all(np.bincount(ids) == 5) and np.allclose(similarities, cosines[ids, others])
+    assert np.mean(similarities >= np.sort(cosines)[ids, -5] - 1e-9) >= 0.9
+
+
 def test_the_pairs_within_a_crowd_are_never_listed(spark, points):
     distinct = VectorSet(_vectors(spark, points[:30]), 0.3)
     followers = crowds.find_followers(distinct, crowd_size=10)
@@ -98,7 +122,7 @@ def test_a_long_chain_and_a_hub_are_one_component_each(spark):
 
 
 @on_larger_and_awkward
-def test_nearest_documents_are_true_and_nearly_complete(spark, data_dir):
+def test_nearest_documents_are_true_and_complete(spark, data_dir):
     data = brute_force.load(data_dir)
     row_of = {doc: i for i, doc in enumerate(data.docs)}
     others = data.cosines - 2 * np.eye(len(row_of))
@@ -109,4 +133,4 @@ def test_nearest_documents_are_true_and_nearly_complete(spark, data_dir):
     for doc, neighbour, cosine in rows:
         assert cosine >= 0.2 and cosine == pytest.approx(others[row_of[doc], row_of[neighbour]])
     n_found = sum(cosine >= best[row_of[doc], -1] - 1e-9 for doc, _, cosine in rows)
-    assert n_found >= 0.9 * np.sum(best >= 0.2)
+    assert n_found == np.sum(best >= 0.2)
