@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 # Seven bytes hold 49 bits, which is more than any count of documents or words.
 _MAX_BYTES = 7
 
-# Any bytes with the top bit set, then one without.
-_HEX_NUMBER = "((?:[89A-F].)*[0-7].)"
-
 
 def _hex_of_width(value: Column, n_bytes: int) -> Column:
     groups = [F.shiftright(value, 7 * i).bitwiseAND(0x7F) for i in range(n_bytes)]
@@ -29,17 +26,3 @@ def leb128_hex(value: Column) -> Column:
     for n_bytes in range(2, _MAX_BYTES + 1):
         encoded = encoded.when(value < 1 << 7 * n_bytes, _hex_of_width(value, n_bytes))
     return encoded.otherwise(F.raise_error(f"value needs more than {_MAX_BYTES} bytes"))
-
-
-def leb128_pairs(encoded: Column | str) -> Column:
-    """A binary sequence of LEB128 numbers, cut into hexadecimal texts of two numbers each."""
-    return F.regexp_extract_all(F.hex(encoded), F.lit(_HEX_NUMBER * 2), 0)
-
-
-def leb128_value(pair: Column | str, which: int) -> Column:
-    """The first (1) or second (2) number of one of ``leb128_pairs``."""
-    digits = F.regexp_extract(pair, _HEX_NUMBER * 2, which)
-    # Padded with zero bytes, the lowest seven bits always sit in the highest byte.
-    packed = F.conv(F.rpad(digits, 2 * _MAX_BYTES, "0"), 16, 10).cast("long")
-    groups = (F.shiftright(packed, 8 * i).bitwiseAND(0x7F) for i in range(_MAX_BYTES))
-    return reduce(lambda high, low: F.shiftleft(high, 7).bitwiseOR(low), groups)

@@ -23,10 +23,18 @@ def idf(n_docs: Column | int, df: Column) -> Column:
     return F.log10(F.lit(n_docs) / (df + 1))
 
 
-def bm25(n: Column, doc_len: Column, df: Column, n_docs: Column, mean_len: Column) -> Column:
+def bm25(
+    n: Column,
+    doc_len: Column,
+    df: Column,
+    n_docs: Column,
+    mean_len: Column,
+    k1: Column | float = BM25_K1,
+    b: Column | float = BM25_B,
+) -> Column:
     """One term's share of a document's Okapi BM25 score."""
     rarity = F.log(1 + (n_docs - df + 0.5) / (df + 0.5))
-    return rarity * (BM25_K1 + 1) * n / (n + BM25_K1 * (1 - BM25_B + BM25_B * doc_len / mean_len))
+    return rarity * (k1 + 1) * n / (n + k1 * (1 - b + b * doc_len / mean_len))
 
 
 def comparable(score: Column | str, decimals: int = 9) -> Column:

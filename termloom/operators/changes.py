@@ -101,3 +101,22 @@ def posting_history(changes: DataFrame) -> DataFrame:
     )
     periods = with_next(moments, ["doc", "term"], "valid_from", "valid_to")
     return periods.where(F.col("n") > 0).select("doc", "term", "valid_from", "valid_to", "n")
+
+
+def current_postings(rows: DataFrame) -> DataFrame:
+    """Of versioned ``doc, term, n, changed_at, change_id`` rows, those of each latest version.
+
+    A repeated posting keeps its greatest count. A document that is left without postings keeps one
+    marker with null ``term`` and ``n``, so that an older change merged later cannot revive it.
+    Applying this to some of the rows first does not change the result.
+    """
+    is_posting = F.isnotnull("term") & (F.col("n") >= 1).eqNullSafe(True)
+    rows = rows.withColumn("state", F.struct("changed_at", "change_id", is_posting.alias("holds")))
+    latest = rows.groupBy("doc").agg(F.max("state").alias("latest"), F.count("*").alias("size"))
+    return (
+        salted_join(rows, latest, ["doc"], salt_by=F.struct("term", "change_id"), size="size")
+        .where(F.col("state") == F.col("latest"))
+        .groupBy("doc", F.when(is_posting, F.col("term")).alias("term"), "changed_at", "change_id")
+        .agg(F.max(F.when(is_posting, F.col("n"))).alias("n"))
+        .select("doc", "term", "n", "changed_at", "change_id")
+    )

@@ -29,15 +29,20 @@ def request_terms(requests: DataFrame) -> DataFrame:
     return _slots(requests, distinct_terms_of("text"))
 
 
-def _rules(requests: DataFrame) -> DataFrame:
+def request_rules(requests: DataFrame) -> DataFrame:
     """``request_terms`` and the excluded terms, which have no slot."""
     excluded = requests.select("query_id", F.explode(terms_of("exclude_text")).alias("term"))
     return request_terms(requests).unionByName(excluded, allowMissingColumns=True)
 
 
+def is_match() -> Column:
+    """Whether the ``request_rules`` that a document meets fill every slot and exclude nothing."""
+    return (F.count("slot") == F.max("n_slots")) & (F.count("slot") == F.count("*"))
+
+
 def searched_counts(corpus: DataFrame, requests: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The counts of only the terms that ``requests`` name, to search text that has no index."""
-    tokens = only_terms(tokenize(corpus, by), _rules(requests))
+    tokens = only_terms(tokenize(corpus, by), request_rules(requests))
     return term_counts(tokens, by)
 
 
@@ -47,11 +52,10 @@ def boolean_search(counts: DataFrame, requests: DataFrame, by: Sequence[str] = (
     ``hits`` sums the occurrences of the request's terms. Columns in ``by`` tell versions of a
     document apart.
     """
-    has_all, has_no_excluded = F.count("slot") == F.max("n_slots"), F.count("slot") == F.count("*")
     return (
-        join_terms(counts, _rules(requests))
+        join_terms(counts, request_rules(requests))
         .groupBy("query_id", *by, "doc")
-        .agg(F.sum("n").alias("hits"), (has_all & has_no_excluded).alias("matches"))
+        .agg(F.sum("n").alias("hits"), is_match().alias("matches"))
         .where("matches")
         .drop("matches")
     )

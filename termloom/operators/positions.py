@@ -8,9 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.functions.text import terms_of
+from termloom.functions.text import has_terms, terms_of
 from termloom.operators.ordering import concat_in_order, with_total_before
 from termloom.operators.terms import only_terms
+from termloom.workspace import materialize
+
+_FRAME_TERMS = 256
 
 
 def line_starts(corpus: DataFrame) -> DataFrame:
@@ -35,10 +38,48 @@ def term_positions(corpus: DataFrame, wanted: DataFrame | None = None) -> DataFr
 
 def positional_index(corpus: DataFrame) -> DataFrame:
     """``term, doc, n, positions``, the positions ascending."""
-    pieces = term_positions(corpus).withColumns(
+    pieces = materialize(term_positions(corpus)).withColumns(
         {"positions": F.array("position"), "n": F.lit(1).cast("long")}
     )
     index = concat_in_order(
         pieces, ["term", "doc"], "position", "positions", F.flatten, sums=["n"], hot_by=["doc"]
     )
     return index.select("term", "doc", "n", "positions")
+
+
+def concordance(corpus: DataFrame, wanted: DataFrame, context: int = 5) -> DataFrame:
+    """``doc, position, line_no, term, left_context, right_context`` of the ``wanted`` terms.
+
+    A context is up to ``context`` terms, across line ends. Documents are cut into frames that
+    overlap by that many on either side, so no group grows with a document's length.
+    """
+    size = _FRAME_TERMS
+    lines = corpus.join(line_starts(corpus), ["doc", "line_no"]).withColumn("terms", terms_of("text"))
+    first, last = f"greatest(start - {context}, 0)", f"(start + size(terms) - 1 + {context})"
+    skipped = f"greatest(frame * {size} - {context} - start, 0)"
+    taken = f"least((frame + 1) * {size} + {context} - start, size(terms)) - {skipped}"
+    frames = (
+        lines.where(has_terms("text"))
+        .withColumn("frame", F.expr(f"explode(sequence({first} div {size}, {last} div {size}))"))
+        .withColumn("terms", F.expr(f"slice(terms, int({skipped}) + 1, int({taken}))"))
+        .groupBy("doc", "frame")
+        .agg(F.sort_array(F.collect_list(F.struct("line_no", "terms"))).alias("parts"))
+        .selectExpr(
+            "doc",
+            "frame",
+            "flatten(parts.terms) AS terms",
+            "flatten(transform(parts, part -> array_repeat(part.line_no, size(part.terms)))) AS lines",
+        )
+    )
+    before = f"slice(terms, greatest(i - {context}, 0) + 1, least(i, {context}))"
+    occurrences = frames.selectExpr("*", "posexplode(terms) AS (i, term)").selectExpr(
+        "doc",
+        f"greatest(frame * {size} - {context}, 0) + i AS position",
+        "lines[i] AS line_no",
+        "term",
+        f"array_join({before}, ' ') AS left_context",
+        f"array_join(slice(terms, i + 2, {context}), ' ') AS right_context",
+        "frame",
+    )
+    own = occurrences.where(f"position div {size} = frame").drop("frame")
+    return only_terms(own, wanted, "position")

@@ -6,6 +6,7 @@ rows were partitioned. The scores themselves are returned unrounded.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.weights import bm25, comparable, idf
 from termloom.operators.matching import request_terms, searched_counts
+from termloom.operators.ordering import number_rows, with_total_before
 from termloom.operators.scoring import inverse_document_frequency
 from termloom.operators.skew import salted_join, top_k
 from termloom.operators.terms import document_frequency, document_lengths, only_terms, text_lengths
@@ -59,11 +61,18 @@ def tfidf_scores(search: Search, n_docs: int) -> DataFrame:
     return _summed(search.hits(), F.col("n") / F.col("doc_len") * idf(n_docs, F.col("df")))
 
 
+def _bm25_hits(search: Search) -> DataFrame:
+    size = search.lengths.agg(F.struct(F.count("*").alias("n"), F.avg("doc_len").alias("mean")))
+    return search.hits().withColumn("size", size.scalar())
+
+
+def _bm25_weight(**parameters: Column) -> Column:
+    return bm25(*map(F.col, ("n", "doc_len", "df", "size.n", "size.mean")), **parameters)
+
+
 def bm25_scores(search: Search) -> DataFrame:
     """The same by BM25, for which the corpus is the documents that have any term."""
-    size = search.lengths.agg(F.struct(F.count("*").alias("n"), F.avg("doc_len").alias("mean")))
-    weight = bm25(F.col("n"), F.col("doc_len"), F.col("df"), F.col("size.n"), F.col("size.mean"))
-    return _summed(search.hits().withColumn("size", size.scalar()), weight)
+    return _summed(_bm25_hits(search), _bm25_weight())
 
 
 def best_documents(candidates: DataFrame, k: int = 10) -> DataFrame:
@@ -117,3 +126,44 @@ def search_quality(candidates: DataFrame, judged: DataFrame, k: int = 10) -> Dat
         .join(ideal, "query_id")
         .select("query_id", "n_judged", "dcg", F.try_divide("dcg", "ideal").alias("ndcg"))
     )
+
+
+def _average_precision(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``ap`` per ranking with a relevant document: the mean precision at the relevant places."""
+    order = [comparable("score").desc(), "doc"]
+    relevant = with_total_before(scored, keys, order, F.lit(1), "above").where("gain > 0")
+    relevant = materialize(relevant.select(*keys, "above"))
+    counted = with_total_before(relevant, keys, ["above"], F.lit(1), "relevant_above")
+    precision = (F.col("relevant_above") + 1) / (F.col("above") + 1)
+    return counted.groupBy(*keys).agg(F.avg(precision).alias("ap"))
+
+
+def tune_bm25(
+    search: Search,
+    judged: DataFrame,
+    k1_values: Sequence[float] = (0.6, 1.2, 1.8, 2.4),
+    b_values: Sequence[float] = (0.0, 0.25, 0.5, 0.75, 1.0),
+) -> DataFrame:
+    """``k1, b, train_map, holdout_map, chosen`` for every setting, from one pass over the hits.
+
+    Each request's ``judged_pairs`` are ranked by BM25. The setting with the best mean average
+    precision on the requests that are not held out is chosen, the smallest on ties.
+    """
+
+    def per_setting(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("k1", F.explode(F.lit(list(k1_values))))
+        return rows.withColumn("b", F.explode(F.lit(list(b_values))))
+
+    ranking, weight = ["query_id", "holdout", "k1", "b"], _bm25_weight(k1=F.col("k1"), b=F.col("b"))
+    scored = materialize(
+        per_setting(judged.join(_bm25_hits(search), ["query_id", "doc"], "left"))
+        .groupBy(*ranking, "doc", "gain")
+        .agg(F.coalesce(F.sum(weight), F.lit(0.0)).alias("score"))
+    )
+    means = _average_precision(scored, ranking).groupBy("k1", "b").agg(
+        F.avg(F.when(~F.col("holdout"), F.col("ap"))).alias("train_map"),
+        F.avg(F.when(F.col("holdout"), F.col("ap"))).alias("holdout_map"),
+    )
+    settings = per_setting(judged.sparkSession.range(1)).drop("id").join(means, ["k1", "b"], "left")
+    placed = number_rows(settings, [comparable("train_map").desc(), "k1", "b"], "place")
+    return placed.withColumn("chosen", F.col("place") == 1).drop("place")

@@ -8,10 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.functions.records import two_decimals
 from termloom.jobs import indexing
+from termloom.learning import renumbering
 from termloom.operators import index, positions, posting_layouts
 from termloom.operators.ranking import with_places
+from termloom.operators.skew import salted_join
 from termloom.operators.stored import split_records
 from termloom.operators.terms import as_corpus
 from termloom.plans import sql
@@ -19,12 +20,11 @@ from termloom.plans.inputs import archived_index, corpus_counts, run_on_lines, t
 from termloom.sources.corpus_folder import read_corpus
 from termloom.sources.filesystem import check_outputs
 from termloom.sources.line_files import read_lines, read_ranking
-from termloom.sources.reports import read_report
 from termloom.sources.tables import Tables, store_table
 from termloom.workspace import materialize, new_path
 
 
-def _as_written(spark: SparkSession, path: str) -> DataFrame:
+def as_written(spark: SparkSession, path: str) -> DataFrame:
     """The three text fields of a stored index: ``term, avg_text, postings``."""
     fields = split_records(read_lines(spark, path), "index")
     return fields.withColumnRenamed("postings_text", "postings")
@@ -36,7 +36,7 @@ def inverted_index(
     """Store the index of ``corpus_lines``: each term's mean count and posting list."""
     output = output or new_path(spark, "index")
     indexing.index_corpus(Tables(spark, data_dir).corpus(), output, **options)
-    return _as_written(spark, output)
+    return as_written(spark, output)
 
 
 INVERTED_INDEX_SQL = sql.text_index(sql.INDEXABLE_COUNTS)
@@ -48,7 +48,7 @@ def folder_inverted_index(
     """Restore ``raw_files`` to a folder and store that folder's index."""
     output = output or new_path(spark, "index")
     indexing.index_folder(spark, text_folder(Tables(spark, data_dir)), output, **options)
-    return _as_written(spark, output)
+    return as_written(spark, output)
 
 
 def read_corpus_folder(
@@ -66,7 +66,7 @@ def index_from_partial_counts(
     output = output or new_path(spark, "index")
     pieces = Tables(spark, data_dir).read_spread("partial_counts")
     indexing.index_partial_counts(pieces, output, **options)
-    return _as_written(spark, output)
+    return as_written(spark, output)
 
 
 INDEX_FROM_PARTIAL_COUNTS_SQL = sql.text_index(sql.SOUND_PARTIAL_COUNTS)
@@ -78,11 +78,12 @@ def merge_index_runs(
     """Store one index for all runs of ``index_lines``, each document as its newest run saw it."""
     output = output or new_path(spark, "index")
     indexing.merge_runs(archived_index(Tables(spark, data_dir)), output, **options)
-    set_aside = read_report(spark, output).withColumn("avg_freq", two_decimals(F.col("avg_freq")))
-    return _as_written(spark, output).union(set_aside)
+    return as_written(spark, output)
 
 
-MERGE_INDEX_RUNS_SQL = sql.text_index(sql.NEWEST_POSTINGS)
+MERGE_INDEX_RUNS_SQL = sql.text_index(
+    rf"(FROM {sql.NEWEST_POSTINGS} WHERE NOT regexp_matches(term || doc, '[\r\n]'))"
+)
 
 
 def term_ranking(
@@ -216,6 +217,24 @@ GAP_ENCODED_POSTINGS_SQL = f"""
     FROM bytes GROUP BY term"""
 
 
+def renumber_documents(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, overwrite: bool = False
+) -> DataFrame:
+    """Number the documents of ``corpus_lines`` anew, so that the gaps in the posting lists shrink.
+
+    Stores the tables ``documents``, which is returned, ``postings`` and ``costs``.
+    """
+    output = output or new_path(spark, "renumbered")
+    check_outputs(spark, [output], overwrite=overwrite)
+    counts = materialize(corpus_counts(Tables(spark, data_dir)))
+    numbers, *costs = renumbering.renumber_documents(counts)
+    postings = salted_join(counts, numbers, ["doc"], salt_by="term").select("term", "new_no", "n")
+    store_table(postings.orderBy("term", "new_no"), f"{output}/postings", overwrite=overwrite)
+    report = spark.range(1, numPartitions=1).select(*map(F.lit, costs)).toDF("old_cost", "new_cost")
+    store_table(report, f"{output}/costs", overwrite=overwrite)
+    return store_table(numbers, f"{output}/documents", overwrite=overwrite)
+
+
 def champion_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each term of ``corpus_lines``, the ten documents in which it weighs most."""
     return posting_layouts.champion_lists(corpus_counts(Tables(spark, data_dir)))

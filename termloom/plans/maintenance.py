@@ -1,11 +1,11 @@
-"""Queries that apply ``file_changes`` to what was built from ``corpus_lines``."""
+"""Queries that follow changing files: updates, compaction and searches of the past."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.jobs.upserts import PostingsTable
-from termloom.operators import changes
+from termloom.jobs.upserts import VERSIONED_POSTINGS, PostingsTable
+from termloom.operators import changes, history
 from termloom.operators.scoring import score_counts
 from termloom.plans import sql
 from termloom.plans.inputs import corpus_counts
@@ -76,8 +76,8 @@ def posting_history(
     spark: SparkSession, data_dir: str, output: str | None = None, *, overwrite: bool = False
 ) -> DataFrame:
     """Store when each posting of the changed files held, to search them as of any moment."""
-    history = changes.posting_history(Tables(spark, data_dir).read("file_changes"))
-    return store_table(history, output or new_path(spark, "history"), overwrite=overwrite)
+    periods = changes.posting_history(Tables(spark, data_dir).read("file_changes"))
+    return store_table(periods, output or new_path(spark, "history"), overwrite=overwrite)
 
 
 POSTING_HISTORY_SQL = f"""
@@ -94,3 +94,57 @@ POSTING_HISTORY_SQL = f"""
     SELECT doc, term, min(changed_at) AS valid_from,
            last(replaced_at ORDER BY version_no) AS valid_to, n
     FROM streaks GROUP BY doc, term, n, streak"""
+
+
+def search_as_of(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, overwrite: bool = False
+) -> DataFrame:
+    """Store the posting history, and answer the saved searches from it at ``search_moments``."""
+    tables = Tables(spark, data_dir)
+    stored = posting_history(spark, data_dir, output, overwrite=overwrite)
+    return history.search_as_of(stored, tables.read("search_requests"), tables.read("search_moments"))
+
+
+SEARCH_AS_OF_SQL = f"""
+    WITH asked AS (SELECT DISTINCT * FROM search_moments),
+    texts AS (
+        SELECT as_of, doc, if(op = 'put', text, '') AS text
+        FROM (SELECT DISTINCT as_of FROM asked) JOIN file_changes ON changed_at <= as_of
+        WHERE op IN ('put', 'delete')
+        QUALIFY row_number() OVER (
+            PARTITION BY as_of, doc ORDER BY changed_at DESC, change_id DESC) = 1),
+    counts AS (
+        SELECT *, count(DISTINCT doc) OVER (PARTITION BY as_of) AS n_docs
+        FROM {sql.counts("texts", "as_of, doc")}),
+    banned AS (
+        FROM (SELECT query_id, unnest({sql.terms("exclude_text")}) AS term FROM search_requests)
+        JOIN asked USING (query_id) JOIN counts USING (as_of, term))
+    FROM (SELECT query_id, as_of, doc, sum(n)::BIGINT AS hits, sum(tfidf) AS score
+          FROM asked JOIN {sql.REQUEST_TERMS} USING (query_id)
+          JOIN {sql.scores("counts", "n_docs", "as_of,")} USING (as_of, term)
+          GROUP BY query_id, as_of, doc, n_words HAVING count(*) = n_words)
+    ANTI JOIN banned USING (query_id, as_of, doc)"""
+
+
+def compact_postings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Restore ``posting_segments`` to a stored table and rewrite it without its replaced rows.
+
+    The segments go only once the rewrite has committed. After an interruption the table reads the
+    same, and a second call finishes the work.
+    """
+    output = output or new_path(spark, "postings")
+    table = SegmentedTable(spark, output, VERSIONED_POSTINGS, changes.current_postings)
+    table.restore(Tables(spark, data_dir).read("posting_segments"), "segment_id")
+    table.compact()
+    return table.unfolded()
+
+
+COMPACT_POSTINGS_SQL = """
+    WITH latest AS (
+        FROM posting_segments QUALIFY rank() OVER (
+            PARTITION BY doc ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1),
+    postings AS (
+        SELECT doc, term, max(n) AS n, changed_at, change_id
+        FROM latest WHERE term IS NOT NULL AND n >= 1 GROUP BY ALL)
+    FROM postings
+    UNION SELECT doc, NULL, NULL, changed_at, change_id FROM latest ANTI JOIN postings USING (doc)"""

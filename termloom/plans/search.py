@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.operators import matching, relevance, suggestions
+from termloom.operators import matching, positions, relevance, suggestions
 from termloom.operators.stored import explode_postings, newest_postings
 from termloom.operators.terms import document_frequency
 from termloom.plans import sql
@@ -166,6 +166,64 @@ SEARCH_QUALITY_SQL = f"""
     FROM placed GROUP BY query_id"""
 
 
+def tune_search_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose BM25's two parameters on the judged searches, and test each choice on held-out ones."""
+    tables = Tables(spark, data_dir)
+    search = relevance.Search.in_text(tables.corpus(), tables.read("search_requests"))
+    judged = relevance.judged_pairs(tables.read("relevance_labels"), search.requests)
+    return relevance.tune_bm25(search, judged)
+
+
+TUNE_SEARCH_PARAMETERS_SQL = f"""
+    WITH settings AS (
+        SELECT k1, unnest([0, 0.25, 0.5, 0.75, 1]::DOUBLE[]) AS b
+        FROM (SELECT unnest([0.6, 1.2, 1.8, 2.4]::DOUBLE[]) AS k1)),
+    lengths AS (SELECT sum(n) AS len FROM {sql.COUNTS} GROUP BY doc),
+    hits AS (
+        SELECT query_id, doc, n, len / (SELECT avg(len) FROM lengths) AS relative_len,
+               ln(1 + ((SELECT count(*) FROM lengths) - df + 0.5) / (df + 0.5)) AS rarity
+        FROM {sql.SCORES} JOIN {sql.REQUEST_TERMS} USING (term)),
+    judged AS (
+        SELECT query_id, holdout, doc, max(grade) > 0 AS relevant
+        FROM relevance_labels JOIN search_requests USING (query_id)
+        WHERE grade IS NOT NULL GROUP BY ALL),
+    scored AS (
+        SELECT query_id, holdout, doc, relevant, k1, b,
+               sum(rarity * (k1 + 1) * n / (n + k1 * (1 - b + b * relative_len))) AS score
+        FROM judged LEFT JOIN hits USING (query_id, doc), settings GROUP BY ALL),
+    ranked AS (
+        SELECT *, sum(relevant::INT) OVER best / row_number() OVER best AS share FROM scored
+        WINDOW best AS (
+            PARTITION BY query_id, k1, b ORDER BY round(coalesce(score, 0), 9) DESC, doc)),
+    means AS (
+        SELECT k1, b, avg(ap) FILTER (NOT holdout) AS train_map,
+               avg(ap) FILTER (holdout) AS holdout_map
+        FROM (SELECT query_id, holdout, k1, b, avg(share) AS ap
+              FROM ranked WHERE relevant GROUP BY ALL)
+        GROUP BY ALL)
+    SELECT *, row_number() OVER (ORDER BY round(train_map, 9) DESC, k1, b) = 1 AS chosen
+    FROM settings LEFT JOIN means USING (k1, b)"""
+
+
+def concordance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every occurrence of a searched term, with the five terms before it and after it."""
+    tables = Tables(spark, data_dir)
+    wanted = matching.request_terms(tables.read("search_requests"))
+    return positions.concordance(tables.corpus(), wanted)
+
+
+CONCORDANCE_SQL = f"""
+    SELECT doc, row_number() OVER reading - 1 AS position, line_no, term,
+           coalesce(string_agg(term, ' ') OVER (reading ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING),
+                    '') AS left_context,
+           coalesce(string_agg(term, ' ') OVER (reading ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING),
+                    '') AS right_context
+    FROM (SELECT doc, line_no, unnest(words) AS term, generate_subscripts(words, 1) AS i
+          FROM (SELECT *, {sql.terms()} AS words FROM corpus_lines))
+    WINDOW reading AS (PARTITION BY doc ORDER BY line_no, i)
+    QUALIFY term IN (SELECT term FROM {sql.REQUEST_TERMS})"""
+
+
 def substring_term_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many terms and documents contain a searched word, as with attached punctuation."""
     tables = Tables(spark, data_dir)

@@ -230,6 +230,23 @@ def test_written_values_read_back_unchanged(spark, output):
     assert sorted(rows_of(line_files.read_tfidf(spark, output))) == rows
 
 
+def test_a_byte_order_mark_survives_at_the_start_of_every_run(spark, tmp_path, output):
+    marked = "\N{BYTE ORDER MARK}b"
+    lines = [(1, "a\tx\t1\t0.5"), (2, f"{marked}\tx\t1\t0.5"), (2, f"{marked}\ty\t3\t0.5")]
+    lines += [(3, f"{marked}\tx\t1\t0.5")] * 2
+    tables = awkward_tables.write(tmp_path, {"term_idf_lines": lines})
+    expected = [(1, "a", "x", 0.5), (2, marked, "x", 0.125), (2, marked, "y", 0.375)]
+    expected += [(3, marked, "x", 0.25)] * 2
+    assert_same_rows(score_queries.score_stored_term_idf(spark, tables, output), expected)
+
+
+def test_a_merge_sets_aside_only_the_postings_with_a_line_break(spark, tmp_path, output):
+    lines = [(1, "x\t9\ta:1;b\rc:3;"), (1, "y\nz\t9\ta:2;")]
+    tables = awkward_tables.write(tmp_path, {"index_lines": lines})
+    assert rows_of(index_queries.merge_index_runs(spark, tables, output)) == [("x", "1.00", "a:1;")]
+    assert_same_rows(read_report(spark, output), [("b\rc", "x", 3), ("a", "y\nz", 2)])
+
+
 @pytest.mark.parametrize("name", ["../escape", "..", ""])
 def test_unpacking_stays_inside_the_folder(spark, output, name):
     with pytest.raises(Exception, match="not a file name"):

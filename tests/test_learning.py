@@ -1,19 +1,24 @@
 """Learnt results are judged on held-out labels, planted structure or exact linear algebra."""
 
+import math
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from termloom.learning import categories, clustering, latent, search_ranking, thesaurus, topics
+from termloom.learning.convergence import NotConvergedWarning
+from termloom.learning.renumbering import renumber_documents
 from termloom.operators.features import unit_vectors
 from termloom.operators.scoring import score_counts
 from termloom.operators.terms import count_terms
-from termloom.plans import mining
+from termloom.plans import indexing, mining
 from termloom.sources.tables import SCHEMAS, Tables
-from termloom.workspace import materialize
+from termloom.workspace import materialize, shared_root
 from tests import brute_force
 from tests.support import assert_same_rows, frame_of, on_larger_and_awkward, rows_of
 
@@ -85,7 +90,7 @@ def test_latent_components_stop_at_the_rank(corpus_of):
 
 
 def test_topics_recover_planted_themes(themed_corpus):
-    model = topics.learn_topics(count_terms(themed_corpus), k=3, iterations=5)
+    model = topics.learn_topics(count_terms(themed_corpus), k=3)
     leading, strongest = defaultdict(set), {}
     for kind, topic, name, weight in sorted(rows_of(model.overview()), key=lambda row: row[3]):
         if kind == "term":
@@ -127,8 +132,13 @@ def test_every_frequent_term_of_the_sample_gets_neighbours_in_order(spark, large
     for term, place, _, similarity in sorted(rows_of(mining.related_terms(spark, larger_dir))):
         lists[term].append(similarity)
         assert place == len(lists[term])
-    least = max(5, cf.total() / thesaurus.FREQUENT_ONE_IN)
-    assert set(lists) == {term for term, n in cf.items() if n >= least}
+    with_context = set()
+    for _, text in brute_force.load(larger_dir).lines:
+        frequent = [(at, word) for at, word in enumerate(brute_force.words(text)) if cf[word] >= 5]
+        for (at, word), (later, other) in pairwise(frequent):
+            if later - at <= 5:
+                with_context |= {word, other}
+    assert set(lists) == with_context
     assert all(len(each) == 5 and each == sorted(each, reverse=True) for each in lists.values())
 
 
@@ -171,6 +181,90 @@ def test_stored_classifier_labels_new_text(spark, corpus_of, output):
     assert rows["strange"] == ("sea", 0.0)
 
 
+def test_any_number_of_categories(spark, corpus_of, output):
+    draw = random.Random(1)
+    texts = {f"d{i}": f"w{i} " * draw.randint(1, 3) + f"s{i % 40}" for i in range(1700)}
+    genres = {f"d{i}": f"c{i % 1500}" for i in range(1700)}
+    others = {"own": "w7 w7 s7", "weak": "s39", "spread": "s1 s2 s3 s4", "strange": "unheard"}
+    counts = materialize(count_terms(corpus_of(*texts.items(), *others.items())))
+    labels = frame_of(spark, SCHEMAS["doc_labels"], [(*pair, False) for pair in genres.items()])
+
+    sizes = Counter(genres.values())
+    seen = brute_force.count((genres[doc], text) for doc, text in texts.items())
+    lengths, known = brute_force.totals(seen, 0), brute_force.totals(seen, 1)
+
+    def verdict(genre, text):
+        words, mass = [word for word in text.split() if word in known], lengths[genre] + len(known)
+        score = math.log(sizes[genre] / 1700 * math.prod((seen[genre, w] + 1) / mass for w in words))
+        return -round(score, 6), genre, score
+
+    expected = [(doc, *min(verdict(g, text) for g in sizes)[1:]) for doc, text in others.items()]
+    assert_same_rows(categories.naive_bayes(counts, labels), expected)
+
+    categories.train_classifier(counts, labels, 2000, output)
+    predicted = dict(rows_of(categories.classify(counts, output).select("doc", "category")))
+    assert genres.items() <= predicted.items()
+    assert (predicted["own"], predicted["strange"]) == ("c7", "c0")
+
+    scores = brute_force.score(brute_force.count([*texts.items(), *others.items()]), 2000)
+    holders, shares = {doc: s for (doc, term), s in scores.items() if term == "s39"}, Counter()
+    for doc in holders.keys() & genres.keys():
+        shares[genres[doc]] += holders[doc] / sum(holders.values())
+    spread = categories.propagate_categories(score_counts(counts, 2000), labels, 1)
+    assert_same_rows(spread.where("doc = 'weak'").drop("doc"), shares.items())
+
+
+LEARNERS = {
+    "topics": lambda counts, n: topics.learn_topics(counts, 2, n, tolerance=-1),
+    "clusters": lambda counts, n: clustering.cluster_documents(
+        unit_vectors(counts, 100), 2, warm_up=n - 1, tolerance=-1, max_iterations=n
+    ),
+    "directions": lambda counts, n: latent.project_rows(
+        counts.withColumnRenamed("n", "weight"), "doc", "term", 2, tolerance=0, max_iterations=n
+    ),
+}
+
+
+@pytest.mark.parametrize("name", LEARNERS)
+def test_learners_warn_if_unsettled_and_keep_no_table_per_iteration(spark, themed_corpus, name):
+    root, n_tables = Path(shared_root(spark).removeprefix("file:")), []
+    counts = materialize(count_terms(themed_corpus))
+    for iterations in (1, 2):
+        before = set(root.iterdir())
+        with pytest.warns(NotConvergedWarning, match=name):
+            LEARNERS[name](counts, iterations)
+        n_tables.append(len(set(root.iterdir()) - before))
+    assert n_tables[0] == n_tables[1]
+
+
+def _gap_cost(counts, numbers):
+    lists = defaultdict(list)
+    for doc, term in counts:
+        lists[term].append(numbers[doc])
+    return sum(math.log2(b - a) for each in lists.values() for a, b in pairwise(sorted(each)))
+
+
+@on_larger_and_awkward
+def test_renumbering_shrinks_the_gaps(spark, data_dir, output):
+    counts = brute_force.load(data_dir).counts
+    docs, old, new = zip(*sorted(rows_of(indexing.renumber_documents(spark, data_dir, output))))
+    assert list(docs) == sorted({doc for doc, _ in counts})
+    assert list(old) == sorted(new) == list(range(1, len(docs) + 1))
+    costs = [_gap_cost(counts, dict(zip(docs, numbers))) for numbers in (old, new)]
+    assert costs[1] <= costs[0] * (0.87 if len(docs) >= 400 else 1)
+    assert_same_rows(spark.read.parquet(f"{output}/costs"), [costs])
+    number_of = dict(zip(docs, new))
+    postings = [(term, number_of[doc], n) for (doc, term), n in counts.items()]
+    assert_same_rows(spark.read.parquet(f"{output}/postings"), postings)
+
+
+def test_renumbering_gathers_themes_across_blocks(themed_corpus):
+    counts = materialize(count_terms(themed_corpus.withColumn("doc", F.reverse("doc"))))
+    numbers, old_cost, new_cost = renumber_documents(counts, block_postings=100)
+    themes = [doc[-1] for doc, _, _ in sorted(rows_of(numbers), key=lambda row: row[2])]
+    assert sum(a != b for a, b in pairwise(themes)) <= 6 and new_cost < old_cost / 2
+
+
 def test_learnt_ranking_beats_the_base_rate(spark, larger_dir):
     data, relevant = brute_force.load(larger_dir), {}
     holdout = dict(data.table("search_requests", "query_id", "holdout"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from termloom import index_from_counts, inverted_index, tfidf
 from termloom.functions import varint
 from termloom.operators import posting_layouts, stored, suggestions
+from termloom.operators.gap_decoding import decode_postings
 from termloom.operators.index import text_index
 from termloom.operators.terms import count_terms
 from termloom.plans import indexing
@@ -79,9 +80,11 @@ def test_variable_length_numbers_at_every_width(spark):
     values = [(128**width + step, width + 1 + step) for width in range(1, 7) for step in (-1, 0)]
     numbers = frame_of(spark, "value bigint, width bigint", [(0, 1), *values])
     digits = varint.leb128_hex(F.col("value"))
-    pair = varint.leb128_pairs(F.unhex(F.concat(digits, F.lit("05"))))[0]
-    decoded = numbers.select(varint.leb128_value(pair, 1), F.length(F.unhex(digits)))
-    assert rows_of(decoded) == rows_of(numbers)
+    decoded = [
+        (sum((byte & 127) << 7 * i for i, byte in enumerate(data)), len(data))
+        for (data,) in rows_of(numbers.select(F.unhex(digits)))
+    ]
+    assert decoded == rows_of(numbers)
     with pytest.raises(Exception, match="more than 7 bytes"):
         spark.range(2**49, 2**49 + 1).select(varint.leb128_hex(F.col("id"))).collect()
 
@@ -94,6 +97,6 @@ def test_gaps_and_counts_alternate(spark, counts_of):
 
 def test_the_stored_binary_index_decodes_to_every_posting(spark, data_dir, output):
     encoded = indexing.gap_encoded_postings(spark, data_dir, output)
-    counts = posting_layouts.decode_postings(encoded, spark.read.parquet(f"{output}/documents"))
-    decoded = Counter({(doc, term): n for doc, term, n in rows_of(counts)})
+    counts = decode_postings(encoded, spark.read.parquet(f"{output}/documents")).postings
+    decoded = Counter({(doc, term): n for term, doc, n in rows_of(counts)})
     assert decoded == brute_force.load(data_dir).counts

@@ -1,13 +1,14 @@
 """The exact queries that SQL cannot state, compared with plain Python."""
 
+import re
 import zlib
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 
-from termloom.plans import indexing, mining, scoring, search, statistics, steps, streams
+from termloom.plans import archives, indexing, mining, scoring, search, statistics, steps, streams
 from tests import brute_force
 from tests.support import assert_same_rows
 
@@ -106,3 +107,16 @@ def test_category_propagation(spark, data_dir):
         if doc not in seeds and score > 0
     ]
     assert_same_rows(mining.category_propagation(spark, data_dir), expected)
+
+
+def test_gap_postings(spark, larger_dir):
+    data, expected = brute_force.load(larger_dir), []
+    names = {row[:2]: row[2] for row in data.table("gap_docs", "run_id", "doc_no", "doc")}
+    for run_id, term, df, encoded in data.table("gap_index", "run_id", "term", "df", "encoded"):
+        forms = re.findall(rb"[\x80-\xff]{0,8}[\x00-\x7f]", encoded or b"")
+        values = [sum((byte & 127) << 7 * i for i, byte in enumerate(form)) for form in forms]
+        docs = [names.get((run_id, number)) for number in accumulate(values[::2])]
+        is_whole = b"".join(forms) == encoded and all(values) and len(values) / 2 == df
+        if is_whole and None not in (term, *docs):
+            expected += [(run_id, term, doc, n) for doc, n in zip(docs, values[1::2])]
+    assert_same_rows(archives.decode_gap_postings(spark, larger_dir), expected)

@@ -12,9 +12,11 @@ from termloom import tfidf, workspace
 from termloom.jobs.indexing import indexable
 from termloom.operators import ordering, skew
 from termloom.operators.index import text_index
+from termloom.operators.positions import positional_index
 from termloom.operators.terms import count_terms
+from termloom.sources import filesystem
 from termloom.sources.archive import unpack_files
-from termloom.sources.tables import Tables
+from termloom.sources.tables import Tables, store_table
 from tests import awkward_tables
 from tests.catalogue import QUERIES
 from tests.support import assert_same_rows, final_plan, rows_of, session_settings
@@ -157,6 +159,12 @@ def test_a_sorted_index_takes_two_shuffles(spark, awkward_dir):
     assert _shuffles(final_plan(index.orderBy("term"))) == ["range", "hash"]
 
 
+def test_indexes_with_hot_keys_read_the_text_no_more_often(spark, awkward_dir, as_if_huge):
+    corpus = Tables(spark, awkward_dir).corpus()
+    assert final_plan(text_index(count_terms(indexable(corpus)))).count("FileScan") == 1
+    assert not set(positional_index(corpus).inputFiles()) & set(corpus.inputFiles())
+
+
 def test_the_top_of_the_ranking_needs_no_lists_and_no_sort(spark, awkward_dir):
     plan = final_plan(QUERIES["preview"](spark, awkward_dir))
     assert "TakeOrderedAndProject" in plan
@@ -192,6 +200,16 @@ def test_intermediates_go_to_the_named_checkpoint_folder(spark, tmp_path):
     assert files and all(str(tmp_path) in name for name in files)
 
 
+def test_only_scratch_tables_of_this_run_are_ever_removed(spark, output):
+    given = store_table(spark.range(3), output)
+    with workspace.scratch_scope():
+        passing = workspace.materialize(given)
+        lasting = workspace.supersede(given, passing)
+    filesystem.remove_if_own(spark, filesystem.qualified(spark, output))
+    remains = [filesystem.exists(spark, table.inputFiles()[0]) for table in (given, passing, lasting)]
+    assert remains == [True, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

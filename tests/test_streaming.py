@@ -6,15 +6,18 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from termloom.jobs.upserts import PostingsTable
+from termloom.jobs.upserts import VERSIONED_POSTINGS, PostingsTable
+from termloom.operators.changes import current_postings
 from termloom.plans import maintenance, streams
 from termloom.plans.inputs import corpus_counts
+from termloom.sources import segments
 from termloom.sources.corpus_folder import watch_folder
 from termloom.sources.segments import SegmentedTable
 from termloom.sources.tables import SCHEMAS, Tables
 from termloom.streaming import changes, corpus
 from termloom.streaming.replay import replay_rows
-from tests import awkward_tables
+from tests import awkward_tables, brute_force
+from tests.catalogue import QUERIES, STATEMENTS
 from tests.support import arrow_table, assert_same_rows, frame_of, rows_of, run_sql
 
 
@@ -74,6 +77,27 @@ def test_a_crashed_batch_counts_once(spark, awkward_dir, tmp_path, output, monke
     assert_same_rows(job.result(), run_sql(statement, awkward_dir)[1])
 
 
+@pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
+def test_a_crashed_query_resumes_when_called_again(spark, awkward_dir, output, monkeypatch, name):
+    add = SegmentedTable.add
+
+    def add_then_crash(table, number, rows):
+        add(table, number, rows)
+        if number == 1:
+            raise OSError("simulated crash")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+        patch.setattr(SegmentedTable, "add", add_then_crash)
+        QUERIES[name](spark, awkward_dir, output)
+    if name in STATEMENTS:
+        expected = run_sql(STATEMENTS[name], awkward_dir)[1]
+    else:
+        counts = brute_force.count(brute_force.load(awkward_dir).folder_lines)
+        expected = [(*key, n) for key, n in counts.items()]
+    assert_same_rows(QUERIES[name](spark, awkward_dir, output), expected)
+    assert not list(Path(output).glob("feed-*"))
+
+
 def test_a_watched_file_is_indexed_once(spark, folder_of, output, monkeypatch):
     folder = folder_of({"a.txt": "x x", "draft [2].txt": "y"})
     job = corpus.FolderIndex(spark, output, folder)
@@ -118,12 +142,49 @@ def test_a_segmented_table_ignores_repeats_and_unfinished_writes(spark, output):
     pq.write_table(arrow_table("id bigint", [(99,)]), unfinished / "part-0.parquet")
     assert_same_rows(table.read(), [(0,), (1,)])
     table.add(1, spark.range(3))
+    assert_same_rows(table.read(up_to=0), [(0,), (1,)])
     table.compact()
     table.compact()
     assert_same_rows(table.unfolded(), [(0,), (1,), (2,)])
     table.replace(spark.range(7, 8))
     assert rows_of(table.read()) == [(7,)]
-    assert_same_rows(table.read(up_to=0), [(0,), (1,)])
+    assert [path.name[:8] for path in sorted(Path(output).iterdir())] == ["segment-", "snapshot"]
+    with pytest.raises(LookupError, match="compacted away"):
+        table.read(up_to=0)
+
+
+def test_segments_are_compacted_unasked_and_foreign_ones_stay(spark, output, monkeypatch):
+    monkeypatch.setattr(segments, "COMPACT_FROM", 3)
+    foreign = Path(output, "segment-0000000000-earlier")
+    spark.range(1, numPartitions=1).write.parquet(str(foreign))
+    table = SegmentedTable(spark, output, "id bigint", lambda rows: rows.distinct())
+    for number in range(1, 12):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+    assert_same_rows(table.read(), [(number,) for number in range(12)])
+    assert len(table.unfolded().inputFiles()) == 1
+    assert len(list(Path(output).iterdir())) == 6
+    table.compact()
+    assert table.superseded() == [f"file:{foreign}"]
+
+
+def test_an_interrupted_compaction_loses_nothing(spark, awkward_dir, output, monkeypatch):
+    expected = run_sql(maintenance.COMPACT_POSTINGS_SQL, awkward_dir)[1]
+    table = SegmentedTable(spark, output, VERSIONED_POSTINGS, current_postings)
+    crash = "isnull(raise_error('simulated crash ' || doc))"
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated crash"):
+        patch.setattr(maintenance.changes, "current_postings", lambda rows: rows.where(crash))
+        maintenance.compact_postings(spark, awkward_dir, output)
+    assert_same_rows(table.read(), expected)
+    for _ in range(2):
+        assert_same_rows(maintenance.compact_postings(spark, awkward_dir, output), expected)
+        assert len(list(Path(output).iterdir())) == 1
+
+
+def test_compacting_some_segments_first_changes_nothing(spark, sample_dir):
+    rows = Tables(spark, sample_dir).read("posting_segments")
+    rest = rows.where("segment_id % 2 = 0").drop("segment_id")
+    in_steps = current_postings(current_postings(rows.where("segment_id % 2 != 0")).unionByName(rest))
+    assert_same_rows(in_steps, run_sql(maintenance.COMPACT_POSTINGS_SQL, sample_dir)[1])
 
 
 def test_a_delete_outlives_compaction_and_older_puts(spark, counts_of, output):
@@ -149,3 +210,4 @@ def test_a_delete_outlives_compaction_and_older_puts(spark, counts_of, output):
 def test_applying_the_changes_again_alters_nothing(spark, awkward_dir, output, query):
     once = rows_of(query(spark, awkward_dir, output))
     assert_same_rows(query(spark, awkward_dir, output), once)
+    assert len(list(Path(output).glob("snapshot-*"))) <= 1
