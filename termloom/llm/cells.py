@@ -20,6 +20,8 @@ from termloom.operators.skew import salted_join
 from termloom.workspace import discard, materialize, supersede
 
 _ASSIGNED_ROWS = 8192
+_VECTOR = ("id", "weight", "embedding")
+_CHOICES = "array<struct<angle: double, parent: long, child: long>>"
 
 
 @dataclass(frozen=True)
@@ -87,7 +89,7 @@ def _split(members: DataFrame, threshold: float, settings: CellSettings) -> Data
             [angles.ravel().astype(float), parents, children.ravel()], ["angle", "parent", "child"]
         )
         choices = lists(choices, np.arange(len(rows) + 1) * children.shape[1])
-        return rows.select(["id", "weight", "embedding"]).append_column("choices", choices)
+        return rows.select(_VECTOR).append_column("choices", choices)
 
     in_sample = F.pmod("lot", "count") < F.col("k") * settings.sample_rows
     centres = (
@@ -96,12 +98,12 @@ def _split(members: DataFrame, threshold: float, settings: CellSettings) -> Data
         .applyInArrow(fit, "cell long, n_parts long, centres array<double>")
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
     )
-    parts = members.select("id", "weight", "embedding", "cell", F.pmod("lot", "n_parts").alias("part"))
-    schema = members.select("id", "weight", "embedding").schema.toDDL()
+    vectors = members.select(*_VECTOR)
+    parts = members.select(*_VECTOR, "cell", F.pmod("lot", "n_parts").alias("part"))
     return (
         parts.groupBy("cell", "part")
         .cogroup(centres.groupBy("cell", "part"))
-        .applyInArrow(assign, f"{schema}, choices array<struct<angle double, parent long, child long>>")
+        .applyInArrow(assign, f"{vectors.schema.toDDL()}, choices {_CHOICES}")
     )
 
 

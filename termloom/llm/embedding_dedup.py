@@ -92,9 +92,8 @@ def near_duplicate_vectors(
         )
     )
     comparable = rows.where(F.col("embedding").isNotNull())
-    classes = materialize(
-        comparable.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("weight"))
-    )
+    equals = comparable.groupBy("embedding")
+    classes = materialize(equals.agg(F.min("vec_id").alias("id"), F.count("*").alias("weight")))
     members = assign_cells(classes, threshold, settings).withColumn("cell", F.explode("cells"))
     found = materialize(
         in_tiles(members, "id", slice_rows, slice_rows).applyInArrow(

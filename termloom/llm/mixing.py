@@ -125,7 +125,9 @@ def plan_mix(
     sized = materialize(
         docs.select(row_key("text", "source"), "source", word_count("text").alias("size"))
     )
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
+    totals = sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.count("*").alias("n")
+    )
     weights = weights.groupBy("source").agg(F.sum("weight").alias("weight"))
     sources = join_on_group(totals, weights, ["source"], "left")
     sources = materialize(sources.withColumn("weight", F.greatest("weight", F.lit(0.0))))

@@ -1,7 +1,7 @@
 """Bring all occurrences of a repeated window to one shard, wherever in the corpus they lie.
 
 A text index answers only for the text that it holds, and a corpus is far larger than any one
-index. So documents are dealt into *blocks* by id, and their windows into *shards* by content:
+index. So documents are dealt into *blocks* by hash, and their windows into *shards* by content:
 
 1. A window's *anchor* is the least hash among its substrings of half its length. Equal windows
    have equal anchors, and neighbouring windows mostly share theirs. A run of windows with one
@@ -117,7 +117,9 @@ class Units(ABC):
         """Whether each window of each copy also occurs earlier, and the windows per copy."""
 
 
-def without(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+def without(
+    data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> pa.Array:
     """Packed byte strings less some sorted, disjoint runs, each of them within one string."""
     edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]])
     kept = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
@@ -291,7 +293,8 @@ def remove_repeats(
     texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
     total = texts.agg(F.sum(F.length("text") + _ROW_BYTES)).first()[0] or 0
     n_blocks = total // block_bytes + 1
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), n_blocks)).groupBy("block")
+    block = F.pmod(F.xxhash64("doc_id", "text"), n_blocks)
+    blocks = texts.withColumn("block", block).groupBy("block")
 
     def block_of(rows: pa.Table) -> _Block:
         return _Block(rows, units, window, n_blocks)

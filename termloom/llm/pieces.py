@@ -51,7 +51,8 @@ class Encoder:
 
     def _encode_words(self, words: pa.Array) -> pa.Table:
         plain = words.cast(pa.large_string()).to_pylist()
-        ids = [row.ids for row in self._tokenizer.encode_batch_fast(plain, add_special_tokens=False)]
+        encodings = self._tokenizer.encode_batch_fast(plain, add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
         expected = self._original_on_words.encode(plain, num_threads=1) if self._original else ids
         flat = np.fromiter(chain.from_iterable(ids), np.int32)
         return pa.table(
@@ -100,8 +101,8 @@ class Encoder:
         ids = lists(ids.flatten(), _sums(ids.value_lengths().to_numpy(), bounds))
         parity = np.diff(_sums(found["differs"].to_numpy(), bounds)) == 0
         if self._original and self._normalizer:
-            expected = pc.replace_substring(self._original.normalize(texts.to_pylist()), SPACE_MARK, " ")
-            parity &= np.asarray(pc.equal(normal, expected))
+            expected = self._original.normalize(texts.to_pylist())
+            parity &= np.asarray(pc.equal(normal, pc.replace_substring(expected, SPACE_MARK, " ")))
         if not parity.all():
             mended = self._original.encode(texts.filter(~parity).to_pylist(), num_threads=1)
             places = np.where(parity, np.arange(len(ids)), len(ids) + np.cumsum(~parity) - 1)

@@ -56,7 +56,8 @@ def piece_model(spark: SparkSession, path: str | None = None) -> PieceModel:
 
 def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
     """Learn from two thirds of the ``labels`` table; the rest stays unseen, to measure by."""
-    return train_toxicity(docs, read_table(docs.sparkSession, data_dir, "labels").where(~_held_out()))
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return train_toxicity(docs, labels.where(~_held_out()))
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,10 +23,11 @@ from termloom.workspace import materialize, scratch_scope, supersede
 
 
 def links_between_equals(rows: DataFrame, column: str) -> DataFrame:
-    """Link each stored row to the least ``doc_id`` with the same ``column``: a star, not all pairs."""
+    """Link each stored row to the least ``doc_id`` with the same ``column``, in a star."""
+    rows = rows.select("doc_id", column)
     groups = rows.groupBy(column).agg(F.min("doc_id").alias("other"), F.count("*").alias("n"))
     groups = materialize(groups.where("n > 1"))
-    members = salted_join(rows.select("doc_id", column), groups, [column], salt_by="doc_id", size="n")
+    members = salted_join(rows, groups, [column], salt_by="doc_id", size="n")
     return members.select("doc_id", "other")
 
 
@@ -45,7 +46,7 @@ def _standing(iteration: int) -> Column:
 
 
 def _discontented(edges: DataFrame, placed: DataFrame, iteration: int) -> DataFrame:
-    """The documents with more neighbours in some other shard, and the move that each may ask for."""
+    """The documents with more neighbours in some other shard, and the move each may ask for."""
     placed = placed.withColumn("standing", _standing(iteration))
     neighbours = placed.selectExpr("doc_id other", "shard target", "standing leader", "degree")
     votes = (

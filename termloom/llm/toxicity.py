@@ -46,6 +46,7 @@ MIN_EVIDENCE, MIN_LOG_ODDS = 7.0, 1.5
 SIGNIFICANCE = 0.05
 
 _TOKEN_BYTES = bytes(byte >= 128 or chr(byte).isalnum() for byte in range(256))
+_TYPOGRAPHIC_MARKS = "¡«»¿‘’“”„…"
 _BATCH_BYTES = 4 << 20
 _POINTS = 1000  # per unit of log-odds; whole points add up alike wherever a text lies in a batch
 _PASSAGES = "array<struct<start: long, end: long, log_odds: double, p_value: double>>"
@@ -79,7 +80,8 @@ def _tokenize(texts: pa.Array) -> tuple[Words, pa.Array, np.ndarray]:
     """The tokens' places, their distinct lower-case forms, and each token's form."""
     words = Words(texts, _TOKEN_BYTES)
     spellings, spelling_of = distinct(words.array())
-    forms, form_of = distinct(pc.utf8_trim(pc.utf8_lower(spellings.cast(pa.string())), "¡«»¿‘’“”„…"))
+    lowered = pc.utf8_lower(spellings.cast(pa.string()))
+    forms, form_of = distinct(pc.utf8_trim(lowered, _TYPOGRAPHIC_MARKS))
     return words, forms, form_of[spelling_of]
 
 

@@ -13,7 +13,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from termloom.llm import queries
-from termloom.llm.personal_data import BASE_KINDS, find_personal_data, redact_personal_data, spans_in
+from termloom.llm.personal_data import (
+    BASE_KINDS,
+    find_personal_data,
+    redact_personal_data,
+    spans_in,
+)
 from termloom.llm.quality import assess_quality, drop_low_quality
 from tests.llm.corpora import odd_texts, prose, words_of
 from tests.support import assert_same_rows, final_plan, rows_of

@@ -72,7 +72,8 @@ def test_a_hot_source_flies_in_blocks_and_reruns_agree(docs_of, as_if_huge):
 def test_mix_query_on_the_sample(spark, larger_dir):
     docs = queries.read_table(spark, larger_dir, "documents").select("doc_id", "text", "source")
     plan = queries.source_mix(spark, larger_dir).where("taken = size * copies")
-    check_mix(rows_of(docs), rows_of(plan.select("source", "size", "source_size", "target", "copies")))
+    plan = plan.select("source", "size", "source_size", "target", "copies")
+    check_mix(rows_of(docs), rows_of(plan))
 
 
 def test_the_mix_repeats_and_drops_rows(spark, docs_of):
@@ -81,7 +82,8 @@ def test_the_mix_repeats_and_drops_rows(spark, docs_of):
     docs = docs_of(rows, SOURCED)
     mixed = mix_sources(docs, weights, budget=5)
     assert mixed.columns == docs.columns
-    assert Counter(rows_of(mixed.select("doc_id", "copies"))) == {(1, "extra"): 4, (None, "extra"): 2}
+    taken = Counter(rows_of(mixed.select("doc_id", "copies")))
+    assert taken == {(1, "extra"): 4, (None, "extra"): 2}
     assert rows_of(mix_sources(docs_of([], SOURCED), weights)) == []
 
 
@@ -100,7 +102,8 @@ def test_propagation_finds_communities_in_full_shards(spark, docs_of):
     links = [(i, i // 20 * 20 + rng.randrange(20)) for i in range(400) for _ in range(5)]
     links += [(rng.randrange(400), rng.randrange(400)) for _ in range(40)]
     docs = docs_of([(i, None) for i in range(400)])
-    shards = check_shards(rows_of(assign_shards(docs, frame_of(spark, LINKS, links), 4)), range(400), 4)
+    placed = rows_of(assign_shards(docs, frame_of(spark, LINKS, links), 4))
+    shards = check_shards(placed, range(400), 4)
     assert sum(shards[a] != shards[b] for a, b in links) < 0.15 * len(links)
 
 

@@ -30,7 +30,8 @@ def signed(value):
 
 
 def expected_groups(prints, distance=3):
-    groups = components({value for _, value in prints}, lambda a, b: (a ^ b).bit_count() <= distance)
+    values = {value for _, value in prints}
+    groups = components(values, lambda a, b: (a ^ b).bit_count() <= distance)
     for doc_id, value in prints:
         ids = [other for other, its in prints if its in groups[value] and other is not None]
         yield doc_id, value, min(ids, default=None)
@@ -93,10 +94,11 @@ def all_pairs(points):
 
 def test_odd_vectors(spark, as_if_huge):
     nan, inf = float("nan"), float("inf")
-    alone = [None, [], [0, 0], [0, -0.0], [1, None], [1, nan], [1, nan], [inf, 1], [1, 1, 0], [-1, -1]]
+    alone = [None, [], [0, 0], [0, -0.0], [1, None], [1, nan], [1, nan], [inf, 1]]
+    alone += [[1, 1, 0], [-1, -1]]
     alike = [[1, 1], [1, 1], [1e300, 1e300], [1e-300, 1.1e-300]]
-    ids = [*range(14), 13, 10, None]
-    result = near_duplicate_vectors(vectors_of(spark, ids, [*alone, *alike, alike[3], None, [1, 1]]))
+    ids, vectors = [*range(14), 13, 10, None], [*alone, *alike, alike[3], None, [1, 1]]
+    result = near_duplicate_vectors(vectors_of(spark, ids, vectors))
     expected = [(i, 0, i, True) for i in [*range(10), None]]
     assert_same_rows(result, expected + [(i, 3, 10, i == 10) for i in range(10, 14)])
     assert rows_of(near_duplicate_vectors(vectors_of(spark, [], []))) == []
@@ -136,5 +138,5 @@ def test_embedding_query_returns_every_vector(spark, sample_dir):
     table = queries.read_table(spark, sample_dir, "embeddings").orderBy("vec_id").toArrow()
     ids = table["vec_id"].to_numpy()
     n_links, labels = all_pairs(np.array(table["embedding"].to_pylist()))
-    expected = zip(ids.tolist(), n_links.tolist(), ids[labels].tolist(), (ids == ids[labels]).tolist())
+    expected = zip(*(each.tolist() for each in (ids, n_links, ids[labels], ids == ids[labels])))
     assert_same_rows(queries.embedding_groups(spark, sample_dir), expected)

@@ -80,8 +80,8 @@ def test_odd_rows_survive_the_round_trip(docs_of, model):
         for doc_id, text in rows
         for ids in [original.encode(text or "")]
     ]
-    decoded = decode_ids(encoded, model)
-    assert_same_rows(decoded.select("doc_id", "text", "ids", "n_tokens", "parity", "round_trip"), expected)
+    columns = ["doc_id", "text", "ids", "n_tokens", "parity", "round_trip"]
+    assert_same_rows(decode_ids(encoded, model).select(columns), expected)
     assert rows_of(decode_ids(encode_texts(docs_of([]), model, verify=False), model)) == []
 
 

@@ -16,9 +16,11 @@ from tests.support import rows_of
 def test_every_stage_takes_effect(spark, tables_of):
     rows, labels = labelled_texts()
     long = prose(1, 3000)
-    planted = [(1, "blorp grünk snarfwit"), (2, long), (3, f"{long} end"), (4, "to ann@example.org")]
+    planted = [(1, "blorp grünk snarfwit"), (2, long), (3, f"{long} end")]
+    planted.append((4, "to ann@example.org"))
     result = corpus_pipeline.run(spark, tables_of(rows + planted, labels))
-    texts = rows_of(decode_ids(result, queries.piece_model(spark)).select("doc_id", "text", "n_chars"))
+    decoded = decode_ids(result, queries.piece_model(spark))
+    texts = rows_of(decoded.select("doc_id", "text", "n_chars"))
     clean = [row for row, (_, toxic) in zip(rows, labels) if not toxic]
     expected = [*clean, (2, long), (4, "to [EMAIL]")]
     assert set(texts) == {(doc_id, text, len(text)) for doc_id, text in expected}
@@ -32,7 +34,8 @@ def test_stages_keep_their_columns_on_odd_rows(spark, docs_of, tables_of):
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
         docs = materialize(stage(spark, docs, folder))
-    assert {row[0] for row in rows_of(docs)} == {1, 4, 5, 6, 7, 9, 11, 12, 13, None, -(2**63), 2**62}
+    kept = {1, 4, 5, 6, 7, 9, 11, 12, 13, None, -(2**63), 2**62}
+    assert {row[0] for row in rows_of(docs)} == kept
     assert rows_of(docs.select("key", "row", "score").distinct()) == [("extra",) * 3]
 
 

@@ -58,7 +58,8 @@ def test_segments_match_their_definition(scores):
 
 
 def test_every_passage_of_a_long_text_is_found(docs_of, model):
-    first, second = "Blorp, you GRÜNK snarfwit, blorp grünk", "snarfhead blorp grünk blorp snarfface"
+    first = "Blorp, you GRÜNK snarfwit, blorp grünk"
+    second = "snarfhead blorp grünk blorp snarfface"
     text = f"{prose(1, 9000)} {first}! {prose(2, 9000)} {second}."
     docs = docs_of([(1, "é " * 9), (2, text)])
     [(score, passages)] = rows_of(
