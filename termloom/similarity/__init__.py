@@ -15,4 +15,7 @@ Anastasiu and Karypis, 2014):
 
 In a *crowd* of near copies every pair is similar. Families and nearest neighbours do not need
 those pairs, so they find the crowds first and never list them.
+
+Even so, an exact search grows with the square of the corpus. Nearest neighbours may miss a few, so
+they first try the linear search of ``champions``.
 """

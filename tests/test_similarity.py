@@ -6,15 +6,18 @@ from itertools import combinations, pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from termloom.operators.features import unit_vectors
 from termloom.operators.graphs import connected_components
 from termloom.operators.terms import count_terms
 from termloom.plans import mining
-from termloom.similarity import crowds, documents
+from termloom.plans.inputs import corpus_vectors
+from termloom.similarity import champions, crowds, documents
 from termloom.similarity.candidates import candidate_pairs
 from termloom.similarity.dense import nearest_vectors
 from termloom.similarity.vectors import VectorSet
+from termloom.sources.tables import Tables
 from tests import brute_force
 from tests.support import assert_same_rows, frame_of, on_larger_and_awkward, rows_of
 
@@ -95,6 +98,27 @@ def test_a_neighbour_through_shared_boilerplate_is_found(corpus_of):
     assert_same_rows(nearest, [(str(i), str(i ^ 1)) for i in range(200)])
 
 
+def test_the_guess_is_good_and_its_shuffle_linear(spark, larger_dir):
+    distinct = VectorSet(corpus_vectors(Tables(spark, larger_dir)), 0.2)
+    assert champions.guess_links(distinct, 5)[1] >= 0.9
+    sizes, index = [], distinct.index
+    # Copying every vector makes each term that much commoner, the worst way for a corpus to grow.
+    for n_copies in (8, 24):
+        copies = index.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(n_copies))))
+        distinct.index = copies.withColumn("id", F.col("id") * n_copies + F.col("copy"))
+        sizes.append(champions.champion_products(distinct).count())
+    assert sizes[1] <= min(4.5 * sizes[0], champions.N_CHAMPIONS * distinct.index.count())
+
+
+def test_the_audit_notices_a_poor_guess(spark, monkeypatch):
+    monkeypatch.setattr(champions, "N_AUDITED", 80)
+    points = 1 + np.random.default_rng(0).random((300, 6))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    best = (points @ points.T - np.eye(300)).argmax(axis=1)
+    nearest = documents.nearest_documents(_vectors(spark, points), k=1).drop("cosine")
+    assert_same_rows(nearest, [(f"d{i:02d}", f"d{j:02d}") for i, j in enumerate(best)])
+
+
 def test_dense_neighbours_are_nearly_all_true_ones(spark):
     points = np.random.default_rng(0).normal(size=(4000, 16))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
@@ -122,7 +146,7 @@ def test_a_long_chain_and_a_hub_are_one_component_each(spark):
 
 
 @on_larger_and_awkward
-def test_nearest_documents_are_true_and_complete(spark, data_dir):
+def test_nearest_documents_are_true_and_nearly_complete(spark, data_dir):
     data = brute_force.load(data_dir)
     row_of = {doc: i for i, doc in enumerate(data.docs)}
     others = data.cosines - 2 * np.eye(len(row_of))
@@ -133,4 +157,4 @@ def test_nearest_documents_are_true_and_complete(spark, data_dir):
     for doc, neighbour, cosine in rows:
         assert cosine >= 0.2 and cosine == pytest.approx(others[row_of[doc], row_of[neighbour]])
     n_found = sum(cosine >= best[row_of[doc], -1] - 1e-9 for doc, _, cosine in rows)
-    assert n_found == np.sum(best >= 0.2)
+    assert n_found >= 0.9 * np.sum(best >= 0.2)
