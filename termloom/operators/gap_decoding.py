@@ -79,9 +79,8 @@ def decode_postings(lists: DataFrame, doc_numbers: DataFrame, by: Sequence[str]
     is_complete = F.isnotnull("term") & F.isnotnull("df") & F.isnotnull("encoded")
     origin = ["list_id", *by, "term"]
     schema = f"{lists.select(origin).schema.toNullable().toDDL()}, doc_no long, n long"
-    numbered = materialize(
-        lists.where(is_complete).select(*origin, "df", "encoded").mapInArrow(_decode_batches, schema)
-    )
+    complete = lists.where(is_complete).select(*origin, "df", "encoded")
+    numbered = materialize(complete.mapInArrow(_decode_batches, schema))
     named = salted_join(numbered, doc_numbers, [*by, "doc_no"], salt_by="list_id", how="left")
     named = materialize(named)
     reason = F.when(F.col("n") == 0, "malformed").when(F.isnull("doc"), "unknown_document")

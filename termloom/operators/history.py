@@ -52,8 +52,8 @@ def search_as_of(history: DataFrame, requests: DataFrame, moments: DataFrame) ->
     A document matches if it then held all of the request's terms and no excluded one. Its score is
     their summed TF-IDF by the counts of that moment, the corpus being the documents with any term.
     """
-    moments = moments.select("query_id", "as_of").dropna().distinct()
-    asked = materialize(salted_join(moments, request_rules(requests), ["query_id"], salt_by="as_of"))
+    moments, rules = moments.select("query_id", "as_of").dropna(), request_rules(requests)
+    asked = materialize(salted_join(moments.distinct(), rules, ["query_id"], salt_by="as_of"))
     needed, period = asked.select("term", "as_of").distinct(), F.struct("doc", "valid_from")
     postings = salted_join(history, needed, ["term"], salt_by=period).where(_holds_then())
     postings = materialize(postings.select("as_of", "term", "doc", "n"))
@@ -63,7 +63,7 @@ def search_as_of(history: DataFrame, requests: DataFrame, moments: DataFrame) ->
     frequencies = postings.groupBy(*key).agg(F.count("*").alias("df"))
     sized = salted_join(frequencies, _corpus_sizes(lengths, asked), ["as_of"], salt_by="term")
     weighted = materialize(salted_join(asked, sized, key, salt_by="query_id"))
-    matches = (
+    matches = materialize(
         salted_join(postings, weighted, key, salt_by="doc", size="df")
         .groupBy("query_id", "as_of", "doc")
         .agg(
@@ -73,6 +73,6 @@ def search_as_of(history: DataFrame, requests: DataFrame, moments: DataFrame) ->
         )
         .where("matches")
     )
-    scored = salted_join(materialize(matches), lengths, ["doc"], salt_by=F.struct("query_id", "as_of"))
+    scored = salted_join(matches, lengths, ["doc"], salt_by=F.struct("query_id", "as_of"))
     score = (F.col("weight") / F.col("doc_len")).alias("score")
     return scored.where(_holds_then()).select("query_id", "as_of", "doc", "hits", score)

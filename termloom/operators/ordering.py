@@ -43,6 +43,23 @@ def number_rows(
     return stored.withColumn(name, number).drop("_slice", "_position")
 
 
+def number_in_file_order(rows: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a file scan from 1, by file name and then as they are stored.
+
+    Nothing is sorted or shuffled but one count per split, and those are all that is broadcast.
+    """
+    split = F.struct("_metadata.file_name", "_metadata.file_block_start")
+    stored = materialize(rows.withColumns({"_split": split, "_position": position_in_partition()}))
+    earlier = F.coalesce(_sum_of_earlier("count", [], ["_split"]), F.lit(0))
+    shifts = (
+        stored.groupBy("_split")
+        .agg(F.count("*").alias("count"), F.min("_position").alias("first"))
+        .select("_split", (earlier + 1 - F.col("first")).alias("_shift"))
+    )
+    number = (F.col("_position") + F.col("_shift")).alias(name)
+    return stored.join(F.broadcast(shifts), "_split").select(number, *rows.columns)
+
+
 def with_total_before(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column, name: str
 ) -> DataFrame:

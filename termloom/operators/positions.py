@@ -54,12 +54,13 @@ def concordance(corpus: DataFrame, wanted: DataFrame, context: int = 5) -> DataF
     overlap by that many on either side, so no group grows with a document's length.
     """
     size = _FRAME_TERMS
-    lines = corpus.join(line_starts(corpus), ["doc", "line_no"]).withColumn("terms", terms_of("text"))
+    lines = corpus.join(line_starts(corpus), ["doc", "line_no"])
     first, last = f"greatest(start - {context}, 0)", f"(start + size(terms) - 1 + {context})"
     skipped = f"greatest(frame * {size} - {context} - start, 0)"
     taken = f"least((frame + 1) * {size} + {context} - start, size(terms)) - {skipped}"
     frames = (
         lines.where(has_terms("text"))
+        .withColumn("terms", terms_of("text"))
         .withColumn("frame", F.expr(f"explode(sequence({first} div {size}, {last} div {size}))"))
         .withColumn("terms", F.expr(f"slice(terms, int({skipped}) + 1, int({taken}))"))
         .groupBy("doc", "frame")
@@ -68,7 +69,7 @@ def concordance(corpus: DataFrame, wanted: DataFrame, context: int = 5) -> DataF
             "doc",
             "frame",
             "flatten(parts.terms) AS terms",
-            "flatten(transform(parts, part -> array_repeat(part.line_no, size(part.terms)))) AS lines",
+            "flatten(transform(parts, p -> array_repeat(p.line_no, size(p.terms)))) AS lines",
         )
     )
     before = f"slice(terms, greatest(i - {context}, 0) + 1, least(i, {context}))"

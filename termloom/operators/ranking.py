@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from termloom.operators.ordering import number_rows
-
 PREVIEW_ROWS = 100
 
 
@@ -22,12 +20,6 @@ def rank_terms(index: DataFrame) -> DataFrame:
     return index.select("term", "avg_freq").orderBy(*rank_order())
 
 
-def with_places(ranking: DataFrame) -> DataFrame:
-    """``place, term, avg_freq``, the places running from 1 without gaps."""
-    numbered = number_rows(ranking.select("term", "avg_freq"), rank_order(), "place")
-    return numbered.select("place", "term", "avg_freq")
-
-
 def order_by_term(index: DataFrame) -> DataFrame:
     """The index in ascending UTF-8 byte order."""
     return index.orderBy("term")

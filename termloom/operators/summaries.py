@@ -22,12 +22,16 @@ def keywords(scores: DataFrame, k: int = 10, by: Sequence[str] = ()) -> DataFram
 
 def key_lines(corpus: DataFrame, scores: DataFrame, k: int = 3) -> DataFrame:
     """Each document's ``k`` different lines whose distinct terms carry the most TF-IDF."""
-    lines = corpus.groupBy("doc", "text").agg(F.min("line_no").alias("line_no"))
-    tokens = lines.select("doc", "line_no", F.explode(distinct_terms_of("text")).alias("term"))
+    # Equal lines are told by a hash, so that the text is shuffled only to fetch the winners.
+    lines = corpus.withColumn("line", F.xxhash64("text"))
+    term = F.explode(distinct_terms_of("text")).alias("term")
+    tokens = lines.select("doc", "line", "line_no", term)
     weighed = (
         salted_join(tokens, scores, ["doc", "term"], salt_by="line_no", size="n", how="left")
-        .groupBy("doc", "line_no")
+        .groupBy("doc", "line", "line_no")
         .agg(F.sum("tfidf").alias("score"))
+        .groupBy("doc", "line")
+        .agg(F.min("line_no").alias("line_no"), F.max("score").alias("score"))
     )
     best = top_k(weighed, ["doc"], [comparable("score").desc(), "line_no"], k)
     return best.join(corpus, ["doc", "line_no"]).select("doc", "place", "line_no", "score", "text")

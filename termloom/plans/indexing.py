@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from termloom.jobs import indexing
 from termloom.learning import renumbering
 from termloom.operators import index, positions, posting_layouts
-from termloom.operators.ranking import with_places
+from termloom.operators.ordering import number_in_file_order
 from termloom.operators.skew import salted_join
 from termloom.operators.stored import split_records
 from termloom.operators.terms import as_corpus
@@ -101,7 +101,7 @@ def term_ranking(
     check_outputs(spark, [index_output, output], overwrite=overwrite)
     indexing.index_corpus(Tables(spark, data_dir).corpus(), index_output, overwrite=overwrite)
     indexing.rank_index(spark, index_output, output, overwrite=overwrite, single_file=single_file)
-    return with_places(read_ranking(spark, output))
+    return number_in_file_order(read_ranking(spark, output), "place")
 
 
 TERM_RANKING_SQL = f"""
@@ -115,7 +115,7 @@ def stored_index_ranking(
     """Restore ``index_lines`` to a folder and rank its lines; ``strict=True`` refuses bad ones."""
     output = output or new_path(spark, "ranking")
     run_on_lines(indexing.rank_index, Tables(spark, data_dir), "index_lines", output, **options)
-    return with_places(read_ranking(spark, output, avg_type="float"))
+    return number_in_file_order(read_ranking(spark, output, avg_type="float"), "place")
 
 
 STORED_INDEX_RANKING_SQL = f"""

@@ -102,7 +102,8 @@ def search_as_of(
     """Store the posting history, and answer the saved searches from it at ``search_moments``."""
     tables = Tables(spark, data_dir)
     stored = posting_history(spark, data_dir, output, overwrite=overwrite)
-    return history.search_as_of(stored, tables.read("search_requests"), tables.read("search_moments"))
+    requests, moments = tables.read("search_requests"), tables.read("search_moments")
+    return history.search_as_of(stored, requests, moments)
 
 
 SEARCH_AS_OF_SQL = f"""
@@ -147,4 +148,5 @@ COMPACT_POSTINGS_SQL = """
         SELECT doc, term, max(n) AS n, changed_at, change_id
         FROM latest WHERE term IS NOT NULL AND n >= 1 GROUP BY ALL)
     FROM postings
-    UNION SELECT doc, NULL, NULL, changed_at, change_id FROM latest ANTI JOIN postings USING (doc)"""
+    UNION SELECT doc, NULL, NULL, changed_at, change_id
+    FROM latest ANTI JOIN postings USING (doc)"""

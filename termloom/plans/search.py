@@ -167,7 +167,7 @@ SEARCH_QUALITY_SQL = f"""
 
 
 def tune_search_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose BM25's two parameters on the judged searches, and test each choice on held-out ones."""
+    """Choose BM25's two parameters on judged searches, and test each choice on held-out ones."""
     tables = Tables(spark, data_dir)
     search = relevance.Search.in_text(tables.corpus(), tables.read("search_requests"))
     judged = relevance.judged_pairs(tables.read("relevance_labels"), search.requests)

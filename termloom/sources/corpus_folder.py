@@ -11,7 +11,7 @@ and is read whole; if it turns out to be compressed after all, the job fails.
 
 from __future__ import annotations
 
-import re
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,7 +51,7 @@ def _steps(uri: Column) -> Column:
 
 def _plain_lines(files: DataFrame) -> DataFrame:
     """The ``doc, text`` lines of whole ``doc, content`` files."""
-    advice = F.concat("doc", F.lit(f" is compressed; list its extension in {COMPRESSED_EXTENSIONS}"))
+    advice = F.concat("doc", F.lit(f" is compressed; add its type to {COMPRESSED_EXTENSIONS}"))
     is_compressed = F.hex(F.substring("content", 1, 10)).rlike(_CODEC_HEADER)
     text = F.when(is_compressed, F.raise_error(advice)).otherwise(F.col("content").cast("string"))
     text = F.regexp_replace(F.make_valid_utf8(text), r"\A\uFEFF", "")
@@ -152,6 +152,9 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 1000)
 
     A file named ``*._COPYING_`` is still on its way, and counts once it has been renamed.
     """
+    if literal_pattern(folder) != folder:
+        # Spark lists a batch again for each of its paths that holds a glob character.
+        files_per_batch = math.isqrt(files_per_batch)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     files = reader.load(
         literal_pattern(folder),

@@ -52,8 +52,8 @@ def write_lines(
     filesystem.check_outputs(rows.sparkSession, [path], overwrite=overwrite)
     opens_subfolder = F.lit(False)
     if by:
-        rows = materialize(rows.withColumns({"_line": line, "_row": F.monotonically_increasing_id()}))
-        line, order = F.col("_line"), [*order, "_row"]
+        rows = rows.withColumns({"_line": line, "_row": F.monotonically_increasing_id()})
+        rows, line, order = materialize(rows), F.col("_line"), [*order, "_row"]
         opens_subfolder = _opens_subfolder(rows, by, order)
     if single_file:
         rows = rows.repartition(1).sortWithinPartitions(*by, *order)

@@ -43,11 +43,11 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Share a modest table among the cores before costly per-row work.
 
     A scan gives at most one task per Parquet row group, which leaves most cores idle on such a
-    table. A large table is returned as it is and is not shuffled.
+    table. A large table, or one of many files, is returned as it is and is not shuffled.
     """
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
     n_tasks = min(cores, size // _MIN_TASK_BYTES)
-    if n_tasks < 2 or size >= cores * _AMPLE_CORE_BYTES:
+    if n_tasks < 2 or size >= cores * _AMPLE_CORE_BYTES or len(rows.inputFiles()) >= n_tasks:
         return rows
     return rows.repartition(n_tasks, *keys)
 

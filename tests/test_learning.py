@@ -195,7 +195,8 @@ def test_any_number_of_categories(spark, corpus_of, output):
 
     def verdict(genre, text):
         words, mass = [word for word in text.split() if word in known], lengths[genre] + len(known)
-        score = math.log(sizes[genre] / 1700 * math.prod((seen[genre, w] + 1) / mass for w in words))
+        likelihood = math.prod((seen[genre, word] + 1) / mass for word in words)
+        score = math.log(sizes[genre] / 1700 * likelihood)
         return -round(score, 6), genre, score
 
     expected = [(doc, *min(verdict(g, text) for g in sizes)[1:]) for doc, text in others.items()]

@@ -85,6 +85,14 @@ def test_numbering_has_no_gaps_even_if_tasks_are_retried(skewed):
     assert_same_rows(numbered.select("id", "place"), [(i, 3000 - i) for i in range(3000)])
 
 
+def test_stored_lines_are_numbered_across_files_and_splits(spark, folder_of):
+    numbers = {"part-0": range(20), "part-1": range(20, 300), "part-2": range(300, 320)}
+    parts = {name: "\n".join(map(str, some)) for name, some in numbers.items()}
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        numbered = ordering.number_in_file_order(spark.read.text(folder_of(parts)), "place")
+    assert_same_rows(numbered, [(i + 1, str(i)) for i in range(320)])
+
+
 def test_retried_unpacking_leaves_no_extra_entries(spark, output):
     name = F.col("id").cast("string")
     files = spark.range(20).select(name.alias("doc"), name.cast("binary").alias("file_bytes"))
@@ -206,8 +214,8 @@ def test_only_scratch_tables_of_this_run_are_ever_removed(spark, output):
         passing = workspace.materialize(given)
         lasting = workspace.supersede(given, passing)
     filesystem.remove_if_own(spark, filesystem.qualified(spark, output))
-    remains = [filesystem.exists(spark, table.inputFiles()[0]) for table in (given, passing, lasting)]
-    assert remains == [True, False, True]
+    files = [table.inputFiles()[0] for table in (given, passing, lasting)]
+    assert [filesystem.exists(spark, name) for name in files] == [True, False, True]
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])

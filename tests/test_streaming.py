@@ -183,7 +183,8 @@ def test_an_interrupted_compaction_loses_nothing(spark, awkward_dir, output, mon
 def test_compacting_some_segments_first_changes_nothing(spark, sample_dir):
     rows = Tables(spark, sample_dir).read("posting_segments")
     rest = rows.where("segment_id % 2 = 0").drop("segment_id")
-    in_steps = current_postings(current_postings(rows.where("segment_id % 2 != 0")).unionByName(rest))
+    compacted = current_postings(rows.where("segment_id % 2 != 0"))
+    in_steps = current_postings(compacted.unionByName(rest))
     assert_same_rows(in_steps, run_sql(maintenance.COMPACT_POSTINGS_SQL, sample_dir)[1])
 
 
