@@ -120,10 +120,10 @@ class SegmentedTable:
         self._free()
 
     def superseded(self) -> list[str]:
-        """The finished folders that the current table no longer needs."""
+        """The folders that the current table does not need: replaced and unfinished ones."""
         snapshot, segments = self._parts(self.last_number())
-        finished = [*self._finished("snapshot").values(), *self._finished("segment").values()]
-        return sorted(set(finished) - {*snapshot, *segments})
+        folders = filesystem.find(self.spark, self.path, "{segment,snapshot}-*")
+        return sorted(set(folders) - {*snapshot, *segments})
 
     def segment(self, number: int) -> DataFrame:
         """The rows of one finished update."""
