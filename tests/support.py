@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from termloom.operators.skew import HOT_KEY_ROWS
 from termloom.sources.tables import SCHEMAS
@@ -61,6 +62,17 @@ def session_settings(spark, settings):
                 spark.conf.set(name, value)
 
 
+def failing_once(frame):
+    """``frame`` from tasks that each die on their first attempt, after passing on their rows."""
+
+    def flaky(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("simulated loss of a task")
+
+    return frame.mapInArrow(flaky, frame.schema)
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return round(value.timestamp() * 1e6)

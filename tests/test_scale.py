@@ -5,7 +5,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from termloom import tfidf, workspace
@@ -19,7 +18,7 @@ from termloom.sources.archive import unpack_files
 from termloom.sources.tables import Tables, store_table
 from tests import awkward_tables
 from tests.catalogue import QUERIES
-from tests.support import assert_same_rows, final_plan, rows_of, session_settings
+from tests.support import assert_same_rows, failing_once, final_plan, rows_of, session_settings
 
 
 @pytest.fixture
@@ -69,19 +68,8 @@ def test_lists_are_whole_and_ordered(skewed):
     assert_same_rows(lists, _by_key(skewed).items())
 
 
-def _failing_once(frame):
-    """``frame`` from tasks that each die on their first attempt, after passing on their rows."""
-
-    def flaky(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("simulated loss of a task")
-
-    return frame.mapInArrow(flaky, frame.schema)
-
-
 def test_numbering_has_no_gaps_even_if_tasks_are_retried(skewed):
-    numbered = ordering.number_rows(_failing_once(skewed), [F.desc("id")], "place")
+    numbered = ordering.number_rows(failing_once(skewed), [F.desc("id")], "place")
     assert_same_rows(numbered.select("id", "place"), [(i, 3000 - i) for i in range(3000)])
 
 
@@ -97,7 +85,7 @@ def test_retried_unpacking_leaves_no_extra_entries(spark, output):
     name = F.col("id").cast("string")
     files = spark.range(20).select(name.alias("doc"), name.cast("binary").alias("file_bytes"))
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
-        unpack_files(_failing_once(files), output)
+        unpack_files(failing_once(files), output)
     unpacked = {path.name: path.read_text() for path in Path(output).iterdir()}
     assert unpacked == {str(i): str(i) for i in range(20)}
 
