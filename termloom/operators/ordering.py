@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termloom.operators.skew import hot_keys, join_on_group, with_pieces
+from termloom.operators.skew import hot_keys, join_on_group, key_sizes, with_pieces
 from termloom.workspace import materialize
 
 
@@ -131,7 +131,7 @@ def concat_in_order(
 
     pieces = pieces.select(*keys, order, piece, *sums)
     hot_by = hot_by or keys
-    hot = hot_keys(pieces.groupBy(*hot_by).count(), hot_by, "count")
+    hot = hot_keys(key_sizes(pieces, hot_by, order), hot_by, "count")
     marked = with_pieces(pieces, hot, hot_by)
     runs = merge(_sliced(marked.where("_pieces > 1"), [*keys, order]), [*keys, "_slice"])
     pieces = marked.where("_pieces = 1").drop("_pieces").unionByName(runs)

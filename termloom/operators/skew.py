@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termloom.functions.arrays import evaluated_once
+
 HOT_KEY_ROWS = "spark.termloom.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = "100000"
 
@@ -31,9 +33,25 @@ def _fits_a_broadcast(lookup: DataFrame) -> bool:
     return int(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def _hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_ROWS, _DEFAULT_HOT_KEY_ROWS))
+
+
+def key_sizes(rows: DataFrame, keys: Sequence[str], varying: Column | str) -> DataFrame:
+    """A ``count`` per key that is close enough to tell the hot ones, which affects plans only.
+
+    Rows are counted by a hash of ``varying``, about a thousand for a key that is barely hot, so
+    the many small keys are not shuffled.
+    """
+    one_in = max(1, _hot_key_rows(rows) // 1000)
+    lots = rows.select(*keys, evaluated_once(F.hash(varying, *keys)).alias("_lot"))
+    counted = lots.where(F.col("_lot") % one_in == 0).groupBy(*keys)
+    return counted.agg((F.count("*") * one_in).alias("count"))
+
+
 def hot_keys(sizes: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
     """The hashes of the keys whose ``size`` passes the limit, with the pieces each one needs."""
-    limit = int(sizes.sparkSession.conf.get(HOT_KEY_ROWS, _DEFAULT_HOT_KEY_ROWS))
+    limit = _hot_key_rows(sizes)
     n_tasks = max(2, int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return (
         sizes.where(F.col(size) > limit)
@@ -95,7 +113,7 @@ def salted_join(
     if _fits_a_broadcast(lookup):
         return join_on_group(rows, F.broadcast(lookup), keys, how)
     if size is None:
-        sizes, size = rows.groupBy(*keys).count(), "count"
+        sizes, size = key_sizes(rows, keys, salt_by), "count"
     hot = hot_keys(lookup if sizes is None else sizes, keys, size)
     salted = salt_rows(rows, hot, keys, salt_by)
     repeated = repeat_per_salt(lookup, hot, keys)

@@ -50,6 +50,13 @@ def test_salting_spreads_a_hot_key(skewed, size):
     assert _largest_task(salted) < 500
 
 
+def test_hot_keys_are_told_without_shuffling_the_small_ones(spark):
+    rows = spark.range(600_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")))
+    sizes = dict(rows_of(skew.key_sizes(rows, ["key"], "id")))
+    assert sizes[None] == pytest.approx(200_000, rel=0.1)
+    assert len(sizes) < 5000
+
+
 def test_running_totals_cross_slices(skewed):
     totals = ordering.with_total_before(skewed, ["key"], ["id"], F.col("id"), "before")
     expected = [(n, sum(ids[:i])) for ids in _by_key(skewed).values() for i, n in enumerate(ids)]
