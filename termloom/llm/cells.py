@@ -20,6 +20,7 @@ from termloom.operators.skew import salted_join
 from termloom.workspace import discard, materialize, supersede
 
 _ASSIGNED_ROWS = 8192
+_SLACK = 1e-6  # absorbs the rounding of an angle
 _VECTOR = ("id", "weight", "embedding")
 _CHOICES = "array<struct<angle: double, parent: long, child: long>>"
 
@@ -111,14 +112,16 @@ def assign_cells(vectors: DataFrame, threshold: float, settings: CellSettings) -
     """Add ``cells`` to stored ``id, weight, embedding`` rows: the nearest ones, nearest first.
 
     A cell is left out if no vector within ``threshold`` of this one could be nearest to it.
-    Vectors of different lengths never share a cell.
+    Vectors of different lengths never share a cell. ``clique`` names the nearest cell if the
+    vector is within half the threshold's angle of its centre; any two such vectors are linked.
     """
     n_cells = max(1.0, vectors.count() / settings.cell_rows)
     n_levels = max(1, math.ceil(math.log(n_cells, settings.branching)))
     reach = 2 * math.acos(threshold)
     nearest = F.slice(F.sort_array(F.flatten(F.collect_list("choices"))), 1, settings.probes)
     in_reach = F.filter("choices", lambda c: c.angle <= F.col("choices")[0].angle + reach)
-    cells = F.transform(in_reach, lambda c: F.xxhash64(c.parent, c.child))
+    cells = F.transform(in_reach, lambda c: F.xxhash64(c.parent, c.child)).alias("cells")
+    clique = F.when(F.col("choices")[0].angle < math.acos(threshold) / 2 - _SLACK, cells[0])
 
     placed = vectors.withColumn("cells", F.array(F.size("embedding").cast("long")))
     for level in range(1, n_levels + 1):
@@ -135,7 +138,7 @@ def assign_cells(vectors: DataFrame, threshold: float, settings: CellSettings) -
         )
         members = salted_join(members, nodes, ["cell"], salt_by="id", size="count")
         choices = _split(members.withColumn("lot", F.xxhash64("id", "cell")), threshold, settings)
-        chosen = choices.groupBy("id", "weight", "embedding").agg(nearest.alias("choices"))
-        placed = supersede(placed, chosen.withColumn("cells", cells).drop("choices"))
+        chosen = choices.groupBy(*_VECTOR).agg(nearest.alias("choices"))
+        placed = supersede(placed, chosen.select(*_VECTOR, cells, clique.alias("clique")))
         discard(nodes)
     return placed

@@ -2,7 +2,8 @@
 
 Equal vectors are folded first. The rest are assigned to a few spherical k-means cells each, and
 compared by blocked matrix products within the cells. Every link is a true one; a link is missed
-only if its two ends share no cell.
+only if its two ends share no cell. Vectors that crowd around one centre are linked by the triangle
+inequality alone, so a large group of near copies is counted without comparing its pairs.
 """
 
 from __future__ import annotations
@@ -33,8 +34,9 @@ def _has_direction(embedding: Column) -> Column:
 
 
 def _links(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The linked pairs of rows. A pair that shares several cells belongs to the least of them."""
+    """The linked rows outside cliques. A pair that shares several cells belongs to the least."""
     points, sides, cell = unit_rows(tile), tile["side"].to_numpy(), tile["cell"][0].as_py()
+    cliques, loose = tile["clique"].fill_null(0).to_numpy(), tile["clique"].is_null().to_numpy()
     listed = tile["cells"].combine_chunks()
     n_cells = listed.value_lengths().to_numpy()
     cells = np.full((len(tile), n_cells.max()), cell)
@@ -45,7 +47,8 @@ def _links(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.nd
         stop, partners = min(start + _BLOCK_ROWS, n_probes), max(start, first_partner)
         left, right = np.nonzero(points[start:stop] @ points[partners:].T >= threshold)
         left, right = left + start, right + partners
-        here, theirs = left < right, cells[right]
+        here = (left < right) & (loose[left] | loose[right] | (cliques[left] != cliques[right]))
+        theirs = cells[right]
         for own in cells[left].T:
             lesser = np.flatnonzero(here & (own < cell))
             here[lesser] = (theirs[lesser] != own[lesser, None]).all(axis=1)
@@ -66,6 +69,13 @@ def _summarise_links(tiles: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"id": ids, "root": ids[forest.roots], "n_links": n_links}).filter(n_links > 0)
 
 
+def _summarise_cliques(placed: DataFrame) -> DataFrame:
+    members = placed.where(F.isnotnull("clique")).select("id", "weight", "clique")
+    cliques = members.groupBy("clique").agg(F.min("id").alias("root"), F.sum("weight").alias("all"))
+    members = salted_join(members, cliques, ["clique"], salt_by="id", size="all")
+    return members.select("id", "root", (F.col("all") - F.col("weight")).alias("n_links"))
+
+
 def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = 0.95,
@@ -94,12 +104,12 @@ def near_duplicate_vectors(
     comparable = rows.where(F.col("embedding").isNotNull())
     equals = comparable.groupBy("embedding")
     classes = materialize(equals.agg(F.min("vec_id").alias("id"), F.count("*").alias("weight")))
-    members = assign_cells(classes, threshold, settings).withColumn("cell", F.explode("cells"))
-    found = materialize(
-        in_tiles(members, "id", slice_rows, slice_rows).applyInArrow(
-            lambda tiles: _summarise_links(tiles, threshold), "id long, root long, n_links long"
-        )
+    placed = assign_cells(classes, threshold, settings)
+    tiles = in_tiles(placed.withColumn("cell", F.explode("cells")), "id", slice_rows, slice_rows)
+    compared = tiles.applyInArrow(
+        lambda some: _summarise_links(some, threshold), "id long, root long, n_links long"
     )
+    found = materialize(compared.union(_summarise_cliques(placed)))
     degrees = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     components = connected_components(found.select("id", "root")).toDF("id", "component_id")
     linked = classes.join(degrees, "id", "left").join(components, "id", "left")

@@ -135,9 +135,9 @@ def link_fingerprints(
         rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
     )
     masks = F.lit(cell_masks(max_distance)).cast("array<long>")
-    members = classes.select("fingerprint", F.explode(masks).alias("mask")).withColumn(
-        "cell", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    )
+    cell = F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    members = classes.select("fingerprint", F.explode(masks).alias("mask"))
+    members = members.withColumns({"cell": cell, "clique": F.lit(None).cast("long")})
     links = in_tiles(members, "fingerprint", slice_rows, 4 * slice_rows).applyInArrow(
         lambda tiles: _spanning_links(tiles, max_distance), "fingerprint long, root long"
     )

@@ -19,20 +19,39 @@ def in_tiles(members: DataFrame, member: str, slice_rows: int, group_rows: int)
 
     Adds ``tile`` and ``side``. Within a tile, rows of side 0 meet each other and rows of side -1
     meet those of side 1, so any two members of a cell meet once. A lone member is left out.
+
+    Rows with the same non-null ``clique`` are known to be linked and need not meet. A large clique
+    meets only the rest of its cell, at a cost linear in its size.
     """
-    sizes = materialize(members.groupBy("cell").count().where(F.col("count") > 1))
-    n_slices = F.ceil(F.col("count") / slice_rows)
-    n_rows = sizes.agg(F.sum(F.col("count") * n_slices)).first()[0] or 0
-    own, other = F.pmod(F.hash(member), n_slices), F.col("other_slice")
+    is_large = F.isnotnull("clique") & (F.col("count") > slice_rows // 4)
+    sizes = materialize(
+        members.groupBy("cell", "clique")
+        .count()
+        .groupBy("cell")
+        .agg(
+            F.sum("count").alias("count"),
+            F.max(F.when(is_large, F.struct("count", "clique"))).alias("largest"),
+        )
+        .withColumn("n_loose", F.col("count") - F.coalesce("largest.count", F.lit(0)))
+        .where("count > 1 AND n_loose > 0")
+    )
+    n_loose, n_inside = F.col("n_loose"), F.col("count") - F.col("n_loose")
+    loose_slices, clique_slices = F.ceil(n_loose / slice_rows), F.ceil(n_inside / slice_rows)
+    n_rows = sizes.agg(F.sum(F.col("count") * loose_slices + n_loose * clique_slices)).first()[0]
+
+    inside, lot = F.col("clique") == F.col("largest.clique"), F.hash(member)
+    own = F.when(inside, loose_slices + F.pmod(lot, clique_slices))
+    own, other = own.otherwise(F.pmod(lot, loose_slices)), F.col("other_slice")
+    n_met = F.when(inside, loose_slices).otherwise(loose_slices + clique_slices)
     return (
         salted_join(members, sizes, ["cell"], salt_by=member, size="count")
-        .withColumn("other_slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
+        .withColumn("other_slice", F.explode(F.sequence(F.lit(0), n_met - 1)))
         .select(
             *members.columns,
             F.xxhash64("cell", F.least(own, other), F.greatest(own, other)).alias("tile"),
             F.signum(own - other).cast("int").alias("side"),
         )
-        .withColumn("tile_group", F.pmod("tile", n_rows // group_rows + 1))
+        .withColumn("tile_group", F.pmod("tile", (n_rows or 0) // group_rows + 1))
         .groupBy("tile_group")
     )
 

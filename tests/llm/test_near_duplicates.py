@@ -14,6 +14,7 @@ from termloom.llm import queries
 from termloom.llm.cells import CellSettings
 from termloom.llm.embedding_dedup import near_duplicate_vectors
 from termloom.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
+from termloom.llm.tiles import in_tiles
 from tests.llm.corpora import components, odd_texts, prose, words_of
 from tests.support import assert_same_rows, frame_of, rows_of
 
@@ -117,6 +118,21 @@ def test_tiles_count_every_link_once(spark):
     assert_same_rows(result, [(i, n_links[i], labels[i], i == labels[i]) for i in range(500)])
 
 
+def test_a_tight_crowd_is_counted_exactly_with_its_fringe(spark):
+    rng = np.random.default_rng(2)
+    noise = np.repeat([0.05, 0.3, 9.0], [400, 100, 100])[:, None] * rng.normal(size=(600, 16))
+    points = rng.normal(size=16) + noise
+    result = near_duplicate_vectors(vectors_of(spark, range(600), points.tolist()), slice_rows=64)
+    n_links, labels = (column.tolist() for column in all_pairs(points))
+    assert_same_rows(result, [(i, n_links[i], labels[i], i == labels[i]) for i in range(600)])
+
+
+def test_a_clique_is_not_tiled_against_itself(spark):
+    members = spark.range(5000).selectExpr("id", "0L AS cell", "if(id >= 10, 7L, NULL) AS clique")
+    sizes = in_tiles(members, "id", slice_rows=50, group_rows=500).count()
+    assert sizes.agg(F.sum("count")).first()[0] == 4990 + 10 * 101
+
+
 @pytest.mark.parametrize("branching", [256, 12])
 def test_recall_just_above_the_threshold(spark, branching):
     rng = np.random.default_rng(1)
