@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceNormalizer
 
 from termloom.llm import piece_model as kinds
 from termloom.llm import queries
@@ -24,7 +25,7 @@ def message(number: int, body: bytes) -> bytes:
     return bytes([number * 8 + 2, len(body)]) + body
 
 
-def handmade_model(algorithm, *, byte_fallback=True, squeeze=False, more=()) -> PieceModel:
+def handmade_model(algorithm, *, byte_fallback=True, squeeze=False, more=(), rules=b""):
     """A tiny model whose pieces and scores are made up for the tests."""
     entries = [("<unk>", 0, kinds.UNKNOWN), ("<s>", 0, kinds.CONTROL)]
     entries += [(f"<0x{byte:02X}>", 0, kinds.BYTE) for byte in range(256 * byte_fallback)]
@@ -35,7 +36,7 @@ def handmade_model(algorithm, *, byte_fallback=True, squeeze=False, more=()) ->
         for piece, score, kind in entries
     )
     trainer = message(2, bytes([0x18, algorithm, 0x98, 0x02, byte_fallback]))
-    return PieceModel(body + trainer + message(3, bytes([0x20, squeeze])))
+    return PieceModel(body + trainer + message(3, bytes([0x20, squeeze])) + rules)
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +73,20 @@ def test_verification_flags_and_mends_a_difference():
     assert ids.to_pylist() == model.original().encode(batch)
 
 
+def test_a_model_with_a_character_map():
+    rules = SentencePieceNormalizer(
+        rule_name="nmt_nfkc",
+        add_dummy_prefix=True,
+        escape_whitespaces=True,
+        remove_extra_whitespaces=True,
+    )
+    model = handmade_model(kinds.UNIGRAM, rules=rules.serialized_model_proto())
+    batch = ["ａｂ  the\n\tﬁ ", "①", " ", "", "ｶﾞ"]
+    ids, parity = Encoder(model, verify=True).encode(pa.array(batch))
+    assert ids.to_pylist() == model.original().encode(batch) and parity[:4].all()
+    assert Decoder(model).decode(ids[:3]).to_pylist() == [b"ab the fi", b"1", b""]
+
+
 def test_odd_rows_survive_the_round_trip(docs_of, model):
     rows = [*odd_texts(), (20, "a▁b")]
     encoded, original = encode_texts(docs_of(rows), model), model.original()
