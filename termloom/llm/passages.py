@@ -26,7 +26,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from termloom.llm.arrays import (
@@ -48,11 +48,11 @@ _CACHED_UNITS = 1 << 15  # hashed at a time, which keeps the temporaries in the
 _ROW_BYTES = 32  # what a row weighs besides its text
 _LAST_ID = np.iinfo(np.int64).max
 
-_ANCHORS = "shard long, block long, tags array<int>"
+_ANCHORS = "shard int, block int, tags array<int>"
 _PASSAGES = (
-    "shard long, block long, texts binary, sizes array<int>, doc_ids array<long>, places array<int>"
+    "shard int, block int, texts binary, sizes array<int>, doc_ids array<long>, places array<int>"
 )
-_ANSWERS = "shard long, block long, repeated array<long>"
+_ANSWERS = "shard int, block int, repeated array<long>"
 
 
 class Copies(NamedTuple):
@@ -185,15 +185,15 @@ class _Block:
     def _addresses(self, sorted_keys: np.ndarray) -> tuple[dict, np.ndarray]:
         """One row per shard among the keys, and where each shard's keys start."""
         firsts = np.flatnonzero(run_starts(sorted_keys >> 32))
-        block = np.full(len(firsts), self.docs["block"][0].as_py())
+        block = np.full(len(firsts), self.docs["block"][0].as_py(), np.int32)
         offsets = np.append(firsts, len(sorted_keys))
-        return {"shard": sorted_keys[firsts] >> 32, "block": block}, offsets
+        return {"shard": (sorted_keys[firsts] >> 32).astype(np.int32), "block": block}, offsets
 
     def _suspects(self, shared: pa.Table) -> tuple[np.ndarray, Copies, np.ndarray]:
         """The passages whose anchor occurs again, here or elsewhere, by key; and their ``fold``."""
         order = np.argsort(self.keys)
         keys = self.keys[order]
-        shards = np.repeat(shared["shard"].to_numpy(), _lengths(shared, "tags"))
+        shards = np.repeat(shared["shard"].to_numpy().astype(np.int64), _lengths(shared, "tags"))
         again = ~run_starts(keys)
         again |= np.roll(again, -1) | self.periodic[order]
         again[np.searchsorted(keys, shards << 32 | _values(shared, "tags").view(np.uint32))] = True
@@ -293,8 +293,11 @@ def remove_repeats(
     texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
     total = texts.agg(F.sum(F.length("text") + _ROW_BYTES)).first()[0] or 0
     n_blocks = total // block_bytes + 1
-    block = F.pmod(F.xxhash64("doc_id", "text"), n_blocks)
-    blocks = texts.withColumn("block", block).groupBy("block")
+    n_tasks = min(n_blocks, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def dealt(rows: DataFrame, number: str) -> GroupedData:
+        """Blocks and shards are of even size, so tasks take them in turn and not by hash."""
+        return rows.repartitionById(n_tasks, number).groupBy(number)
 
     def block_of(rows: pa.Table) -> _Block:
         return _Block(rows, units, window, n_blocks)
@@ -303,17 +306,15 @@ def remove_repeats(
         is_answer = replies["repeated"].is_valid().to_numpy()
         return block_of(rows).result(replies.filter(~is_answer), replies.filter(is_answer))
 
-    shared = (
-        blocks.applyInArrow(lambda rows: block_of(rows).anchors(), _ANCHORS)
-        .groupBy("shard")
-        .applyInArrow(_shared_anchors, _ANCHORS)
-    )
-    answers = (
-        blocks.cogroup(shared.groupBy("block"))
-        .applyInArrow(lambda rows, anchors: block_of(rows).passages(anchors), _PASSAGES)
-        .groupBy("shard")
-        .applyInArrow(lambda sent: _answers(sent, units, window), _ANSWERS)
+    block = F.pmod(F.xxhash64("doc_id", "text"), n_blocks).cast("int")
+    blocks = dealt(texts.withColumn("block", block), "block")
+    anchors = blocks.applyInArrow(lambda rows: block_of(rows).anchors(), _ANCHORS)
+    shared = dealt(anchors, "shard").applyInArrow(_shared_anchors, _ANCHORS)
+    passages = blocks.cogroup(dealt(shared, "block")).applyInArrow(
+        lambda rows, known: block_of(rows).passages(known), _PASSAGES
     )
-    replies = shared.unionByName(answers, allowMissingColumns=True).groupBy("block")
+    shards = dealt(passages, "shard")
+    answers = shards.applyInArrow(lambda sent: _answers(sent, units, window), _ANSWERS)
+    replies = dealt(shared.unionByName(answers, allowMissingColumns=True), "block")
     schema = f"doc_id long, spans {SPANS}, {units.schema}"
     return blocks.cogroup(replies).applyInArrow(finish, schema)
