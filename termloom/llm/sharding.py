@@ -21,18 +21,25 @@ from termloom.operators.ordering import number_rows, with_total_before
 from termloom.operators.skew import salted_join
 from termloom.workspace import materialize, scratch_scope, supersede
 
+_TASK_ROWS = 1_000_000
+
+
+def _useful_tasks(stored: DataFrame) -> int:
+    """Links are often far fewer than documents, and should not be stored as many tiny files."""
+    return max(stored.sparkSession.sparkContext.defaultParallelism, stored.count() // _TASK_ROWS)
+
 
 def links_between_equals(rows: DataFrame, column: str) -> DataFrame:
     """Link each stored row to the least ``doc_id`` with the same ``column``, in a star."""
     rows = rows.select("doc_id", column)
     groups = rows.groupBy(column).agg(F.min("doc_id").alias("other"), F.count("*").alias("n"))
-    groups = materialize(groups.where("n > 1"))
+    groups = materialize(groups.where("n > 1").coalesce(_useful_tasks(rows)))
     members = salted_join(rows, groups, [column], salt_by="doc_id", size="n")
     return members.select("doc_id", "other")
 
 
 def _room(placed: DataFrame, capacities: list[int]) -> list[int]:
-    loads = dict(placed.groupBy("shard").count().collect())
+    loads = dict(placed.groupBy("shard").count().coalesce(1).collect())
     return [capacity - loads.get(shard, 0) for shard, capacity in enumerate(capacities)]
 
 
@@ -96,10 +103,10 @@ def _admitted(requests: DataFrame, quotas: DataFrame) -> DataFrame:
 def _propagate(
     edges: DataFrame, placed: DataFrame, capacities: list[int], iterations: int
 ) -> DataFrame:
-    n_idle = 0
+    n_idle, n_tasks = 0, _useful_tasks(edges)
     for iteration in range(iterations):
         with scratch_scope():
-            discontented = materialize(_discontented(edges, placed, iteration))
+            discontented = materialize(_discontented(edges, placed, iteration).coalesce(n_tasks))
             if discontented.isEmpty():
                 break
             requests = discontented.where("gain > 0")
@@ -110,7 +117,7 @@ def _propagate(
             if not n_idle:
                 moved = placed.join(_admitted(requests, quotas), "doc_id", "left")
                 moved = moved.withColumn("shard", F.coalesce("target", "shard")).drop("target")
-                placed = supersede(placed, moved)
+                placed = supersede(placed, moved.coalesce(n_tasks))
     return placed
 
 
