@@ -14,7 +14,7 @@ from termloom.llm.personal_data import BASE_KINDS, find_personal_data
 from termloom.llm.piece_model import PieceModel
 from termloom.llm.pieces import encode_texts, read_model
 from termloom.llm.quality import assess_quality
-from termloom.llm.sharding import assign_shards, links_between_equals
+from termloom.llm.sharding import shard_rows
 from termloom.llm.simhash import near_duplicate_groups
 from termloom.llm.substring_dedup import remove_repeated_words
 from termloom.llm.suffix_dedup import remove_repeated_bytes
@@ -74,13 +74,10 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
             F.xxhash64(text).alias("content"),
         )
     )
-    shards = assign_shards(records, links_between_equals(records, "content"), N_SHARDS)
-    documents = records.groupBy(F.struct("doc_id").alias("id")).agg(
-        F.min(F.struct("size", "text_crc32")).alias("record")
-    )
-    return shards.join(documents, F.struct("doc_id") == F.col("id")).select(
+    return shard_rows(records, "content", N_SHARDS).select(
         "doc_id",
-        "record.*",
+        "size",
+        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",

@@ -154,3 +154,17 @@ def assign_shards(
     fillers = nodes.where("degree IS NULL").select("doc_id", first_with_room.alias("shard"))
     everything = placed.select("doc_id", "shard").union(fillers)
     return with_total_before(everything, ["shard"], ["doc_id"], F.lit(1), "slot")
+
+
+def shard_rows(rows: DataFrame, together: str, n_shards: int) -> DataFrame:
+    """Add ``shard`` and ``slot`` to every row, linking those with equal values of ``together``.
+
+    Each row takes a slot of its own, even if its ``doc_id`` is null or the whole row repeats. Null
+    is a value like any other. Other columns pass through, unless they have one of the two names,
+    and an empty table gives an empty one. The rows are read twice, so store costly ones first.
+    """
+    wrapped = rows.select(F.struct("*").alias("row"), F.col(together).alias("value"))
+    nodes = number_rows(wrapped, ["row.doc_id", F.xxhash64(F.to_json("row"))], "doc_id", 0)
+    shards = assign_shards(nodes, links_between_equals(nodes, "value"), n_shards)
+    placed = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
+    return nodes.join(shards, "doc_id").select(placed.alias("row")).select("row.*")

@@ -11,7 +11,7 @@ import pytest
 
 from termloom.llm import queries
 from termloom.llm.mixing import LANDING_ROWS, cyclic_weights, fly, mix_sources, plan_mix
-from termloom.llm.sharding import assign_shards
+from termloom.llm.sharding import assign_shards, shard_rows
 from tests.llm.corpora import odd_texts, prose, words_of
 from tests.support import frame_of, rows_of
 
@@ -115,6 +115,16 @@ def test_odd_documents_and_links(spark, docs_of, as_if_huge, rows):
     assert shards.get(1) == shards.get(2)
 
 
+@pytest.mark.parametrize("rows", [odd_texts(), []], ids=["odd", "empty"])
+def test_rows_with_repeated_and_null_ids_each_take_a_slot(docs_of, rows):
+    docs = docs_of(rows)
+    sharded = shard_rows(docs, "text", 3)
+    assert sharded.columns == [*docs.columns, "slot"]
+    placed = rows_of(sharded.select("doc_id", "text", "row", "shard", "slot"))
+    assert Counter(row[:3] for row in placed) == Counter((*row, "extra") for row in rows)
+    check_shards([(i, *row[3:]) for i, row in enumerate(placed)], range(len(rows)), 3)
+
+
 def test_equal_texts_share_a_shard_unless_they_overfill_it(spark, tables_of):
     texts = ["hot"] * 400 + [prose(i // 2, 5) for i in range(60)] + [None, "é"]
     rows = list(enumerate(texts + [f"text {i}" for i in range(745)]))
