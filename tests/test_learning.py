@@ -4,7 +4,6 @@ import math
 import random
 from collections import Counter, defaultdict
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -18,7 +17,7 @@ from termloom.operators.scoring import score_counts
 from termloom.operators.terms import count_terms
 from termloom.plans import indexing, mining
 from termloom.sources.tables import SCHEMAS, Tables
-from termloom.workspace import materialize, shared_root
+from termloom.workspace import materialize
 from tests import brute_force
 from tests.support import assert_same_rows, frame_of, on_larger_and_awkward, rows_of
 
@@ -227,15 +226,18 @@ LEARNERS = {
 
 
 @pytest.mark.parametrize("name", LEARNERS)
-def test_learners_warn_if_unsettled_and_keep_no_table_per_iteration(spark, themed_corpus, name):
-    root, n_tables = Path(shared_root(spark).removeprefix("file:")), []
-    counts = materialize(count_terms(themed_corpus))
+def test_learners_warn_if_unsettled_and_keep_no_table_per_iteration(
+    themed_corpus, name, tmp_path, monkeypatch
+):
+    # Other applications may be writing to the session's checkpoint folder, and must not be counted.
+    monkeypatch.setattr("termloom.workspace.shared_root", lambda spark: str(tmp_path))
+    counts, n_tables = materialize(count_terms(themed_corpus)), []
     for iterations in (1, 2):
-        before = set(root.iterdir())
+        before = set(tmp_path.iterdir())
         with pytest.warns(NotConvergedWarning, match=name):
             LEARNERS[name](counts, iterations)
-        n_tables.append(len(set(root.iterdir()) - before))
-    assert n_tables[0] == n_tables[1]
+        n_tables.append(len(set(tmp_path.iterdir()) - before))
+    assert n_tables[0] == n_tables[1] > 0
 
 
 def _gap_cost(counts, numbers):
