@@ -7,6 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+_GATHERED_BYTES = 1 << 18  # at a time, because their indices take many times their own space
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where items of these lengths start when laid end to end, followed by their total."""
@@ -62,7 +64,12 @@ def pack(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def cut(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Slices of ``data``, which may overlap, as an Arrow array of byte strings."""
-    return pack(data[ranges(starts, lengths)], offsets_of(lengths))
+    offsets = offsets_of(lengths)
+    gathered = np.empty(offsets[-1], np.uint8)
+    for part in bounded_slices(lengths, _GATHERED_BYTES):
+        target = slice(offsets[part.start], offsets[part.stop])
+        gathered[target] = data[ranges(starts[part], lengths[part])]
+    return pack(gathered, offsets)
 
 
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
@@ -87,3 +94,13 @@ def scramble(values: np.ndarray) -> np.ndarray:
     mixed = values * np.uint64(0x9E3779B97F4A7C15)
     mixed ^= mixed >> np.uint64(29)
     return mixed
+
+
+def run_hashes(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+    """A polynomial hash of each run of unsigned ``values``, the same wherever the run lies."""
+    base = 0x100000001B3  # any large odd number
+    powers = np.cumprod(np.full(len(values) + 1, base, np.uint64))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers[:-1], out=sums[1:])
+    aligned = (sums[starts + lengths] - sums[starts]) * powers[len(values) - starts]
+    return scramble(aligned * np.uint64(pow(base, -len(values), 1 << 64)))

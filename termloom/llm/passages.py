@@ -13,8 +13,11 @@ index. So documents are dealt into *blocks* by hash, and their windows into *sha
 4. Each block turns the answers into spans of its documents.
 
 A block sends a passage at most twice, however many of its documents hold it. What all documents
-share thus costs a shard two entries per block, as in a partial aggregation. Work and shuffles are
-linear in the corpus, and every step is deterministic, so a lost task can be run again.
+share thus costs a shard two entries per block, as in a partial aggregation. That does not help
+with a stock phrase amid ever different words, whose passages all differ but have one anchor. The
+exchange finds such *crowded* anchors, and their windows go one by one to the shards of their own
+hashes. Work and shuffles are linear in the corpus, and every step is deterministic, so a lost task
+can be run again.
 """
 
 from __future__ import annotations
@@ -33,8 +36,10 @@ from termloom.llm.arrays import (
     distinct,
     lists,
     offsets_of,
+    owners,
     pack,
     ranges,
+    run_hashes,
     run_starts,
     scramble,
     unpack,
@@ -47,8 +52,11 @@ _MAX_WINDOWS = 64  # per passage, so that one long holds the answers for all of
 _CACHED_UNITS = 1 << 15  # hashed at a time, which keeps the temporaries in the processor's cache
 _ROW_BYTES = 32  # what a row weighs besides its text
 _LAST_ID = np.iinfo(np.int64).max
+_CROWD_BYTES = 256  # an anchor is crowded beyond one passage per so many bytes of a block
+_CROWD_DRAWS = 64  # passages that are counted of an anchor which is barely crowded
 
-_ANCHORS = "shard int, block int, tags array<int>"
+_ANCHORS = "shard int, block int, tags array<int>, drawn array<long>"
+_SHARED = "shard int, block int, tags array<int>, crowded array<int>"
 _PASSAGES = (
     "shard int, block int, texts binary, sizes array<int>, doc_ids array<long>, places array<int>"
 )
@@ -157,13 +165,39 @@ def _lengths(table: pa.Table, column: str) -> np.ndarray:
     return table[column].combine_chunks().value_lengths().to_numpy()
 
 
+def _keys(table: pa.Table, tags: str) -> np.ndarray:
+    shards = np.repeat(table["shard"].to_numpy().astype(np.int64), _lengths(table, tags))
+    return shards << 32 | _values(table, tags).view(np.uint32)
+
+
+class _Questions(NamedTuple):
+    """The ``copies`` that a block sends, by ascending ``keys``, and the way back to its passages.
+
+    Passage ``suspects[i]`` is answered like the asked one numbered ``asked_as[i]``. Asked passage
+    ``j`` was cut into ``n_parts[j]`` parts, and ``copy_of_part`` tells the copy of each in turn.
+    """
+
+    copies: Copies
+    keys: np.ndarray
+    suspects: np.ndarray
+    asked_as: np.ndarray
+    n_parts: np.ndarray
+    copy_of_part: np.ndarray
+
+    def masks(self, answers: np.ndarray) -> np.ndarray:
+        """A bit for each repeated window of every suspect, given those of the copies."""
+        of_parts = answers[self.copy_of_part] << ranges(0, self.n_parts)
+        return np.bitwise_or.reduceat(of_parts, offsets_of(self.n_parts)[:-1])[self.asked_as]
+
+
 class _Block:
     """Some documents and their passages. A passage's key is its shard, then a 32-bit tag."""
 
     def __init__(self, docs: pa.Table, units: type[Units], window: int, n_shards: int):
         self.docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.units, self.window = units(self.docs["text"].combine_chunks()), window
-        bounds, (anchors, at_end) = self.units.bounds, _anchors(self.units.codes(), window)
+        self.codes, self.n_shards = self.units.codes(), n_shards
+        bounds, (anchors, at_end) = self.units.bounds, _anchors(self.codes, window)
 
         # Windows that cross from one text into the next form runs of their own, which are dropped.
         breaks = np.append(run_starts(anchors), True)
@@ -176,12 +210,15 @@ class _Block:
         self.rows = rows[runs]
         self.starts = edges[runs] + ranges(0, n_parts) * _MAX_WINDOWS
         self.n_windows = np.minimum(edges[runs + 1] - self.starts, _MAX_WINDOWS)
-        self.keys = (scramble(anchors[self.starts]) % np.uint64(n_shards << 32)).astype(np.int64)
+        self.keys = self._keys_of(anchors[self.starts])
         # In periodic text a passage meets its anchor more than once, and may repeat itself.
         returns = np.flatnonzero(at_end & ~breaks[:-1])
         before, through = np.searchsorted(returns, [self.starts, self.starts + self.n_windows])
         self.periodic = through > before
 
+    def _keys_of(self, hashes: np.ndarray) -> np.ndarray:
+        return (scramble(hashes) % np.uint64(self.n_shards << 32)).astype(np.int64)
+
     def _addresses(self, sorted_keys: np.ndarray) -> tuple[dict, np.ndarray]:
         """One row per shard among the keys, and where each shard's keys start."""
         firsts = np.flatnonzero(run_starts(sorted_keys >> 32))
@@ -189,35 +226,71 @@ class _Block:
         offsets = np.append(firsts, len(sorted_keys))
         return {"shard": (sorted_keys[firsts] >> 32).astype(np.int32), "block": block}, offsets
 
-    def _suspects(self, shared: pa.Table) -> tuple[np.ndarray, Copies, np.ndarray]:
-        """The passages whose anchor occurs again, here or elsewhere, by key; and their ``fold``."""
+    def _fold(self, starts: np.ndarray, n_windows: np.ndarray) -> tuple[Copies, np.ndarray]:
+        rows = np.searchsorted(self.units.bounds, starts, "right") - 1
+        texts = self.units.passages(starts, n_windows + self.window - 1)
+        doc_ids = self.docs["doc_id"].fill_null(_LAST_ID).to_numpy()[rows]
+        places = (starts - self.units.bounds[rows]) * self.units.repeats_within_documents
+        return fold(texts, doc_ids, places)
+
+    def _suspects(self, shared: pa.Table) -> np.ndarray:
+        """The passages whose anchor occurs again, here or elsewhere."""
         order = np.argsort(self.keys)
         keys = self.keys[order]
-        shards = np.repeat(shared["shard"].to_numpy().astype(np.int64), _lengths(shared, "tags"))
         again = ~run_starts(keys)
         again |= np.roll(again, -1) | self.periodic[order]
-        again[np.searchsorted(keys, shards << 32 | _values(shared, "tags").view(np.uint32))] = True
-        chosen = np.sort(order[again])
-        chosen = chosen[np.argsort(self.keys[chosen], kind="stable")]
-
-        starts, rows = self.starts[chosen], self.rows[chosen]
-        texts = self.units.passages(starts, self.n_windows[chosen] + self.window - 1)
-        doc_ids = self.docs["doc_id"].fill_null(_LAST_ID).to_numpy()[rows]
-        places = (starts - self.units.bounds[rows]) * self.units.repeats_within_documents
-        return chosen, *fold(texts, doc_ids, places)
-
-    def anchors(self) -> pa.Table:
-        """The block's distinct anchors, a row for each shard."""
+        again[np.searchsorted(keys, _keys(shared, "tags"))] = True
+        return np.sort(order[again])
+
+    def _questions(self, shared: pa.Table) -> _Questions:
+        suspects = self._suspects(shared)
+        is_crowded = np.isin(self.keys, _keys(shared, "crowded"))
+        # Crowded passages are folded before they are cut, or their copies would swell the block.
+        crowded, speakers = np.flatnonzero(is_crowded), np.arange(len(self.keys))
+        if len(crowded):
+            _, stand_ins = self._fold(self.starts[crowded], self.n_windows[crowded])
+            speakers[crowded] = crowded[np.unique(stand_ins, return_index=True)[1][stand_ins]]
+        asked, asked_as = np.unique(speakers[suspects], return_inverse=True)
+
+        n_parts = np.where(is_crowded[asked], self.n_windows[asked], 1)
+        wholes = asked[owners(offsets_of(n_parts))]
+        starts, keys = ranges(self.starts[asked], n_parts), self.keys[wholes]
+        single = is_crowded[wholes]
+        if len(crowded):
+            keys[single] = self._keys_of(run_hashes(self.codes, starts[single], self.window))
+
+        order = np.argsort(keys, kind="stable")
+        n_windows = np.where(single, 1, self.n_windows[wholes])
+        copies, stand_ins = self._fold(starts[order], n_windows[order])
+        copy_of_part, copy_keys = np.empty_like(order), np.empty(len(copies.kinds), np.int64)
+        copy_of_part[order], copy_keys[stand_ins] = stand_ins, keys[order]
+        return _Questions(copies, copy_keys, suspects, asked_as, n_parts, copy_of_part)
+
+    def anchors(self, one_in: int) -> pa.Table:
+        """The block's distinct anchors, a row for each shard.
+
+        ``drawn`` holds ``one_in`` so many of its distinct passages: a tag and a hash of the text.
+        """
         keys = np.sort(self.keys)
         keys = keys[run_starts(keys)]
         addresses, offsets = self._addresses(keys)
-        return pa.table({**addresses, "tags": lists(keys.astype(np.int32), offsets)})
+
+        texts = run_hashes(self.codes, self.starts, self.n_windows + self.window - 1)
+        is_drawn = (scramble(texts + self.docs["block"][0].as_py()) >> 32) % one_in == 0
+        drawn = [self.keys[is_drawn], (texts[is_drawn] >> 32).astype(np.int64)]
+        drawn_keys, drawn_texts = np.unique(drawn, axis=1)
+        firsts = np.searchsorted(drawn_keys, keys[offsets[:-1]])
+        return pa.table(
+            {
+                **addresses,
+                "tags": lists(keys.astype(np.int32), offsets),
+                "drawn": lists(drawn_keys << 32 | drawn_texts, np.append(firsts, len(drawn_keys))),
+            }
+        )
 
     def passages(self, shared: pa.Table) -> pa.Table:
         """The passages that may hold a repeat, a compressed row for each shard."""
-        chosen, copies, stand_ins = self._suspects(shared)
-        keys = np.empty(len(copies.kinds), np.int64)
-        keys[stand_ins] = self.keys[chosen]
+        copies, keys, *_ = self._questions(shared)
         addresses, offsets = self._addresses(keys)
         data, byte_offsets = unpack(copies.texts.take(copies.kinds))
         compress = zstandard.ZstdCompressor(level=1).compress
@@ -234,12 +307,11 @@ class _Block:
 
     def result(self, shared: pa.Table, answers: pa.Table) -> pa.Table:
         """One row per document, with the spans that its repeated windows cover."""
-        chosen, _, stand_ins = self._suspects(shared)
-        in_order = np.argsort(chosen)
-        masks = _values(answers.sort_by("shard"), "repeated")[stand_ins[in_order]]
+        questions = self._questions(shared)
+        masks = questions.masks(_values(answers.sort_by("shard"), "repeated"))
         bits = np.unpackbits(masks.astype("<i8").view(np.uint8), bitorder="little").view(bool)
         passage, offset = np.divmod(np.flatnonzero(bits), _MAX_WINDOWS)
-        passage = chosen[in_order][passage]
+        passage = questions.suspects[passage]
         windows, rows = self.starts[passage] + offset, self.rows[passage]
 
         opens = run_starts(rows)
@@ -256,15 +328,25 @@ class _Block:
         )
 
 
-def _shared_anchors(sent: pa.Table) -> pa.Table:
-    """Tell each block which of its anchors in this shard another block has too."""
+def _crowded_tags(drawn: np.ndarray, limit: int) -> np.ndarray:
+    """The tags drawn more than ``limit`` times. Cutting cannot spread one text, so one is free."""
+    passages, counts = np.unique(drawn, return_counts=True)
+    firsts = np.flatnonzero(run_starts(passages >> 32))
+    others = np.add.reduceat(counts, firsts) - np.maximum.reduceat(counts, firsts)
+    return passages[firsts[others > limit]] >> 32
+
+
+def _shared_anchors(sent: pa.Table, limit: int) -> pa.Table:
+    """Tell each block which of its anchors in this shard others have too, and which are crowded."""
     tags = _values(sent, "tags")
     entries = np.sort(tags.astype(np.int64) << 32 | np.arange(len(tags)))
     again = ~run_starts(entries >> 32)
     shared = np.sort(entries[again | np.roll(again, -1)] & 0xFFFFFFFF)
-    offsets = np.searchsorted(shared, offsets_of(_lengths(sent, "tags")))
-    replies = sent.select(["shard", "block"]).append_column("tags", lists(tags[shared], offsets))
-    return replies.filter(np.diff(offsets) > 0)
+    crowded = shared[np.isin(tags[shared], _crowded_tags(_values(sent, "drawn"), limit))]
+    replies, bounds = sent.select(["shard", "block"]), offsets_of(_lengths(sent, "tags"))
+    for name, chosen in (("tags", shared), ("crowded", crowded)):
+        replies = replies.append_column(name, lists(tags[chosen], np.searchsorted(chosen, bounds)))
+    return replies.filter(_lengths(replies, "tags") > 0)
 
 
 def _answers(sent: pa.Table, units: type[Units], window: int) -> pa.Table:
@@ -294,6 +376,8 @@ def remove_repeats(
     total = texts.agg(F.sum(F.length("text") + _ROW_BYTES)).first()[0] or 0
     n_blocks = total // block_bytes + 1
     n_tasks = min(n_blocks, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    crowd_size = block_bytes // _CROWD_BYTES + 1
+    one_in = max(1, crowd_size // _CROWD_DRAWS)
 
     def dealt(rows: DataFrame, number: str) -> GroupedData:
         """Blocks and shards are of even size, so tasks take them in turn and not by hash."""
@@ -308,8 +392,10 @@ def remove_repeats(
 
     block = F.pmod(F.xxhash64("doc_id", "text"), n_blocks).cast("int")
     blocks = dealt(texts.withColumn("block", block), "block")
-    anchors = blocks.applyInArrow(lambda rows: block_of(rows).anchors(), _ANCHORS)
-    shared = dealt(anchors, "shard").applyInArrow(_shared_anchors, _ANCHORS)
+    anchors = blocks.applyInArrow(lambda rows: block_of(rows).anchors(one_in), _ANCHORS)
+    shared = dealt(anchors, "shard").applyInArrow(
+        lambda sent: _shared_anchors(sent, crowd_size // one_in), _SHARED
+    )
     passages = blocks.cogroup(dealt(shared, "block")).applyInArrow(
         lambda rows, known: block_of(rows).passages(known), _PASSAGES
     )
