@@ -99,6 +99,15 @@ def _with_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFra
         per_weight = (words - spent) / open_weight
 
 
+def _number_repeats(rows: DataFrame, block_rows: int) -> DataFrame:
+    """Add ``repeat``, which counts equal rows from 0, so that they can fly in different blocks."""
+    count, first = F.col("count"), F.col("first")
+    firsts = F.explode(F.sequence(F.lit(0), count - 1, F.lit(block_rows)))
+    repeats = F.explode(F.sequence(first, F.least(first + block_rows, count) - 1))
+    runs = rows.groupBy(*rows.columns).count().withColumn("first", firsts)
+    return runs.repartition("key", "first").select(*rows.columns, repeats.alias("repeat"))
+
+
 def plan_mix(
     docs: DataFrame,
     weights: DataFrame,
@@ -122,9 +131,9 @@ def plan_mix(
     """
     if budget < 0 or max_copies < 1 or block_rows < 2 * LANDING_ROWS:
         raise ValueError(f"need budget >= 0, max_copies >= 1 and block_rows >= {2 * LANDING_ROWS}")
-    sized = materialize(
-        docs.select(row_key("text", "source"), "source", word_count("text").alias("size"))
-    )
+    sized = docs.select(row_key("text", "source"), "source", word_count("text").alias("size"))
+    lot = F.xxhash64(F.lit(seed), "key", "repeat")
+    sized = materialize(_number_repeats(sized, block_rows).withColumn("lot", lot).drop("repeat"))
     totals = sized.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("n")
     )
@@ -138,10 +147,9 @@ def plan_mix(
         blocks = rows.withColumn("block", F.pmod("lot", "n_blocks"))
         return blocks.groupBy("source", "block").applyInArrow(_balance, blocks.schema.toNullable())
 
-    rows = salted_join(sized, targets, ["source"], salt_by="key", size="n").withColumns(
+    rows = salted_join(sized, targets, ["source"], salt_by="lot", size="n").withColumns(
         {
             "copies": F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)),
-            "lot": F.xxhash64(F.lit(seed), "key"),
             "n_blocks": F.ceil(F.col("n") / block_rows),
         }
     )

@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from termloom.llm import queries
+from termloom.llm import mixing, queries
 from termloom.llm.mixing import LANDING_ROWS, cyclic_weights, fly, mix_sources, plan_mix
 from termloom.llm.sharding import assign_shards, shard_rows
 from tests.llm.corpora import odd_texts, prose, words_of
@@ -69,6 +69,19 @@ def test_a_hot_source_flies_in_blocks_and_reruns_agree(docs_of, as_if_huge):
     check_mix(rows, [row[1:] for row in plans[0]])
 
 
+def test_a_crowd_of_equal_rows_is_shared_among_blocks(docs_of, monkeypatch):
+    def fly_few(chances, *others):
+        if len(chances) > 2 * 48:
+            raise MemoryError(f"a block of {len(chances)} rows")
+        return fly(chances, *others)
+
+    monkeypatch.setattr(mixing, "fly", fly_few)
+    rows = [(None, "a b c", "web")] * 500 + [(i, "w " * (i % 9), "books") for i in range(400)]
+    docs = docs_of(rows, SOURCED)
+    plan = plan_mix(docs, cyclic_weights(docs, (3, 1, 2)), block_rows=48)
+    check_mix(rows, rows_of(plan.drop("doc_id", "key")))
+
+
 def test_mix_query_on_the_sample(spark, larger_dir):
     docs = queries.read_table(spark, larger_dir, "documents").select("doc_id", "text", "source")
     plan = queries.source_mix(spark, larger_dir).where("taken = size * copies")
