@@ -48,6 +48,10 @@ def is_iban(span: str) -> bool:
     return 15 <= len(code) <= 34 and int(number) % 97 == 1
 
 
+def _is_long_card_number(span: str) -> bool:
+    return len(_digits(span)) >= 15 and is_card_number(span)
+
+
 def _is_ipv4(span: str) -> bool:
     parts = [part.lstrip("0") or "0" for part in span.split(".")]
     return all(len(part) <= 3 and int(part) <= 255 for part in parts)
@@ -80,10 +84,15 @@ class Recognizer(NamedTuple):
     confirm: Callable[[str], bool]
     score: float
     context: frozenset[str]
+    #: Whether the pattern, which must then be of bounded length, can take in neighbouring words.
+    overreaches: bool
 
 
-def _recognizer(kind: str, pattern: str, confirm, score: float, context: str) -> Recognizer:
-    return Recognizer(kind, regex.compile(pattern), confirm, score, frozenset(context.split()))
+def _recognizer(
+    kind: str, pattern: str, confirm, score: float, context: str, overreaches: bool = False
+) -> Recognizer:
+    words = frozenset(context.split())
+    return Recognizer(kind, regex.compile(pattern), confirm, score, words, overreaches)
 
 
 _CARD_WORDS = "amex card carte credit debit karte mastercard payment tarjeta visa"
@@ -102,20 +111,22 @@ RECOGNIZERS = (
     _recognizer("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_ipv4, 0.6, _HOST_WORDS),
     _recognizer("card", r"[0-9](?:[ -]?[0-9]++)++", is_card_number, 0.7, _CARD_WORDS),
     _recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone_number, 0.7, _PHONE_WORDS),
-    # A card number that runs on into other digits, such as its expiry date.
+    # A card number amid other digits, such as its expiry date.
     _recognizer(
         "embedded_card",
-        r"\b(?:[0-9]{15,16}|[0-9]{4}(?:[ -][0-9]{4}){3})\b",
-        is_card_number,
+        r"\b[0-9]{4}(?:[0-9]{11,12}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5})\b",
+        _is_long_card_number,
         0.55,
         _CARD_WORDS,
+        overreaches=True,
     ),
     _recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9][A-Z0-9]{0,2})?)\b",
+        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",
         is_iban,
         0.85,
         "account bank compte cuenta iban konto transfer",
+        overreaches=True,
     ),
     _recognizer(
         "ipv6",
@@ -160,20 +171,31 @@ class Span(NamedTuple):
     score: float
 
 
-def _confirmed(recognizer: Recognizer, text: str) -> Iterator[Span]:
-    for match in recognizer.pattern.finditer(text):
-        if recognizer.confirm(match[0]):
-            start, end = match.span()
-            before = text[max(0, start - CONTEXT_CHARACTERS) : start]
-            near = set(_LETTERS.findall(f"{before} {text[end : end + CONTEXT_CHARACTERS]}".lower()))
-            leaning = bool(near & recognizer.context) - bool(near & IMPERSONAL_WORDS)
-            score = min(1.0, max(0.0, recognizer.score + CONTEXT_WEIGHT * leaning))
-            yield Span(recognizer.kind, start, end, round(score, 2))
+def _confirmed(recognizer: Recognizer, text: str) -> Iterator[tuple[int, int]]:
+    """The valid matches. One that may overreach gives back its last words until it is valid."""
+    position = 0
+    while match := recognizer.pattern.search(text, position):
+        (start, position), span = match.span(), match[0]
+        while span and not recognizer.confirm(span):
+            span = span.rpartition(" ")[0] if recognizer.overreaches else ""
+        if recognizer.overreaches:
+            position = start + max(len(span), 1)
+        if span:
+            yield start, start + len(span)
+
+
+def _scored(recognizer: Recognizer, text: str) -> Iterator[Span]:
+    for start, end in _confirmed(recognizer, text):
+        before = text[max(0, start - CONTEXT_CHARACTERS) : start]
+        near = set(_LETTERS.findall(f"{before} {text[end : end + CONTEXT_CHARACTERS]}".lower()))
+        leaning = bool(near & recognizer.context) - bool(near & IMPERSONAL_WORDS)
+        score = min(1.0, max(0.0, recognizer.score + CONTEXT_WEIGHT * leaning))
+        yield Span(recognizer.kind, start, end, round(score, 2))
 
 
 def spans_in(text: str, min_score: float = 0.5) -> list[Span]:
     """The spans of one text by start, then kind. Only base kinds may lie inside an earlier span."""
-    confirmed = [span for recognizer in RECOGNIZERS for span in _confirmed(recognizer, text)]
+    confirmed = [span for recognizer in RECOGNIZERS for span in _scored(recognizer, text)]
     spans, covered = [], 0
     for span in sorted(confirmed, key=lambda span: span.start):
         if span.kind in BASE_KINDS or (span.score >= min_score and span.end > covered):

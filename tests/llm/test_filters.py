@@ -86,7 +86,23 @@ def test_checksums_and_context_decide(text, expected):
     assert [(span.kind, span.score) for span in spans_in(text)] == expected
 
 
-@pytest.mark.parametrize("unit", ["a", "7", "1.", "1 ", "a@", "a.", "+1", "f:"])
+@pytest.mark.parametrize(
+    ("before", "number", "after"),
+    [
+        ("", "BE68 5390 0754 7034", " BANK 2031"),
+        ("", "BE68 5390 0754 7034", " 26 EUR"),
+        ("RM12 ", "DE89 3704 0044 0532 0130 00", ""),
+        ("", "MU17 BOMM 0101 1010 3030 0200 000M UR", ""),
+        ("2031 ", "4111 1111 1111 1111", " 0427"),
+        ("", "3782 822463 10005", " 12 2031"),
+    ],
+)
+def test_neighbouring_words_do_not_hide_a_checksummed_number(before, number, after):
+    text = before + number + after
+    assert [text[span.start : span.end] for span in spans_in(text)] == [number]
+
+
+@pytest.mark.parametrize("unit", ["a", "7", "1.", "1 ", "a@", "a.", "+1", "f:", "1234 "])
 def test_long_runs_are_scanned_to_the_end(unit):
     assert spans_in(unit * 100_000 + "; ann@example.org")[-1].kind == "email"
 
