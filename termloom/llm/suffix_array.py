@@ -72,15 +72,17 @@ class SuffixOrder:
     """The order of the suffixes of ``data``. A suffix is named by the offset where it starts."""
 
     def __init__(self, data: np.ndarray):
-        self._size, self._quads = len(data), loads(data, ">u4")
+        # An aligned copy is read several times faster than overlapping views of the bytes.
+        self._size, self._quads = len(data), loads(data, ">u4").astype(np.uint32)
         sample = (np.arange(0, len(data), PERIOD)[:, None] + COVER).ravel()
         sample = sample[sample < len(data)]
         self._sample_ranks = self._sort_by_prefix(sample).finish_by_doubling(len(COVER))
 
     def _keys(self, suffixes: np.ndarray) -> np.ndarray:
-        suffixes = np.minimum(suffixes, self._size)
-        n_bytes = np.minimum(self._size - suffixes, _STEP)
-        return self._quads[suffixes].astype(np.int64) << 3 | n_bytes
+        keys = np.left_shift(self._quads.take(suffixes, mode="clip"), 3, dtype=np.int64)
+        near_end = suffixes.max(initial=0) > self._size - _STEP
+        keys |= np.clip(self._size - suffixes, 0, _STEP) if near_end else _STEP
+        return keys
 
     def _sort_by_prefix(self, suffixes: np.ndarray) -> Sorter:
         """Sort the indices of ``suffixes`` by their first ``PERIOD`` bytes."""
@@ -108,6 +110,12 @@ class SuffixOrder:
             tied = tied[differences == 0]
         return signs
 
+    def share_prefix(self, left: np.ndarray, right: np.ndarray, length: int) -> np.ndarray:
+        """Whether pairs agree on ``length`` bytes. Neighbours start alike, so the ends go first."""
+        same = self._keys(left + (length - _STEP)) == self._keys(right + (length - _STEP))
+        same[same] = self.compare_prefixes(left[same], right[same], length) == 0
+        return same
+
     def compare(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """-1, 0 or 1 for pairs of whole suffixes."""
         signs = self.compare_prefixes(left, right, PERIOD)
@@ -136,7 +144,8 @@ class SuffixOrder:
             yield self.sort(suffixes[bucket_of == bucket])
 
     def _count_not_above(self, splitters: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-        low, high = np.zeros(len(suffixes), np.int64), np.full(len(suffixes), len(splitters))
+        bounds, keys = self._keys(splitters), self._keys(suffixes)
+        low, high = np.searchsorted(bounds, keys), np.searchsorted(bounds, keys, "right")
         while len(searching := np.flatnonzero(low < high)):
             middle = (low[searching] + high[searching]) // 2
             below = self.compare(suffixes[searching], splitters[middle]) < 0

@@ -27,7 +27,7 @@ def number_strings(
     for bucket in suffixes.buckets(starts, bucket_size):
         # Equal strings may straddle two buckets, so each continues from the suffix before it.
         chain = np.concatenate([last, bucket])
-        differs = suffixes.compare_prefixes(chain[:-1], chain[1:], length) != 0
+        differs = ~suffixes.share_prefix(chain[:-1], chain[1:], length)
         numbers[chain[1:]] = numbers[chain[:1]] + np.cumsum(differs)
         last = chain[-1:]
     return numbers
