@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-_GATHERED_BYTES = 1 << 18  # at a time, because their indices take many times their own space
+_GATHERED = 1 << 16  # values at a time, because their indices take many times their own space
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -66,7 +66,7 @@ def cut(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Slices of ``data``, which may overlap, as an Arrow array of byte strings."""
     offsets = offsets_of(lengths)
     gathered = np.empty(offsets[-1], np.uint8)
-    for part in bounded_slices(lengths, _GATHERED_BYTES):
+    for part in bounded_slices(lengths, _GATHERED):
         target = slice(offsets[part.start], offsets[part.stop])
         gathered[target] = data[ranges(starts[part], lengths[part])]
     return pack(gathered, offsets)
@@ -97,10 +97,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def run_hashes(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
-    """A polynomial hash of each run of unsigned ``values``, the same wherever the run lies."""
-    base = 0x100000001B3  # any large odd number
-    powers = np.cumprod(np.full(len(values) + 1, base, np.uint64))
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * powers[:-1], out=sums[1:])
-    aligned = (sums[starts + lengths] - sums[starts]) * powers[len(values) - starts]
-    return scramble(aligned * np.uint64(pow(base, -len(values), 1 << 64)))
+    """A polynomial hash of each non-empty run of unsigned ``values``, wherever it lies."""
+    lengths, hashes = np.broadcast_to(lengths, len(starts)), np.empty(len(starts), np.uint64)
+    powers = np.cumprod(np.full(lengths.max(initial=0), 0x100000001B3, np.uint64))
+    for part in bounded_slices(lengths, _GATHERED):
+        places = ranges(0, lengths[part])
+        terms = values[np.repeat(starts[part], lengths[part]) + places] * powers[places]
+        hashes[part] = np.add.reduceat(terms, offsets_of(lengths[part])[:-1])
+    return scramble(hashes)

@@ -269,16 +269,18 @@ class _Block:
     def anchors(self, one_in: int) -> pa.Table:
         """The block's distinct anchors, a row for each shard.
 
-        ``drawn`` holds ``one_in`` so many of its distinct passages: a tag and a hash of the text.
+        ``drawn`` holds ``one_in`` so many passages, each as its tag and a hash of its text. They
+        tell which anchors are crowded, which affects routes and never results.
         """
         keys = np.sort(self.keys)
         keys = keys[run_starts(keys)]
         addresses, offsets = self._addresses(keys)
 
-        texts = run_hashes(self.codes, self.starts, self.n_windows + self.window - 1)
-        is_drawn = (scramble(texts + self.docs["block"][0].as_py()) >> 32) % one_in == 0
-        drawn = [self.keys[is_drawn], (texts[is_drawn] >> 32).astype(np.int64)]
-        drawn_keys, drawn_texts = np.unique(drawn, axis=1)
+        random = np.random.default_rng(self.docs["block"][0].as_py())
+        drawn = np.flatnonzero(random.integers(one_in, size=len(self.keys)) == 0)
+        texts = run_hashes(self.codes, self.starts[drawn], self.n_windows[drawn] + self.window - 1)
+        texts = (texts >> 32).astype(np.int64)
+        drawn_keys, drawn_texts = np.unique([self.keys[drawn], texts], axis=1)
         firsts = np.searchsorted(drawn_keys, keys[offsets[:-1]])
         return pa.table(
             {
