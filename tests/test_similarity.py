@@ -129,6 +129,22 @@ def test_dense_neighbours_are_nearly_all_true_ones(spark):
     assert np.mean(similarities >= np.sort(cosines)[ids, -5] - 1e-9) >= 0.9
 
 
+def test_dense_neighbours_are_exactly_the_nearest(spark):
+    points = np.random.default_rng(1).normal(size=(6000, 16))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = spark.createDataFrame(pa.table({"id": range(6000), "vector": list(points)}))
+    found = nearest_vectors(vectors, 5).orderBy("id", "place").toArrow()["other"].to_numpy()
+    assert np.count_nonzero(found != np.argsort(-points @ points.T)[:, 1:6].ravel()) == 0
+
+
+@pytest.mark.parametrize("n", [0, 1, 3, 12])
+def test_equally_near_dense_neighbours_come_in_order_of_id(spark, n):
+    vectors = spark.range(n).withColumn("vector", F.lit([1.0, 0.0]))
+    others = {i: [j for j in range(n) if j != i][:5] for i in range(n)}
+    expected = [(i, j, 1.0, place) for i in others for place, j in enumerate(others[i], 1)]
+    assert_same_rows(nearest_vectors(vectors, 5, slice_rows=2), expected)
+
+
 def test_the_pairs_within_a_crowd_are_never_listed(spark, points):
     distinct = VectorSet(_vectors(spark, points[:30]), 0.3)
     followers = crowds.find_followers(distinct, crowd_size=10)
