@@ -1,8 +1,12 @@
 """Assign vectors to the cells of a spherical k-means tree.
 
-The tree gains a level whenever the corpus grows by the branching factor, so both the cells and the
-work per vector stay small. Each node is fitted in one task on a bounded sample of its vectors, and
-every vector is assigned. Centres travel as rows; nothing is collected or broadcast.
+The tree gains a level whenever the corpus grows by the branching factor. Each node is fitted in one
+task on a bounded sample of its vectors, and every vector is assigned. Centres travel as rows;
+nothing is collected or broadcast.
+
+A vector joins every cell that may lie within half the threshold's angle of it, so two linked
+vectors always share the cell of their midpoint. Where the children would overlap too much to save
+comparisons, as for vectors spread evenly over many dimensions, a node stays one cell.
 """
 
 from __future__ import annotations
@@ -20,9 +24,12 @@ from termloom.operators.skew import salted_join
 from termloom.workspace import discard, materialize, supersede
 
 _ASSIGNED_ROWS = 8192
+_TRIAL_ROWS = 1024
 _SLACK = 1e-6  # absorbs the rounding of an angle
 _VECTOR = ("id", "weight", "embedding")
-_CHOICES = "array<struct<angle: double, parent: long, child: long>>"
+_CHOICES = "array<struct<angle: double, parent: long, centre: long, child: long>>"
+# A node is split if its children hold at most this share of its pairs, which affects speed only.
+_MAX_PAIR_SHARE = 0.5
 
 
 @dataclass(frozen=True)
@@ -31,8 +38,6 @@ class CellSettings:
 
     #: Vectors per cell to aim for, counting each in its nearest cell.
     cell_rows: int = 256
-    #: Cells that a vector joins at most. More probes find more of the links across borders.
-    probes: int = 6
     #: Children of a node of the tree, on average.
     branching: int = 256
     #: Sampled vectors per centre on which a node is fitted.
@@ -67,36 +72,53 @@ def spherical_kmeans(points: np.ndarray, k: int, iterations: int, max_cosine: fl
     return centres
 
 
+def _in_reach(cosines: np.ndarray, centres: np.ndarray, threshold: float) -> np.ndarray:
+    """Whether each cell's border with a vector's nearest is within half the threshold's angle."""
+    gaps = np.sqrt((2 - 2 * centres @ centres.T).clip(0))
+    margins = math.sin(math.acos(threshold) / 2) * gaps + _SLACK
+    return cosines.max(axis=1, keepdims=True) - cosines <= margins[cosines.argmax(axis=1)]
+
+
 def _split(members: DataFrame, threshold: float, settings: CellSettings) -> DataFrame:
-    """Fit ``k`` children to each cell, and give its members their nearest ones as ``choices``."""
+    """Fit ``k`` children to each cell, and give its members those in reach as ``choices``."""
 
     def fit(sample):
         sample = sample.sort_by("lot")
-        k = sample["k"][0].as_py()
-        centres = spherical_kmeans(unit_rows(sample), k, settings.iterations, threshold)
-        return sample.select(["cell", "n_parts"])[:1].append_column("centres", [[centres.ravel()]])
+        k, points, fits = sample["k"][0].as_py(), unit_rows(sample), sample["fits"].to_numpy()
+        centres = spherical_kmeans(points[fits], k, settings.iterations, threshold)
+        # Centres lean towards the vectors they were fitted on, which would understate the overlap.
+        trial = points if fits.all() else points[~fits]
+        shares = _in_reach(trial @ centres.T, centres, threshold).mean(axis=0)
+        node = sample.select(["cell", "n_parts"])[:1].append_column("centres", [[centres.ravel()]])
+        return node.append_column("splits", [[bool(shares @ shares <= _MAX_PAIR_SHARE)]])
 
     def assign(rows, fitted):
         if not len(rows):
-            angles = children = np.zeros((0, 1), np.int64)
+            owners = angles = near = children = np.zeros(0, np.int64)
         else:
             points = unit_rows(rows)
             centres = fitted["centres"][0].values.to_numpy().reshape(-1, points.shape[1])
             cosines = points @ centres.T
-            children = np.argsort(-cosines, axis=1)[:, : settings.probes]
-            angles = np.arccos(np.take_along_axis(cosines, children, 1).clip(-1, 1))
-        parents = np.repeat(rows["cell"].to_numpy(), children.shape[1])
+            if fitted["splits"][0].as_py():
+                owners, near = np.nonzero(_in_reach(cosines, centres, threshold))
+                children = near
+            else:
+                owners, near = np.arange(len(rows)), cosines.argmax(axis=1)
+                children = np.zeros_like(near)
+            angles = np.arccos(cosines[owners, near].clip(-1, 1))
         choices = pa.StructArray.from_arrays(
-            [angles.ravel().astype(float), parents, children.ravel()], ["angle", "parent", "child"]
+            [angles.astype(float), rows["cell"].to_numpy()[owners], near, children],
+            ["angle", "parent", "centre", "child"],
         )
-        choices = lists(choices, np.arange(len(rows) + 1) * children.shape[1])
+        choices = lists(choices, np.searchsorted(owners, np.arange(len(rows) + 1)))
         return rows.select(_VECTOR).append_column("choices", choices)
 
-    in_sample = F.pmod("lot", "count") < F.col("k") * settings.sample_rows
+    draw, n_fitted = F.pmod("lot", "count"), F.col("k") * settings.sample_rows
     centres = (
-        members.where(in_sample | (F.col("id") == F.col("first_id")))
+        members.withColumn("fits", (draw < n_fitted) | (F.col("id") == F.col("first_id")))
+        .where(F.col("fits") | (draw < n_fitted + _TRIAL_ROWS))
         .groupBy("cell")
-        .applyInArrow(fit, "cell long, n_parts long, centres array<double>")
+        .applyInArrow(fit, "cell long, n_parts long, centres array<double>, splits boolean")
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
     )
     vectors = members.select(*_VECTOR)
@@ -109,19 +131,18 @@ def _split(members: DataFrame, threshold: float, settings: CellSettings) -> Data
 
 
 def assign_cells(vectors: DataFrame, threshold: float, settings: CellSettings) -> DataFrame:
-    """Add ``cells`` to stored ``id, weight, embedding`` rows: the nearest ones, nearest first.
+    """Add ``cells`` to stored ``id, weight, embedding`` rows: all in reach, nearest first.
 
-    A cell is left out if no vector within ``threshold`` of this one could be nearest to it.
-    Vectors of different lengths never share a cell. ``clique`` names the nearest cell if the
-    vector is within half the threshold's angle of its centre; any two such vectors are linked.
+    Any two vectors whose cosine reaches ``threshold`` share a cell.
+    Vectors of different lengths never share a cell. ``clique`` names the nearest centre if the
+    vector is within half the threshold's angle of it; any two such vectors are linked.
     """
     n_cells = max(1.0, vectors.count() / settings.cell_rows)
     n_levels = max(1, math.ceil(math.log(n_cells, settings.branching)))
-    reach = 2 * math.acos(threshold)
-    nearest = F.slice(F.sort_array(F.flatten(F.collect_list("choices"))), 1, settings.probes)
-    in_reach = F.filter("choices", lambda c: c.angle <= F.col("choices")[0].angle + reach)
-    cells = F.transform(in_reach, lambda c: F.xxhash64(c.parent, c.child)).alias("cells")
-    clique = F.when(F.col("choices")[0].angle < math.acos(threshold) / 2 - _SLACK, cells[0])
+    nearest, first = F.sort_array(F.flatten(F.collect_list("choices"))), F.col("choices")[0]
+    cells = F.transform("choices", lambda c: F.xxhash64(c.parent, c.child)).alias("cells")
+    is_central = first.angle < math.acos(threshold) / 2 - _SLACK
+    clique = F.when(is_central, F.xxhash64(first.parent, first.centre))
 
     placed = vectors.withColumn("cells", F.array(F.size("embedding").cast("long")))
     for level in range(1, n_levels + 1):

@@ -1,9 +1,10 @@
 """Group vectors that point almost the same way, and keep one of each group.
 
-Equal vectors are folded first. The rest are assigned to a few spherical k-means cells each, and
-compared by blocked matrix products within the cells. Every link is a true one; a link is missed
-only if its two ends share no cell. Vectors that crowd around one centre are linked by the triangle
-inequality alone, so a large group of near copies is counted without comparing its pairs.
+Equal vectors are folded first. The rest are assigned to overlapping spherical k-means cells, and
+compared by blocked matrix products within the cells. Every link is a true one and none is missed,
+as its two ends always share a cell. Vectors that crowd around one centre are linked by the triangle
+inequality alone, so a large group of near copies is counted without comparing its pairs. Vectors
+that cells cannot separate are all compared with one another, in work quadratic in their number.
 """
 
 from __future__ import annotations

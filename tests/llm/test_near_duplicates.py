@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from termloom.llm import queries
-from termloom.llm.cells import CellSettings
+from termloom.llm.cells import CellSettings, assign_cells
 from termloom.llm.embedding_dedup import near_duplicate_vectors
 from termloom.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
 from termloom.llm.tiles import in_tiles
@@ -150,6 +150,33 @@ def test_recall_just_above_the_threshold(spark, branching):
     assert found[2000:].sum() >= 0.99 * true[2000:].sum() > 500_000
 
 
+def barely_linked_pairs(n_pairs, dimensions):
+    frames = np.linalg.qr(np.random.default_rng(3).normal(size=(n_pairs, dimensions, 2))).Q
+    return np.vstack([frames[:, :, 0], frames @ [0.9501, np.sqrt(1 - 0.9501**2)]])
+
+
+@pytest.mark.parametrize("dimensions", [3, 64])
+def test_a_deep_tree_loses_no_link(spark, dimensions):
+    points = barely_linked_pairs(1500, dimensions)
+    result = near_duplicate_vectors(
+        vectors_of(spark, range(3000), points.tolist()),
+        settings=CellSettings(cell_rows=2, branching=12),
+    )
+    _, n_links, labels, _ = np.array(sorted(rows_of(result))).T
+    true_links, true_labels = all_pairs(points)
+    assert np.count_nonzero(n_links != true_links) == 0 and (labels == true_labels).all()
+
+
+def test_distant_clusters_get_cells_of_their_own(spark):
+    rng = np.random.default_rng(4)
+    points = np.repeat(rng.normal(size=(20, 64)), 50, axis=0) + 0.3 * rng.normal(size=(1000, 64))
+    vectors = vectors_of(spark, range(1000), points.tolist())
+    vectors = vectors.selectExpr("vec_id AS id", "1L AS weight", "embedding")
+    placed = assign_cells(vectors, 0.95, CellSettings(cell_rows=25))
+    sizes = placed.select(F.explode("cells").alias("cell")).groupBy("cell").count()
+    assert sizes.agg(F.max("count")).first()[0] <= 250
+
+
 def test_embedding_query_returns_every_vector(spark, sample_dir):
     table = queries.read_table(spark, sample_dir, "embeddings").orderBy("vec_id").toArrow()
     ids = table["vec_id"].to_numpy()
