@@ -76,6 +76,10 @@ def _places(tokens: pa.Array, known: pa.Array) -> np.ndarray:
     return pc.index_in(tokens, known).fill_null(-1).to_numpy()
 
 
+def _stem_places(tokens: pa.Array, known: pa.Array) -> np.ndarray:
+    return _places(_stems(pc.utf8_rtrim(tokens, "*")), known)
+
+
 def _tokenize(texts: pa.Array) -> tuple[Words, pa.Array, np.ndarray]:
     """The tokens' places, their distinct lower-case forms, and each token's form."""
     words = Words(texts, _TOKEN_BYTES)
@@ -105,13 +109,19 @@ def _logit(share: np.ndarray | float) -> np.ndarray:
     return np.log(share) - np.log1p(-share)
 
 
-def _points(counts: np.ndarray, totals: np.ndarray, stem_of: np.ndarray) -> np.ndarray:
-    """``TokenScores.points`` from clean and toxic counts. ``stem_of`` is -1 for an unknown stem."""
+def _judge(counts: np.ndarray, totals: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The toxic share of the corpus, that of each token, and whether its counts make it telling."""
     (clean, toxic), base = counts.T, (totals[1] + 1) / (totals.sum() + 2)
-    n, is_stem = clean + toxic, stem_of == np.arange(len(stem_of))
-    shares = (toxic + CORPUS_PRIOR * base) / (n + CORPUS_PRIOR)
+    shares = (toxic + CORPUS_PRIOR * base) / (clean + toxic + CORPUS_PRIOR)
     evidence = toxic * np.log(shares / base) + clean * np.log((1 - shares) / (1 - base))
     telling = (evidence >= MIN_EVIDENCE) & (_logit(shares) - _logit(base) >= MIN_LOG_ODDS)
+    return base, shares, telling
+
+
+def _points(counts: np.ndarray, totals: np.ndarray, stem_of: np.ndarray) -> np.ndarray:
+    """``TokenScores.points`` from clean and toxic counts. ``stem_of`` is -1 for an unknown stem."""
+    base, shares, telling = _judge(counts, totals)
+    toxic, n, is_stem = counts[:, 1], counts.sum(axis=1), stem_of == np.arange(len(stem_of))
 
     inherits = (stem_of >= 0) & telling[stem_of] & ~telling
     shares = np.where(inherits, (toxic + STEM_PRIOR * shares[stem_of]) / (n + STEM_PRIOR), shares)
@@ -124,27 +134,40 @@ def _points(counts: np.ndarray, totals: np.ndarray, stem_of: np.ndarray) -> np.n
     return np.round(log_odds * _POINTS).astype(np.int64)
 
 
-def _learn_tokens(labelled: DataFrame, rarest: int) -> list[TokenScores]:
-    """The token scores without each fold in turn, and last those of all folds."""
+def _learn_tokens(labelled: DataFrame) -> list[TokenScores]:
+    """The token scores without each fold in turn, and last those of all folds.
+
+    Every token is judged on the executors. Only telling ones and the words of telling stems are
+    collected, since all others share the background score.
+    """
     cells = [f"n{i}" for i in range(2 * N_FOLDS)]
     sums = [F.sum(cell).alias(cell) for cell in cells]
     schema = ", ".join(["token string", *(f"{cell} long" for cell in cells)])
     counts = materialize(labelled.mapInArrow(_count_tokens, schema).groupBy("token").agg(*sums))
     totals = counts.where(F.col("token").endswith("*")).agg(*sums).fillna(0).first()
     totals = np.reshape(totals, (N_FOLDS, 2))
-    clean, toxic = (
-        F.expr(" + ".join(cells[label::2])) * rarest > int(totals[:, label].sum())
-        for label in (0, 1)
-    )
-    table = counts.where(clean | toxic).toArrow().sort_by("token")
+
+    def by_variant(rows):
+        by_fold = np.column_stack([rows[cell].to_numpy() for cell in cells]).reshape(-1, N_FOLDS, 2)
+        for left_out in range(N_FOLDS + 1):
+            folds = np.arange(N_FOLDS) != left_out
+            yield by_fold[:, folds].sum(axis=1), totals[folds].sum(axis=0)
+
+    def is_telling(rows):
+        return np.any([_judge(*variant)[2] for variant in by_variant(rows)], axis=0)
+
+    def collect(wanted):
+        kept = counts.mapInArrow(lambda batches: (b.filter(wanted(b)) for b in batches), schema)
+        return kept.toArrow().sort_by("token")
+
+    telling = collect(is_telling)["token"].combine_chunks()
+    table = collect(lambda rows: is_telling(rows) | (_stem_places(rows["token"], telling) >= 0))
     tokens = table["token"].combine_chunks()
-    counts = np.column_stack([table[cell].to_numpy() for cell in cells]).reshape(-1, N_FOLDS, 2)
-    stem_of = _places(_stems(pc.utf8_rtrim(tokens, "*")), tokens)
+    stem_of = _stem_places(tokens, tokens)
 
     variants = []
-    for left_out in range(N_FOLDS + 1):
-        folds = np.arange(N_FOLDS) != left_out
-        points = _points(counts[:, folds].sum(axis=1), totals[folds].sum(axis=0), stem_of)
+    for variant in by_variant(table):
+        points = _points(*variant, stem_of)
         needed = (points[:-1] > 0) | (points[stem_of] > 0)
         variants.append(TokenScores(tokens.filter(needed), points[np.append(needed, True)]))
     return variants
@@ -246,13 +269,12 @@ def _fit_curve(scanned: DataFrame, extremes: ExtremeValues) -> tuple[float, floa
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, *, max_labels: int = 500_000, rarest: int = 100_000
+    docs: DataFrame, labels: DataFrame, *, max_labels: int = 500_000
 ) -> ToxicityModel:
     """Learn from ``doc_id, text`` rows and the ``doc_id, toxic`` labels of some of them.
 
     At most ``max_labels`` labels are used, chosen by a hash of the id; this bounds their broadcast.
-    A word or stem gets a score of its own only if it is more than one in ``rarest`` of the toxic or
-    of the clean tokens, so the model holds fewer than ``4 * rarest`` of them.
+    The model holds every telling word or stem, however rare, and every word of a telling stem.
 
     Labels other than 0 and 1, null ids and labels without a document are ignored, and of
     conflicting labels the toxic one counts. Without usable labels no token is telling.
@@ -268,7 +290,7 @@ def train_toxicity(
     with scratch_scope():
         labelled = docs.select("doc_id", "text").join(F.broadcast(materialize(sample)), "doc_id")
         labelled = labelled.select(text_or_empty("text").alias("text"), "cell")
-        variants = _learn_tokens(labelled, rarest)
+        variants = _learn_tokens(labelled)
         scanned = materialize(_scan_unseen(labelled, variants))
         extremes = _fit_extremes(scanned)
         return ToxicityModel(variants[-1], extremes, *_fit_curve(scanned, extremes))

@@ -84,6 +84,20 @@ def test_training_without_evidence_rejects_nothing(spark, docs_of, labels):
     assert rows_of(score_toxicity(docs_of([]), model)) == []
 
 
+def test_a_rare_word_is_scored_by_its_own_evidence(spark, docs_of):
+    # Each made-up word is less than a 100,000th of its class. The harmless one shares a stem.
+    filler = " ".join(f"w{i}" for i in range(12_000))
+    rare = dict.fromkeys(range(10), "blorp snarfwit") | {100: "snarfle"}
+    docs = docs_of([(i, rare.get(i, "")) for i in range(600)])
+    docs = docs.withColumn("text", F.concat_ws(" ", "text", F.lit(filler)))
+    model = train_toxicity(docs, frame_of(spark, LABELS, [(i, int(i < 100)) for i in range(600)]))
+    points = dict(zip(model.scores.tokens.to_pylist(), model.scores.points))
+    assert set(points) == {"blorp", "blorp*", "snarfwit", "snarf*", "snarfle"}
+    assert points["snarfle"] < points["snarf*"] < points["snarfwit"]
+    unseen = docs_of([(1, f"blorp snarfwit {filler}"), (2, filler)])
+    assert rows_of(drop_toxic(unseen, model).select("doc_id")) == [(2,)]
+
+
 def test_held_out_labels_are_not_learned(spark, tables_of):
     rows, labels = labelled_texts()
     flipped = [(i, toxic ^ (zlib.crc32(b"%d" % i) % 3 == 1)) for i, toxic in labels]
