@@ -19,6 +19,7 @@ from termloom.llm.simhash import near_duplicate_groups
 from termloom.llm.substring_dedup import remove_repeated_words
 from termloom.llm.suffix_dedup import remove_repeated_bytes
 from termloom.llm.texts import single_spaced
+from termloom.llm.token_counts import count_tokens
 from termloom.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from termloom.sources.filesystem import literal_pattern
 from termloom.sources.tables import spread
@@ -27,6 +28,7 @@ from termloom.workspace import materialize
 N_SHARDS = 24
 SOURCE_WEIGHTS = (3, 1, 2)
 TOXIC_FROM = 0.7
+CONTEXT_TOKENS = 4096
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 
@@ -164,3 +166,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
         "passages",
     )
+
+
+def token_lengths(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Count every document's bytes and tokens, and flag those beyond a context of 4,096 tokens."""
+    docs = spread(_texts(spark, data_dir), "doc_id")
+    return count_tokens(docs, piece_model(spark, model_path)).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
+    )
