@@ -1,18 +1,27 @@
-"""Compare the members of each cell with one another, in tasks of bounded size.
+"""Compare the members of each cell, or some queries with all rows, in tasks of bounded size.
 
-A large cell is cut into slices, and every two slices meet in one *tile*. Tasks boil the links that
-they find down to a forest, so pairs are never shuffled.
+The rows are cut into slices, and every two slices that have to meet do so in one *tile*. Tasks boil
+what they find down to a forest or a few rows per query, so pairs are never shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 import numpy as np
-from pyspark.sql import DataFrame, GroupedData
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from termloom.operators.skew import salted_join
 from termloom.workspace import materialize
 
+BLOCK_ROWS = 32_768
+
+_MIN_BLOCK_ROWS = 1024
+
 
 def in_tiles(members: DataFrame, member: str, slice_rows: int, group_rows: int) -> GroupedData:
     """Group whole tiles of the ``cell`` column, about ``group_rows`` rows at a time.
@@ -56,6 +65,45 @@ def in_tiles(members: DataFrame, member: str, slice_rows: int, group_rows: int)
     )
 
 
+def against_all(
+    queries: DataFrame,
+    rows: DataFrame,
+    compare: Callable[[pa.Table, pa.Table], Iterable[list[np.ndarray]]],
+    schema: str,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Let every block of the stored ``queries`` meet every block of the stored ``rows`` once.
+
+    Blocks go by a hash of ``id``, so no crowd can overload one. ``compare`` gets two that are not
+    empty, and yields the columns of ``schema`` in as many parts as it likes.
+    """
+    spark, n_rows = rows.sparkSession, rows.count()
+    fields, cores = StructType.fromDDL(schema), spark.sparkContext.defaultParallelism
+    arrow_schema, n_down = to_arrow_schema(fields), queries.count() // block_rows + 1
+    # A modest table is cut finer than memory asks for, to give all cores a share.
+    n_across = max(n_rows // block_rows + 1, min(cores // n_down, n_rows // _MIN_BLOCK_ROWS))
+    n_tasks = min(n_down * n_across, max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+    def own(n_blocks: int) -> Column:
+        return F.array(F.pmod(F.hash("id"), F.lit(n_blocks)))
+
+    def every(n_blocks: int) -> Column:
+        return F.sequence(F.lit(0), F.lit(n_blocks - 1))
+
+    def tiled(side: DataFrame, down: Column, across: Column) -> GroupedData:
+        tiles = F.transform(down, lambda i: F.transform(across, lambda j: i * n_across + j))
+        side = side.withColumn("tile", F.explode(F.flatten(tiles)))
+        return side.repartitionById(n_tasks, "tile").groupBy("tile")
+
+    def meet(some: pa.Table, others: pa.Table) -> pa.Table:
+        parts = compare(some, others) if len(some) and len(others) else []
+        batches = [pa.record_batch(columns, arrow_schema) for columns in parts]
+        return pa.Table.from_batches(batches, arrow_schema).combine_chunks()
+
+    asking = tiled(queries, own(n_down), every(n_across))
+    return asking.cogroup(tiled(rows, every(n_down), own(n_across))).applyInArrow(meet, fields)
+
+
 class Forest:
     """Connected groups of ``range(size)``. ``roots`` holds the least member of each one's group."""
 

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -39,3 +40,16 @@ def tables_of(tmp_path):
 def sample_texts(sample_dir) -> list[tuple]:
     table = pq.read_table(f"{sample_dir}/documents.parquet")
     return list(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
+
+
+@pytest.fixture
+def embeddings_of(spark):
+    """``vec_id, embedding[, label]`` rows, with extra columns named like the operators' own."""
+
+    def make(rows):
+        kinds = {"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.string()}
+        table = pa.Table.from_pylist([dict(zip(kinds, row)) for row in rows], pa.schema(kinds))
+        names = [*CLASHING_NAMES, "vector", "tile", "whitened"]
+        return spark.createDataFrame(table).withColumns({name: F.lit("extra") for name in names})
+
+    return make
