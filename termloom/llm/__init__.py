@@ -10,11 +10,14 @@
 ``substring_dedup``       Cut word sequences that occur earlier
 ``mixing``                Sample sources to target weights
 ``pieces``                Encode and decode with a SentencePiece model
+``token_counts``          Count a SentencePiece model's tokens without producing them
 ``sharding``              Split linked documents into even shards
+``hard_negatives``        Mine triples of anchor, positive and negative from embeddings
+``whitening``             Decorrelate embeddings and scale them to unit variance
 ========================  =====================================================================
 
-``queries`` applies each of them to a folder of tables. The rest of the library does not depend on
-this package.
+``queries`` applies them to a folder of tables. The rest of the library does not depend on this
+package.
 """
 
 import sys
