@@ -8,10 +8,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termloom.jobs import indexing, scoring
+from termloom.jobs import indexing, inventory, scoring
 from termloom.operators.ranking import PREVIEW_ROWS, preview, rank_order
 from termloom.session import build_session
 from termloom.sources import line_files
+from termloom.sources.filesystem import literal_pattern
 from termloom.sources.reports import MalformedInputError, read_report
 
 
@@ -25,7 +26,6 @@ def _parser() -> argparse.ArgumentParser:
         for path in paths:
             options.add_argument(path)
         options.add_argument("--overwrite", action="store_true", help="replace existing output")
-        options.add_argument("--single-file", action="store_true", help="write one part file")
         options.add_argument("--show", action="store_true", help="print the first 100 rows")
         return options
 
@@ -37,6 +37,9 @@ def _parser() -> argparse.ArgumentParser:
     score = command(
         "score", scoring.score_intermediate, "run the second stage alone", "intermediate", "output"
     )
+    command("inventory", inventory.take_inventory, "check a folder's files", "folder", "output")
+    for options in (index, rank, tfidf, score):
+        options.add_argument("--single-file", action="store_true", help="write one part file")
     tfidf.add_argument("--n-docs", type=int, help="corpus size; by default the folder's entries")
     for options in (index, rank):
         options.add_argument("--glob", action="store_true", help="take the input as a path pattern")
@@ -48,6 +51,8 @@ def _parser() -> argparse.ArgumentParser:
 def _first_rows(spark: SparkSession, command: str, output: str) -> DataFrame:
     if command == "index":
         return preview(line_files.read_index(spark, output), ["term"])
+    if command == "inventory":
+        return preview(spark.read.parquet(literal_pattern(output)), ["status", "doc"])
     if command == "rank":
         return preview(line_files.read_ranking(spark, output), rank_order())
     return preview(line_files.read_tfidf(spark, output), ["doc", "term"])
@@ -64,7 +69,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         print(f"termloom: {error}", file=sys.stderr)
         return 1
     output = arguments["output"]
-    if n_set_aside := read_report(spark, output).count():
+    if command != "inventory" and (n_set_aside := read_report(spark, output).count()):
         print(f"termloom: {n_set_aside} set aside, reported in {output}", file=sys.stderr)
     if show:
         _first_rows(spark, command, output).show(PREVIEW_ROWS, truncate=100)

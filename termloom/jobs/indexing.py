@@ -19,7 +19,7 @@ from termloom.operators.stored import (
 )
 from termloom.operators.terms import add_up_counts, count_terms
 from termloom.sources.corpus_folder import TextFiles
-from termloom.sources.filesystem import check_outputs, matches
+from termloom.sources.filesystem import check_outputs, each_match
 from termloom.sources.line_files import read_lines, write_index, write_ranking
 from termloom.sources.reports import refuse_any, write_report
 from termloom.workspace import materialize, scratch_scope
@@ -44,6 +44,7 @@ def index_corpus(
     write_report(unindexable_names(corpus), output)
 
 
+@scratch_scope()
 def index_folder(
     spark: SparkSession,
     folder: str,
@@ -58,7 +59,7 @@ def index_folder(
     With ``glob``, ``folder`` is a pattern of folders or files, and the counts of equally named
     files add up. A pattern that matches nothing fails the job.
     """
-    inputs = matches(spark, folder) if glob else [folder]
+    inputs = each_match(spark, folder) if glob else [folder]
     check_outputs(spark, [output], overwrite=overwrite, inputs=inputs)
     files = TextFiles(spark, folder, glob=glob)
     index = text_index(count_terms(indexable(files.lines())))
@@ -124,7 +125,7 @@ def rank_index(
     Malformed lines are set aside; with ``strict`` they fail the job. With ``glob``, ``index`` is
     a pattern, and the lines of all the indexes that it matches are ranked together.
     """
-    inputs = matches(spark, index) if glob else [index]
+    inputs = each_match(spark, index) if glob else [index]
     check_outputs(spark, [output], overwrite=overwrite, inputs=inputs)
     lines = read_lines(spark, index, glob=glob)
     rejected = check_records(lines, "index")

@@ -12,13 +12,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from termloom.functions.records import FIELD_SEPARATORS, holds_any
-from termloom.operators.scoring import score_term_idf, term_idf, tfidf
+from termloom.operators.scoring import score_counts, score_term_idf, term_idf, tfidf
 from termloom.operators.stored import check_records, parse_records
 from termloom.operators.terms import count_terms
 from termloom.sources.corpus_folder import TextFiles
-from termloom.sources.filesystem import check_outputs, count_entries
+from termloom.sources.filesystem import check_outputs
 from termloom.sources.line_files import read_lines, read_term_idf, write_term_idf, write_tfidf
 from termloom.sources.reports import read_report, refuse_any, write_report, write_with_report
+from termloom.sources.tables import store_table
+from termloom.workspace import materialize, scratch_scope
 
 
 def _publish(rows: DataFrame, write: Callable[..., None], output: str, **options) -> None:
@@ -78,6 +80,7 @@ def score_intermediate(
     write_report(rejected, output)
 
 
+@scratch_scope()
 def score_folder(
     spark: SparkSession,
     folder: str,
@@ -95,9 +98,25 @@ def score_folder(
     with the intermediate and again with the output.
     """
     check_outputs(spark, [intermediate, output], overwrite=overwrite, inputs=[folder])
+    files = TextFiles(spark, folder)
     if n_docs is None:
-        n_docs = count_entries(spark, folder)
+        n_docs = files.entries.count()
     options = {"overwrite": overwrite, "single_file": single_file}
-    store_term_idf(TextFiles(spark, folder).lines(), intermediate, n_docs, **options)
+    store_term_idf(files.lines(), intermediate, n_docs, **options)
     write_tfidf(score_term_idf(read_term_idf(spark, intermediate)), output, **options)
     write_report(read_report(spark, intermediate), output)
+
+
+@scratch_scope()
+def tabulate_folder(
+    spark: SparkSession, folder: str, output: str, *, overwrite: bool = False
+) -> DataFrame:
+    """Store a folder's counts and scores as a ``doc, term, n, tfidf`` table, which any name fits.
+
+    The corpus size counts every entry. All files are read before the output is touched, so a
+    damaged one fails the job without publishing or replacing any score.
+    """
+    check_outputs(spark, [output], overwrite=overwrite, inputs=[folder])
+    files = TextFiles(spark, folder)
+    scores = score_counts(materialize(count_terms(files.lines())), files.entries.count())
+    return store_table(scores.select("doc", "term", "n", "tfidf"), output, overwrite=overwrite)

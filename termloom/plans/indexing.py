@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termloom.jobs import indexing
+from termloom.jobs import indexing, inventory
 from termloom.learning import renumbering
 from termloom.operators import index, positions, posting_layouts
 from termloom.operators.ordering import number_in_file_order
@@ -59,6 +59,14 @@ def read_corpus_folder(
     return store_table(lines, output or new_path(spark, "lines"), overwrite=overwrite)
 
 
+def folder_inventory(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, overwrite: bool = False
+) -> DataFrame:
+    """Restore ``raw_files`` to a folder and store each file's size, status and number of words."""
+    folder, output = text_folder(Tables(spark, data_dir)), output or new_path(spark, "inventory")
+    return inventory.take_inventory(spark, folder, output, overwrite=overwrite).drop("error")
+
+
 def index_from_partial_counts(
     spark: SparkSession, data_dir: str, output: str | None = None, **options
 ) -> DataFrame:

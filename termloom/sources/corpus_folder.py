@@ -4,36 +4,42 @@ Each file directly inside the folder is a document, known by its base name. Name
 ``_`` or ``.`` are skipped, a leading byte order mark is dropped and invalid UTF-8 becomes U+FFFD.
 Lines end at LF, CR or CRLF. Plain files are read in splits, so no task holds a whole file.
 
-``*.gz`` files are unpacked. The session setting ``spark.termloom.compressedExtensions`` can list
-others that Spark has a codec for, as in ``gz,bz2``. A file that only has such a name is plain text,
-and is read whole; if it turns out to be compressed after all, the job fails.
+``*.gz`` files are unpacked, and so are ``*.bz2`` and ``*.deflate`` files that begin like bzip2 or
+zlib data. A damaged one fails the job. Plain text that only has the name of a codec stays text, and
+other compressed data under such a name fails the job rather than being misread. The session setting
+``spark.termloom.compressedExtensions`` hands more types to Spark's own codecs, which go by the name
+alone: ``gz,zst`` reads zstandard too, and ``gz,bz2`` splits large bzip2 files over several tasks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.sources import filesystem
 from termloom.sources.filesystem import literal_pattern
+from termloom.sources.listing import is_hidden, list_paths
+from termloom.sources.unpacking import CODEC_EXTENSIONS, COMPRESSED_EXTENSIONS, read_file_lines
 
-COMPRESSED_EXTENSIONS = "spark.termloom.compressedExtensions"
+#: A file that a task has to look into comes whole through Spark's file systems up to this size as
+#: stored. A larger one is streamed through PyArrow's.
+WHOLE_FILE_BYTES = 32 << 20
 
 # Spark skips most hidden names by itself, but not those that look like a partition, as in "_a=b".
 _VISIBLE = "[!_.]*"
 # Spark's readers never list these, taking them for copies in progress.
-_UNLISTED = f"{_VISIBLE}._COPYING_"
-
-# The extensions by which Spark unpacks a file, and how gzip, bzip2 and zstandard data begin.
-_CODEC_NAME = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
-_CODEC_HEADER = r"\A(1F8B08|425A683.314159265359|28B52FFD)"
+_UNLISTED_SUFFIX = "._COPYING_"
 _BYTE_ORDER_MARK_SIZE = 3
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Chooses files, given the columns of their name and size.
+_Choice = Callable[[Column, Column], Column]
+
 
 def _decoded(name: Column) -> Column:
     """Spark reports names as parts of a URI, in which ``+`` stands for itself."""
@@ -49,21 +55,20 @@ def _steps(uri: Column) -> Column:
     return F.split(F.regexp_replace(uri, r"\A[^:]+:(//[^/]*)?/", ""), "/")
 
 
-def _plain_lines(files: DataFrame) -> DataFrame:
-    """The ``doc, text`` lines of whole ``doc, content`` files."""
-    advice = F.concat("doc", F.lit(f" is compressed; add its type to {COMPRESSED_EXTENSIONS}"))
-    is_compressed = F.hex(F.substring("content", 1, 10)).rlike(_CODEC_HEADER)
-    text = F.when(is_compressed, F.raise_error(advice)).otherwise(F.col("content").cast("string"))
-    text = F.regexp_replace(F.make_valid_utf8(text), r"\A\uFEFF", "")
-    lines = F.regexp_extract_all(text, F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n|\r|\n|\z)"), 1)
-    return files.select("doc", F.explode(lines).alias("text"))
+def _has_codec_name(name: Column) -> Column:
+    return name.rlike(rf"(?i)\.({'|'.join(CODEC_EXTENSIONS)})\z")
+
+
+def _every_file(name: Column, size: Column) -> Column:
+    return F.lit(True)
 
 
 class TextFiles:
     """The files of ``folder``, or only those with the given ``names``.
 
     With ``glob``, ``folder`` is a pattern with ``*``, ``?``, ``[a-z]`` or ``{a,b}`` that matches
-    folders or files. Equally named files are then one document.
+    folders or files. Equally named files are then one document. ``entries`` is the stored listing,
+    with hidden names and subfolders.
     """
 
     def __init__(
@@ -76,68 +81,91 @@ class TextFiles:
     ):
         pattern = filesystem.input_pattern(spark, folder, glob=glob)
         self._spark, self._glob, self._depth = spark, glob, filesystem.depth(spark, folder)
-        if names is None:
+        if names is not None:
+            paths = [f"{folder}/{name}" for name in names]
+            self._patterns = [literal_pattern(path) for path in paths]
+        elif glob:
+            found = filesystem.each_match(spark, pattern)
+            paths = (path for path in found if not path.rpartition("/")[2].startswith(("_", ".")))
             self._patterns = [pattern]
-            self._unlisted = filesystem.matches(spark, f"{pattern}/{_UNLISTED}")
         else:
-            self._patterns = [f"{pattern}/{literal_pattern(name)}" for name in names]
-            self._unlisted = []
-        self._text, self._binary = self._scan("text"), self._scan("binaryFile")
+            paths, self._patterns = [folder], [pattern]
+        self._text = self._load("text")
+        self.entries = list_paths(spark, paths)
 
     def _is_direct(self, uri: Column) -> Column:
         steps = _steps(uri)
         is_direct = F.size(steps) <= self._depth + 1
-        return is_direct & ~steps[self._depth - 1].rlike(r"\A[_.]") if self._glob else is_direct
+        return is_direct & ~is_hidden(steps[self._depth - 1]) if self._glob else is_direct
 
-    def _scan(self, file_format: str) -> DataFrame:
+    def _load(self, file_format: str) -> DataFrame:
         # Without the recursive lookup, a subfolder like "year=2023" would pass for the whole table.
         files = self._spark.read.load(
             self._patterns, file_format, pathGlobFilter=_VISIBLE, recursiveFileLookup=True
         )
         return files.where(self._is_direct(F.col("_metadata.file_path")))
 
-    def _unlisted_files(self) -> DataFrame:
-        # Hadoop splits its input at commas, so one inside a path has to be a wildcard.
-        patterns = ",".join(literal_pattern(path).replace(",", "?") for path in self._unlisted)
-        files = self._spark.sparkContext.binaryFiles(patterns).toDF("path string, content binary")
-        files = files.where(F.col("path").isin(self._unlisted))
-        return files.select(F.substring_index("path", "/", -1).alias("doc"), "content")
-
-    def _lines(self, chosen: Column) -> DataFrame:
-        name = F.col("_metadata.file_name")
-        extensions = self._spark.conf.get(COMPRESSED_EXTENSIONS, "gz").split(",")
-        misleading = name.rlike(_CODEC_NAME) & ~F.substring_index(name, ".", -1).isin(extensions)
-        whole = self._binary.where(chosen & misleading).select(_doc(), "content")
-        if self._unlisted:
-            whole = whole.union(self._unlisted_files())
-        split = self._text.where(chosen & ~misleading).select(_doc(), F.make_valid_utf8("value"))
-        return _plain_lines(whole).union(split)
-
-    def lines(self) -> DataFrame:
+    @cached_property
+    def _binary(self) -> DataFrame:
+        return self._load("binaryFile")
+
+    @staticmethod
+    def _scanned(scan: DataFrame, chosen: _Choice) -> DataFrame:
+        return scan.where(chosen(F.col("_metadata.file_name"), F.col("_metadata.file_size")))
+
+    def _listed(self, chosen: _Choice) -> DataFrame:
+        files = self.entries.where(~F.col("is_dir") & ~is_hidden("doc"))
+        return files.where(chosen(F.col("doc"), F.col("n_bytes")))
+
+    def _needs_a_look(self, name: Column) -> Column:
+        """Whether Spark's text reader would miss the file, or might take it for what it is not."""
+        trusted = self._spark.conf.get(COMPRESSED_EXTENSIONS, "gz").split(",")
+        is_trusted = F.substring_index(name, ".", -1).isin(trusted)
+        return _has_codec_name(name) & ~is_trusted | name.endswith(_UNLISTED_SUFFIX)
+
+    def contents(self, chosen: _Choice = _every_file) -> DataFrame:
+        """``doc, n_bytes, path, content`` of each file, for ``sources.unpacking``."""
+
+        def comes_whole(name, size):
+            return size.between(1, WHOLE_FILE_BYTES) & ~name.endswith(_UNLISTED_SUFFIX)
+
+        whole = self._scanned(self._binary, lambda *file: chosen(*file) & comes_whole(*file))
+        others = self._listed(lambda *file: chosen(*file) & ~comes_whole(*file))
+        n_tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        others = others.repartition(min(n_tasks, others.where("n_bytes > 0").count() + 1), "path")
+        nothing = F.when(F.col("n_bytes") == 0, F.lit(b"")).alias("content")
+        return others.select("doc", "n_bytes", "path", nothing).union(
+            whole.select(_doc(), "length", "path", "content")
+        )
+
+    def lines(self, chosen: _Choice = _every_file) -> DataFrame:
         """One ``doc, text`` row per line. Files without lines leave no trace."""
-        return self._lines(F.lit(True))
+
+        def is_plain(name, size):
+            return chosen(name, size) & ~self._needs_a_look(name)
+
+        def is_doubtful(name, size):
+            return chosen(name, size) & self._needs_a_look(name)
+
+        text = F.make_valid_utf8("value").alias("text")
+        lines = self._scanned(self._text, is_plain).select(_doc(), text)
+        if self._listed(is_doubtful).isEmpty():
+            return lines
+        return lines.union(read_file_lines(self.contents(is_doubtful)))
 
     def names(self) -> DataFrame:
-        """The ``doc`` of every file, empty ones included.
-
-        The names come from the listing that Spark made to plan the scan, and stay in the JVM.
-        """
-        spark, listing = self._spark, self._text._jdf.inputFiles()
-        uris = spark._jsparkSession.createDataset(
-            spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listing),
-            spark._jvm.org.apache.spark.sql.Encoders.STRING(),
-        )
-        direct = DataFrame(uris.toDF(), spark).where(self._is_direct(F.col("value")))
-        names = direct.select(_decoded(F.substring_index("value", "/", -1)))
-        return names.union(self._unlisted_files().select("doc")) if self._unlisted else names
+        """The ``doc`` of every file, empty ones included."""
+        return self._listed(_every_file).select("doc")
 
     def lineless(self) -> DataFrame:
         """The ``doc`` of the documents without any line."""
+
         # A plain file's size tells that it has lines. Only the others are opened to find out.
-        name, size = F.col("_metadata.file_name"), F.col("_metadata.file_size")
-        in_doubt = (size <= _BYTE_ORDER_MARK_SIZE) | name.rlike(_CODEC_NAME)
-        by_size = self._binary.where(~in_doubt).select(_doc())
-        by_content = self._lines(in_doubt).select("doc").distinct()
+        def in_doubt(name, size):
+            return (size <= _BYTE_ORDER_MARK_SIZE) | _has_codec_name(name)
+
+        by_size = self._listed(lambda *file: ~in_doubt(*file)).select("doc")
+        by_content = self.lines(in_doubt).select("doc").distinct()
         return self.names().distinct().join(by_size.union(by_content), "doc", "left_anti")
 
 

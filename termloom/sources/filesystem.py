@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
+from itertools import chain, combinations
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -34,10 +36,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def count_entries(spark: SparkSession, folder: str) -> int:
-    """Everything directly in ``folder``: empty files, hidden names and subfolders included."""
-    fs, hadoop_path = _resolve(spark, folder)
-    return len(fs.listStatus(hadoop_path))
+class Entry(NamedTuple):
+    path: str
+    is_dir: bool
+    n_bytes: int | None
+
+
+def entries(spark: SparkSession, path: str) -> Iterator[Entry]:
+    """Everything directly in a folder, or a file itself, fetched as it is consumed."""
+    fs, hadoop_path = _resolve(spark, path)
+    statuses = fs.listStatusIterator(hadoop_path)
+    while statuses.hasNext():
+        status = statuses.next()
+        is_dir = status.isDirectory()
+        yield Entry(status.getPath().toString(), is_dir, None if is_dir else status.getLen())
 
 
 def depth(spark: SparkSession, path: str) -> int:
@@ -51,15 +63,15 @@ def total_bytes(spark: SparkSession, folders: Sequence[str]) -> int:
     return sum(fs.getContentSummary(hadoop_path).getLength() for fs, hadoop_path in resolved)
 
 
-def matches(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match the glob ``pattern``, in name order."""
+def each_match(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match the glob ``pattern``."""
     fs, hadoop_path = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in fs.globStatus(hadoop_path) or ())
+    return (status.getPath().toString() for status in fs.globStatus(hadoop_path) or ())
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match the glob ``pattern``, in name order."""
-    return matches(spark, f"{literal_pattern(folder)}/{pattern}")
+    return sorted(each_match(spark, f"{literal_pattern(folder)}/{pattern}"))
 
 
 def input_pattern(spark: SparkSession, path: str, *, glob: bool) -> str:
@@ -123,15 +135,18 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def check_outputs(
-    spark: SparkSession, outputs: Sequence[str], *, overwrite: bool, inputs: Sequence[str] = ()
+    spark: SparkSession, outputs: Sequence[str], *, overwrite: bool, inputs: Iterable[str] = ()
 ) -> None:
     """Fail before any work is done if an output is taken or would clobber another of the paths."""
-    taken = [qualified(spark, path).rstrip("/") + "/" for path in inputs]
+
+    def as_folder(path: str) -> str:
+        return qualified(spark, path).rstrip("/") + "/"
+
+    folders = [as_folder(output) for output in outputs]
+    with_inputs = ((folder, other) for other in map(as_folder, inputs) for folder in folders)
+    for folder, other in chain(with_inputs, combinations(folders, 2)):
+        if folder.startswith(other) or other.startswith(folder):
+            raise ValueError(f"output {folder} overlaps {other}")
     for output in outputs:
-        folder = qualified(spark, output).rstrip("/") + "/"
-        for other in taken:
-            if folder.startswith(other) or other.startswith(folder):
-                raise ValueError(f"output {output} overlaps {other}")
         if not overwrite and exists(spark, output):
             raise FileExistsError(f"{output} already exists; ask for overwrite to replace it")
-        taken.append(folder)

@@ -10,11 +10,12 @@ import re
 import tempfile
 import uuid
 import weakref
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from termloom.sources import filesystem
 
@@ -47,24 +48,32 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{folder}/{label}"
 
 
-def _store(rows: DataFrame) -> DataFrame:
-    spark = rows.sparkSession
+def _store(spark: SparkSession, schema: StructType | str, parts: Iterable[DataFrame]) -> DataFrame:
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
-    table = spark.read.schema(rows.schema).parquet(filesystem.literal_pattern(path))
+    filesystem.make_folder(spark, path)
+    for rows in parts:
+        rows.write.mode("append").parquet(path)
+    table = spark.read.schema(schema).parquet(filesystem.literal_pattern(path))
     _folder_of_table[table] = path.rpartition("/")[0]
     return table
 
 
+def materialize_parts(
+    spark: SparkSession, schema: StructType | str, parts: Iterable[DataFrame]
+) -> DataFrame:
+    """Like ``materialize``, for rows in parts. Each is written before the next is made."""
+    table = _store(spark, schema, parts)
+    _tables_in_scope.get([]).append(table)
+    return table
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a shared Parquet table and read that table.
 
     This cuts the lineage, and later steps gain column pruning and a true size to plan with. The
     table lasts until the enclosing ``scratch_scope`` or else the application ends.
     """
-    table = _store(rows)
-    _tables_in_scope.get([]).append(table)
-    return table
+    return materialize_parts(rows.sparkSession, rows.schema, [rows])
 
 
 def discard(*tables: DataFrame) -> None:
@@ -82,7 +91,7 @@ def supersede(table: DataFrame | None, rows: DataFrame) -> DataFrame:
 
     The new table outlives any ``scratch_scope``.
     """
-    successor = _store(rows)
+    successor = _store(rows.sparkSession, rows.schema, [rows])
     if table is not None:
         discard(table)
     return successor
