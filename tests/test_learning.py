@@ -3,13 +3,21 @@
 import math
 import random
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from termloom.learning import categories, clustering, latent, search_ranking, thesaurus, topics
+from termloom.learning import (
+    categories,
+    clustering,
+    latent,
+    renumbering,
+    search_ranking,
+    thesaurus,
+    topics,
+)
 from termloom.learning.convergence import NotConvergedWarning
 from termloom.learning.renumbering import renumber_documents
 from termloom.operators.features import unit_vectors
@@ -268,6 +276,39 @@ def test_renumbering_gathers_themes_across_blocks(themed_corpus):
     assert sum(a != b for a, b in pairwise(themes)) <= 6 and new_cost < old_cost / 2
 
 
+def test_every_posting_of_a_document_longer_than_a_block_counts(
+    spark, themed_corpus, corpus_of, monkeypatch
+):
+    # Each long document has 500 terms of its own, and six that tell its theme.
+    tomes = [(f"{t}-tome", " ".join(f"{t}{i}" for i in range(6, 512))) for t in "abc"]
+    corpus = themed_corpus.union(corpus_of(*tomes)).withColumn("doc", F.reverse("doc"))
+    counts = materialize(count_terms(corpus))
+    postings, refine = rows_of(counts.select("doc", F.xxhash64("term"))), renumbering._refine
+    sizes = Counter(doc for doc, _ in postings)
+    docs = random.Random(0).sample(sorted(sizes), len(sizes))
+    before = dict(zip(docs, accumulate(map(sizes.get, docs), initial=0)))
+    order = frame_of(spark, "doc string, before bigint", before.items())
+
+    def refine_few(block):
+        if len(block) > 400:
+            raise MemoryError(f"a block of {len(block)} postings")
+        return refine(block)
+
+    monkeypatch.setattr(renumbering, "_coarse_order", lambda _, known: known.join(order, "doc"))
+    monkeypatch.setattr(renumbering, "_refine", refine_few)
+    numbers, _, _ = renumber_documents(counts, block_postings=300)
+
+    expected = []
+    for _, block in groupby(docs, lambda doc: before[doc] // 300):
+        block = list(block)
+        whole = sorted((block.index(doc), term) for doc, term in postings if doc in block)
+        members, terms = np.transpose(whole)
+        places = renumbering.bisect(members, np.unique(terms, return_inverse=True)[1])
+        expected += [block[i] for i in np.argsort(places)]
+    assert expected != docs
+    assert [doc for doc, _, _ in sorted(rows_of(numbers), key=lambda row: row[2])] == expected
+
+
 def test_learnt_ranking_beats_the_base_rate(spark, larger_dir):
     data, relevant = brute_force.load(larger_dir), {}
     holdout = dict(data.table("search_requests", "query_id", "holdout"))
