@@ -8,15 +8,22 @@ from pyspark.sql import functions as F
 from termloom.operators.changes import is_known_op, is_put, version, winning_changes
 from termloom.operators.skew import salted_join
 from termloom.operators.terms import count_terms
+from termloom.sources.keyed import BUCKET_ROWS, KeyedTable
 from termloom.sources.segments import SegmentedTable
 from termloom.sources.tables import SCHEMAS
 from termloom.workspace import materialize, scratch_scope
 
 VERSIONED_POSTINGS = "doc string, term string, n bigint, changed_at timestamp, change_id bigint"
 
+_VERSIONS = "doc string, latest struct<changed_at: timestamp, change_id: bigint>"
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    return versions.groupBy("doc").agg(F.max("latest").alias("latest"))
+
 
 def _latest_versions(rows: DataFrame) -> DataFrame:
-    return rows.where(F.isnull("term")).groupBy("doc").agg(F.max(version()).alias("latest"))
+    return _latest(rows.where(F.isnull("term")).select("doc", version().alias("latest")))
 
 
 def _current(rows: DataFrame) -> DataFrame:
@@ -25,19 +32,31 @@ def _current(rows: DataFrame) -> DataFrame:
 
 
 class PostingsTable:
-    """Postings in which a merge writes only the documents it changes.
+    """Postings in which a merge reads and writes only the documents it changes.
 
     Every applied change leaves its postings and a row without a term that records its version.
     Reading keeps each document's latest version. A delete leaves only the version row, which
     stops an older put from reviving the document later on.
+
+    A merge looks its documents up in ``versions``, a copy of those rows that is partitioned by a
+    hash of the document. The copy is made after the postings have committed, and whatever it lacks
+    after a crash is made up for before it is next used.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, bucket_rows: int = BUCKET_ROWS):
         self._rows = SegmentedTable(spark, f"{path}/postings", VERSIONED_POSTINGS, _current)
+        self.versions = KeyedTable(
+            spark, f"{path}/versions", _VERSIONS, "doc", _latest, bucket_rows
+        )
         self._quarantine = SegmentedTable(
             spark, f"{path}/quarantine", SCHEMAS["file_changes"], lambda rows: rows.distinct()
         )
 
+    def _copy_versions(self) -> None:
+        copied, last = self.versions.last_number(), self._rows.last_number()
+        if copied < last:
+            self.versions.add(last, _latest_versions(self._rows.since(copied)))
+
     def exists(self) -> bool:
         return self._rows.last_number() >= 0
 
@@ -58,18 +77,17 @@ class PostingsTable:
         A merge shows all at once or not at all, and repeating it changes nothing.
         """
         self._quarantine.append(changes.where(~is_known_op()))
+        self._copy_versions()
         touched = materialize(changes.select("doc").distinct())
-        # Only the versions of these documents are shuffled, however large the table is.
-        stored = self._rows.unfolded().where(F.isnull("term"))
-        stored = salted_join(stored, touched, ["doc"], salt_by="change_id", how="left_semi")
         newer = (
             winning_changes(changes)
-            .join(_latest_versions(stored), "doc", "left")
+            .join(self.versions.lookup(touched), "doc", "left")
             .where(F.isnull("latest") | (version() > F.col("latest")))
         )
         postings = count_terms(newer.where(is_put()), ["changed_at", "change_id"])
         versions = newer.select("doc", "changed_at", "change_id")
         self._rows.append(postings.unionByName(versions, allowMissingColumns=True))
+        self._copy_versions()
 
     def compact(self) -> None:
         """Drop the replaced postings now, without waiting for enough merges to pile up."""

@@ -129,6 +129,13 @@ class SegmentedTable:
         """The rows of one finished update."""
         return self._scan([self._finished("segment")[number]])
 
+    def since(self, number: int) -> DataFrame:
+        """The rows of the updates after ``number``; if some are compacted away, all stored rows."""
+        segments, wanted = self._finished("segment"), range(number + 1, self.last_number() + 1)
+        if all(later in segments for later in wanted):
+            return self._scan([segments[later] for later in wanted])
+        return self.unfolded()
+
     def unfolded(self, up_to: int | None = None) -> DataFrame:
         """The stored rows as they are: the latest snapshot and the segments after it."""
         snapshot, segments = self._parts(self.last_number() if up_to is None else up_to)
