@@ -13,9 +13,10 @@ from termloom.operators.graphs import connected_components
 from termloom.operators.terms import count_terms
 from termloom.plans import mining
 from termloom.plans.inputs import corpus_vectors
-from termloom.similarity import champions, crowds, documents
+from termloom.similarity import champions, crowds, dense, documents
 from termloom.similarity.candidates import candidate_pairs
 from termloom.similarity.dense import nearest_vectors
+from termloom.similarity.probing import probe_nearest
 from termloom.similarity.vectors import VectorSet
 from termloom.sources.tables import Tables
 from tests import brute_force
@@ -143,6 +144,29 @@ def test_equally_near_dense_neighbours_come_in_order_of_id(spark, n):
     others = {i: [j for j in range(n) if j != i][:5] for i in range(n)}
     expected = [(i, j, 1.0, place) for i in others for place, j in enumerate(others[i], 1)]
     assert_same_rows(nearest_vectors(vectors, 5, slice_rows=2), expected)
+    assert_same_rows(probe_nearest(vectors, 5, slice_rows=2).neighbours, expected)
+
+
+def test_probing_keeps_its_recall_in_work_below_the_square(spark, monkeypatch):
+    products, search, work = spark.sparkContext.accumulator(0), dense._search, []
+
+    def counted_search(seeking, sought, k):
+        products.add(len(seeking) * len(sought))
+        return search(seeking, sought, k)
+
+    monkeypatch.setattr(dense, "_search", counted_search)
+    for n in (10_000, 100_000):
+        points = np.random.default_rng(n).normal(size=(n, 16))
+        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        vectors = spark.createDataFrame(pa.table({"id": range(n), "vector": list(points)}))
+        found = probe_nearest(materialize(vectors), 5)
+        work.append(products.value - sum(work))
+        others = found.neighbours.where("id % 97 = 0").orderBy("id").toArrow()["other"]
+        true = [set(np.argpartition(points @ point, -6)[-6:]) for point in points[::97]]
+        lists = others.to_numpy().reshape(-1, 5)
+        recall = np.mean([len(best & set(its)) / 5 for best, its in zip(true, lists, strict=True)])
+        assert recall >= 0.95 and found.recall == pytest.approx(recall, abs=0.02)
+    assert work[1] < 60 * work[0] and work[1] < 0.15 * 100_000**2
 
 
 def test_the_pairs_within_a_crowd_are_never_listed(spark, points):
