@@ -4,9 +4,10 @@ The tree gains a level whenever the corpus grows by the branching factor. Each n
 task on a bounded sample of its vectors, and every vector is assigned. Centres travel as rows;
 nothing is collected or broadcast.
 
-A vector joins every cell that may lie within half the threshold's angle of it, so two linked
-vectors always share the cell of their midpoint. Where the children would overlap too much to save
-comparisons, as for vectors spread evenly over many dimensions, a node stays one cell.
+A vector also joins the cells whose borders lie near it. With a margin of half the threshold's angle
+two linked vectors would always share a cell, but in many dimensions nearly every border is that
+near. A link points in some direction of its own, though, and only about ``1 / sqrt(dimensions)`` of
+it lies across any one border. The margin is ``overlap`` such standard deviations.
 """
 
 from __future__ import annotations
@@ -24,12 +25,9 @@ from termloom.operators.skew import salted_join
 from termloom.workspace import discard, materialize, supersede
 
 _ASSIGNED_ROWS = 8192
-_TRIAL_ROWS = 1024
 _SLACK = 1e-6  # absorbs the rounding of an angle
 _VECTOR = ("id", "weight", "embedding")
-_CHOICES = "array<struct<angle: double, parent: long, centre: long, child: long>>"
-# A node is split if its children hold at most this share of its pairs, which affects speed only.
-_MAX_PAIR_SHARE = 0.5
+_CHOICES = "array<struct<angle: double, parent: long, centre: long>>"
 
 
 @dataclass(frozen=True)
@@ -43,6 +41,9 @@ class CellSettings:
     #: Sampled vectors per centre on which a node is fitted.
     sample_rows: int = 32
     iterations: int = 8
+    #: The margin around a cell, in standard deviations. No link is lost from the square root of
+    #: the number of dimensions on.
+    overlap: float = 2.0
 
 
 def unit_rows(table: pa.Table) -> np.ndarray:
@@ -72,10 +73,13 @@ def spherical_kmeans(points: np.ndarray, k: int, iterations: int, max_cosine: fl
     return centres
 
 
-def _in_reach(cosines: np.ndarray, centres: np.ndarray, threshold: float) -> np.ndarray:
-    """Whether each cell's border with a vector's nearest is within half the threshold's angle."""
+def _in_reach(
+    cosines: np.ndarray, centres: np.ndarray, threshold: float, overlap: float
+) -> np.ndarray:
+    """Whether each cell's border with a vector's nearest lies within the margin."""
     gaps = np.sqrt((2 - 2 * centres @ centres.T).clip(0))
-    margins = math.sin(math.acos(threshold) / 2) * gaps + _SLACK
+    share = min(1, overlap / math.sqrt(centres.shape[1]))
+    margins = share * math.sin(math.acos(threshold) / 2) * gaps + _SLACK
     return cosines.max(axis=1, keepdims=True) - cosines <= margins[cosines.argmax(axis=1)]
 
 
@@ -83,42 +87,31 @@ def _split(members: DataFrame, threshold: float, settings: CellSettings) -> Data
     """Fit ``k`` children to each cell, and give its members those in reach as ``choices``."""
 
     def fit(sample):
-        sample = sample.sort_by("lot")
-        k, points, fits = sample["k"][0].as_py(), unit_rows(sample), sample["fits"].to_numpy()
-        centres = spherical_kmeans(points[fits], k, settings.iterations, threshold)
-        # Centres lean towards the vectors they were fitted on, which would understate the overlap.
-        trial = points if fits.all() else points[~fits]
-        shares = _in_reach(trial @ centres.T, centres, threshold).mean(axis=0)
-        node = sample.select(["cell", "n_parts"])[:1].append_column("centres", [[centres.ravel()]])
-        return node.append_column("splits", [[bool(shares @ shares <= _MAX_PAIR_SHARE)]])
+        k, points = sample["k"][0].as_py(), unit_rows(sample.sort_by("lot"))
+        centres = spherical_kmeans(points, k, settings.iterations, threshold)
+        return sample.select(["cell", "n_parts"])[:1].append_column("centres", [[centres.ravel()]])
 
     def assign(rows, fitted):
         if not len(rows):
-            owners = angles = near = children = np.zeros(0, np.int64)
+            owners = angles = near = np.zeros(0, np.int64)
         else:
             points = unit_rows(rows)
             centres = fitted["centres"][0].values.to_numpy().reshape(-1, points.shape[1])
             cosines = points @ centres.T
-            if fitted["splits"][0].as_py():
-                owners, near = np.nonzero(_in_reach(cosines, centres, threshold))
-                children = near
-            else:
-                owners, near = np.arange(len(rows)), cosines.argmax(axis=1)
-                children = np.zeros_like(near)
+            owners, near = np.nonzero(_in_reach(cosines, centres, threshold, settings.overlap))
             angles = np.arccos(cosines[owners, near].clip(-1, 1))
         choices = pa.StructArray.from_arrays(
-            [angles.astype(float), rows["cell"].to_numpy()[owners], near, children],
-            ["angle", "parent", "centre", "child"],
+            [angles.astype(float), rows["cell"].to_numpy()[owners], near],
+            ["angle", "parent", "centre"],
         )
         choices = lists(choices, np.searchsorted(owners, np.arange(len(rows) + 1)))
         return rows.select(_VECTOR).append_column("choices", choices)
 
-    draw, n_fitted = F.pmod("lot", "count"), F.col("k") * settings.sample_rows
+    is_drawn = F.pmod("lot", "count") < F.col("k") * settings.sample_rows
     centres = (
-        members.withColumn("fits", (draw < n_fitted) | (F.col("id") == F.col("first_id")))
-        .where(F.col("fits") | (draw < n_fitted + _TRIAL_ROWS))
+        members.where(is_drawn | (F.col("id") == F.col("first_id")))
         .groupBy("cell")
-        .applyInArrow(fit, "cell long, n_parts long, centres array<double>, splits boolean")
+        .applyInArrow(fit, "cell long, n_parts long, centres array<double>")
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
     )
     vectors = members.select(*_VECTOR)
@@ -133,14 +126,13 @@ def _split(members: DataFrame, threshold: float, settings: CellSettings) -> Data
 def assign_cells(vectors: DataFrame, threshold: float, settings: CellSettings) -> DataFrame:
     """Add ``cells`` to stored ``id, weight, embedding`` rows: all in reach, nearest first.
 
-    Any two vectors whose cosine reaches ``threshold`` share a cell.
     Vectors of different lengths never share a cell. ``clique`` names the nearest centre if the
     vector is within half the threshold's angle of it; any two such vectors are linked.
     """
     n_cells = max(1.0, vectors.count() / settings.cell_rows)
     n_levels = max(1, math.ceil(math.log(n_cells, settings.branching)))
     nearest, first = F.sort_array(F.flatten(F.collect_list("choices"))), F.col("choices")[0]
-    cells = F.transform("choices", lambda c: F.xxhash64(c.parent, c.child)).alias("cells")
+    cells = F.transform("choices", lambda c: F.xxhash64(c.parent, c.centre)).alias("cells")
     is_central = first.angle < math.acos(threshold) / 2 - _SLACK
     clique = F.when(is_central, F.xxhash64(first.parent, first.centre))
 

@@ -1,16 +1,21 @@
 """Group vectors that point almost the same way, and keep one of each group.
 
 Equal vectors are folded first. The rest are assigned to overlapping spherical k-means cells, and
-compared by blocked matrix products within the cells. Every link is a true one and none is missed,
-as its two ends always share a cell. Vectors that crowd around one centre are linked by the triangle
-inequality alone, so a large group of near copies is counted without comparing its pairs. Vectors
-that cells cannot separate are all compared with one another, in work quadratic in their number.
+compared by blocked matrix products within the cells. Vectors that crowd around one centre are
+linked by the triangle inequality alone, so a large group of near copies is counted without
+comparing its pairs.
+
+Every link is a true one, but a link whose ends share no cell is missed. So some vectors are also
+compared with all others, and the overlap of the cells is widened until it passes this audit.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +24,39 @@ from pyspark.sql import functions as F
 
 from termloom.llm.arrays import run_starts
 from termloom.llm.cells import CellSettings, assign_cells, unit_rows
-from termloom.llm.tiles import Forest, in_tiles
+from termloom.llm.tiles import Forest, against_all, in_tiles
 from termloom.operators.graphs import connected_components
 from termloom.operators.skew import salted_join
-from termloom.workspace import materialize
+from termloom.workspace import discard, materialize
 
 SLICE_ROWS = 2048
 
 _BLOCK_ROWS = 256
+_AUDITED_AT_ONCE = 64
+_WIDENING = 1.5
+
+
+@dataclass(frozen=True)
+class Audit:
+    """Which vectors are compared with all others, and what the cells must find of their links."""
+
+    min_recall: float = 0.99
+    #: The vectors whose ids are divisible by this are audited.
+    id_step: int = 20
+    #: The step is multiplied where it would audit more than these, so that the audit's work grows
+    #: with the table and not with its square. It limits the measurement only, never the search.
+    max_vectors: int = 100_000
+
+
+class VectorGroups(NamedTuple):
+    #: ``vec_id, n_links, component_id, kept``
+    groups: DataFrame
+    #: What was found of the audited links; 1 if there were none.
+    recall: float
+    #: The overlap at which the audit was passed.
+    overlap: float
+    #: ``id, cells`` for each distinct vector.
+    cells: DataFrame
 
 
 def _has_direction(embedding: Column) -> Column:
@@ -77,43 +107,51 @@ def _summarise_cliques(placed: DataFrame) -> DataFrame:
     return members.select("id", "root", (F.col("all") - F.col("weight")).alias("n_links"))
 
 
-def near_duplicate_vectors(
-    vectors: DataFrame,
-    threshold: float = 0.95,
-    *,
-    settings: CellSettings = CellSettings(),
-    slice_rows: int = SLICE_ROWS,
-) -> DataFrame:
-    """Link ``vec_id, embedding`` rows whose cosine, in double precision, reaches ``threshold``.
-
-    Returns per id: ``n_links`` (other vectors linked directly), ``component_id`` (the least id
-    reachable through links) and ``kept`` (whether that is its own). Cells of more than
-    ``slice_rows`` vectors are tiled, which does not affect the result.
-
-    A vector that is null, empty or zero, holds a null or non-finite value, or has a null id links
-    with nothing and is kept. Only vectors of the same length link. Of several rows with one id the
-    least usable vector counts. Other columns are not returned; an empty table gives an empty one.
-    """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be above 0 and at most 1")
-    usable = F.col("vec_id").isNotNull() & _has_direction(F.col("embedding"))
-    rows = materialize(
-        vectors.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(
-            F.min(F.when(usable, F.col("embedding"))).alias("embedding")
-        )
-    )
-    comparable = rows.where(F.col("embedding").isNotNull())
-    equals = comparable.groupBy("embedding")
-    classes = materialize(equals.agg(F.min("vec_id").alias("id"), F.count("*").alias("weight")))
-    placed = assign_cells(classes, threshold, settings)
+def _compare_within_cells(placed: DataFrame, threshold: float, slice_rows: int) -> DataFrame:
+    """``id, root, n_links`` rows: a forest of the links, and their number in parts."""
     tiles = in_tiles(placed.withColumn("cell", F.explode("cells")), "id", slice_rows, slice_rows)
     compared = tiles.applyInArrow(
         lambda some: _summarise_links(some, threshold), "id long, root long, n_links long"
     )
-    found = materialize(compared.union(_summarise_cliques(placed)))
-    degrees = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
+    return materialize(compared.union(_summarise_cliques(placed)))
+
+
+def _degrees(found: DataFrame) -> DataFrame:
+    return found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
+
+
+def _true_degrees(audited: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """``id, n_true`` for the audited vectors that have any link, by comparing them with all."""
+
+    def count_links(some, others):
+        (ids, points), partners = (some["id"].to_numpy(), unit_rows(some)), unit_rows(others)
+        for start in range(0, len(some), _AUDITED_AT_ONCE):
+            part = slice(start, start + _AUDITED_AT_ONCE)
+            rows, columns = np.nonzero(points[part] @ partners.T >= threshold)
+            is_other = ids[part][rows] != others["id"].to_numpy()[columns]
+            n_links = np.bincount(rows, others["weight"].to_numpy()[columns] * is_other)
+            linked = np.flatnonzero(n_links)
+            yield [ids[part][linked], n_links[linked].astype(np.int64)]
+
+    counted = against_all(audited, classes, count_links, "id long, n_links long")
+    return materialize(_degrees(counted).withColumnRenamed("n_links", "n_true"))
+
+
+def _recall(true: DataFrame, found: DataFrame) -> float:
+    """The share of the links found, or if less, the mean share with every group counting once.
+
+    Without the second, one crowd of near copies would hide the loss of all other links.
+    """
+    shares = true.join(_degrees(found), "id", "left").fillna({"n_links": 0})
+    by_link = "sum(n_links) / sum(n_true)"
+    by_group = "sum(n_links / n_true / n_true) / sum(1 / n_true)"
+    return shares.selectExpr(f"least({by_link}, {by_group}, 1D)").first()[0]
+
+
+def _groups(rows: DataFrame, classes: DataFrame, found: DataFrame) -> DataFrame:
     components = connected_components(found.select("id", "root")).toDF("id", "component_id")
-    linked = classes.join(degrees, "id", "left").join(components, "id", "left")
+    linked = classes.join(_degrees(found), "id", "left").join(components, "id", "left")
+    comparable = rows.where(F.col("embedding").isNotNull())
     grouped = salted_join(
         comparable, linked, ["embedding"], salt_by="vec_id", size="weight", sizes=classes
     ).selectExpr(
@@ -123,3 +161,67 @@ def near_duplicate_vectors(
     )
     alone = rows.where(F.col("embedding").isNull()).selectExpr("vec_id", "0", "vec_id")
     return grouped.union(alone).withColumn("kept", F.expr("vec_id <=> component_id"))
+
+
+def group_vectors(
+    vectors: DataFrame,
+    threshold: float = 0.95,
+    *,
+    settings: CellSettings = CellSettings(),
+    audit: Audit = Audit(),
+    exact: bool = False,
+    slice_rows: int = SLICE_ROWS,
+) -> VectorGroups:
+    """The ``near_duplicate_vectors``, together with their cells and the findings of the audit.
+
+    An ``exact`` search needs no audit: it compares all pairs, in work quadratic in their number.
+    Cells of more than ``slice_rows`` vectors are tiled, which does not affect the result.
+    """
+    if not 0 < threshold <= 1 or settings.overlap <= 0:
+        raise ValueError("threshold must be above 0 and at most 1, and the overlap positive")
+    usable = F.col("vec_id").isNotNull() & _has_direction(F.col("embedding"))
+    rows = materialize(
+        vectors.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(
+            F.min(F.when(usable, F.col("embedding"))).alias("embedding")
+        )
+    )
+    n_vectors, width = rows.selectExpr("count(embedding)", "max(array_size(embedding))").first()
+    id_step = audit.id_step * (n_vectors // (audit.id_step * audit.max_vectors) + 1)
+    is_audited = F.bool_or(F.col("vec_id") % id_step == 0).alias("is_audited")
+    equals = rows.where(F.col("embedding").isNotNull()).groupBy("embedding")
+    marked = materialize(
+        equals.agg(F.min("vec_id").alias("id"), F.count("*").alias("weight"), is_audited)
+    )
+    classes, audited = marked.drop("is_audited"), marked.where("is_audited")
+
+    if exact:
+        one_cell = F.array(F.size("embedding").cast("long"))
+        placed = assign_cells(classes, threshold, replace(settings, overlap=0))
+        placed = placed.withColumn("cells", one_cell)
+        groups = _groups(rows, classes, _compare_within_cells(placed, threshold, slice_rows))
+        return VectorGroups(groups, 1.0, math.inf, placed.select("id", "cells"))
+
+    true = _true_degrees(audited, classes, threshold)
+    while True:
+        placed = assign_cells(classes, threshold, settings)
+        found = _compare_within_cells(placed, threshold, slice_rows)
+        recall = _recall(true, found)
+        if recall >= audit.min_recall or settings.overlap**2 >= (width or 0):
+            groups = _groups(rows, classes, found)
+            return VectorGroups(groups, recall, settings.overlap, placed.select("id", "cells"))
+        discard(placed, found)
+        settings = replace(settings, overlap=_WIDENING * settings.overlap)
+
+
+def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95, **options) -> DataFrame:
+    """Link ``vec_id, embedding`` rows whose cosine, in double precision, reaches ``threshold``.
+
+    Returns per id: ``n_links`` (other vectors linked directly), ``component_id`` (the least id
+    reachable through links) and ``kept`` (whether that is its own). The ``options`` are those of
+    ``group_vectors``; by default 99% of the audited links must be found.
+
+    A vector that is null, empty or zero, holds a null or non-finite value, or has a null id links
+    with nothing and is kept. Only vectors of the same length link. Of several rows with one id the
+    least usable vector counts. Other columns are not returned; an empty table gives an empty one.
+    """
+    return group_vectors(vectors, threshold, **options).groups

@@ -82,7 +82,8 @@ def against_all(
     arrow_schema, n_down = to_arrow_schema(fields), queries.count() // block_rows + 1
     # A modest table is cut finer than memory asks for, to give all cores a share.
     n_across = max(n_rows // block_rows + 1, min(cores // n_down, n_rows // _MIN_BLOCK_ROWS))
-    n_tasks = min(n_down * n_across, max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = min(n_down * n_across, max(cores, n_partitions))
 
     def own(n_blocks: int) -> Column:
         return F.array(F.pmod(F.hash("id"), F.lit(n_blocks)))
@@ -96,7 +97,7 @@ def against_all(
         return side.repartitionById(n_tasks, "tile").groupBy("tile")
 
     def meet(some: pa.Table, others: pa.Table) -> pa.Table:
-        parts = compare(some, others) if len(some) and len(others) else []
+        parts = compare(some.combine_chunks(), others.combine_chunks()) if some and others else []
         batches = [pa.record_batch(columns, arrow_schema) for columns in parts]
         return pa.Table.from_batches(batches, arrow_schema).combine_chunks()
 
