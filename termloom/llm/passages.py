@@ -18,11 +18,15 @@ with a stock phrase amid ever different words, whose passages all differ but hav
 exchange finds such *crowded* anchors, and their windows go one by one to the shards of their own
 hashes. Work and shuffles are linear in the corpus, and every step is deterministic, so a lost task
 can be run again.
+
+A text that would fill much of a block is spread over many as ``long_texts`` pieces.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -31,6 +35,8 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from termloom.llm.arrays import (
     distinct,
@@ -44,12 +50,14 @@ from termloom.llm.arrays import (
     scramble,
     unpack,
 )
+from termloom.llm.long_texts import Cutter, cut_into_pieces, stitch
 
 BLOCK_BYTES = 4 << 20
 SPANS = "array<struct<start: long, end: long>>"
 
 _MAX_WINDOWS = 64  # per passage, so that one long holds the answers for all of them
 _CACHED_UNITS = 1 << 15  # hashed at a time, which keeps the temporaries in the processor's cache
+_TEXTS_PER_BLOCK, _PIECES_PER_BLOCK = 4, 16  # at least; a longer text is cut into pieces
 _ROW_BYTES = 32  # what a row weighs besides its text
 _LAST_ID = np.iinfo(np.int64).max
 _CROWD_BYTES = 256  # an anchor is crowded beyond one passage per so many bytes of a block
@@ -99,8 +107,9 @@ class Units(ABC):
 
     #: Whether a window can repeat an earlier one of its own document.
     repeats_within_documents: bool
-    #: The columns of ``describe``.
+    #: The columns of ``describe``: the number of units, and what is kept of them.
     schema: str
+    cutter: Cutter
     bounds: np.ndarray
 
     @abstractmethod
@@ -194,7 +203,7 @@ class _Block:
     """Some documents and their passages. A passage's key is its shard, then a 32-bit tag."""
 
     def __init__(self, docs: pa.Table, units: type[Units], window: int, n_shards: int):
-        self.docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        self.docs = docs.sort_by([(name, "ascending") for name in docs.column_names])
         self.units, self.window = units(self.docs["text"].combine_chunks()), window
         self.codes, self.n_shards = self.units.codes(), n_shards
         bounds, (anchors, at_end) = self.units.bounds, _anchors(self.codes, window)
@@ -216,6 +225,10 @@ class _Block:
         before, through = np.searchsorted(returns, [self.starts, self.starts + self.n_windows])
         self.periodic = through > before
 
+    def _places(self, positions: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The numbers, within their documents, of the units at these positions of these rows."""
+        return positions - self.units.bounds[rows]
+
     def _keys_of(self, hashes: np.ndarray) -> np.ndarray:
         return (scramble(hashes) % np.uint64(self.n_shards << 32)).astype(np.int64)
 
@@ -230,7 +243,7 @@ class _Block:
         rows = np.searchsorted(self.units.bounds, starts, "right") - 1
         texts = self.units.passages(starts, n_windows + self.window - 1)
         doc_ids = self.docs["doc_id"].fill_null(_LAST_ID).to_numpy()[rows]
-        places = (starts - self.units.bounds[rows]) * self.units.repeats_within_documents
+        places = self._places(starts, rows) * self.units.repeats_within_documents
         return fold(texts, doc_ids, places)
 
     def _suspects(self, shared: pa.Table) -> np.ndarray:
@@ -318,16 +331,40 @@ class _Block:
 
         opens = run_starts(rows)
         opens[1:] |= np.diff(windows) > self.window
-        starts, ends, rows = windows[opens], windows[np.roll(opens, -1)] + self.window, rows[opens]
-        origins = self.units.bounds[rows]
-        spans = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
-        return pa.table(
-            {
-                "doc_id": self.docs["doc_id"],
-                "spans": lists(spans, np.searchsorted(rows, np.arange(len(self.docs) + 1))),
-                **self.units.describe(starts, ends),
-            }
+        ends = windows[np.roll(opens, -1)] + self.window
+        return self._report(windows[opens], ends, rows[opens])
+
+    def _spans(self, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> dict:
+        places = [self._places(positions, rows) for positions in (starts, ends)]
+        spans = pa.StructArray.from_arrays(places, ["start", "end"])
+        offsets = np.searchsorted(rows, np.arange(len(self.docs) + 1))
+        return {"doc_id": self.docs["doc_id"], "spans": lists(spans, offsets)}
+
+    def _report(self, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> pa.Table:
+        return pa.table(self._spans(starts, ends, rows) | self.units.describe(starts, ends))
+
+
+class _BlockOfPieces(_Block):
+    """Pieces of long documents. Each reports only on the units that it owns."""
+
+    def _places(self, positions: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return super()._places(positions, rows) + self.docs["origin"].to_numpy()[rows]
+
+    def _report(self, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> pa.Table:
+        firsts, lasts = self.units.bounds[:-1], self.units.bounds[1:]
+        own_starts, own_ends = (
+            np.minimum(firsts + self.docs[name].to_numpy(), lasts)
+            for name in ("own_start", "own_end")
         )
+        starts, ends = np.maximum(starts, own_starts[rows]), np.minimum(ends, own_ends[rows])
+        spans = self._spans(*(column[starts < ends] for column in (starts, ends, rows)))
+
+        # The margins go along with the repeats, which leaves what the piece adds to the kept text.
+        gone = np.hstack([[starts, ends], [firsts, own_starts], [own_ends, lasts]])
+        described = self.units.describe(*np.sort(gone[:, gone[0] < gone[1]]))
+        described[next(iter(described))] = own_ends - own_starts
+        whereabouts = {name: self.docs[name] for name in ("digest", "origin")}
+        return pa.table(spans | described | whereabouts)
 
 
 def _crowded_tags(drawn: np.ndarray, limit: int) -> np.ndarray:
@@ -365,6 +402,43 @@ def _answers(sent: pa.Table, units: type[Units], window: int) -> pa.Table:
     return sent.select(["shard", "block"]).append_column("repeated", answers)
 
 
+def _dealt(rows: DataFrame, number: str, n_shards: int) -> GroupedData:
+    """Blocks and shards are of even size, so tasks take them in turn and not by hash."""
+    n_tasks = min(n_shards, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(n_tasks, number).groupBy(number)
+
+
+class _Blocks:
+    """Rows dealt into the blocks with these ``numbers``, and the three passes over them."""
+
+    def __init__(
+        self, rows: DataFrame, numbers: range, n_shards: int, load: Callable[[pa.Table], _Block]
+    ):
+        block = (F.pmod(F.xxhash64(*rows.columns), len(numbers)) + numbers.start).cast("int")
+        self._grouped, self._load = _dealt(rows.withColumn("block", block), "block", n_shards), load
+
+    def _with(self, replies: GroupedData, step: Callable, schema: str) -> DataFrame:
+        """All replies share one shuffle, so those for other blocks come too and are passed over."""
+        load, nothing = self._load, to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+        return self._grouped.cogroup(replies).applyInArrow(
+            lambda rows, known: step(load(rows), known) if len(rows) else nothing, schema
+        )
+
+    def anchors(self, one_in: int) -> DataFrame:
+        load = self._load
+        return self._grouped.applyInArrow(lambda rows: load(rows).anchors(one_in), _ANCHORS)
+
+    def passages(self, shared: GroupedData) -> DataFrame:
+        return self._with(shared, _Block.passages, _PASSAGES)
+
+    def results(self, replies: GroupedData, schema: str) -> DataFrame:
+        def finish(block, known):
+            is_answer = known["repeated"].is_valid().to_numpy()
+            return block.result(known.filter(~is_answer), known.filter(is_answer))
+
+        return self._with(replies, finish, schema)
+
+
 def remove_repeats(
     docs: DataFrame, text: Column, units: type[Units], window: int, block_bytes: int
 ) -> DataFrame:
@@ -375,34 +449,40 @@ def remove_repeats(
     if window < 1 or block_bytes < 1:
         raise ValueError("the window and the block size must be positive")
     texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
-    total = texts.agg(F.sum(F.length("text") + _ROW_BYTES)).first()[0] or 0
-    n_blocks = total // block_bytes + 1
-    n_tasks = min(n_blocks, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    is_long = F.length("text") > block_bytes // _TEXTS_PER_BLOCK
+    totals = dict(texts.groupBy(is_long).agg(F.sum(F.length("text") + _ROW_BYTES)).collect())
+    n_whole = totals.get(False, 0) // block_bytes + 1
+    n_shards = n_whole + -(-totals.get(True, 0) // block_bytes)
     crowd_size = block_bytes // _CROWD_BYTES + 1
     one_in = max(1, crowd_size // _CROWD_DRAWS)
 
-    def dealt(rows: DataFrame, number: str) -> GroupedData:
-        """Blocks and shards are of even size, so tasks take them in turn and not by hash."""
-        return rows.repartitionById(n_tasks, number).groupBy(number)
-
-    def block_of(rows: pa.Table) -> _Block:
-        return _Block(rows, units, window, n_blocks)
-
-    def finish(rows, replies):
-        is_answer = replies["repeated"].is_valid().to_numpy()
-        return block_of(rows).result(replies.filter(~is_answer), replies.filter(is_answer))
-
-    block = F.pmod(F.xxhash64("doc_id", "text"), n_blocks).cast("int")
-    blocks = dealt(texts.withColumn("block", block), "block")
-    anchors = blocks.applyInArrow(lambda rows: block_of(rows).anchors(one_in), _ANCHORS)
-    shared = dealt(anchors, "shard").applyInArrow(
+    def blocks_of(rows: DataFrame, numbers: range, kind: type[_Block]) -> _Blocks:
+        return _Blocks(rows, numbers, n_shards, lambda some: kind(some, units, window, n_shards))
+
+    if n_shards == n_whole:
+        sets = [blocks_of(texts, range(n_whole), _Block)]
+    else:
+        piece_bytes = block_bytes // _PIECES_PER_BLOCK + 1
+        pieces = cut_into_pieces(texts.where(is_long), units.cutter, window, piece_bytes)
+        sets = [
+            blocks_of(texts.where(~is_long), range(n_whole), _Block),
+            blocks_of(pieces, range(n_whole, n_shards), _BlockOfPieces),
+        ]
+
+    anchors = reduce(DataFrame.union, [blocks.anchors(one_in) for blocks in sets])
+    shared = _dealt(anchors, "shard", n_shards).applyInArrow(
         lambda sent: _shared_anchors(sent, crowd_size // one_in), _SHARED
     )
-    passages = blocks.cogroup(dealt(shared, "block")).applyInArrow(
-        lambda rows, known: block_of(rows).passages(known), _PASSAGES
+    known = _dealt(shared, "block", n_shards)
+    passages = reduce(DataFrame.union, [blocks.passages(known) for blocks in sets])
+    answers = _dealt(passages, "shard", n_shards).applyInArrow(
+        lambda sent: _answers(sent, units, window), _ANSWERS
     )
-    shards = dealt(passages, "shard")
-    answers = shards.applyInArrow(lambda sent: _answers(sent, units, window), _ANSWERS)
-    replies = dealt(shared.unionByName(answers, allowMissingColumns=True), "block")
+    replies = _dealt(shared.unionByName(answers, allowMissingColumns=True), "block", n_shards)
+
     schema = f"doc_id long, spans {SPANS}, {units.schema}"
-    return blocks.cogroup(replies).applyInArrow(finish, schema)
+    result = sets[0].results(replies, schema)
+    for blocks in sets[1:]:
+        owned = blocks.results(replies, f"{schema}, digest binary, origin long")
+        result = result.union(stitch(owned, *result.columns[2:]))
+    return result

@@ -22,8 +22,9 @@ from termloom.llm.arrays import (
     unpack,
 )
 from termloom.llm.fm_index import FMIndex
+from termloom.llm.long_texts import Cutter
 from termloom.llm.passages import BLOCK_BYTES, Copies, Units, remove_repeats, without
-from termloom.llm.texts import Words, text_or_empty
+from termloom.llm.texts import Words, skip_words, text_or_empty, word_stretches
 
 _STREAMED_WORDS = 1 << 19
 
@@ -41,6 +42,7 @@ def _start_times(copies: Copies, lengths: np.ndarray) -> np.ndarray:
 class _WordUnits(Units):
     repeats_within_documents = True
     schema = "n_words long, text string"
+    cutter = Cutter(word_stretches, skip_words)
 
     def __init__(self, texts: pa.Array):
         self._texts, self._words = texts, Words(texts)
@@ -105,8 +107,9 @@ def remove_repeated_words(
     its own layout. ``block_bytes`` sizes the tasks and does not affect the result.
 
     A null text is empty. A null id comes after all others. Rows with the same id are ordered by
-    word number alone, so a repeated row gets the same result each time. Other columns are not
-    returned, and an empty table gives an empty one.
+    word number alone, so a repeated row gets the same result each time. A very long text is judged
+    whole, in overlapping pieces on many tasks that never cut a word; only its input and its result
+    must each fit one row. Other columns are not returned, and an empty table gives an empty one.
     """
     text = text_or_empty("text").cast("binary")
     return remove_repeats(docs, text, _WordUnits, min_words, block_bytes)

@@ -6,12 +6,15 @@ stand side by side, so one pass over it, bucket by bucket, finds the first docum
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.llm.arrays import cut, ranges, unpack
+from termloom.llm.long_texts import Cutter
 from termloom.llm.passages import BLOCK_BYTES, Copies, Units, remove_repeats, without
 from termloom.llm.suffix_array import SuffixOrder
 
@@ -33,9 +36,16 @@ def number_strings(
     return numbers
 
 
+def _stretches(text: memoryview, size: int) -> Iterator[tuple[int, int, int]]:
+    for start in range(0, len(text), size):
+        end = min(start + size, len(text))
+        yield start, end, end - start
+
+
 class _Bytes(Units):
     repeats_within_documents = False
     schema = "n_bytes long, kept binary"
+    cutter = Cutter(_stretches, lambda text, start, n_bytes: min(start + n_bytes, len(text)))
 
     def __init__(self, texts: pa.Array):
         self._data, self.bounds = unpack(texts)
@@ -75,7 +85,9 @@ def remove_repeated_bytes(
     cross documents. ``block_bytes`` sizes the tasks and does not affect the result.
 
     A null text is empty. A null id comes after all others. Rows with the same id remove nothing
-    from each other. Other columns are not returned, and an empty table gives an empty one.
+    from each other. A very long text is judged whole, in overlapping pieces on many tasks; only its
+    input and its result must each fit one row. Other columns are not returned, and an empty table
+    gives an empty one.
     """
     if min_bytes < 4:
         raise ValueError("min_bytes must be at least 4")

@@ -6,6 +6,7 @@ return.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,6 +25,8 @@ WORD_BYTES = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
 # of the longest text.
 BATCH_BYTES = 1 << 20
 
+_BETWEEN_WORDS = re.compile(rb"\S\s++(?=\S)")
+
 
 def text_or_empty(text: Column | str) -> Column:
     """``text`` as valid UTF-8, with null as the empty text."""
@@ -71,6 +74,31 @@ def with_computed(
     return rows.withColumns({name: result[name] for name in fields.names})
 
 
+def word_stretches(text: memoryview, size: int) -> Iterator[tuple[int, int, int]]:
+    """Split ``text`` where a word starts, about every ``size`` bytes: ``start, end, n_words``."""
+    start = 0
+    while start < len(text):
+        gap = _BETWEEN_WORDS.search(text, start + size)
+        end = gap.end() if gap else len(text)
+        yield start, end, (b" " + text[start:end]).translate(WORD_BYTES).count(b"\0\1")
+        start = end
+
+
+def skip_words(text: memoryview, start: int, n_words: int) -> int:
+    """The start of the word ``n_words`` after the one at ``start``, or the text's end."""
+    return re.compile(rb"(?:\S++\s*+){0,%d}" % n_words).match(text, start).end()
+
+
+def in_pieces(texts: pa.Array, overlap: int = 0) -> Iterator[pa.Array]:
+    """A batch as it is; or its only text in pieces, each running on for ``overlap`` words."""
+    text = memoryview(unpack(texts)[0])
+    if len(texts) > 1 or len(text) <= BATCH_BYTES:
+        yield texts
+        return
+    for start, end, _ in word_stretches(text, BATCH_BYTES):
+        yield pa.array([bytes(text[start : skip_words(text, end, overlap)])], texts.type)
+
+
 class Words:
     """The words of a batch of texts, numbered through the batch.
 
