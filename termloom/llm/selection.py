@@ -15,6 +15,8 @@ def row_key(*content: str) -> Column:
 
 def take_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """For each ``key, copies`` row of ``wanted``, that many copies of a document with the key."""
+    # Stored fields are all nullable. Were the key cast only for the join, it would shuffle again.
+    key = key.cast(wanted.schema["key"].dataType).alias("key")
     rows = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
     copies = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
     return rows.join(wanted, "key").select("row", copies).select("row.*")

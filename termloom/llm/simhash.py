@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from termloom.llm.arrays import bounded_slices, offsets_of, owners, ranges, run_starts
 from termloom.llm.selection import row_key, take_rows
-from termloom.llm.texts import Words, text_or_empty, with_computed
+from termloom.llm.texts import Words, in_pieces, text_or_empty, with_computed
 from termloom.llm.tiles import Forest, in_tiles
 from termloom.operators.graphs import connected_components
 from termloom.operators.skew import salted_join
@@ -37,10 +37,11 @@ _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 _VOTING_TEXTS = 4096
 
 
-def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
+def _leads(texts: pa.Array, shingle_words: int, are_beginnings: bool) -> np.ndarray:
+    """Per text and bit, the shingles that set it less those that do not."""
     words = Words(pc.ascii_lower(texts))
     n_words = np.diff(words.bounds)
-    n_shingles = np.maximum(n_words - shingle_words + 1, n_words > 0)
+    n_shingles = np.maximum(n_words - shingle_words + 1, (n_words > 0) & are_beginnings)
     rows, firsts = owners(offsets_of(n_shingles)), ranges(words.bounds[:-1], n_shingles)
     data, offsets = words.spaced()
     starts = offsets[firsts].tolist()
@@ -52,7 +53,13 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
         np.bincount(rows * 256 + byte, minlength=len(texts) * 256).reshape(-1, 256) @ _BITS_OF_BYTE
         for byte in hashes.view(np.uint8).reshape(-1, 8).T
     ]
-    return np.packbits(2 * np.hstack(votes) > n_shingles[:, None], bitorder="little").view("<i8")
+    return 2 * np.hstack(votes) - n_shingles[:, None]
+
+
+def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
+    pieces = enumerate(in_pieces(texts, overlap=shingle_words - 1))
+    leads = sum(_leads(piece, shingle_words, number == 0) for number, piece in pieces)
+    return np.packbits(leads > 0, bitorder="little").view("<i8")
 
 
 def with_fingerprint(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
@@ -60,6 +67,7 @@ def with_fingerprint(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
     A shingle is ``shingle_words`` neighbouring words, or all words of a shorter text, with A to Z
     lower-cased and joined by one space. Its hash is XXH64. A text without words, or null, gives 0.
+    A very long text is hashed whole, a piece of bounded size at a time.
     """
     if shingle_words < 1:
         raise ValueError("shingle_words must be positive")
@@ -159,8 +167,9 @@ def near_duplicate_groups(
 
     Fingerprints link at ``max_distance`` or fewer differing bits, and a component is named by the
     least id in it. Null and wordless texts have fingerprint 0 and link like any other. A null id
-    names a component only if it has no other id. Repeated rows repeat in the result, other columns
-    are not returned, and an empty table gives an empty one.
+    names a component only if it has no other id. A very long text is hashed whole, piece by piece.
+    Repeated rows repeat in the result, other columns are not returned, and an empty table gives an
+    empty one.
     """
     rows = with_fingerprint(docs.select("doc_id", "text"), shingle_words).drop("text")
     return link_fingerprints(materialize(rows), max_distance).drop("root")
@@ -171,7 +180,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each of the ``near_duplicate_groups``: one with its least id.
 
-    All columns pass through unchanged.
+    All columns pass through unchanged. Odd rows and long texts are treated as described there.
     """
     key = row_key("text")
     rows = with_fingerprint(docs.select(key, "doc_id", "text"), shingle_words).drop("text")

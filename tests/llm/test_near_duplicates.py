@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from termloom.llm import queries
+from termloom.llm import queries, simhash, texts
 from termloom.llm.cells import CellSettings, assign_cells
-from termloom.llm.embedding_dedup import near_duplicate_vectors
+from termloom.llm.embedding_dedup import Audit, group_vectors, near_duplicate_vectors
 from termloom.llm.simhash import drop_near_duplicates, link_fingerprints, near_duplicate_groups
 from termloom.llm.tiles import in_tiles
 from tests.llm.corpora import components, odd_texts, prose, words_of
-from tests.support import assert_same_rows, frame_of, rows_of
+from tests.support import assert_same_rows, final_plan, frame_of, rows_of
 
 
 def fingerprint(text):
@@ -46,6 +49,13 @@ def test_texts_match_brute_force(docs_of, as_if_huge, rows):
     )
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.text("aB \né", max_size=60), st.integers(1, 12))
+def test_a_long_text_is_hashed_in_pieces(text, piece_bytes):
+    with mock.patch.object(texts, "BATCH_BYTES", piece_bytes):
+        assert simhash._fingerprints(pa.array([text]), 3).item() == signed(fingerprint(text))
+
+
 def test_simhash_query_on_the_sample(spark, sample_dir, sample_texts):
     expected = expected_groups([(doc_id, fingerprint(text)) for doc_id, text in sample_texts])
     assert_same_rows(
@@ -78,6 +88,11 @@ def test_one_row_of_each_group_stays(docs_of):
     assert_same_rows(kept.select("doc_id", "text"), [rows[1], (None, other), (8, "")])
 
 
+def test_dropping_rows_shuffles_the_texts_once(docs_of, as_if_huge):
+    plan = final_plan(drop_near_duplicates(docs_of([(i, prose(i, 9)) for i in range(9)])))
+    assert plan.count("Exchange hashpartitioning(key") == 2 and "partitioning(cast" not in plan
+
+
 def vectors_of(spark, ids, vectors):
     columns = [pa.array(ids, pa.int64()), pa.array(vectors, pa.list_(pa.float64()))]
     frame = spark.createDataFrame(pa.table(columns, ["vec_id", "embedding"]))
@@ -161,12 +176,36 @@ def test_a_deep_tree_loses_no_link(spark, dimensions):
     result = near_duplicate_vectors(
         vectors_of(spark, range(3000), points.tolist()),
         settings=CellSettings(cell_rows=2, branching=12),
+        exact=dimensions > CellSettings.overlap**2,
     )
     _, n_links, labels, _ = np.array(sorted(rows_of(result))).T
     true_links, true_labels = all_pairs(points)
     assert np.count_nonzero(n_links != true_links) == 0 and (labels == true_labels).all()
 
 
+def test_the_overlap_widens_until_the_audit_is_passed_despite_a_crowd(spark):
+    crowd = np.ones(64) + 0.05 * np.random.default_rng(5).normal(size=(1500, 64))
+    points = np.vstack([barely_linked_pairs(1500, 64), crowd])
+    found = group_vectors(
+        vectors_of(spark, range(4500), points.tolist()),
+        settings=CellSettings(cell_rows=50, overlap=0.8),
+        audit=Audit(min_recall=0.97, id_step=4),
+    )
+    n_links, true = np.array(sorted(rows_of(found.groups)))[:, 1], all_pairs(points)[0]
+    assert found.overlap > 0.8 and (n_links <= true).all()
+    assert n_links[:3000:4].mean() == pytest.approx(found.recall, abs=0.001)
+    assert found.recall >= 0.97 and n_links[:3000].mean() >= 0.95
+
+
+def test_evenly_spread_vectors_are_compared_within_many_cells(spark):
+    found = group_vectors(vectors_of(spark, range(50_000), list(barely_linked_pairs(25_000, 64))))
+    cells = found.cells.select(F.explode("cells").alias("cell")).groupBy("cell").count()
+    sizes = cells.toArrow()["count"].to_numpy()
+    assert len(sizes) > 150 and sizes.sum() < 4 * 50_000 and sizes @ sizes < 0.08 * 50_000**2
+    partnered = found.groups.where("n_links = 1 AND component_id = vec_id % 25000")
+    assert partnered.count() >= 0.99 * 50_000 and found.recall >= 0.99
+
+
 def test_distant_clusters_get_cells_of_their_own(spark):
     rng = np.random.default_rng(4)
     points = np.repeat(rng.normal(size=(20, 64)), 50, axis=0) + 0.3 * rng.normal(size=(1000, 64))
