@@ -74,8 +74,12 @@ def _is_social_security_number(span: str) -> bool:
     return 0 < area < 900 and area != 666 and group > 0 and serial > 0
 
 
+def _is_varied(span: str) -> bool:
+    return len(set(span)) >= 10
+
+
 def _looks_random(span: str) -> bool:
-    return len(set(span)) >= 10 and 2 <= len(_digits(span)) < len(span)
+    return _is_varied(span) and 2 <= len(_digits(span)) < len(span)
 
 
 class Recognizer(NamedTuple):
@@ -98,6 +102,8 @@ def _recognizer(
 _CARD_WORDS = "amex card carte credit debit karte mastercard payment tarjeta visa"
 _HOST_WORDS = "address client host ip ipv login server"
 _PHONE_WORDS = "call cell fax mobile phone tel telefon telephone teléfono téléphone"
+# What a setting that holds a secret is called, up to the sign that assigns it.
+_SECRET_NAME = r"""(?i:credential|key|passwd|password|secret|token)s?["']? {0,3}[:=]"""
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 RECOGNIZERS = (
@@ -149,6 +155,14 @@ RECOGNIZERS = (
         0.4,
         "security social ssn taxpayer",
     ),
+    # Under such a name, a value needs no digit and may hold the signs of Base64.
+    _recognizer(
+        "secret",
+        rf"""[:=](?<={_SECRET_NAME}) {{0,3}}["']?\K[A-Za-z0-9/+=_-]{{20,}}+""",
+        _is_varied,
+        0.65,
+        "",
+    ),
     _recognizer(
         "secret",
         r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{24,}+",
@@ -158,8 +172,8 @@ RECOGNIZERS = (
     ),
 )
 
-# Every kind holds one of these characters, so most texts need no closer look.
-_TELLTALE = "[0-9@]"
+# Every kind comes with one of these, so most texts need no closer look.
+_TELLTALE = f"[0-9@]|{_SECRET_NAME}"
 _LETTERS = regex.compile(r"\p{L}+")
 _SPANS = "array<struct<kind: string, start: long, end: long, score: double>>"
 
@@ -223,8 +237,10 @@ def _on_suspects(texts: pa.Array, function: Callable[[str], object], otherwise:
 def find_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     """Add ``spans``: the ``kind, start, end, score`` of the personal data in ``text``.
 
-    Offsets count code points from 0, end exclusive. Null and empty texts have no spans. Each row
-    is treated on its own, whatever its other columns hold; one named ``spans`` is replaced.
+    Offsets count code points from 0, end exclusive. Null and empty texts have no spans. A very
+    long text is scanned to its end, in linear time and a few times its size. Each row is treated on
+    its own, whatever its other columns hold; one named ``spans`` is replaced. An empty table gives
+    an empty one.
     """
 
     def compute(batches):
@@ -238,7 +254,7 @@ def redact_personal_data(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     """Replace each span of ``find_personal_data`` in ``text`` by its kind, as in ``[EMAIL]``.
 
     Overlapping spans become one mark. Texts without a span, null included, stay as they are, and
-    so do all other columns and the number of rows.
+    so do all other columns and the number of rows, even if that is 0. Long texts are read whole.
     """
 
     def compute(batches):
