@@ -13,7 +13,7 @@ from termloom.llm.mixing import cyclic_weights, plan_mix
 from termloom.llm.personal_data import BASE_KINDS, find_personal_data
 from termloom.llm.piece_model import PieceModel
 from termloom.llm.pieces import encode_texts, read_model
-from termloom.llm.quality import assess_quality
+from termloom.llm.quality import assess_quality, fit_quality_rules
 from termloom.llm.sharding import shard_rows
 from termloom.llm.simhash import near_duplicate_groups
 from termloom.llm.substring_dedup import remove_repeated_words
@@ -134,8 +134,13 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure every document's words and compression, and say whether to keep it."""
-    return assess_quality(spread(_texts(spark, data_dir), "doc_id")).drop("text")
+    """Measure every document's words and compression, and say whether to keep it.
+
+    The bands are fitted on the good documents among two thirds of the ``labels`` table.
+    """
+    docs = spread(_texts(spark, data_dir), "doc_id")
+    labels = read_table(spark, data_dir, "labels").where(~_held_out())
+    return assess_quality(docs, fit_quality_rules(docs, labels)).drop("text")
 
 
 def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,24 +4,31 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import random
 import re
 from collections import Counter
+from unittest import mock
 
+import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from termloom.llm import queries
+from termloom.llm import quality, queries
+from termloom.llm import texts as batching
+from termloom.llm.bands import fit_bands, limits_at
 from termloom.llm.personal_data import (
     BASE_KINDS,
     find_personal_data,
     redact_personal_data,
     spans_in,
 )
-from termloom.llm.quality import assess_quality, drop_low_quality
+from termloom.llm.quality import QualityRules, assess_quality, drop_low_quality, fit_quality_rules
 from tests.llm.corpora import odd_texts, prose, words_of
-from tests.support import assert_same_rows, final_plan, rows_of
+from tests.support import assert_same_rows, final_plan, frame_of, rows_of
 
 
 def passes_luhn(digits):
@@ -80,6 +87,8 @@ def test_base_spans_are_those_of_the_plain_patterns(text):
         ("SSN: 123-45-6789, not 000-45-6789", [("ssn", 0.75)]),
         ('token = "0123456789abcdef0123456789abcdef"', [("secret", 0.65)]),
         ("commit 0123456789abcdef0123456789abcdef", []),
+        ("the key is in /home/someone/projects/library/settings", []),
+        ("password: xxxxxxxxxxxxxxxxxxxxxxxx", []),
     ],
 )
 def test_checksums_and_context_decide(text, expected):
@@ -102,7 +111,34 @@ def test_neighbouring_words_do_not_hide_a_checksummed_number(before, number, aft
     assert [text[span.start : span.end] for span in spans_in(text)] == [number]
 
 
-@pytest.mark.parametrize("unit", ["a", "7", "1.", "1 ", "a@", "a.", "+1", "f:", "1234 "])
+PLANTED = [
+    ("store_secret_access_key = ", "secret", "madeUp/Qz7vKx+pLm2/RtY8wNcB4hJdFs6GeUa1o"),
+    ("secret key: ", "secret", "qHvTzKmWpXbRnLcYdJsFgAeU"),
+    ('{"accessToken":"', "secret", "bWFkZSB1cCBmb3IgdGhlIHRlc3Q="),
+    ("bearer ", "secret", "0123456789abcdef0123456789abcdef"),
+    ("é🙂 ", "iban", "GB82WEST12345698765432"),
+    ("from ", "ipv6", "2001:db8::8a2e:370:7334"),
+    ("call ", "local_phone", "555-010-4477"),
+    ("SSN ", "ssn", "123-45-6789"),
+    ("to ", "email", "ann@example.org"),
+]
+
+
+def test_planted_spans_are_reported_where_they_were_put(spark, tables_of):
+    rng, rows, expected = random.Random(0), [], []
+    for doc_id, chosen in enumerate([*zip(PLANTED), *(rng.sample(PLANTED, 5) for _ in range(20))]):
+        text, spans = prose(doc_id, 20), []
+        for before, kind, value in chosen:
+            text += f" {before}"
+            spans.append(f"{kind}:{len(text)}:{len(text) + len(value)}")
+            text += f"{value}; {prose(rng.random(), 20)}"
+        rows.append((doc_id, text))
+        expected.append((doc_id, ",".join(spans)))
+    found = queries.personal_data_spans(spark, tables_of(rows))
+    assert_same_rows(found.select("doc_id", "spans"), expected)
+
+
+@pytest.mark.parametrize("unit", ["key=", "a", "7", "1.", "1 ", "a@", "a.", "+1", "f:", "1234 "])
 def test_long_runs_are_scanned_to_the_end(unit):
     assert spans_in(unit * 100_000 + "; ann@example.org")[-1].kind == "email"
 
@@ -173,11 +209,74 @@ def test_compression_bands(docs_of):
     assert_same_rows(drop_low_quality(docs).select("doc_id", "kept"), [(0, "extra"), (6, "extra")])
 
 
-def test_the_bands_keep_good_documents_without_a_shuffle(spark, larger_dir):
+@settings(deadline=None, max_examples=300)
+@given(st.text("ab \né#", max_size=80), st.integers(1, 12))
+def test_a_long_text_is_counted_in_pieces(text, piece_bytes):
+    with mock.patch.object(batching, "BATCH_BYTES", piece_bytes):
+        counts = quality._counts(pa.array([text]))
+    assert tuple(column.item() for column in counts.values()) == word_counts(text)[:5]
+
+
+def test_ratios_and_verdicts_match_brute_force(docs_of, sample_texts):
+    def ratio(data):
+        return len(zstandard.compress(data, 3)) / len(data) if data else 1.0
+
+    rows, expected = [*sample_texts, *odd_texts()], []
+    for doc_id, text in rows:
+        data = (text or "").encode()
+        ends = range(1024, len(data) + 1024, 1024) if len(data) >= 1024 else []
+        chunks = [ratio(data[:end][-1024:]) for end in ends]
+        n_low, n_high = sum(each < 0.5 for each in chunks), sum(each > 0.56 for each in chunks)
+        low = 0.6 - 0.04 * min(6, max(0, math.log2(len(data) or 1) - 8))
+        fits = low <= ratio(data) <= low + 0.06 and n_low + n_high <= 0.3 * len(chunks)
+        kept = fits and not word_counts(text)[5]
+        expected.append((doc_id, ratio(data), len(chunks), n_low, n_high, kept))
+    assert 30 < sum(row[-1] for row in expected) < 150
+    rules = QualityRules(bands=((256, 0.6, 0.66), (16384, 0.36, 0.42)), chunk_band=(0.5, 0.56))
+    names = "doc_id compression_ratio n_chunks n_repetitive_chunks n_incompressible_chunks kept"
+    assert_same_rows(assess_quality(docs_of(rows), rules).select(names.split()), expected)
+
+
+def test_fitted_bands_are_the_quantiles_at_each_length():
+    rng = np.random.default_rng(0)
+    octaves = rng.uniform(8, 14, 60_000).round(1)
+    ratios = 1 - octaves / 25 + rng.normal(size=len(octaves)) * (16 - octaves) / 400
+    bands, at = fit_bands(octaves, ratios, np.ones(len(ratios)), (0.0228, 0.8413)), np.arange(9, 14)
+    for found, deviations in zip(limits_at(bands, 2**at), (-2, 1)):
+        assert found == pytest.approx(1 - at / 25 + deviations * (16 - at) / 400, abs=0.002)
+    (short, longest, beyond), highs = limits_at(bands, np.array([2**6, 2**14, 2**17]))
+    assert beyond < longest - 3 / 25 + 0.04 and highs[0] > 1 - 6 / 25 > short
+
+
+def test_copies_and_doubtful_labels_do_not_shape_the_bands(spark, docs_of):
+    rows = [(i, prose(i, 60 + 3 * i)) for i in range(150)]
+    labels = [(i, 1) for i, _ in rows]
+
+    def fitted(more_rows=(), more_labels=(), **options):
+        given = frame_of(spark, "doc_id bigint, quality int", [*labels, *more_labels])
+        return fit_quality_rules(docs_of([*rows, *more_rows]), given, **options)
+
+    noise = " ".join(hashlib.md5(b"%d" % i).hexdigest() for i in range(99))
+    copies = [(i, rows[70][1]) for i in range(200, 500)]
+    odd_rows = [*copies, (None, noise), (500, noise), (501, noise), (502, None), (503, "la " * 400)]
+    odd_labels = [(i, 1) for i in [*range(200, 501), None, 502, 503, 999]] + [(500, 0), (501, None)]
+    assert fitted(odd_rows, odd_labels) == fitted() != QualityRules()
+    assert fitted(max_labels=0) == fitted(max_labels=99) == QualityRules()
+
+
+def test_fitted_bands_reject_unseen_junk_and_keep_good_documents(spark, largest_dir):
+    labels = queries.read_table(spark, largest_dir, "labels").where("crc32(string(doc_id)) % 3 = 1")
+    verdicts = queries.quality_verdicts(spark, largest_dir).where("NOT base_failed")
+    rejected = verdicts.join(labels, "doc_id").selectExpr("quality", "int(NOT kept) AS rejected")
+    shares = dict(rows_of(rejected.groupBy("quality").avg("rejected")))
+    assert shares[0] >= 0.7 and shares[1] <= 0.02
+
+
+def test_the_default_bands_keep_good_documents_without_a_shuffle(spark, larger_dir):
     good = queries.read_table(spark, larger_dir, "labels").where("quality = 1")
-    verdicts = queries.quality_verdicts(spark, larger_dir)
+    verdicts = assess_quality(queries.read_table(spark, larger_dir, "documents"))
     assert verdicts.join(good, "doc_id").where("NOT kept AND NOT base_failed").isEmpty()
-    plan = final_plan(assess_quality(queries.read_table(spark, larger_dir, "documents")))
+    plan = final_plan(verdicts)
     assert "Exchange" not in plan and plan.count("evaluate(") == 1
 
 
