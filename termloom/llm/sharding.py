@@ -1,12 +1,13 @@
 """Split linked documents into even shards by balanced label propagation.
 
-The method follows Ugander and Backstrom (2013). Linked documents start in random shards. In each
-iteration a document asks for the shard that holds most of its neighbours, and quotas admit the
-requests with the greatest gain: two shards may swap equal numbers, and a shard's free room is
-shared among the requests beyond that. Documents without links cut nothing wherever they lie, so
-they fill the room that is left at the end.
-
-Everything is DataFrame operations. Only one count per shard reaches the application.
+The method follows Ugander and Backstrom (2013), on two levels. ``linked_groups`` propagates labels
+among groups that move as weighted nodes, and gives each a shard to start in. Then single documents
+refine that. In each iteration a document asks for the shard that holds most of its neighbours, and
+quotas admit the requests with the greatest gain: two shards may swap equal numbers, and a shard's
+free room is shared among the requests beyond that. Documents without links cut nothing wherever
+they lie, so they fill the room that is left at the end.
+
+Everything is DataFrame operations. Only counts per shard and per weight reach the application.
 """
 
 from __future__ import annotations
@@ -16,24 +17,19 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termloom.learning.convergence import warn_unsettled
+from termloom.llm.linked_groups import chance, deal, gather, useful_tasks
 from termloom.operators.graphs import both_ways
 from termloom.operators.ordering import number_rows, with_total_before
 from termloom.operators.skew import salted_join
 from termloom.workspace import materialize, scratch_scope, supersede
 
-_TASK_ROWS = 1_000_000
-
-
-def _useful_tasks(stored: DataFrame) -> int:
-    """Links are often far fewer than documents, and should not be stored as many tiny files."""
-    return max(stored.sparkSession.sparkContext.defaultParallelism, stored.count() // _TASK_ROWS)
-
 
 def links_between_equals(rows: DataFrame, column: str) -> DataFrame:
     """Link each stored row to the least ``doc_id`` with the same ``column``, in a star."""
     rows = rows.select("doc_id", column)
     groups = rows.groupBy(column).agg(F.min("doc_id").alias("other"), F.count("*").alias("n"))
-    groups = materialize(groups.where("n > 1").coalesce(_useful_tasks(rows)))
+    groups = materialize(groups.where("n > 1").coalesce(useful_tasks(rows)))
     members = salted_join(rows, groups, [column], salt_by="doc_id", size="n")
     return members.select("doc_id", "other")
 
@@ -48,8 +44,7 @@ def _standing(iteration: int) -> Column:
 
     Documents with many links and with few take turns to lead; chance decides among equals.
     """
-    chance = F.pmod(F.xxhash64("doc_id", F.lit(iteration // 2)), 1 << 20) / (1 << 20)
-    return (F.col("degree") + chance) * (-1) ** iteration
+    return (F.col("degree") + chance("doc_id", iteration // 2)) * (-1) ** iteration
 
 
 def _discontented(edges: DataFrame, placed: DataFrame, iteration: int) -> DataFrame:
@@ -103,7 +98,7 @@ def _admitted(requests: DataFrame, quotas: DataFrame) -> DataFrame:
 def _propagate(
     edges: DataFrame, placed: DataFrame, capacities: list[int], iterations: int
 ) -> DataFrame:
-    n_idle, n_tasks = 0, _useful_tasks(edges)
+    n_idle, n_tasks = 0, useful_tasks(edges)
     for iteration in range(iterations):
         with scratch_scope():
             discontented = materialize(_discontented(edges, placed, iteration).coalesce(n_tasks))
@@ -118,6 +113,8 @@ def _propagate(
                 moved = placed.join(_admitted(requests, quotas), "doc_id", "left")
                 moved = moved.withColumn("shard", F.coalesce("target", "shard")).drop("target")
                 placed = supersede(placed, moved.coalesce(n_tasks))
+    else:
+        warn_unsettled("the propagation of shards", iterations)
     return placed
 
 
@@ -128,7 +125,8 @@ def assign_shards(
 
     ``links`` has two columns of ids. The shards' row counts are at most one apart, so a group too
     large for one shard is split. Slots number a shard's documents by id, from 0 without gaps.
-    Propagation stops when nothing can move, or after ``iterations``. Reruns agree.
+    Each level stops when nothing can move, or after ``iterations``; if documents were still moving
+    then, a ``NotConvergedWarning`` says so. ``count_cut_links`` judges the result. Reruns agree.
 
     Only ``doc_id`` is read from ``docs``. Rows with the same id are one document, and so are those
     with a null id. A link counts once, in whichever direction and however often it is given; one to
@@ -145,8 +143,9 @@ def assign_shards(
     n_docs = nodes.count()
     capacities = [len(range(shard, n_docs, n_shards)) for shard in range(n_shards)]
 
-    dealt = (F.col("number") % n_shards).cast("int").alias("shard")
-    placed = nodes.where("degree IS NOT NULL").select("doc_id", "degree", dealt)
+    linked = nodes.where("degree IS NOT NULL").select("doc_id", "degree")
+    dealt = deal(gather(linked, edges, min(capacities), iterations), capacities)
+    placed = materialize(dealt.coalesce(useful_tasks(edges)))
     placed = _propagate(edges, placed, capacities, iterations)
 
     ends = F.lit(list(accumulate(_room(placed, capacities))))
@@ -156,6 +155,16 @@ def assign_shards(
     return with_total_before(everything, ["shard"], ["doc_id"], F.lit(1), "slot")
 
 
+def count_cut_links(shards: DataFrame, links: DataFrame) -> tuple[int, int]:
+    """The distinct ``links`` that cross ``shards``, and all those between known documents."""
+    links = links.toDF("one", "other").where("one != other")
+    links = links.selectExpr("least(one, other) one", "greatest(one, other) other").distinct()
+    for end, far_end in (("one", "other"), ("other", "one")):
+        of_end = shards.select("doc_id", "shard").toDF(end, f"{end}_shard")
+        links = salted_join(links, of_end, [end], salt_by=far_end)
+    return tuple(links.selectExpr("count_if(one_shard != other_shard)", "count(*)").first())
+
+
 def shard_rows(rows: DataFrame, together: str, n_shards: int) -> DataFrame:
     """Add ``shard`` and ``slot`` to every row, linking those with equal values of ``together``.
 

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from termloom.llm import mixing, queries
-from termloom.llm.mixing import LANDING_ROWS, cyclic_weights, fly, mix_sources, plan_mix
-from termloom.llm.sharding import assign_shards, shard_rows
+from termloom.llm.linked_groups import weighted_quotas
+from termloom.llm.mixing import LANDING_ROWS, cyclic_weights, fly, land, mix_sources, plan_mix
+from termloom.llm.sharding import assign_shards, count_cut_links, shard_rows
 from tests.llm.corpora import odd_texts, prose, words_of
-from tests.support import frame_of, rows_of
+from tests.support import final_plan, frame_of, rows_of
 
 SOURCED = "doc_id bigint, text string, source string"
 LINKS = "a bigint, b bigint"
@@ -57,6 +61,21 @@ def test_the_flight_keeps_totals_and_expectations():
     assert flights.mean(axis=0) == pytest.approx(chances, abs=0.05)
 
 
+@pytest.mark.parametrize("seed", range(8))
+def test_the_landing_is_the_best_of_all_roundings(seed):
+    rng = np.random.default_rng(seed)
+    chances, sizes = np.append(rng.random(seed), [0, 1]), rng.integers(0, 99, seed + 2)
+    allowed = [
+        (*choice, 0, 1)
+        for choice in itertools.product([0, 1], repeat=seed)
+        if abs(sum(choice) + 1 - chances.sum()) <= 1
+    ]
+    landed = land(chances, sizes)
+    assert tuple(landed) in allowed
+    best = min(abs((choice - chances) @ sizes) for choice in allowed)
+    assert abs((landed - chances) @ sizes) == pytest.approx(best)
+
+
 def test_a_hot_source_flies_in_blocks_and_reruns_agree(docs_of, as_if_huge):
     rng, sources = random.Random(0), ["hot"] * 5 + ["Z", "a", "é", "￿", "🙂", None]
     rows = [(i, "w " * rng.choice([0, 5, 5, 40, 300]), rng.choice(sources)) for i in range(900)]
@@ -120,6 +139,47 @@ def test_propagation_finds_communities_in_full_shards(spark, docs_of):
     assert sum(shards[a] != shards[b] for a, b in links) < 0.15 * len(links)
 
 
+@given(st.lists(st.integers(1, 9), max_size=30), st.integers(1, 5), st.integers(0, 9))
+def test_quotas_are_those_of_dealing_group_by_group(weights, n_shards, spare):
+    capacities = [len(range(shard, sum(weights) + spare, n_shards)) for shard in range(n_shards)]
+    rooms, whole = list(capacities), Counter()
+    for weight in sorted(weights, reverse=True):
+        if rooms[shard := rooms.index(max(rooms))] >= weight:
+            rooms[shard] -= weight
+            whole[weight, shard] += weight
+    dealt = Counter()
+    for weight, runs in weighted_quotas(Counter(weights), capacities).items():
+        assert sum(n_docs for _, n_docs in runs) == weight * weights.count(weight)
+        for shard, n_docs in runs:
+            dealt[weight, shard] += n_docs
+            capacities[shard] -= n_docs
+    assert whole <= dealt and min(capacities) >= 0
+
+
+@pytest.mark.parametrize(
+    ("sizes", "share_split"), [([20] * 240, 0), ([2] * 2400, 0), ([7, 13, 31] * 94, 0.05)]
+)
+def test_groups_stay_whole_when_every_row_is_linked(docs_of, sizes, share_split):
+    texts = [str(group) for group, size in enumerate(sizes) for _ in range(size)]
+    random.Random(0).shuffle(texts)
+    sharded = shard_rows(docs_of(list(enumerate(texts))), "text", 24)
+    placed = rows_of(sharded.select("doc_id", "shard", "slot"))
+    shards = check_shards(placed, range(len(texts)), 24)
+    homes = Counter(text for text, _ in {(text, shards[i]) for i, text in enumerate(texts)})
+    assert sum(n > 1 for n in homes.values()) <= share_split * len(sizes)
+
+
+def test_a_small_graph_gets_its_best_cut_without_a_python_worker(spark, docs_of):
+    cliques = [(a, b) for a, b in itertools.combinations(range(16), 2) if a % 4 == b % 4]
+    links = [*cliques, (0, 1), (4, 5), (2, 3), (6, 7), (9, 10)]
+    halves = map(set, itertools.combinations(range(16), 8))
+    best = min(sum((a in half) != (b in half) for a, b in links) for half in halves)
+    linked = frame_of(spark, LINKS, [*links, (1, 0), (0, 99)])
+    shards = assign_shards(docs_of([(i, None) for i in range(16)]), linked, 2)
+    assert count_cut_links(shards, linked) == (best, len(links))
+    assert "Python" not in (plan := final_plan(shards)) and "Arrow" not in plan
+
+
 @pytest.mark.parametrize("rows", [odd_texts(), []], ids=["odd", "empty"])
 def test_odd_documents_and_links(spark, docs_of, as_if_huge, rows):
     links = frame_of(spark, LINKS, [(1, 2), (2, 1), (1, 2), (3, 3), (4, None), (5, 999)])
