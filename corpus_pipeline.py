@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables, and works on
 all that the stage before it kept. All but the last return the columns that they were given,
-whatever further ones there are. A null text counts as empty, and an empty table stays empty.
+whatever further ones there are. A null text counts as empty, no text is ever cut short, and an
+empty table stays empty.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ from termloom.llm.personal_data import redact_personal_data
 from termloom.llm.pieces import encode_texts
 from termloom.llm.simhash import drop_near_duplicates
 from termloom.llm.toxicity import drop_toxic
-from termloom.workspace import scratch_scope, supersede
+from termloom.sources import filesystem
+from termloom.sources.segments import MARK_SUCCESS
+from termloom.workspace import new_path, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,8 +33,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as ``[EMAIL]``, and count ``n_chars`` anew."""
-    return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by marks such as ``[EMAIL]``, and count any ``n_chars`` anew."""
+    redacted = redact_personal_data(docs)
+    if "n_chars" not in docs.columns:
+        return redacted
+    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,10 +59,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as Parquet and read again."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is stored under ``output`` and read again.
+
+    After a crash, call this again with the same input and ``output``: it goes on after the last
+    stage whose folder has committed. Every attempt writes to a folder of its own. A result that
+    this application wrote is removed once the next one is stored, and the token ids stay.
+    """
+    output, folder, due = output or new_path(spark, "pipeline"), None, STAGES
+    for place, (name, _) in enumerate(STAGES, 1):
+        for marker in filesystem.find(spark, output, f"{name}-*/_SUCCESS"):
+            folder, due = marker.removesuffix("/_SUCCESS"), STAGES[place:]
+
+    def stored() -> DataFrame:
+        if folder is None:
+            return queries.read_table(spark, sf_dir, "documents")
+        return spark.read.parquet(filesystem.literal_pattern(folder))
+
+    for name, stage in due:
+        target = filesystem.own_path(spark, output, name)
         with scratch_scope():
-            docs = supersede(docs, stage(spark, docs, sf_dir))
-    return docs
+            stage(spark, stored(), sf_dir).write.options(**MARK_SUCCESS).parquet(target)
+        filesystem.remove_if_own(spark, folder)
+        folder = target
+    return stored()

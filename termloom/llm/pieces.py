@@ -139,8 +139,9 @@ def encode_texts(
     same text, which fails if the model normalises it or if it holds the space mark U+2581.
     A worker process encodes on the number of ``threads`` that its first such job asks for.
 
-    Null and empty texts have no ids. Each row is treated on its own. Other columns pass through,
-    unless they have one of these names.
+    Null and empty texts have no ids. A very long text is encoded whole, by one task whose memory
+    grows with it. Each row is treated on its own. Other columns pass through, unless they have one
+    of these names, and an empty table gives an empty one.
     """
 
     def compute(batches):
@@ -161,7 +162,8 @@ def decode_ids(rows: DataFrame, model: PieceModel) -> DataFrame:
     """Set ``text`` to what the column ``ids`` spells.
 
     A null list gives the empty text. Control tokens spell nothing, null ids and those outside the
-    vocabulary count as unknown, and bytes that are not valid UTF-8 become U+FFFD.
+    vocabulary count as unknown, and bytes that are not valid UTF-8 become U+FFFD. A list of any
+    length is decoded whole, and an empty table gives an empty one.
     """
 
     def compute(batches):

@@ -300,8 +300,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the chance that ``text`` is toxic, and its significant ``passages``.
 
     A passage has its ``start`` and ``end`` in code points, its ``log_odds`` and its ``p_value``.
-    Only the text decides. Null and empty texts score like any text without a telling token. Other
-    columns pass through, unless they have one of these two names.
+    Only the text decides. Null and empty texts score like any text without a telling token. A very
+    long text is scanned whole, by one task whose memory grows with it. Other columns pass through,
+    unless they have one of these two names, and an empty table gives an empty one.
     """
 
     def compute(batches):

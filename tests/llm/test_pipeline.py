@@ -3,22 +3,28 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from termloom.llm import queries
 from termloom.llm.pieces import decode_ids
+from termloom.sources import filesystem
 from termloom.workspace import materialize
 from tests.llm.corpora import DOCUMENTS, odd_texts, prose
 from tests.llm.test_toxicity import labelled_texts
 from tests.support import rows_of
 
 
-def test_every_stage_takes_effect(spark, tables_of):
+def test_every_stage_takes_effect(spark, tables_of, output):
     rows, labels = labelled_texts()
     long = prose(1, 3000)
     planted = [(1, "blorp grünk snarfwit"), (2, long), (3, f"{long} end")]
     planted.append((4, "to ann@example.org"))
-    result = corpus_pipeline.run(spark, tables_of(rows + planted, labels))
+    result = corpus_pipeline.run(spark, tables_of(rows + planted, labels), output)
+    assert all(f"{output}/sentencepiece-" in path for path in result.inputFiles())
     decoded = decode_ids(result, queries.piece_model(spark))
     texts = rows_of(decoded.select("doc_id", "text", "n_chars"))
     clean = [row for row, (_, toxic) in zip(rows, labels) if not toxic]
@@ -39,5 +45,35 @@ def test_stages_keep_their_columns_on_odd_rows(spark, docs_of, tables_of):
     assert rows_of(docs.select("key", "row", "score").distinct()) == [("extra",) * 3]
 
 
+def test_a_crashed_run_goes_on_where_it_stopped(spark, tables_of, output, monkeypatch):
+    calls = []
+
+    def marking(name):
+        def stage(spark, docs, data_dir):
+            calls.append(name)
+            crashes = name == "source_mixing" and calls.count(name) == 1
+            mark = F.raise_error(F.lit("simulated crash")).cast("string") if crashes else F.lit("+")
+            return docs.withColumn("text", F.concat("text", mark))
+
+        return name, stage
+
+    names, folder = [name for name, _ in corpus_pipeline.STAGES], tables_of([(1, "")])
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [marking(name) for name in names])
+    with pytest.raises(Exception, match="simulated crash"):
+        corpus_pipeline.run(spark, folder, output)
+    # A new application does not know which folders the crashed one wrote.
+    monkeypatch.setattr(filesystem, "_own_paths", set())
+    for _ in range(2):
+        assert rows_of(corpus_pipeline.run(spark, folder, output).select("text")) == [("+++++",)]
+        assert calls == [*names[:4], *names[3:]]
+    finished = [marker.parent.name for marker in sorted(Path(output).glob("*/_SUCCESS"))]
+    assert [name.partition("-")[0] for name in finished] == ["pii", "sentencepiece"]
+
+
+def test_redaction_adds_no_column(spark, docs_of):
+    docs = docs_of([(1, "to ann@example.org")])
+    assert corpus_pipeline.redact(spark, docs, "").columns == docs.columns
+
+
 def test_empty_tables(spark, tables_of):
     assert rows_of(corpus_pipeline.run(spark, tables_of([]))) == []
