@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import itertools
+import math
 import random
 import zlib
+from collections import Counter
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -40,21 +43,114 @@ def model(spark):
     return train_toxicity(docs, frame_of(spark, LABELS, labels + odd_labels))
 
 
-@given(st.lists(st.integers(-5, 5), max_size=25))
-def test_segments_match_their_definition(scores):
+def segments_by_definition(scores):
     totals = [0, *itertools.accumulate(scores)]
+    rising = [at for at, score in enumerate(scores) if score > 0]
     unbeaten = [
-        (a, b)
-        for a, b in itertools.combinations(range(len(totals)), 2)
-        if totals[a] < min(totals[a + 1 : b + 1]) and totals[b] > max(totals[a:b])
+        (a, b + 1)
+        for a, b in itertools.combinations_with_replacement(rising, 2)
+        if totals[a] < min(totals[a + 1 : b + 2]) and totals[b + 1] > max(totals[a : b + 1])
     ]
-    expected = [
+    return [
         (a, b - 1, totals[b] - totals[a])
         for a, b in unbeaten
         if sum(c <= a and b <= d for c, d in unbeaten) == 1
     ]
+
+
+@given(st.lists(st.integers(-5, 5), max_size=25))
+def test_segments_match_their_definition(scores):
+    totals = [0, *itertools.accumulate(scores)]
     rises = [(i, totals[i], totals[i + 1]) for i, score in enumerate(scores) if score > 0]
-    assert maximal_segments(rises) == expected
+    assert maximal_segments(rises) == segments_by_definition(scores)
+
+
+class PlainTokenScores:
+    """Log-odds in thousandths, learnt from ``text, toxic`` pairs word by word."""
+
+    def __init__(self, labelled):
+        self.uses, self.totals = [Counter(), Counter()], [0, 0]
+        for text, toxic in labelled:
+            for word in set(text.split()):
+                self.uses[toxic].update([word, f"{word[:5]}*"])
+                self.totals[toxic] += 1
+        self.base = (self.totals[1] + 1) / (sum(self.totals) + 2)
+        telling = [word for word in self.uses[1] if word[-1] != "*" and self.log_odds(word)]
+        clean, toxic = (
+            1 - sum(uses[word] for word in telling) / (total + 1)
+            for uses, total in zip(self.uses, self.totals)
+        )
+        self.background = min(math.log(toxic / clean), -0.01)
+
+    def share(self, token, prior, strength):
+        clean, toxic = (uses[token] for uses in self.uses)
+        return (toxic + strength * prior) / (clean + toxic + strength)
+
+    def lift(self, share):
+        return math.log(share / (1 - share) * (1 - self.base) / self.base)
+
+    def is_telling(self, token):
+        share, (clean, toxic) = self.share(token, self.base, 1), (uses[token] for uses in self.uses)
+        ratios = share / self.base, (1 - share) / (1 - self.base)
+        evidence = toxic * math.log(ratios[0]) + clean * math.log(ratios[1])
+        return evidence >= 7 and self.lift(share) >= 1.5
+
+    def log_odds(self, word):
+        if self.is_telling(word):
+            return self.lift(self.share(word, self.base, 1))
+        stem = f"{word[:5]}*"
+        inherited = self.lift(self.share(word, self.share(stem, self.base, 1), 8))
+        return inherited if self.is_telling(stem) and inherited >= 1.5 else None
+
+    def points(self, word):
+        return round(1000 * (self.log_odds(word) or self.background))
+
+    def segments(self, text):
+        return [s / 1000 for _, _, s in segments_by_definition([*map(self.points, text.split())])]
+
+
+def test_token_scores_calibration_and_scores_match_plain_python(spark, docs_of):
+    rows, labels = labelled_texts()
+    # A rare word that inherits from its stem, a clean use of an insult, and a wrong label.
+    rows += [(1, "snarfle blorp"), (2, f"{prose(2, 50)} grünk"), (3, prose(3, 30))]
+    labels += [(1, 1), (2, 0), (3, 1)]
+    model = train_toxicity(docs_of(rows), frame_of(spark, LABELS, labels))
+    labelled = [(text, toxic) for (_, text), (_, toxic) in zip(rows, labels)]
+    plain = PlainTokenScores(labelled)
+    learnt = dict(zip([*model.scores.tokens.to_pylist(), "other"], model.scores.points))
+    words = [*INSULTS, "snarfle", "other"]
+    assert [learnt[word] for word in words] == [plain.points(word) for word in words]
+
+    folds = [fold for (fold,) in rows_of(docs_of(rows).selectExpr("pmod(hash(doc_id), 5)"))]
+    without = [
+        PlainTokenScores(row for row, own in zip(labelled, folds) if own != fold)
+        for fold in range(5)
+    ]
+    unseen = [
+        (without[fold].segments(text), len(text.split()), toxic)
+        for (text, toxic), fold in zip(labelled, folds)
+    ]
+    chance_scores = [score for scores, _, toxic in unseen if not toxic for score in scores] + [2.5]
+    decay = 1 / (np.mean(chance_scores) - 1.5)
+    density = len(chance_scores) / (sum(n for _, n, toxic in unseen if not toxic) + 1)
+    assert model.extremes == pytest.approx((density * math.exp(1.5 * decay), decay))
+
+    def evidence(scores, n_tokens):
+        chances = [-math.expm1(-n_tokens * density * math.exp(decay * (1.5 - s))) for s in scores]
+        combined = min(1, *chances, math.prod(chance for chance in chances if chance <= 0.05))
+        return math.log1p(-math.log(combined))
+
+    inputs = np.array([(1, round(evidence(scores, n), 2)) for scores, n, _ in unseen])
+    curve = prior = np.array([-4.0, 2.0])
+    for _ in range(20_000):
+        errors = 1 / (1 + np.exp(-inputs @ curve)) - [toxic for _, toxic in labels]
+        curve = curve - 0.02 * (errors @ inputs + 0.1 * (curve - prior))
+    expected = [
+        1 / (1 + math.exp(-curve @ (1, evidence(plain.segments(text), len(text.split())))))
+        for _, text in rows
+    ]
+    found = rows_of(score_toxicity(docs_of(rows), model).select("score"))
+    assert [score for (score,) in found] == pytest.approx(expected)
 
 
 def test_every_passage_of_a_long_text_is_found(docs_of, model):
