@@ -63,8 +63,9 @@ class Whitening(NamedTuple):
 
 def is_finite(vector: Column | str) -> Column:
     """Whether ``vector`` has entries, and none of them is null, infinite or not a number."""
-    finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < math.inf))
-    return (finite & (F.size(vector) > 0)).eqNullSafe(True)
+    # Unlike a lambda, these are compiled. The search is null if it meets a null and finds nothing.
+    is_complete = ~F.array_contains(vector, -math.inf)
+    return (is_complete & (F.array_max(vector) < math.inf)).eqNullSafe(True)
 
 
 def _fits(column: str, width: int) -> Column:
