@@ -62,9 +62,13 @@ def read_corpus_folder(
 def folder_inventory(
     spark: SparkSession, data_dir: str, output: str | None = None, *, overwrite: bool = False
 ) -> DataFrame:
-    """Restore ``raw_files`` to a folder and store each file's size, status and number of words."""
+    """Restore ``raw_files`` to a folder and store each file's size, status and number of words.
+
+    Only gzip, bzip2 and deflate are unpacked, the types that need no native library anywhere.
+    """
     folder, output = text_folder(Tables(spark, data_dir)), output or new_path(spark, "inventory")
-    return inventory.take_inventory(spark, folder, output, overwrite=overwrite).drop("error")
+    options = {"extensions": ("gz", "bz2", "deflate"), "overwrite": overwrite}
+    return inventory.take_inventory(spark, folder, output, **options).drop("error")
 
 
 def index_from_partial_counts(

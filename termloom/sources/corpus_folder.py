@@ -4,11 +4,12 @@ Each file directly inside the folder is a document, known by its base name. Name
 ``_`` or ``.`` are skipped, a leading byte order mark is dropped and invalid UTF-8 becomes U+FFFD.
 Lines end at LF, CR or CRLF. Plain files are read in splits, so no task holds a whole file.
 
-``*.gz`` files are unpacked, and so are ``*.bz2`` and ``*.deflate`` files that begin like bzip2 or
-zlib data. A damaged one fails the job. Plain text that only has the name of a codec stays text, and
-other compressed data under such a name fails the job rather than being misread. The session setting
-``spark.termloom.compressedExtensions`` hands more types to Spark's own codecs, which go by the name
-alone: ``gz,zst`` reads zstandard too, and ``gz,bz2`` splits large bzip2 files over several tasks.
+``*.gz`` files are unpacked, and so are ``*.bz2``, ``*.deflate``, ``*.lz4``, ``*.snappy`` and
+``*.zst`` files whose first bytes agree with their name. A damaged one fails the job. Plain text
+that only has the name of a codec stays text, and other compressed data under such a name fails the
+job rather than being misread. The session setting ``spark.termloom.compressedExtensions`` hands
+more types to Spark's own codecs, which go by the name alone: ``gz,bz2`` splits large bzip2 files
+over several tasks.
 """
 
 from __future__ import annotations

@@ -10,12 +10,10 @@ streamed from its ``path``.
 
 from __future__ import annotations
 
-import bz2
 import codecs
 import re
 import sys
-import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import chain
 from urllib.parse import quote
@@ -26,17 +24,17 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The decoders travel with the tasks, so executors need not have this package installed.
+from termloom.sources.decoders import BLOCK_BYTES, EXTENSIONS, FORMATS, DamageError
+
+# The readers travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: The extensions by which Spark would unpack a file, in any case.
 CODEC_EXTENSIONS = ("bz2", "deflate", "gz", "gzip", "lz4", "snappy", "zst", "zstd")
 COMPRESSED_EXTENSIONS = "spark.termloom.compressedExtensions"
-BLOCK_BYTES = 1 << 20
 
-# How bzip2 data begins, and then gzip, zstandard, LZ4 frames and two framings of Snappy.
-_BZIP2_HEADER = re.compile(rb"BZh[1-9]")
-_OTHER_HEADERS = re.compile(
+# How bzip2, gzip, zstandard, LZ4 frames and two framings of Snappy begin.
+_PACKED_HEADERS = re.compile(
     rb"BZh[1-9]1AY&SY|\x1f\x8b\x08|\x28\xb5\x2f\xfd|\x04\x22\x4d\x18|\xff\x06\0\0sNaPpY|\x82SNAPPY"
 )
 _NOT_TEXT = re.compile("[\0-\x08\x0e-\x1a\x1c-\x1f\udc80-\udcff]")
@@ -53,48 +51,20 @@ def arrow_uri(path: str) -> str:
     return quote(re.sub(r"\As3[an]:", "s3:", path), safe="/:@")
 
 
-def _has_zlib_header(head: bytes) -> bool:
-    """Deflate with a window of at most 32 KB and no preset dictionary, and a right check value."""
-    header = int.from_bytes(head[:2])
-    return header & 0x8F20 == 0x0800 and header % 31 == 0
-
-
-def _decoder_for(name: str, head: bytes) -> Callable | None:
-    if name.endswith(".gz") and head:
-        return partial(zlib.decompressobj, 16 + zlib.MAX_WBITS)
-    if name.endswith(".bz2") and _BZIP2_HEADER.match(head):
-        return bz2.BZ2Decompressor
-    if name.endswith(".deflate") and _has_zlib_header(head):
-        return zlib.decompressobj
-    return None
-
-
 def _looks_packed(head: bytes) -> bool:
-    """Hadoop's block formats and raw deflate have no header, but unlike text they are binary."""
-    if _OTHER_HEADERS.match(head) or head.startswith(b"\0"):
+    """Raw deflate and Snappy data have no header, but unlike text they are binary."""
+    if _PACKED_HEADERS.match(head) or head.startswith(b"\0"):
         return True
     sniffed = head[:_SNIFFED_BYTES]
     n_binary = len(_NOT_TEXT.findall(sniffed.decode(errors="surrogateescape")))
     return n_binary > max(2, len(sniffed) // 10)
 
 
-def _unpacked(name: str, blocks: Iterator[bytes], new_decoder: Callable) -> Iterator[bytes]:
-    """The content of one or more compressed streams that follow each other."""
-    decoder, data = new_decoder(), next(blocks)
-    while True:
-        try:
-            text = decoder.decompress(data, BLOCK_BYTES)
-        except (OSError, zlib.error) as error:
-            raise DamagedFileError(f"{name} is damaged: {error}") from error
-        yield text
-        if decoder.eof:
-            decoder, data = new_decoder(), decoder.unused_data or next(blocks, None)
-            if data is None:
-                return
-        elif len(text) == BLOCK_BYTES:
-            data = getattr(decoder, "unconsumed_tail", b"")
-        elif (data := next(blocks, None)) is None:
-            raise DamagedFileError(f"{name} is damaged: it is cut off")
+def _naming_damage(name: str, blocks: Iterator[bytes]) -> Iterator[bytes]:
+    try:
+        yield from blocks
+    except DamageError as error:
+        raise DamagedFileError(f"{name} is damaged: {error}") from error
 
 
 def _gathered(blocks: Iterator[bytes], size: int) -> bytes:
@@ -106,18 +76,23 @@ def _gathered(blocks: Iterator[bytes], size: int) -> bytes:
 
 
 class OpenFile:
-    """A file that can be read once, given its name and its stored bytes in blocks."""
+    """A file that can be read once, given its name and its stored bytes in blocks.
 
-    def __init__(self, name: str, blocks: Iterator[bytes]):
+    It is unpacked if its type is among ``extensions`` and its first bytes agree.
+    """
+
+    def __init__(self, name: str, blocks: Iterator[bytes], extensions: Sequence[str] = EXTENSIONS):
         head = _gathered(blocks, _SNIFFED_BYTES)
         self.name, self._blocks = name, chain([head], blocks)
         #: Why its bytes must not be taken for text, if there is a reason.
         self.refusal = None
         has_codec_name = name.lower().endswith(tuple(f".{kind}" for kind in CODEC_EXTENSIONS))
-        if new_decoder := _decoder_for(name, head):
-            self._blocks = _unpacked(name, self._blocks, new_decoder)
-        elif has_codec_name and _looks_packed(head):
-            self.refusal = f"{name} is compressed; add its type to {COMPRESSED_EXTENSIONS}"
+        for extension, fits, decode in FORMATS:
+            if extension in extensions and name.endswith(f".{extension}") and fits(head):
+                self._blocks = _naming_damage(name, decode(self._blocks))
+                return
+        if has_codec_name and _looks_packed(head):
+            self.refusal = f"{name} is compressed, but not in a format that is read under this name"
 
     def text(self) -> Iterator[bytes]:
         """The text in blocks that are not empty, without a leading byte order mark."""
@@ -161,9 +136,9 @@ def _stored_blocks(path: pa.Scalar, content: pa.Scalar) -> Iterator[bytes]:
         yield from iter(partial(stream.read, BLOCK_BYTES), b"")
 
 
-def _opened(files: pa.RecordBatch) -> Iterator[OpenFile]:
+def _opened(files: pa.RecordBatch, extensions: Sequence[str] = EXTENSIONS) -> Iterator[OpenFile]:
     for name, path, content in zip(files["doc"].to_pylist(), files["path"], files["content"]):
-        yield OpenFile(name, _stored_blocks(path, content))
+        yield OpenFile(name, _stored_blocks(path, content), extensions)
 
 
 def read_file_lines(files: DataFrame) -> DataFrame:
@@ -178,7 +153,7 @@ def read_file_lines(files: DataFrame) -> DataFrame:
     return lines.select("doc", F.make_valid_utf8(F.col("line").cast("string")).alias("text"))
 
 
-def measure_files(files: DataFrame) -> DataFrame:
+def measure_files(files: DataFrame, extensions: Sequence[str] = EXTENSIONS) -> DataFrame:
     """``doc, n_bytes, n_tokens, is_valid, error`` per file; damage leaves the two measures null.
 
     ``error`` tells why reading the file's lines would fail. It does not fail this job.
@@ -193,7 +168,7 @@ def measure_files(files: DataFrame) -> DataFrame:
     def measure(batches):
         kinds = {"n_tokens": pa.int64(), "is_valid": pa.bool_(), "error": pa.string()}
         for batch in filter(len, batches):
-            found = map(pa.array, zip(*map(findings, _opened(batch))), kinds.values())
+            found = map(pa.array, zip(*map(findings, _opened(batch, extensions))), kinds.values())
             columns = {"doc": batch["doc"], "n_bytes": batch["n_bytes"]}
             yield pa.record_batch(columns | dict(zip(kinds, found)))
 

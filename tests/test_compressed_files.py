@@ -6,6 +6,8 @@ import gzip
 import random
 import re
 import zlib
+from functools import partial
+from itertools import batched
 from pathlib import Path
 from unittest import mock
 
@@ -18,14 +20,14 @@ from termloom import cli, read_corpus
 from termloom.jobs import indexing, scoring
 from termloom.jobs.inventory import take_inventory
 from termloom.plans.indexing import folder_inventory
-from termloom.sources import corpus_folder, filesystem, unpacking
+from termloom.sources import corpus_folder, decoders, filesystem, unpacking
 from termloom.sources.corpus_folder import TextFiles, watch_folder
 from termloom.sources.line_files import read_tfidf
 from termloom.sources.listing import list_paths
 from termloom.sources.unpacking import DamagedFileError, OpenFile
 from termloom.streaming.corpus import FolderIndex
 from tests import brute_force
-from tests.support import assert_same_rows, final_plan, rows_of, stored_text
+from tests.support import assert_same_rows, final_plan, frame_of, rows_of, stored_text
 
 TEXT = codecs.BOM_UTF8 + b"the cat\r\n\nsat \xff\rthe end"
 LINES = ["the cat", "", "sat \ufffd", "the end"]
@@ -36,6 +38,18 @@ def in_two_streams(compress):
     return lambda data: compress(data[:2]) + compress(b"") + compress(data[2:])
 
 
+def packer(codec):
+    return partial(pa.compress, codec=codec, asbytes=True)
+
+
+def in_hadoop_block(codec):
+    def pack(data):
+        chunks = (packer(codec)(bytes(part)) for part in batched(data, 200_000))
+        return len(data).to_bytes(4) + b"".join(len(chunk).to_bytes(4) + chunk for chunk in chunks)
+
+    return pack
+
+
 PACKERS = {
     "plain.txt": bytes,
     "plain.bz2": bytes,
@@ -44,6 +58,13 @@ PACKERS = {
     "one.gz": gzip.compress,
     "one.bz2": bz2.compress,
     "one.deflate": zlib.compress,
+    "one.zst": packer("zstd"),
+    "one.lz4": packer("lz4"),
+    "one.block.lz4": in_hadoop_block("lz4_raw"),
+    "one.snappy": in_hadoop_block("snappy"),
+    "two.zstd": in_two_streams(packer("zstd")),
+    "two.lz4": in_two_streams(packer("lz4")),
+    "two.snappy": in_two_streams(in_hadoop_block("snappy")),
     "two.gz": in_two_streams(gzip.compress),
     "two.bz2": in_two_streams(bz2.compress),
     "a b+%20.gz.deflate": in_two_streams(zlib.compress),
@@ -57,12 +78,19 @@ DAMAGED = {
     "second.bz2": bz2.compress(PROSE) + bz2.compress(PROSE)[:40],
     "checksum.deflate": zlib.compress(PROSE)[:-4] + bytes(4),
     "text.gz": PROSE,
+    "cut.zst": PACKERS["one.zst"](PROSE)[:-3],
+    "cut.lz4": PACKERS["one.lz4"](PROSE)[:-3],
+    "cut.block.lz4": PACKERS["one.block.lz4"](PROSE)[:-3],
+    "cut.snappy": PACKERS["one.snappy"](PROSE)[:-3],
+    "second.zst": PACKERS["one.zst"](PROSE) + PACKERS["one.zst"](PROSE)[:40],
+    "size.snappy": (9).to_bytes(4) + PACKERS["one.snappy"](PROSE)[4:],
+    "huge.snappy": b"\0\0\0\4\0\0\0\5\xff\xff\xff\xff\x0f",
 }
 FOREIGN = {
-    "frame.zst": pa.compress(PROSE, "zstd", asbytes=True),
-    "frame.lz4": pa.compress(PROSE, "lz4", asbytes=True),
-    "raw.snappy": pa.compress(PROSE, "snappy", asbytes=True),
-    "blocks.snappy": b"\0\0\0\4\0\0\0\6" + pa.compress(b"word", "snappy", asbytes=True),
+    "zstandard.lz4": packer("zstd")(PROSE),
+    "lz4.zst": packer("lz4")(PROSE),
+    "raw.snappy": packer("snappy")(PROSE),
+    "blocks.deflate": in_hadoop_block("snappy")(b"word"),
     "raw.deflate": zlib.compress(PROSE, wbits=-15),
     "gzip.bz2": gzip.compress(b"word"),
     "LOUD.BZ2": bz2.compress(b"word"),
@@ -81,13 +109,14 @@ def opened(name, data, size=1 << 20):
 )
 def test_blocks_may_end_anywhere(text, name, size):
     data, text = PACKERS[name](text.encode()), text.removeprefix("\ufeff")
-    with mock.patch.multiple(unpacking, BLOCK_BYTES=size, _SNIFFED_BYTES=4):
+    small_blocks = mock.patch.object(decoders, "BLOCK_BYTES", size)
+    with small_blocks, mock.patch.object(unpacking, "_SNIFFED_BYTES", 5):
         lines = [line.decode() for some in opened(name, data, size).lines() for line in some]
         assert opened(name, data, size).measure() == (len(brute_force.words(text)), True)
     assert lines == re.findall(r"(?!\Z)([^\r\n]*)(?:\r\n|\r|\n|\Z)", text)
 
 
-@pytest.mark.parametrize("name", ["one.gz", "one.bz2", "one.deflate"])
+@pytest.mark.parametrize("name", [name for name in PACKERS if name.startswith("one.")])
 def test_a_file_that_swells_is_unpacked_in_bounded_blocks(name):
     sizes = [len(block) for block in opened(name, PACKERS[name](b"\n" * 9_000_000)).text()]
     assert sum(sizes) == 9_000_000 and max(sizes) <= unpacking.BLOCK_BYTES
@@ -99,8 +128,19 @@ def test_compressed_data_is_never_taken_for_text(name):
         list(opened(name, (DAMAGED | FOREIGN)[name]).lines())
 
 
+@pytest.mark.parametrize("name", ["one.bz2", "one.zst", "one.snappy"])
+def test_a_failing_disk_does_not_pass_for_a_damaged_file(name):
+    def blocks():
+        yield PACKERS[name](random.Random(0).randbytes(9000))[:5000]
+        raise OSError("simulated failure")
+
+    with pytest.raises(Exception, match="simulated failure") as caught:
+        OpenFile(name, blocks()).measure()
+    assert not isinstance(caught.value, DamagedFileError)
+
+
 @pytest.mark.parametrize("data", [b"x y z", b"x", b"BZh", b"a\xffb", "日本語".encode() * 999])
-@pytest.mark.parametrize("name", ["a.bz2", "a.deflate", "a.lz4"])
+@pytest.mark.parametrize("name", ["a.bz2", "a.deflate", "a.lz4", "a.snappy", "a.zst"])
 def test_text_under_the_name_of_a_codec_stays_text(name, data):
     assert sum(opened(name, data).lines(), []) == [data]
 
@@ -114,6 +154,18 @@ def test_a_mixed_folder_is_read_with_no_setting(spark, folder_of, monkeypatch, w
     assert_same_rows(read_corpus(spark, folder), expected)
 
 
+def test_what_hadoops_own_codecs_write_is_read_back(spark, output):
+    # The long line fills a block of several chunks, and the short ones several blocks.
+    lines = [(PROSE.decode() * 200,), *((f"line {i}",) for i in range(50_000))]
+    rows = frame_of(spark, "text string", lines).coalesce(1)
+    for codec in ("bzip2", "deflate", "gzip", "lz4", "snappy"):
+        for some in (rows, rows.limit(0)):
+            some.write.mode("append").text(output, compression=codec)
+    read = read_corpus(spark, output).selectExpr("doc", "crc32(text) AS digest").groupBy("doc")
+    total = sum(zlib.crc32(line.encode()) for (line,) in lines)
+    assert_same_rows(read.sum("digest").drop("doc"), [(total,), (None,)] * 5)
+
+
 def test_packed_files_are_read_on_a_file_system_that_only_spark_knows(spark, folder_of):
     link = "fs.viewfs.mounttable.texts.link./mixed"
     spark._jsc.hadoopConfiguration().set(link, f"file://{folder_of(MIXED)}")
@@ -172,7 +224,7 @@ def test_a_listing_is_stored_page_by_page(spark, folder_of, monkeypatch):
 
 def test_the_inventory_reports_every_entry_and_never_fails(spark, folder_of, output):
     others = {"_a.gz": b"?", "none.gz": b"", "blank;": b" \n", "tab\t": "\ufffd\v!".encode()}
-    others |= {"cut short": "a é".encode()[:-1], "blocks.snappy": b"\0\0\0\4word"}
+    others |= {"cut short": "a é".encode()[:-1], "binary.snappy": b"\0\0\0\4word"}
     files = MIXED | DAMAGED | others | {"x._COPYING_": b"a b"}
     folder = folder_of(files)
     folder_of({"nested": "word"}, "input/sub")
@@ -184,7 +236,7 @@ def test_the_inventory_reports_every_entry_and_never_fails(spark, folder_of, out
         "blank;": ("empty", 0, False, False),
         "tab\t": ("ok", 1, False, False),
         "cut short": ("bad_encoding", 2, True, False),
-        "blocks.snappy": ("ok", 1, True, True),
+        "binary.snappy": ("ok", 1, True, True),
         "x._COPYING_": ("ok", 2, True, False),
     }
     expected = [(name, len(files[name]), *found) for name, found in findings.items()]
@@ -195,6 +247,13 @@ def test_the_inventory_reports_every_entry_and_never_fails(spark, folder_of, out
         take_inventory(spark, folder, output)
 
 
+def test_an_inventory_for_a_reader_with_fewer_codecs(spark, folder_of, output):
+    folder = folder_of({name: PACKERS[name](PROSE) for name in ("one.bz2", "one.zst")})
+    stored = take_inventory(spark, folder, output, extensions=["bz2"])
+    expected = [("one.bz2", "ok", False), ("one.zst", "bad_encoding", True)]
+    assert_same_rows(stored.selectExpr("doc", "status", "isnotnull(error)"), expected)
+
+
 def test_inventory_of_the_raw_files(spark, data_dir):
     def findings(name, content):
         if name.startswith(("_", ".")):
