@@ -121,6 +121,22 @@ def test_the_audit_notices_a_poor_guess(spark, monkeypatch):
     assert_same_rows(nearest, [(f"d{i:02d}", f"d{j:02d}") for i, j in enumerate(best)])
 
 
+def test_more_champions_are_tried_before_the_exact_search(spark, monkeypatch):
+    tried, products = [], champions.champion_products
+    monkeypatch.delattr(documents, "_nearest_links")
+    monkeypatch.setattr(
+        champions, "champion_products", lambda vectors, n: tried.append(n) or products(vectors, n)
+    )
+    # Five topics of forty documents, each with six terms of its own.
+    topics = np.kron(np.eye(5), np.ones((40, 6)))
+    points = topics * (1 + np.random.default_rng(0).random(topics.shape))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    best = (points @ points.T - np.eye(200)).argmax(axis=1)
+    nearest = documents.nearest_documents(_vectors(spark, points), k=1).drop("cosine")
+    assert_same_rows(nearest, [(f"d{i:02d}", f"d{j:02d}") for i, j in enumerate(best)])
+    assert tried == [12, 48]
+
+
 def test_dense_neighbours_are_nearly_all_true_ones(spark):
     points = np.random.default_rng(0).normal(size=(4000, 16))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
