@@ -33,7 +33,7 @@ from termloom.llm.arrays import (
     unpack,
 )
 from termloom.llm.segments import ExtremeValues, maximal_segments
-from termloom.llm.texts import Words, text_or_empty, with_computed
+from termloom.llm.texts import Words, in_pieces, text_or_empty, with_computed
 from termloom.workspace import materialize, scratch_scope
 
 N_FOLDS = 5
@@ -44,6 +44,8 @@ CORPUS_PRIOR, STEM_PRIOR = 1.0, 8.0
 MIN_EVIDENCE, MIN_LOG_ODDS = 7.0, 1.5
 # A passage is reported if clean text of that length holds as good a one with at most this chance.
 SIGNIFICANCE = 0.05
+# Bounds the token counts that are collected, and so the model that travels to every task.
+MAX_MODEL_BYTES = 128 << 20
 
 _TOKEN_BYTES = bytes(byte >= 128 or chr(byte).isalnum() for byte in range(256))
 _TYPOGRAPHIC_MARKS = "¡«»¿‘’“”„…"
@@ -89,14 +91,23 @@ def _tokenize(texts: pa.Array) -> tuple[Words, pa.Array, np.ndarray]:
     return words, forms, form_of[spelling_of]
 
 
+def _uses(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct forms, and the numbers of a text and a form for each that holds the other."""
+    if len(texts) == 1:
+        forms = pc.unique(pa.chunked_array([_tokenize(piece)[1] for piece in in_pieces(texts)]))
+        return forms, np.zeros(len(forms), np.int64), np.arange(len(forms))
+    words, forms, form_of = _tokenize(texts)
+    uses = np.sort(owners(words.bounds) << 32 | form_of)
+    uses = uses[run_starts(uses)]
+    return forms, uses >> 32, uses & 0xFFFFFFFF
+
+
 def _count_tokens(batches):
     """Count a word once per document, and a stem once for each of its words there."""
     for batch in batches:
         for part in bounded_slices(np.diff(unpack(batch["text"])[1]), _BATCH_BYTES):
-            words, forms, form_of = _tokenize(batch["text"][part])
-            uses = np.sort(owners(words.bounds) << 32 | form_of)
-            uses = uses[run_starts(uses)]
-            cells, form_of = batch["cell"][part].to_numpy()[uses >> 32], uses & 0xFFFFFFFF
+            forms, rows, form_of = _uses(batch["text"][part])
+            cells = batch["cell"][part].to_numpy()[rows]
             stems, stem_of = distinct(_stems(forms))
             for tokens, token_of in ((forms, form_of), (stems, stem_of[form_of])):
                 size = 2 * N_FOLDS * len(tokens)
@@ -158,6 +169,10 @@ def _learn_tokens(labelled: DataFrame) -> list[TokenScores]:
 
     def collect(wanted):
         kept = counts.mapInArrow(lambda batches: (b.filter(wanted(b)) for b in batches), schema)
+        kept = materialize(kept)
+        size = kept.agg(F.sum(F.octet_length("token") + 8 * len(cells))).first()[0] or 0
+        if size > MAX_MODEL_BYTES:
+            raise ValueError(f"the telling tokens take {size} bytes; lower max_labels")
         return kept.toArrow().sort_by("token")
 
     telling = collect(is_telling)["token"].combine_chunks()
@@ -173,31 +188,46 @@ def _learn_tokens(labelled: DataFrame) -> list[TokenScores]:
     return variants
 
 
-class _Segments:
-    """The maximal scoring segments of a batch; those of text ``i`` start at ``bounds[i]``."""
+def _rises(texts: pa.Array, scores: TokenScores) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number of tokens, and five rows about the tokens that score above zero.
 
-    def __init__(self, texts: pa.Array, scores: TokenScores):
-        self.words, forms, form_of = _tokenize(texts)
+    These are a token's text, the running totals before and after it, and its start and end in code
+    points. Nothing else is kept from one piece of a long text to the next.
+    """
+    parts, n_tokens, total, n_characters = [], 0, 0, 0
+    for words, forms, form_of in map(_tokenize, in_pieces(texts)):
         places = _places(forms, scores.tokens)
         places = np.where(places < 0, _places(_stems(forms), scores.tokens), places)
-        totals = offsets_of(scores.points[places][form_of])
+        totals = total + offsets_of(scores.points[places][form_of])
         rising = np.flatnonzero(np.diff(totals) > 0)
-        rises = np.column_stack([rising, totals[rising], totals[rising + 1]])
-        by_text = pairwise(np.searchsorted(rising, self.words.bounds))
+        rows = np.searchsorted(words.bounds, rising, "right") - 1
+        continuations = np.flatnonzero(words.data >> 6 == 2)
+        at = np.array([words.offsets[rows], words.starts[rising], words.ends[rising]])
+        at -= np.searchsorted(continuations, at)
+        parts.append([rows, totals[rising], totals[rising + 1], *(n_characters + at[1:] - at[0])])
+        n_tokens, total = n_tokens + np.diff(words.bounds), totals[-1]
+        n_characters += len(words.data) - 1 - len(continuations)
+    return n_tokens, np.hstack(parts)
+
+
+class _Segments:
+    """The maximal scoring segments of a batch; those of text ``i`` start at ``bounds[i]``."""
+
+    def __init__(self, texts: pa.Array, scores: TokenScores):
+        self.n_tokens, (rows, before, after, starts, ends) = _rises(texts, scores)
+        rises = np.column_stack([np.arange(len(rows)), before, after])
+        by_text = pairwise(np.searchsorted(rows, np.arange(len(texts) + 1)))
         found = [maximal_segments(rises[start:end].tolist()) for start, end in by_text]
         flat = np.array([segment for some in found for segment in some], np.int64).reshape(-1, 3)
-        self.bounds, self.n_tokens = offsets_of([*map(len, found)]), np.diff(self.words.bounds)
-        self.firsts, self.lasts, self.log_odds = flat[:, 0], flat[:, 1], flat[:, 2] / _POINTS
+        self.bounds, self.log_odds = offsets_of([*map(len, found)]), flat[:, 2] / _POINTS
+        self._starts, self._ends = starts[flat[:, 0]], ends[flat[:, 1]]
 
     def passages(self, surprise: np.ndarray) -> pa.Array:
         """The significant segments of each text, with their offsets in code points."""
-        chosen, words = np.flatnonzero(surprise >= -math.log(SIGNIFICANCE)), self.words
-        origins = words.offsets[owners(self.bounds)[chosen]]
-        at = np.array([origins, words.starts[self.firsts[chosen]], words.ends[self.lasts[chosen]]])
-        at -= np.searchsorted(np.flatnonzero(words.data >> 6 == 2), at)
-        columns = [at[1] - at[0], at[2] - at[0], self.log_odds[chosen], np.exp(-surprise[chosen])]
+        chosen = np.flatnonzero(surprise >= -math.log(SIGNIFICANCE))
+        columns = [self._starts, self._ends, self.log_odds, np.exp(-surprise)]
         passages = pa.StructArray.from_arrays(columns, ["start", "end", "log_odds", "p_value"])
-        return lists(passages, np.searchsorted(chosen, self.bounds))
+        return lists(passages.take(chosen), np.searchsorted(chosen, self.bounds))
 
 
 def _evidence(surprise: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -274,7 +304,8 @@ def train_toxicity(
     """Learn from ``doc_id, text`` rows and the ``doc_id, toxic`` labels of some of them.
 
     At most ``max_labels`` labels are used, chosen by a hash of the id; this bounds their broadcast.
-    The model holds every telling word or stem, however rare, and every word of a telling stem.
+    The model holds every telling word or stem, however rare, and every word of a telling stem. Its
+    size is measured before it is collected, and beyond ``MAX_MODEL_BYTES`` it is refused.
 
     Labels other than 0 and 1, null ids and labels without a document are ignored, and of
     conflicting labels the toxic one counts. Without usable labels no token is telling.
@@ -301,8 +332,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A passage has its ``start`` and ``end`` in code points, its ``log_odds`` and its ``p_value``.
     Only the text decides. Null and empty texts score like any text without a telling token. A very
-    long text is scanned whole, by one task whose memory grows with it. Other columns pass through,
-    unless they have one of these two names, and an empty table gives an empty one.
+    long text is scanned whole, a piece of bounded size at a time, and a passage may span pieces.
+    Other columns pass through, unless they have one of these two names, and an empty table gives
+    an empty one.
     """
 
     def compute(batches):

@@ -9,12 +9,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from termloom.llm import queries
+from termloom.llm import queries, texts, toxicity
 from termloom.llm.segments import maximal_segments
 from termloom.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tests.llm.corpora import odd_texts, prose
@@ -165,6 +166,33 @@ def test_every_passage_of_a_long_text_is_found(docs_of, model):
     assert score <= 1 and all(p_value <= 0.05 for *_, p_value in passages)
 
 
+def test_a_passage_may_span_the_pieces_of_a_very_long_text(docs_of, model):
+    passage = " ".join(INSULTS * 5)
+    # Each filler ends a few words short of a cut, so that both passages lie across one.
+    filler = "né " * ((texts.BATCH_BYTES - len(passage) // 2) // 3)
+    text = f"{filler}{passage} {filler[30:]}{passage} {filler}"
+    [(passages,)] = rows_of(score_toxicity(docs_of([(1, text)]), model).select("passages"))
+    assert [text[start:end] for start, end, _, _ in passages] == [passage, passage]
+
+
+def test_a_word_of_several_pieces_counts_once_for_its_text(monkeypatch):
+    monkeypatch.setattr(texts, "BATCH_BYTES", 50)
+    words = prose(1, 2000).split()
+    batch = pa.record_batch({"text": [" ".join(words)], "cell": [3]})
+    counted = pa.Table.from_batches(toxicity._count_tokens([batch]))
+    expected = Counter(token for word in set(words) for token in (word, f"{word[:5]}*"))
+    assert list(zip(*counted.sort_by("token").select(["token", "n3"]).to_pydict().values())) == (
+        sorted(expected.items())
+    )
+
+
+def test_a_model_too_large_to_collect_is_refused(spark, docs_of, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_MODEL_BYTES", 200)
+    rows, labels = labelled_texts()
+    with pytest.raises(ValueError, match="lower max_labels"):
+        train_toxicity(docs_of(rows), frame_of(spark, LABELS, labels))
+
+
 def test_odd_rows_are_clean(docs_of, model):
     docs = docs_of([*odd_texts(), (50, "blorp grünk snarfwit")])
     kept = drop_toxic(docs, model)
