@@ -8,6 +8,8 @@ hold every word against SentencePiece's own encoder.
 from __future__ import annotations
 
 import os
+import re
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -23,7 +25,9 @@ from termloom.sources import filesystem
 
 _BATCH_BYTES = 4 << 20
 _ENCODED_BYTES = 1 << 16
+_DECODED_IDS = 1 << 20
 _REMEMBERED_BYTES = 64 << 20
+_END_OF_WORD = re.compile(rb"[^ ](?= )")
 
 
 def read_model(spark: SparkSession, path: str) -> PieceModel:
@@ -92,14 +96,28 @@ class Encoder:
         cuts = np.flatnonzero(cuts)
         return pack(data, cuts), np.searchsorted(cuts, offsets)
 
-    def encode(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Each text's ids, and whether verification found the two libraries to agree on it."""
-        normal = self._normalize(texts)
+    def _stretches(self, normal: pa.Array) -> Iterator[pa.Array]:
+        """A batch as it is; or its only text, if long, in stretches that no token crosses."""
+        data, can_be_cut = unpack(normal)[0], self._by_word and len(normal) == 1
+        while can_be_cut and (gap := _END_OF_WORD.search(data, _BATCH_BYTES)):
+            both, data = pack(data, np.array([0, gap.end(), len(data)])), data[gap.end() :]
+            yield both[:1]
+            normal = both[1:]
+        yield normal
+
+    def _encode_stretch(self, normal: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """All ids, and how many ids and how many differing words come before each text's end."""
         words, bounds = self._split(normal)
         found = self._look_up(words)
         ids = found["ids"].combine_chunks()
-        ids = lists(ids.flatten(), _sums(ids.value_lengths().to_numpy(), bounds))
-        parity = np.diff(_sums(found["differs"].to_numpy(), bounds)) == 0
+        n_ids, differs = ids.value_lengths().to_numpy(), found["differs"].to_numpy()
+        return ids.flatten(), _sums(n_ids, bounds), _sums(differs, bounds)
+
+    def encode(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Each text's ids, and whether verification found the two libraries to agree on it."""
+        normal = self._normalize(texts)
+        flat, n_ids, n_differing = zip(*map(self._encode_stretch, self._stretches(normal)))
+        ids, parity = lists(pa.concat_arrays(flat), sum(n_ids)), np.diff(sum(n_differing)) == 0
         if self._original and self._normalizer:
             expected = self._original.normalize(texts.to_pylist())
             parity &= np.asarray(pc.equal(normal, pc.replace_substring(expected, SPACE_MARK, " ")))
@@ -119,10 +137,15 @@ class Decoder:
         self._drops_prefix = model.dummy_prefix or model.squeeze_spaces
 
     def decode(self, ids: pa.Array) -> pa.Array:
-        flat = ids.flatten().fill_null(-1).to_numpy()
-        flat = np.where((flat >= 0) & (flat < len(self._surfaces)), flat, self._unknown_id)
-        data, offsets = unpack(self._surfaces.take(flat))
-        texts = pack(data, offsets[offsets_of(ids.value_lengths().to_numpy())]).cast(pa.binary())
+        flat, bounds = ids.flatten(), offsets_of(ids.value_lengths().to_numpy())
+        parts, n_bytes = [np.zeros(0, np.uint8)], np.zeros_like(bounds)
+        for start in range(0, len(flat), _DECODED_IDS):
+            some = flat[start : start + _DECODED_IDS].fill_null(-1).to_numpy()
+            some = np.where((some >= 0) & (some < len(self._surfaces)), some, self._unknown_id)
+            data, offsets = unpack(self._surfaces.take(some))
+            parts.append(data)
+            n_bytes += offsets[(bounds - start).clip(0, len(some))]
+        texts = pack(np.concatenate(parts), n_bytes).cast(pa.binary())
         if not self._drops_prefix:
             return texts
         stripped = pc.binary_replace_slice(texts, 0, 1, b"")
@@ -139,9 +162,9 @@ def encode_texts(
     same text, which fails if the model normalises it or if it holds the space mark U+2581.
     A worker process encodes on the number of ``threads`` that its first such job asks for.
 
-    Null and empty texts have no ids. A very long text is encoded whole, by one task whose memory
-    grows with it. Each row is treated on its own. Other columns pass through, unless they have one
-    of these names, and an empty table gives an empty one.
+    Null and empty texts have no ids. A very long text is encoded whole, in stretches of bounded
+    size unless the model has tokens that span words. Each row is treated on its own. Other columns
+    pass through, unless they have one of these names, and an empty table gives an empty one.
     """
 
     def compute(batches):

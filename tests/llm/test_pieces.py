@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import struct
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -64,6 +65,22 @@ def test_the_rebuilt_model_agrees_without_any_mending(coders, batch):
     assert verified.encode(pa.array(batch))[1].all()
 
 
+@settings(deadline=None, max_examples=60)
+@given(texts, st.integers(1, 9))
+def test_a_long_text_may_be_cut_into_stretches_anywhere(coders, batch, size):
+    (_, verified, original), text = coders, "".join(batch)
+    with mock.patch("termloom.llm.pieces._BATCH_BYTES", size):
+        ids, parity = verified.encode(pa.array([text]))
+    assert ids.to_pylist() == original.encode([text]) and parity.all()
+
+
+def test_ids_are_decoded_in_slices_that_ignore_the_ends_of_texts(model, monkeypatch):
+    monkeypatch.setattr("termloom.llm.pieces._DECODED_IDS", 3)
+    batch = ["", "one 🫠 two  three 語", "", "a", "and the last of them", ""]
+    ids = pa.array(model.original().encode(batch), pa.list_(pa.int32()))
+    assert Decoder(model).decode(ids).cast(pa.string()).to_pylist() == batch
+
+
 def test_verification_flags_and_mends_a_difference():
     model = handmade_model(kinds.UNIGRAM)
     model.scores[model.pieces.index("▁the")] = -90.0
