@@ -7,9 +7,9 @@ Lines end at LF, CR or CRLF. Plain files are read in splits, so no task holds a
 ``*.gz`` files are unpacked, and so are ``*.bz2``, ``*.deflate``, ``*.lz4``, ``*.snappy`` and
 ``*.zst`` files whose first bytes agree with their name. A damaged one fails the job. Plain text
 that only has the name of a codec stays text, and other compressed data under such a name fails the
-job rather than being misread. The session setting ``spark.termloom.compressedExtensions`` hands
-more types to Spark's own codecs, which go by the name alone: ``gz,bz2`` splits large bzip2 files
-over several tasks.
+job rather than being misread. A large bzip2 file is shared among tasks like a plain one. The
+session setting ``spark.termloom.compressedExtensions``, such as ``gz,bz2``, hands more types to
+Spark's own codecs, which go by the name alone.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from termloom.sources.listing import is_hidden, list_paths
 from termloom.sources.unpacking import CODEC_EXTENSIONS, COMPRESSED_EXTENSIONS, read_file_lines
 
 #: A file that a task has to look into comes whole through Spark's file systems up to this size as
-#: stored. A larger one is streamed through PyArrow's.
+#: stored. A larger one is streamed through PyArrow's, in ranges of this size.
 WHOLE_FILE_BYTES = 32 << 20
 
 # Spark skips most hidden names by itself, but not those that look like a partition, as in "_a=b".
@@ -64,6 +64,23 @@ def _every_file(name: Column, size: Column) -> Column:
     return F.lit(True)
 
 
+def _in_ranges(files: DataFrame, size: int) -> DataFrame:
+    """Cut listed files into ranges of ``size`` bytes, and deal each one's to the tasks in turn."""
+    last = F.expr(f"greatest(n_bytes - 1, 0) div {size:d}")
+    ranges = files.withColumn("number", F.explode(F.sequence(F.lit(0), last)))
+    n_partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = min(n_partitions, ranges.where("n_bytes > 0").count() + 1)
+    task = F.pmod(F.hash("path") + F.col("number"), F.lit(n_tasks)).cast("int")
+    return ranges.repartitionById(n_tasks, task).select(
+        "doc",
+        "n_bytes",
+        "path",
+        F.when(F.col("n_bytes") == 0, F.lit(b"")).alias("content"),
+        (F.col("number") * size).alias("start"),
+        F.least((F.col("number") + 1) * size, "n_bytes").alias("stop"),
+    )
+
+
 class TextFiles:
     """The files of ``folder``, or only those with the given ``names``.
 
@@ -125,18 +142,15 @@ class TextFiles:
         return _has_codec_name(name) & ~is_trusted | name.endswith(_UNLISTED_SUFFIX)
 
     def contents(self, chosen: _Choice = _every_file) -> DataFrame:
-        """``doc, n_bytes, path, content`` of each file, for ``sources.unpacking``."""
+        """A row for each file, or for each range of a large one, for ``sources.unpacking``."""
 
         def comes_whole(name, size):
             return size.between(1, WHOLE_FILE_BYTES) & ~name.endswith(_UNLISTED_SUFFIX)
 
         whole = self._scanned(self._binary, lambda *file: chosen(*file) & comes_whole(*file))
         others = self._listed(lambda *file: chosen(*file) & ~comes_whole(*file))
-        n_tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        others = others.repartition(min(n_tasks, others.where("n_bytes > 0").count() + 1), "path")
-        nothing = F.when(F.col("n_bytes") == 0, F.lit(b"")).alias("content")
-        return others.select("doc", "n_bytes", "path", nothing).union(
-            whole.select(_doc(), "length", "path", "content")
+        return _in_ranges(others, WHOLE_FILE_BYTES).union(
+            whole.select(_doc(), "length", "path", "content", F.lit(0), "length")
         )
 
     def lines(self, chosen: _Choice = _every_file) -> DataFrame:

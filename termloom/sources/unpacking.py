@@ -4,8 +4,8 @@ Spark's own readers go by the name alone, so they cannot read plain text called
 file that they cannot unpack fails the whole job. Here a file is unpacked only if its name and its
 header agree, and in blocks, so that no task holds a whole text.
 
-The functions take ``doc, n_bytes, path, content`` rows. A file whose ``content`` is null is
-streamed from its ``path``.
+The functions take ``doc, n_bytes, path, content, start, stop`` rows. A file whose ``content`` is
+null is streamed from its ``path``, and may have a row for each of several ranges of its bytes.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termloom.sources.decoders import BLOCK_BYTES, EXTENSIONS, FORMATS, DamageError
+from termloom.sources.splits import bzip2_range, own_lines, plain_range
 
 # The readers travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -86,17 +87,31 @@ class OpenFile:
         self.name, self._blocks = name, chain([head], blocks)
         #: Why its bytes must not be taken for text, if there is a reason.
         self.refusal = None
+        self._read_range, self._mark = plain_range, codecs.BOM_UTF8
         has_codec_name = name.lower().endswith(tuple(f".{kind}" for kind in CODEC_EXTENSIONS))
         for extension, fits, decode in FORMATS:
             if extension in extensions and name.endswith(f".{extension}") and fits(head):
                 self._blocks = _naming_damage(name, decode(self._blocks))
+                self._read_range = bzip2_range if extension == "bz2" else None
                 return
         if has_codec_name and _looks_packed(head):
             self.refusal = f"{name} is compressed, but not in a format that is read under this name"
+            self._read_range = None
+
+    def narrow(self, stored: Iterator[bytes], start: int, stop: int) -> None:
+        """Keep only the lines of a range, given the ``stored`` bytes from its ``start`` on.
+
+        Of a format that must be unpacked from its beginning, the first range has all lines.
+        """
+        if start > 0:
+            self._blocks, self._mark, self.refusal = iter(()), b"", None
+        if self._read_range:
+            text = own_lines(self._read_range(stored, start, stop), is_first=start == 0)
+            self._blocks = _naming_damage(self.name, text)
 
     def text(self) -> Iterator[bytes]:
         """The text in blocks that are not empty, without a leading byte order mark."""
-        head = _gathered(self._blocks, len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
+        head = _gathered(self._blocks, len(self._mark)).removeprefix(self._mark)
         return filter(None, chain([head], self._blocks))
 
     def lines(self) -> Iterator[list[bytes]]:
@@ -126,19 +141,24 @@ class OpenFile:
         return n_tokens, is_valid
 
 
-def _stored_blocks(path: pa.Scalar, content: pa.Scalar) -> Iterator[bytes]:
+def _stored_blocks(path: pa.Scalar, content: pa.Scalar, start: int = 0) -> Iterator[bytes]:
     if content.is_valid:
         stream = pa.BufferReader(content.as_buffer())
     else:
         store, inner_path = pyarrow.fs.FileSystem.from_uri(arrow_uri(path.as_py()))
-        stream = store.open_input_stream(inner_path, compression=None)
+        stream = store.open_input_file(inner_path)
     with stream:
+        stream.seek(start)
         yield from iter(partial(stream.read, BLOCK_BYTES), b"")
 
 
 def _opened(files: pa.RecordBatch, extensions: Sequence[str] = EXTENSIONS) -> Iterator[OpenFile]:
-    for name, path, content in zip(files["doc"].to_pylist(), files["path"], files["content"]):
-        yield OpenFile(name, _stored_blocks(path, content), extensions)
+    ranges = zip(*(files[column].to_pylist() for column in ("doc", "n_bytes", "start", "stop")))
+    for (name, n_bytes, start, stop), path, content in zip(ranges, files["path"], files["content"]):
+        file = OpenFile(name, _stored_blocks(path, content), extensions)
+        if stop - start < n_bytes:
+            file.narrow(_stored_blocks(path, content, start), start, stop)
+        yield file
 
 
 def read_file_lines(files: DataFrame) -> DataFrame:
@@ -169,8 +189,18 @@ def measure_files(files: DataFrame, extensions: Sequence[str] = EXTENSIONS) -> D
         kinds = {"n_tokens": pa.int64(), "is_valid": pa.bool_(), "error": pa.string()}
         for batch in filter(len, batches):
             found = map(pa.array, zip(*map(findings, _opened(batch, extensions))), kinds.values())
-            columns = {"doc": batch["doc"], "n_bytes": batch["n_bytes"]}
+            columns = {name: batch[name] for name in ("path", "doc", "n_bytes")}
             yield pa.record_batch(columns | dict(zip(kinds, found)))
 
-    schema = "doc string, n_bytes bigint, n_tokens bigint, is_valid boolean, error string"
-    return files.mapInArrow(measure, schema)
+    schema = "path string, doc string, n_bytes long, n_tokens long, is_valid boolean, error string"
+    is_sound = F.count("n_tokens") == F.count("*")
+    return (
+        files.mapInArrow(measure, schema)
+        .groupBy("path", "doc", "n_bytes")
+        .agg(
+            F.when(is_sound, F.sum("n_tokens")).alias("n_tokens"),
+            F.when(is_sound, F.bool_and("is_valid")).alias("is_valid"),
+            F.min("error").alias("error"),
+        )
+        .drop("path")
+    )
