@@ -105,6 +105,7 @@ class TokenCounter:
         self, vocabulary: Vocabulary, scan_bytes: int = SCAN_BYTES, max_states: int = MAX_STATES
     ):
         self._machine = Transducer(vocabulary)
+        self._normalize = vocabulary.normalizing and vocabulary.normalizing.original().normalize
         self._scan_bytes, self._max_states = scan_bytes, max_states
 
     def _scan(self, state: int, data: np.ndarray, marks: np.ndarray) -> tuple[int, int, np.ndarray]:
@@ -124,6 +125,8 @@ class TokenCounter:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each of these valid, non-null texts."""
+        if self._normalize:
+            texts = pa.array(map(self._normalize, texts.to_pylist()), pa.string())
         texts = pc.replace_substring(texts, SPACE_MARK, " ").cast(pa.binary())
         data, offsets = unpack(pc.binary_join_element_wise(texts, b"", bytes([END_OF_TEXT])))
         ends, so_far = offsets[1:] - 1, np.zeros(len(texts), np.int64)
@@ -139,7 +142,8 @@ def count_tokens(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``n_tokens``, the length of what SentencePiece makes of ``text``. No row is shuffled.
 
     No start or end token is counted, and strings such as ``<s>`` are ordinary text. The model must
-    be BPE with byte fallback and must not normalise; any other is refused before a job starts.
+    be BPE with byte fallback; any other is refused before a job starts. If it maps characters or
+    squeezes spaces, its own normaliser runs ahead of the transducer, on one whole text at a time.
 
     Null and empty texts have no tokens, and invalid UTF-8 counts as U+FFFD. A very long text is
     counted whole, in scans of bounded size. Each row is treated on its own, repeated or not. Other

@@ -52,8 +52,8 @@ def _ranks(model: PieceModel) -> dict[str, int]:
     """When each piece is merged: the best score has rank 0, and equal scores share a rank."""
     if model.algorithm != BPE or not model.byte_fallback:
         raise ValueError("only BPE models with byte fallback can be compiled")
-    if model.normalizer() or {USER_DEFINED, UNUSED} & set(model.kinds):
-        raise ValueError("models that normalise, or have fixed or unused pieces, are not supported")
+    if {USER_DEFINED, UNUSED} & set(model.kinds):
+        raise ValueError("models with fixed or unused pieces are not supported")
     ranks = np.unique(-np.array(model.scores), return_inverse=True)[1].tolist()
     entries = zip(model.pieces, ranks, model.kinds)
     ranks = {text.replace(SPACE_MARK, " "): rank for text, rank, kind in entries if kind == NORMAL}
@@ -70,7 +70,9 @@ class Vocabulary:
         edges = {piece: _edge_symbols(piece, ranks) for piece in sorted(ranks)}
         numbers = {piece: number for number, piece in enumerate(filter(edges.get, edges))}
         self.pieces = [piece.encode() for piece in numbers]
-        self.adds_space = model.dummy_prefix
+        #: The model, if texts must pass its normaliser first. That adds the leading space too.
+        self.normalizing = model if model.normalizer() else None
+        self.adds_space = model.dummy_prefix and not self.normalizing
 
         def key(symbol: str, rank: int) -> int:
             return numbers[symbol] << 32 | rank

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceNormalizer
 
 from termloom.llm import piece_model as kinds
 from termloom.llm import queries, token_counts
@@ -99,12 +100,24 @@ def test_another_model_with_a_piece_across_words():
     assert TokenCounter(Vocabulary(model)).count(pa.array(batch)).tolist() == expected
 
 
+@pytest.mark.parametrize("rule_name", [None, "nmt_nfkc_cf"])
+def test_models_that_normalise(rule_name):
+    rules, steps = b"", ["add_dummy_prefix", "escape_whitespaces", "remove_extra_whitespaces"]
+    if rule_name:
+        normalizer = SentencePieceNormalizer(rule_name=rule_name, **dict.fromkeys(steps, True))
+        rules = normalizer.serialized_model_proto()
+    model = handmade_model(kinds.BPE, squeeze=True, rules=rules)
+    batch = ["".join(letters) for letters in itertools.product([*" ▁\taＢbﬁ\x01", ""], repeat=4)]
+    expected = [len(ids) for ids in model.original().encode(batch)]
+    assert bool(model.character_map) == bool(rule_name)
+    assert TokenCounter(Vocabulary(model)).count(pa.array(batch)).tolist() == expected
+
+
 @pytest.mark.parametrize(
     ("algorithm", "options"),
     [
         (kinds.UNIGRAM, {}),
         (kinds.BPE, {"byte_fallback": False}),
-        (kinds.BPE, {"squeeze": True}),
         (kinds.BPE, {"more": ["ax"]}),
         (kinds.BPE, {"more": ["sst", "ss"]}),
     ],
