@@ -1,9 +1,9 @@
 """Group vectors that point almost the same way, and keep one of each group.
 
-Equal vectors are folded first. The rest are assigned to overlapping spherical k-means cells, and
-compared by blocked matrix products within the cells. Vectors that crowd around one centre are
-linked by the triangle inequality alone, so a large group of near copies is counted without
-comparing its pairs.
+Equal vectors are folded first, by a 128-bit digest. The rest are assigned to overlapping spherical
+k-means cells, and compared by blocked matrix products within the cells. Vectors that crowd around
+one centre are linked by the triangle inequality alone, so a large group of near copies is counted
+without comparing its pairs.
 
 Every link is a true one, but a link whose ends share no cell is missed. So some vectors are also
 compared with all others, and the overlap of the cells is widened until it passes this audit.
@@ -64,6 +64,12 @@ def _has_direction(embedding: Column) -> Column:
     return finite & F.exists(embedding, lambda x: x != 0)
 
 
+def _digest(embedding: Column) -> Column:
+    """Stands for a vector wherever only equality matters, so that it need not be shuffled."""
+    halves = (F.xxhash64(F.lit(half), embedding).alias(half) for half in ("high", "low"))
+    return F.when(embedding.isNotNull(), F.struct(*halves))
+
+
 def _links(tile: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The linked rows outside cliques. A pair that shares several cells belongs to the least."""
     points, sides, cell = unit_rows(tile), tile["side"].to_numpy(), tile["cell"][0].as_py()
@@ -151,15 +157,15 @@ def _recall(true: DataFrame, found: DataFrame) -> float:
 def _groups(rows: DataFrame, classes: DataFrame, found: DataFrame) -> DataFrame:
     components = connected_components(found.select("id", "root")).toDF("id", "component_id")
     linked = classes.join(_degrees(found), "id", "left").join(components, "id", "left")
-    comparable = rows.where(F.col("embedding").isNotNull())
+    comparable = rows.where(F.isnotnull("digest"))
     grouped = salted_join(
-        comparable, linked, ["embedding"], salt_by="vec_id", size="weight", sizes=classes
+        comparable, linked, ["digest"], salt_by="vec_id", size="weight", sizes=classes
     ).selectExpr(
         "vec_id",
         "coalesce(n_links, 0) + weight - 1 AS n_links",
         "coalesce(component_id, id) AS component_id",
     )
-    alone = rows.where(F.col("embedding").isNull()).selectExpr("vec_id", "0", "vec_id")
+    alone = rows.where(F.isnull("digest")).selectExpr("vec_id", "0", "vec_id")
     return grouped.union(alone).withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
@@ -181,24 +187,24 @@ def group_vectors(
         raise ValueError("threshold must be above 0 and at most 1, and the overlap positive")
     usable = F.col("vec_id").isNotNull() & _has_direction(F.col("embedding"))
     rows = materialize(
-        vectors.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(
-            F.min(F.when(usable, F.col("embedding"))).alias("embedding")
-        )
+        vectors.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
+        .agg(F.min(F.when(usable, F.col("embedding"))).alias("embedding"))
+        .withColumn("digest", _digest(F.col("embedding")))
     )
     n_vectors, width = rows.selectExpr("count(embedding)", "max(array_size(embedding))").first()
     id_step = audit.id_step * (n_vectors // (audit.id_step * audit.max_vectors) + 1)
     is_audited = F.bool_or(F.col("vec_id") % id_step == 0).alias("is_audited")
-    equals = rows.where(F.col("embedding").isNotNull()).groupBy("embedding")
-    marked = materialize(
-        equals.agg(F.min("vec_id").alias("id"), F.count("*").alias("weight"), is_audited)
-    )
-    classes, audited = marked.drop("is_audited"), marked.where("is_audited")
+    equals = rows.where(F.isnotnull("digest")).groupBy("digest")
+    firsts = equals.agg(F.min("vec_id").alias("id"), F.count("*").alias("weight"), is_audited)
+    marked = materialize(firsts.join(rows.select(F.col("vec_id").alias("id"), "embedding"), "id"))
+    classes = marked.select("id", "weight", "embedding")
+    audited = marked.where("is_audited").select(classes.columns)
 
     if exact:
         one_cell = F.array(F.size("embedding").cast("long"))
         placed = assign_cells(classes, threshold, replace(settings, overlap=0))
         placed = placed.withColumn("cells", one_cell)
-        groups = _groups(rows, classes, _compare_within_cells(placed, threshold, slice_rows))
+        groups = _groups(rows, marked, _compare_within_cells(placed, threshold, slice_rows))
         return VectorGroups(groups, 1.0, math.inf, placed.select("id", "cells"))
 
     true = _true_degrees(audited, classes, threshold)
@@ -207,7 +213,7 @@ def group_vectors(
         found = _compare_within_cells(placed, threshold, slice_rows)
         recall = _recall(true, found)
         if recall >= audit.min_recall or settings.overlap**2 >= (width or 0):
-            groups = _groups(rows, classes, found)
+            groups = _groups(rows, marked, found)
             return VectorGroups(groups, recall, settings.overlap, placed.select("id", "cells"))
         discard(placed, found)
         settings = replace(settings, overlap=_WIDENING * settings.overlap)
