@@ -26,6 +26,7 @@ from termloom.operators.skew import top_k
 from termloom.workspace import materialize
 
 _STRIP_SCORES = 1 << 18  # computed at a time, which keeps them in the processor's cache
+_PILOT_SHARE = 8  # one row in so many sets the floor of the contenders
 _EXCLUDED = np.iinfo(np.int64).min
 _MAX_SQUARED_NORM = 9e18
 
@@ -95,6 +96,20 @@ def _percent(scores: np.ndarray, percent: int) -> np.ndarray:
     return percent * hundreds + percent * rest // 100
 
 
+def _contenders(scores: np.ndarray, unlike: np.ndarray, ceilings: np.ndarray, k: int) -> np.ndarray:
+    """The columns that may be among the first ``k`` of a window that ends at or above ``ceilings``.
+
+    Any ``k`` negatives under a line's ceiling shut out all that score lower than they do: either
+    they lie in a window and come first, or the lower ones lie below it as well.
+    """
+    pilot, pilot_unlike = scores[:, ::_PILOT_SHARE], unlike[:, ::_PILOT_SHARE]
+    if pilot.shape[1] < k:
+        return np.arange(scores.shape[1])
+    under = np.where(pilot_unlike & (pilot <= ceilings[:, None]), pilot, _EXCLUDED)
+    floors = np.partition(under, -k, axis=1)[:, -k, None]
+    return np.flatnonzero((unlike & (scores >= floors)).any(axis=0))
+
+
 def _negatives(
     anchors: pa.Table, rows: pa.Table, k: int, window: tuple[int, int]
 ) -> Iterator[list[np.ndarray]]:
@@ -103,9 +118,12 @@ def _negatives(
     firsts = offsets_of(n_positives)
     positive_ids, positive_scores = (field.to_numpy() for field in listed.flatten().flatten())
     lows, highs = -_percent(-positive_scores, window[0]), _percent(positive_scores, window[1])
+    ceilings = np.minimum.reduceat(highs, firsts[:-1])
 
     for strip in tile.strips():
         scores, unlike = tile.scores(strip), tile.anchor_labels[strip, None] != tile.row_labels
+        near = _contenders(scores, unlike, ceilings[strip], k)
+        scores, unlike = scores.take(near, axis=1), unlike.take(near, axis=1)
         for place in range(n_positives[strip].max()):
             is_there = place < n_positives[strip]
             positive = firsts[strip] + place * is_there
@@ -114,7 +132,7 @@ def _negatives(
             yield [
                 tile.anchor_ids[strip[lines]],
                 positive_ids[positive[lines]],
-                tile.row_ids[columns],
+                tile.row_ids[near[columns]],
                 positive_scores[positive[lines]],
                 scores[lines, columns],
             ]

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from termloom.llm.hard_negatives import mine_hard_negatives
+from termloom.llm.hard_negatives import _contenders, mine_hard_negatives
 from termloom.llm.residues import PRIMES, inner_products, primes_for, to_residues
 from tests.support import assert_same_rows, failing_once, rows_of
 
@@ -59,6 +59,17 @@ def test_triples_match_brute_force(embeddings_of, step, block_rows):
     assert_same_rows(mined, triples(rows, 2))
 
 
+def test_few_rows_contend_and_every_winner_is_among_them():
+    rng = np.random.default_rng(2)
+    scores, unlike = rng.normal(0, 100, (8, 20_000)).astype(int), rng.random((8, 20_000)) < 0.9
+    near = _contenders(scores, unlike, np.full(8, 300), 3)
+    assert len(near) < 1000
+    for line, allowed in zip(scores.tolist(), unlike):
+        for high in (300, 320, 999):
+            ranked = sorted((-x, i) for i, x in enumerate(line) if allowed[i] and x <= high)
+            assert {i for _, i in ranked[:3]} <= set(near)
+
+
 def test_the_window_includes_its_ends(embeddings_of):
     scores = {"a": [1, 100, 0, -100], "b": [96, 95, 50, 49, 0, -60]}
     rows = [([score / 256], label) for label, some in scores.items() for score in some]
