@@ -151,16 +151,15 @@ def fit_whitening(vectors: DataFrame, n_components: int, column: str = "embeddin
         .agg(
             F.count("*").alias("n"),
             F.max(F.greatest(F.array_max("vector"), -F.array_min("vector"))),
-            F.min("vector"),
         )
         .orderBy(F.desc("n"), F.desc("width"))
         .first()
     )
     if commonest is None:
         return Whitening(0, Centring(1.0, np.zeros(0)), np.zeros((0, 0)), np.zeros(0), np.zeros(0))
-    width, n, largest, origin = commonest
+    width, n, largest = commonest
     usable, unit = finite.where(F.size("vector") == width), 2.0 ** (math.frexp(largest)[1] - 1)
-    from_origin = Centring(unit, np.array(origin) / unit)
+    from_origin = Centring(unit, np.array(usable.first().vector) / unit)
     offset = _total(usable, lambda rows: from_origin(rows).sum(axis=0)) / n
     centring = from_origin._replace(offset=offset)
 
