@@ -19,11 +19,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.llm.arrays import lists
 from termloom.llm.texts import with_computed
+from termloom.sources.filesystem import literal_pattern
+from termloom.sources.tables import store_table
 
 #: A direction whose deviation is below this share of the strongest one's is rounding noise.
 NOISE_LEVEL = 1e-12
@@ -46,7 +48,7 @@ class Centring(NamedTuple):
 
 
 class Whitening(NamedTuple):
-    """What ``fit_whitening`` learns. It can be pickled."""
+    """What ``fit_whitening`` learns, and ``write_whitening`` keeps for later vectors."""
 
     n_vectors: int
     centring: Centring
@@ -171,6 +173,32 @@ def fit_whitening(vectors: DataFrame, n_components: int, column: str = "embeddin
     return Whitening(n, centring, components, strengths[kept] / math.sqrt(n), explained)
 
 
+def write_whitening(
+    spark: SparkSession, whitening: Whitening, path: str, *, overwrite: bool = False
+) -> None:
+    """Store ``whitening`` exactly, as a Parquet table of one row, its components end to end."""
+    unit, origin, offset = whitening.centring
+    arrays = {
+        "origin": origin,
+        "offset": np.broadcast_to(offset, origin.shape),
+        "components": whitening.components.ravel(),
+        "deviations": whitening.deviations,
+        "explained": whitening.explained,
+    }
+    columns = {name: pa.array([x.tolist()], pa.list_(pa.float64())) for name, x in arrays.items()}
+    row = pa.table({"n_vectors": [whitening.n_vectors], "unit": [unit], **columns})
+    store_table(spark.createDataFrame(row), path, overwrite=overwrite)
+
+
+def read_whitening(spark: SparkSession, path: str) -> Whitening:
+    """Load what ``write_whitening`` stored, to put further vectors into the same coordinates."""
+    row = spark.read.parquet(literal_pattern(path)).first()
+    centring = Centring(row.unit, np.array(row.origin), np.array(row.offset))
+    components = np.reshape(row.components, (len(row.deviations), len(row.origin)))
+    deviations, explained = np.array(row.deviations), np.array(row.explained)
+    return Whitening(row.n_vectors, centring, components, deviations, explained)
+
+
 def whitenable(rows: DataFrame, whitening: Whitening, column: str = "embedding") -> DataFrame:
     """The rows whose vector is finite and has the length that ``whitening`` was fitted on."""
     return rows.where(_fits(column, len(whitening.centring.origin)))

@@ -7,7 +7,14 @@ import math
 import numpy as np
 import pytest
 
-from termloom.llm.whitening import fit_whitening, identity_error, solve_triangular, whiten
+from termloom.llm.whitening import (
+    fit_whitening,
+    identity_error,
+    read_whitening,
+    solve_triangular,
+    whiten,
+    write_whitening,
+)
 from tests.support import failing_once, rows_of
 
 
@@ -67,6 +74,18 @@ def test_directions_without_variance_give_no_component(embeddings_of, n_rows, ra
     assert identity_error(vectors, whitening) < 1e-9
 
 
+@pytest.mark.parametrize("n_rows", [0, 1, 30])
+def test_a_stored_whitening_gives_the_same_coordinates(spark, embeddings_of, output, n_rows):
+    points = 1e6 + np.random.default_rng(3).normal(size=(40, 4))
+    fitted = fit_whitening(embeddings_of(enumerate(points[:n_rows].tolist())).coalesce(1), 3)
+    write_whitening(spark, fitted, output)
+    loaded, later = read_whitening(spark, output), embeddings_of(enumerate(points.tolist()))
+    assert loaded.n_vectors == n_rows and np.array_equal(loaded.explained, fitted.explained)
+    assert np.array_equal(whitened_rows(later, loaded), whitened_rows(later, fitted))
+    with pytest.raises(FileExistsError):
+        write_whitening(spark, fitted, output)
+
+
 def test_odd_rows_are_dropped_and_equal_eigenvalues_whitened(embeddings_of):
     square = [(0, [1, 1]), (0, [1, -1]), (None, [-1, 1]), (3, [-1, -1])] * 2
     unusable = [None, [], [1, None], [math.nan, 1], [1, math.inf], [1, 2, 3]]
