@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from termloom.sources import filesystem
 from termloom.sources.filesystem import literal_pattern
-from termloom.sources.listing import is_hidden, list_paths
+from termloom.sources.listing import is_hidden, list_matches, list_paths
 from termloom.sources.unpacking import CODEC_EXTENSIONS, COMPRESSED_EXTENSIONS, read_file_lines
 
 #: A file that a task has to look into comes whole through Spark's file systems up to this size as
@@ -99,17 +99,11 @@ class TextFiles:
     ):
         pattern = filesystem.input_pattern(spark, folder, glob=glob)
         self._spark, self._glob, self._depth = spark, glob, filesystem.depth(spark, folder)
-        if names is not None:
-            paths = [f"{folder}/{name}" for name in names]
-            self._patterns = [literal_pattern(path) for path in paths]
-        elif glob:
-            found = filesystem.each_match(spark, pattern)
-            paths = (path for path in found if not path.rpartition("/")[2].startswith(("_", ".")))
-            self._patterns = [pattern]
-        else:
-            paths, self._patterns = [folder], [pattern]
+        paths = [folder] if names is None else [f"{folder}/{name}" for name in names]
+        self._patterns = [pattern] if names is None else [literal_pattern(path) for path in paths]
         self._text = self._load("text")
-        self.entries = list_paths(spark, paths)
+        by_pattern = glob and names is None
+        self.entries = list_matches(spark, pattern) if by_pattern else list_paths(spark, paths)
 
     def _is_direct(self, uri: Column) -> Column:
         steps = _steps(uri)

@@ -42,14 +42,17 @@ class Entry(NamedTuple):
     n_bytes: int | None
 
 
+def _entry(status) -> Entry:
+    is_dir = status.isDirectory()
+    return Entry(status.getPath().toString(), is_dir, None if is_dir else status.getLen())
+
+
 def entries(spark: SparkSession, path: str) -> Iterator[Entry]:
     """Everything directly in a folder, or a file itself, fetched as it is consumed."""
     fs, hadoop_path = _resolve(spark, path)
     statuses = fs.listStatusIterator(hadoop_path)
     while statuses.hasNext():
-        status = statuses.next()
-        is_dir = status.isDirectory()
-        yield Entry(status.getPath().toString(), is_dir, None if is_dir else status.getLen())
+        yield _entry(statuses.next())
 
 
 def depth(spark: SparkSession, path: str) -> int:
@@ -69,6 +72,12 @@ def each_match(spark: SparkSession, pattern: str) -> Iterator[str]:
     return (status.getPath().toString() for status in fs.globStatus(hadoop_path) or ())
 
 
+def matching_entries(spark: SparkSession, pattern: str) -> Iterator[Entry]:
+    """The files and folders that match the glob ``pattern``."""
+    fs, hadoop_path = _resolve(spark, pattern)
+    return map(_entry, fs.globStatus(hadoop_path) or ())
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match the glob ``pattern``, in name order."""
     return sorted(each_match(spark, f"{literal_pattern(folder)}/{pattern}"))

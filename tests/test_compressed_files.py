@@ -23,7 +23,7 @@ from termloom.plans.indexing import folder_inventory
 from termloom.sources import corpus_folder, decoders, filesystem, unpacking
 from termloom.sources.corpus_folder import TextFiles, watch_folder
 from termloom.sources.line_files import read_tfidf
-from termloom.sources.listing import list_paths
+from termloom.sources.listing import list_matches, list_paths
 from termloom.sources.unpacking import DamagedFileError, OpenFile
 from termloom.streaming.corpus import FolderIndex
 from tests import brute_force
@@ -222,6 +222,16 @@ def test_a_listing_is_stored_page_by_page(spark, folder_of, monkeypatch):
     assert_same_rows(listing.select("doc", "is_dir", "n_bytes"), expected)
 
 
+def test_the_files_that_a_pattern_matches_are_not_listed_again(spark, folder_of):
+    folder = folder_of({"a.txt": "one", "b.txt": "", "_c.txt": "hidden", "d.log": "other"})
+    folder_of({"e": "five!", ".f": ""}, "input/more.txt")
+    with mock.patch.object(filesystem, "entries", wraps=filesystem.entries) as entries:
+        listing = list_matches(spark, f"{folder}/*.txt", page_entries=3)
+    assert [call.args[1] for call in entries.call_args_list] == [f"file:{folder}/more.txt"]
+    expected = [("a.txt", 3), ("b.txt", 0), ("e", 5), (".f", 0)]
+    assert_same_rows(listing.select("doc", "n_bytes"), expected)
+
+
 def test_the_inventory_reports_every_entry_and_never_fails(spark, folder_of, output):
     others = {"_a.gz": b"?", "none.gz": b"", "blank;": b" \n", "tab\t": "\ufffd\v!".encode()}
     others |= {"cut short": "a é".encode()[:-1], "binary.snappy": b"\0\0\0\4word"}
