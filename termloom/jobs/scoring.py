@@ -100,7 +100,7 @@ def score_folder(
     check_outputs(spark, [intermediate, output], overwrite=overwrite, inputs=[folder])
     files = TextFiles(spark, folder)
     if n_docs is None:
-        n_docs = files.entries.count()
+        n_docs = files.n_entries
     options = {"overwrite": overwrite, "single_file": single_file}
     store_term_idf(files.lines(), intermediate, n_docs, **options)
     write_tfidf(score_term_idf(read_term_idf(spark, intermediate)), output, **options)
@@ -118,5 +118,5 @@ def tabulate_folder(
     """
     check_outputs(spark, [output], overwrite=overwrite, inputs=[folder])
     files = TextFiles(spark, folder)
-    scores = score_counts(materialize(count_terms(files.lines())), files.entries.count())
+    scores = score_counts(materialize(count_terms(files.lines())), files.n_entries)
     return store_table(scores.select("doc", "term", "n", "tfidf"), output, overwrite=overwrite)

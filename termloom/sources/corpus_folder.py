@@ -7,9 +7,16 @@ Lines end at LF, CR or CRLF. Plain files are read in splits, so no task holds a
 ``*.gz`` files are unpacked, and so are ``*.bz2``, ``*.deflate``, ``*.lz4``, ``*.snappy`` and
 ``*.zst`` files whose first bytes agree with their name. A damaged one fails the job. Plain text
 that only has the name of a codec stays text, and other compressed data under such a name fails the
-job rather than being misread. A large bzip2 file is shared among tasks like a plain one. The
-session setting ``spark.termloom.compressedExtensions``, such as ``gz,bz2``, hands more types to
-Spark's own codecs, which go by the name alone.
+job rather than being misread. The session setting ``spark.termloom.compressedExtensions``, such as
+``gz,bz2``, hands more types to Spark's own codecs, which go by the name alone.
+
+A large bzip2 file is shared among tasks like a plain one. The other formats can only be unpacked
+from their start, so if such a file outweighs a core's share of the folder, its task does nothing
+else and deals the lines out to the others.
+
+Spark's scans keep a list of all their files in its driver. A folder with more entries than
+``spark.termloom.maxScannedFiles`` is therefore not scanned: tasks take their files from the stored
+listing and open them through PyArrow. The lines are the same either way.
 """
 
 from __future__ import annotations
@@ -17,6 +24,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +37,12 @@ from termloom.sources.unpacking import CODEC_EXTENSIONS, COMPRESSED_EXTENSIONS,
 #: A file that a task has to look into comes whole through Spark's file systems up to this size as
 #: stored. A larger one is streamed through PyArrow's, in ranges of this size.
 WHOLE_FILE_BYTES = 32 << 20
+MAX_SCANNED_FILES = "spark.termloom.maxScannedFiles"
+
+# Spark's list of so many files takes about a gigabyte.
+_DEFAULT_SCANNED_FILES = "1000000"
+# A cluster that grows on demand has few cores when a job is planned.
+_MIN_SHARES = 8
 
 # Spark skips most hidden names by itself, but not those that look like a partition, as in "_a=b".
 _VISIBLE = "[!_.]*"
@@ -60,18 +74,27 @@ def _has_codec_name(name: Column) -> Column:
     return name.rlike(rf"(?i)\.({'|'.join(CODEC_EXTENSIONS)})\z")
 
 
+def _is_indivisible(name: Column) -> Column:
+    return _has_codec_name(name) & ~name.endswith(".bz2")
+
+
 def _every_file(name: Column, size: Column) -> Column:
     return F.lit(True)
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _in_ranges(files: DataFrame, size: int) -> DataFrame:
     """Cut listed files into ranges of ``size`` bytes, and deal each one's to the tasks in turn."""
     last = F.expr(f"greatest(n_bytes - 1, 0) div {size:d}")
     ranges = files.withColumn("number", F.explode(F.sequence(F.lit(0), last)))
-    n_partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_tasks = min(n_partitions, ranges.where("n_bytes > 0").count() + 1)
+    n_tasks = min(_shuffle_partitions(files.sparkSession), ranges.where("n_bytes > 0").count() + 1)
     task = F.pmod(F.hash("path") + F.col("number"), F.lit(n_tasks)).cast("int")
-    return ranges.repartitionById(n_tasks, task).select(
+    # A task that is run again must give its lines in the same order, for they may be dealt out.
+    in_order = ranges.repartitionById(n_tasks, task).sortWithinPartitions("path", "number")
+    return in_order.select(
         "doc",
         "n_bytes",
         "path",
@@ -81,6 +104,21 @@ def _in_ranges(files: DataFrame, size: int) -> DataFrame:
     )
 
 
+def _dealt(lines: DataFrame, n_tasks: int) -> DataFrame:
+    """Hand lines to the tasks in turn. Their order is fixed, so this needs no sort to be safe."""
+    task = F.pmod(F.monotonically_increasing_id(), F.lit(n_tasks)).cast("int")
+    return lines.withColumn("task", task).repartitionById(n_tasks, "task").drop("task")
+
+
+class _Summary(NamedTuple):
+    """What a listing says about how to read its files."""
+
+    n_entries: int
+    n_bytes: int
+    n_doubtful: int
+    largest_indivisible: int
+
+
 class TextFiles:
     """The files of ``folder``, or only those with the given ``names``.
 
@@ -98,13 +136,35 @@ class TextFiles:
         names: Sequence[str] | None = None,
     ):
         pattern = filesystem.input_pattern(spark, folder, glob=glob)
+        if not glob and not filesystem.exists(spark, folder):
+            raise FileNotFoundError(f"{folder} does not exist")
         self._spark, self._glob, self._depth = spark, glob, filesystem.depth(spark, folder)
         paths = [folder] if names is None else [f"{folder}/{name}" for name in names]
         self._patterns = [pattern] if names is None else [literal_pattern(path) for path in paths]
-        self._text = self._load("text")
         by_pattern = glob and names is None
         self.entries = list_matches(spark, pattern) if by_pattern else list_paths(spark, paths)
 
+    @cached_property
+    def _summary(self) -> _Summary:
+        name, is_read = F.col("doc"), ~F.col("is_dir") & ~is_hidden("doc")
+        totals = self.entries.agg(
+            F.count("*"),
+            F.sum(F.when(is_read, F.col("n_bytes"))),
+            F.count_if(is_read & self._needs_a_look(name)),
+            F.max(F.when(is_read & _is_indivisible(name), F.col("n_bytes"))),
+        )
+        return _Summary(*(total or 0 for total in totals.first()))
+
+    @property
+    def n_entries(self) -> int:
+        """The corpus size of IDF: all entries, hidden names and subfolders included."""
+        return self._summary.n_entries
+
+    @cached_property
+    def _is_scanned(self) -> bool:
+        limit = self._spark.conf.get(MAX_SCANNED_FILES, _DEFAULT_SCANNED_FILES)
+        return self.n_entries <= int(limit)
+
     def _is_direct(self, uri: Column) -> Column:
         steps = _steps(uri)
         is_direct = F.size(steps) <= self._depth + 1
@@ -117,6 +177,10 @@ class TextFiles:
         )
         return files.where(self._is_direct(F.col("_metadata.file_path")))
 
+    @cached_property
+    def _text(self) -> DataFrame:
+        return self._load("text")
+
     @cached_property
     def _binary(self) -> DataFrame:
         return self._load("binaryFile")
@@ -137,6 +201,8 @@ class TextFiles:
 
     def contents(self, chosen: _Choice = _every_file) -> DataFrame:
         """A row for each file, or for each range of a large one, for ``sources.unpacking``."""
+        if not self._is_scanned:
+            return _in_ranges(self._listed(chosen), WHOLE_FILE_BYTES)
 
         def comes_whole(name, size):
             return size.between(1, WHOLE_FILE_BYTES) & ~name.endswith(_UNLISTED_SUFFIX)
@@ -147,8 +213,10 @@ class TextFiles:
             whole.select(_doc(), "length", "path", "content", F.lit(0), "length")
         )
 
-    def lines(self, chosen: _Choice = _every_file) -> DataFrame:
-        """One ``doc, text`` row per line. Files without lines leave no trace."""
+    def _read(self, chosen: _Choice) -> DataFrame:
+        """The lines of some files, in the tasks that unpack them."""
+        if not self._is_scanned:
+            return read_file_lines(self.contents(chosen))
 
         def is_plain(name, size):
             return chosen(name, size) & ~self._needs_a_look(name)
@@ -158,10 +226,23 @@ class TextFiles:
 
         text = F.make_valid_utf8("value").alias("text")
         lines = self._scanned(self._text, is_plain).select(_doc(), text)
-        if self._listed(is_doubtful).isEmpty():
+        if not self._summary.n_doubtful:
             return lines
         return lines.union(read_file_lines(self.contents(is_doubtful)))
 
+    def lines(self) -> DataFrame:
+        """One ``doc, text`` row per line. Files without lines leave no trace."""
+        n_shares = max(self._spark.sparkContext.defaultParallelism, _MIN_SHARES)
+        share = max(self._summary.n_bytes // n_shares, WHOLE_FILE_BYTES)
+        if self._summary.largest_indivisible <= share:
+            return self._read(_every_file)
+
+        def is_outsize(name, size):
+            return _is_indivisible(name) & (size > share)
+
+        dealt = _dealt(self._read(is_outsize), min(n_shares, _shuffle_partitions(self._spark)))
+        return self._read(lambda *file: ~is_outsize(*file)).union(dealt)
+
     def names(self) -> DataFrame:
         """The ``doc`` of every file, empty ones included."""
         return self._listed(_every_file).select("doc")
@@ -174,7 +255,7 @@ class TextFiles:
             return (size <= _BYTE_ORDER_MARK_SIZE) | _has_codec_name(name)
 
         by_size = self._listed(lambda *file: ~in_doubt(*file)).select("doc")
-        by_content = self.lines(in_doubt).select("doc").distinct()
+        by_content = self._read(in_doubt).select("doc").distinct()
         return self.names().distinct().join(by_size.union(by_content), "doc", "left_anti")
 
 

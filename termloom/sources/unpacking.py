@@ -13,8 +13,8 @@ from __future__ import annotations
 import codecs
 import re
 import sys
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, partial
 from itertools import chain
 from urllib.parse import quote
 
@@ -39,6 +39,7 @@ _PACKED_HEADERS = re.compile(
     rb"BZh[1-9]1AY&SY|\x1f\x8b\x08|\x28\xb5\x2f\xfd|\x04\x22\x4d\x18|\xff\x06\0\0sNaPpY|\x82SNAPPY"
 )
 _NOT_TEXT = re.compile("[\0-\x08\x0e-\x1a\x1c-\x1f\udc80-\udcff]")
+_ROOT_AND_REST = re.compile(r"([^:]+:(?://[^/]*)?/)(.*)", re.DOTALL)
 _SNIFFED_BYTES = 4096
 _TERM_MASK = bytes(byte not in b" \t\n\r\f" for byte in range(256))
 
@@ -141,33 +142,51 @@ class OpenFile:
         return n_tokens, is_valid
 
 
-def _stored_blocks(path: pa.Scalar, content: pa.Scalar, start: int = 0) -> Iterator[bytes]:
+def _stored_blocks(
+    connect: Callable, path: pa.Scalar, content: pa.Scalar, start: int = 0
+) -> Iterator[bytes]:
     if content.is_valid:
         stream = pa.BufferReader(content.as_buffer())
     else:
-        store, inner_path = pyarrow.fs.FileSystem.from_uri(arrow_uri(path.as_py()))
-        stream = store.open_input_file(inner_path)
+        root, below = _ROOT_AND_REST.fullmatch(path.as_py()).groups()
+        store, top = connect(arrow_uri(root))
+        stream = store.open_input_file(f"{top.rstrip('/')}/{below}")
     with stream:
         stream.seek(start)
-        yield from iter(partial(stream.read, BLOCK_BYTES), b"")
+        yield from iter(partial(stream.read, min(BLOCK_BYTES, stream.size())), b"")
 
 
 def _opened(files: pa.RecordBatch, extensions: Sequence[str] = EXTENSIONS) -> Iterator[OpenFile]:
+    # Reaching a store may take requests of its own, so the files share one connection.
+    stored = partial(_stored_blocks, cache(pyarrow.fs.FileSystem.from_uri))
     ranges = zip(*(files[column].to_pylist() for column in ("doc", "n_bytes", "start", "stop")))
     for (name, n_bytes, start, stop), path, content in zip(ranges, files["path"], files["content"]):
-        file = OpenFile(name, _stored_blocks(path, content), extensions)
+        file = OpenFile(name, stored(path, content), extensions)
         if stop - start < n_bytes:
-            file.narrow(_stored_blocks(path, content, start), start, stop)
+            file.narrow(stored(path, content, start), start, stop)
         yield file
 
 
+def _line_batches(files: Iterator[OpenFile]) -> Iterator[pa.RecordBatch]:
+    """About a block of lines at a time, however small the files are."""
+    names, lines, size = [], [], 0
+    for file in files:
+        for more in file.lines():
+            names += [file.name] * len(more)
+            lines += more
+            size += sum(map(len, more)) + len(file.name) * len(more)
+            if size >= BLOCK_BYTES:
+                yield pa.record_batch({"doc": names, "line": lines})
+                names, lines, size = [], [], 0
+    if lines:
+        yield pa.record_batch({"doc": names, "line": lines})
+
+
 def read_file_lines(files: DataFrame) -> DataFrame:
     """One ``doc, text`` row per line. A damaged or unknown compressed file fails the job."""
 
     def split(batches):
-        for file in chain.from_iterable(map(_opened, batches)):
-            for lines in filter(None, file.lines()):
-                yield pa.record_batch({"doc": pa.repeat(file.name, len(lines)), "line": lines})
+        return _line_batches(chain.from_iterable(map(_opened, batches)))
 
     lines = files.mapInArrow(split, "doc string, line binary")
     return lines.select("doc", F.make_valid_utf8(F.col("line").cast("string")).alias("text"))
