@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from termloom.llm.arrays import unpack
 from termloom.llm.piece_model import SPACE_MARK, PieceModel
 from termloom.llm.texts import text_or_empty, with_computed
-from termloom.llm.transducer import END_OF_TEXT, FRESH, START, Transducer, Vocabulary
+from termloom.llm.transducer import END_OF_TEXT, FIXED_PIECE, FRESH, START, Transducer, Vocabulary
 
 SCAN_BYTES = 2 << 20
 MAX_STATES = 60_000
@@ -104,7 +104,7 @@ class TokenCounter:
     def __init__(
         self, vocabulary: Vocabulary, scan_bytes: int = SCAN_BYTES, max_states: int = MAX_STATES
     ):
-        self._machine = Transducer(vocabulary)
+        self._machine, self._fixed_pattern = Transducer(vocabulary), vocabulary.fixed_pattern
         self._normalize = vocabulary.normalizing and vocabulary.normalizing.original().normalize
         self._scan_bytes, self._max_states = scan_bytes, max_states
 
@@ -128,6 +128,8 @@ class TokenCounter:
         if self._normalize:
             texts = pa.array(map(self._normalize, texts.to_pylist()), pa.string())
         texts = pc.replace_substring(texts, SPACE_MARK, " ").cast(pa.binary())
+        if self._fixed_pattern:
+            texts = pc.replace_substring_regex(texts, self._fixed_pattern, bytes([FIXED_PIECE]))
         data, offsets = unpack(pc.binary_join_element_wise(texts, b"", bytes([END_OF_TEXT])))
         ends, so_far = offsets[1:] - 1, np.zeros(len(texts), np.int64)
         state, total, size = START, 0, self._scan_bytes + -self._scan_bytes % _CHUNK_BYTES
@@ -141,9 +143,11 @@ class TokenCounter:
 def count_tokens(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``n_tokens``, the length of what SentencePiece makes of ``text``. No row is shuffled.
 
-    No start or end token is counted, and strings such as ``<s>`` are ordinary text. The model must
-    be BPE with byte fallback; any other is refused before a job starts. If it maps characters or
-    squeezes spaces, its own normaliser runs ahead of the transducer, on one whole text at a time.
+    No start or end token is counted, and strings such as ``<s>`` are ordinary text. A user-defined
+    piece is one token, and so is a run of unknown characters if the model has no byte fallback.
+    Unigram models and those with unused pieces are refused before a job starts. If a model maps
+    characters, squeezes spaces or has user-defined pieces, its own normaliser runs ahead of the
+    transducer, on one whole text at a time.
 
     Null and empty texts have no tokens, and invalid UTF-8 counts as U+FFFD. A very long text is
     counted whole, in scans of bounded size. Each row is treated on its own, repeated or not. Other

@@ -22,6 +22,8 @@ from termloom.llm.piece_model import BPE, NORMAL, SPACE_MARK, UNUSED, USER_DEFIN
 
 #: A byte that UTF-8 never holds. It emits what is pending and returns to ``START``.
 END_OF_TEXT = 0xFF
+#: Another such byte. It stands for a user-defined piece: one token that merges with nothing.
+FIXED_PIECE = 0xFE
 #: The state before a text, and the one in which any piece may begin.
 START, FRESH = 1, 2
 
@@ -50,10 +52,8 @@ def _edge_symbols(piece: str, ranks: dict[str, int]) -> tuple[dict, dict] | None
 
 def _ranks(model: PieceModel) -> dict[str, int]:
     """When each piece is merged: the best score has rank 0, and equal scores share a rank."""
-    if model.algorithm != BPE or not model.byte_fallback:
-        raise ValueError("only BPE models with byte fallback can be compiled")
-    if {USER_DEFINED, UNUSED} & set(model.kinds):
-        raise ValueError("models with fixed or unused pieces are not supported")
+    if model.algorithm != BPE or UNUSED in model.kinds:
+        raise ValueError("only BPE models without unused pieces can be compiled")
     ranks = np.unique(-np.array(model.scores), return_inverse=True)[1].tolist()
     entries = zip(model.pieces, ranks, model.kinds)
     ranks = {text.replace(SPACE_MARK, " "): rank for text, rank, kind in entries if kind == NORMAL}
@@ -62,6 +62,17 @@ def _ranks(model: PieceModel) -> dict[str, int]:
     return ranks
 
 
+def _fixed_pattern(model: PieceModel) -> str:
+    """A regular expression over bytes for the longest user-defined piece; empty without any."""
+    fixed = [
+        piece.replace(SPACE_MARK, " ").encode()
+        for piece, kind in zip(model.pieces, model.kinds)
+        if kind == USER_DEFINED
+    ]
+    longest_first = sorted(fixed, key=len, reverse=True)
+    return "|".join("".join(rf"\x{byte:02x}" for byte in piece) for piece in longest_first)
+
+
 class Vocabulary:
     """The ``pieces`` that BPE can make, in byte order, and which of them may follow which."""
 
@@ -70,8 +81,10 @@ class Vocabulary:
         edges = {piece: _edge_symbols(piece, ranks) for piece in sorted(ranks)}
         numbers = {piece: number for number, piece in enumerate(filter(edges.get, edges))}
         self.pieces = [piece.encode() for piece in numbers]
-        #: The model, if texts must pass its normaliser first. That adds the leading space too.
-        self.normalizing = model if model.normalizer() else None
+        self.fixed_pattern, self.byte_fallback = _fixed_pattern(model), model.byte_fallback
+        #: The model, if texts must pass its normaliser first. That adds the leading space too,
+        #: with which a user-defined piece may begin.
+        self.normalizing = model if model.normalizer() or self.fixed_pattern else None
         self.adds_space = model.dummy_prefix and not self.normalizing
 
         def key(symbol: str, rank: int) -> int:
@@ -172,7 +185,8 @@ class Transducer:
     """Reads UTF-8 in which spaces are not marked, and emits numbers of tokens.
 
     A state is the bytes of an unfinished character, the tokens that are pending if the text ends
-    before that character, and the open paths, each with the tokens that it has yet to emit.
+    before that character, the open paths, each with the tokens that it has yet to emit, and whether
+    the last token is the unknown one, which takes in all unknown characters that follow it.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -182,7 +196,7 @@ class Transducer:
 
     def _reset(self) -> None:
         self._paths = _Paths(self._vocabulary)
-        self._states = _Numbering("none", "start", (b"", 0, ((self._paths.fresh, 0),)))
+        self._states = _Numbering("none", "start", (b"", 0, ((self._paths.fresh, 0),), False))
         # By byte and state: the next state, then the emitted count; 0 until it is compiled.
         self._table = np.zeros((256, 1 << 12), np.int32)
 
@@ -195,9 +209,9 @@ class Transducer:
         self._reset()
         if state == START:
             return START
-        character, pending, paths = kept
+        character, pending, paths, in_unknown = kept
         paths = tuple((self._paths.adopt(former, path), n_tokens) for path, n_tokens in paths)
-        return self._states[character, pending, paths]
+        return self._states[character, pending, paths, in_unknown]
 
     def _transition(self, state: int, byte: int) -> tuple[int, int]:
         if state == START:
@@ -207,9 +221,11 @@ class Transducer:
             state, emitted = self._transition(FRESH, ord(" ")) if spaced else (FRESH, 0)
             state, more = self._transition(state, byte)
             return state, emitted + more
-        character, pending, paths = self._states.by_number[state]
+        character, pending, paths, in_unknown = self._states.by_number[state]
         if byte == END_OF_TEXT:
             return START, pending
+        if byte == FIXED_PIECE:
+            return FRESH, pending + 1
 
         character, going_on, ended = character + bytes([byte]), [], None
         for path, n_tokens in paths:
@@ -219,12 +235,14 @@ class Transducer:
             if following is not None:
                 ended = following, n_tokens + 1
         if len(character) == _character_size(character[0]):
-            # A character that is no piece becomes one token per byte, and merges with nothing.
-            going_on.append(ended or (self._paths.fresh, pending + len(character)))
-            character, pending = b"", going_on[-1][1]
+            # A character that is no piece merges with none. It is spelt in bytes, or is unknown.
+            in_bytes = self._vocabulary.byte_fallback
+            n_added = len(character) if in_bytes else int(not in_unknown)
+            going_on.append(ended or (self._paths.fresh, pending + n_added))
+            character, pending, in_unknown = b"", going_on[-1][1], not (ended or in_bytes)
         emitted = min(pending, _COUNT_MASK - 1, *[n_tokens for _, n_tokens in going_on])
         paths = tuple([(path, n_tokens - emitted) for path, n_tokens in going_on])
-        return self._states[character, pending - emitted, paths], emitted
+        return self._states[character, pending - emitted, paths, in_unknown], emitted
 
     def _compile(self, states: np.ndarray, data: np.ndarray) -> None:
         states, data = np.divmod(np.unique(states << 8 | data), 256)

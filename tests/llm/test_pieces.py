@@ -26,12 +26,13 @@ def message(number: int, body: bytes) -> bytes:
     return bytes([number * 8 + 2, len(body)]) + body
 
 
-def handmade_model(algorithm, *, byte_fallback=True, squeeze=False, more=(), rules=b""):
+def handmade_model(algorithm, *, byte_fallback=True, squeeze=False, more=(), rules=b"", special=()):
     """A tiny model whose pieces and scores are made up for the tests."""
     entries = [("<unk>", 0, kinds.UNKNOWN), ("<s>", 0, kinds.CONTROL)]
     entries += [(f"<0x{byte:02X}>", 0, kinds.BYTE) for byte in range(256 * byte_fallback)]
     pieces = ["▁a", "ab", "bc", "▁ab", "he", "the", "▁the", *more, *"▁abcthe<>s"]
     entries += [(piece, -((i + 2) ** 0.5), kinds.NORMAL) for i, piece in enumerate(pieces)]
+    entries += [(piece, 0, kind) for piece, kind in special]
     body = b"".join(
         message(1, message(1, piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
         for piece, score, kind in entries

@@ -100,6 +100,20 @@ def test_another_model_with_a_piece_across_words():
     assert TokenCounter(Vocabulary(model)).count(pa.array(batch)).tolist() == expected
 
 
+@pytest.mark.parametrize("byte_fallback", [True, False])
+@pytest.mark.parametrize("fixed", [[], ["▁▁", "▁▁▁", "▁b", "ca", "cab", "?語", "<turn>", "|"]])
+def test_user_defined_pieces_and_runs_of_unknown_characters(byte_fallback, fixed):
+    special = [(piece, kinds.USER_DEFINED) for piece in fixed]
+    model = handmade_model(kinds.BPE, byte_fallback=byte_fallback, special=special)
+    units, rng = [*" abc?語", "<turn>", ""], random.Random(2)
+    batch = ["".join(some) for some in itertools.product(units, repeat=5)]
+    batch += [unit * 1001 for unit in units]
+    batch.append("".join(rng.choices([*units, *"▁|\0🙂", "<unk>", "<turn", "the"], k=30_000)))
+    expected = [len(ids) for ids in model.original().encode(batch)]
+    counter = TokenCounter(Vocabulary(model), scan_bytes=20_000, max_states=10)
+    assert counter.count(pa.array(batch)).tolist() == expected
+
+
 @pytest.mark.parametrize("rule_name", [None, "nmt_nfkc_cf"])
 def test_models_that_normalise(rule_name):
     rules, steps = b"", ["add_dummy_prefix", "escape_whitespaces", "remove_extra_whitespaces"]
@@ -117,7 +131,7 @@ def test_models_that_normalise(rule_name):
     ("algorithm", "options"),
     [
         (kinds.UNIGRAM, {}),
-        (kinds.BPE, {"byte_fallback": False}),
+        (kinds.BPE, {"special": [("th", kinds.UNUSED)]}),
         (kinds.BPE, {"more": ["ax"]}),
         (kinds.BPE, {"more": ["sst", "ss"]}),
     ],
