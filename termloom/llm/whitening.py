@@ -7,7 +7,9 @@ which leaves them closer to orthogonal. A small shift of the diagonal keeps the
 breaking down. The factors multiply to the ``R`` of the rows' QR decomposition, and the singular
 value decomposition of this small matrix gives the components.
 
-A pass reads the vectors once and shuffles one matrix per task. Only such matrices are collected.
+A pass reads the vectors once and shuffles one matrix per task. For wide vectors such a matrix is
+as large as a split of the table, so a task adds up many splits, and the shuffle grows with the
+cluster and not with the table. Only the sum of the matrices is collected.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from termloom.sources.tables import store_table
 NOISE_LEVEL = 1e-12
 
 _MAX_PASSES = 5
+_BLOCK_ENTRIES = 1 << 21  # solved at a time, however wide the vectors are
 _ROUNDING = np.finfo(float).eps / 2
 
 
@@ -82,15 +85,29 @@ def _rows(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def _total(vectors: DataFrame, summarise: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """One pass: the sum of a flat summary over all batches of at least one ``vector``."""
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in filter(len, batches):
+        rows = _rows(batch["vector"])
+        yield from np.array_split(rows, min(len(rows), rows.size // _BLOCK_ENTRIES + 1))
+
+
+def _total(
+    vectors: DataFrame,
+    summarise: Callable[[np.ndarray], np.ndarray],
+    flatten: Callable[[np.ndarray], np.ndarray] = np.ravel,
+) -> np.ndarray:
+    """One pass: the sum of a summary over all blocks of at least one ``vector``, made flat."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(summarise(_rows(batch["vector"])) for batch in batches if len(batch))
+        total = sum(map(summarise, _blocks(batches)))
         if np.ndim(total):
-            yield pa.record_batch({"cell": np.arange(len(total)), "value": total})
+            values = flatten(total)
+            yield pa.record_batch({"cell": np.arange(len(values)), "value": values})
 
-    cells = vectors.mapInArrow(add_up, "cell long, value double").groupBy("cell").sum("value")
+    spark = vectors.sparkSession
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = vectors.coalesce(max(spark.sparkContext.defaultParallelism, n_partitions))
+    cells = tasks.mapInArrow(add_up, "cell long, value double").groupBy("cell").sum("value")
     return cells.toArrow().sort_by("cell")[1].to_numpy()
 
 
@@ -99,23 +116,33 @@ def _gram(
 ) -> np.ndarray:
     """The Gram matrix of the transformed rows. Only its upper half is shuffled."""
 
-    def upper_half(rows):
+    def products(rows):
         rows = transform(rows)
-        return (rows.T @ rows)[np.triu_indices(width)]
+        return rows.T @ rows
+
+    def upper_half(square):
+        return square[np.triu_indices(width)]
 
     gram, upper = np.empty((width, width)), np.triu_indices(width)
-    gram[upper] = gram.T[upper] = _total(vectors, upper_half)
+    gram[upper] = gram.T[upper] = _total(vectors, products, upper_half)
     return gram
 
 
-def solve_triangular(rows: np.ndarray, factor: np.ndarray) -> np.ndarray:
-    """The ``X`` with ``X @ factor == rows`` for an upper triangular factor, by substitution."""
+def _substitute(columns: np.ndarray, factor: np.ndarray) -> None:
     if len(factor) == 1:
-        return rows / factor[0, 0]
+        columns /= factor[0, 0]
+        return
     half = len(factor) // 2
-    left = solve_triangular(rows[:, :half], factor[:half, :half])
-    rest = rows[:, half:] - left @ factor[:half, half:]
-    return np.hstack([left, solve_triangular(rest, factor[half:, half:])])
+    _substitute(columns[:half], factor[:half, :half])
+    columns[half:] -= factor[:half, half:].T @ columns[:half]
+    _substitute(columns[half:], factor[half:, half:])
+
+
+def solve_triangular(rows: np.ndarray, factor: np.ndarray) -> np.ndarray:
+    """The ``X`` with ``X @ factor == rows`` for an upper triangular factor, by substitution."""
+    columns = np.array(rows.T, float, order="C")
+    _substitute(columns, factor)
+    return columns.T
 
 
 def _triangular_factor(vectors: DataFrame, centring: Centring, n_vectors: int) -> np.ndarray:

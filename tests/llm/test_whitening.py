@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from termloom.llm.whitening import (
+    _total,
     fit_whitening,
     identity_error,
     read_whitening,
@@ -51,6 +52,22 @@ def test_coordinates_are_the_true_scores(embeddings_of, scale, offset):
     assert identity_error(vectors, whitening) < 1e-12
 
 
+def test_wide_vectors_in_several_blocks(embeddings_of):
+    deviations = np.logspace(0, -4, 512)
+    points, scores = with_deviations(deviations, n_rows=4200)
+    vectors = embeddings_of(enumerate(points)).coalesce(1)
+    whitening = fit_whitening(vectors, 512)
+    assert whitening.deviations * whitening.centring.unit == pytest.approx(deviations, rel=1e-9)
+    assert np.abs(np.abs(whitening(points)) - np.abs(scores)).max() < 1e-7
+
+
+def test_a_pass_shuffles_no_more_sums_for_more_splits(spark):
+    n_tasks = max(spark.sparkContext.defaultParallelism, 3)
+    vectors = spark.range(0, 9000, 1, 9 * n_tasks).selectExpr("array(double(id)) AS vector")
+    totals = _total(vectors, lambda rows: rows.sum(axis=0), lambda total: np.append(total, 1))
+    assert totals.tolist() == [sum(range(9000)), n_tasks]
+
+
 def test_directions_that_a_covariance_matrix_would_lose(embeddings_of):
     deviations = np.logspace(0, -10, 8)
     points, _ = with_deviations(deviations)
