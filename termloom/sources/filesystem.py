@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
+from functools import lru_cache
 from itertools import chain, combinations
 from typing import NamedTuple
 
@@ -14,6 +15,29 @@ from pyspark.sql import SparkSession
 # The paths that ``own_path`` has made up in this process. Nothing else is ever removed.
 _own_paths: set[str] = set()
 
+# Asking the JVM about each entry takes six calls, far longer than listing it. This loop runs there
+# instead, and gives "size path" for many entries at once, each ended by NUL. A folder has no size.
+_ENTRIES_PER_CALL = 1000
+_LISTER_SOURCE = r"""
+import org.apache.hadoop.fs.*;
+
+public class Lister {
+    public RemoteIterator over(FileStatus[] statuses) {
+        return org.apache.hadoop.util.functional.RemoteIterators.remoteIteratorFromArray(statuses);
+    }
+
+    public String take(RemoteIterator statuses, int n) throws java.io.IOException {
+        StringBuilder text = new StringBuilder();
+        for (int i = 0; i < n && statuses.hasNext(); i++) {
+            FileStatus status = (FileStatus) statuses.next();
+            if (!status.isDirectory()) text.append(status.getLen());
+            text.append(' ').append(status.getPath().toString()).append('\0');
+        }
+        return text.toString();
+    }
+}
+"""
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
@@ -42,17 +66,24 @@ class Entry(NamedTuple):
     n_bytes: int | None
 
 
-def _entry(status) -> Entry:
-    is_dir = status.isDirectory()
-    return Entry(status.getPath().toString(), is_dir, None if is_dir else status.getLen())
+@lru_cache(maxsize=1)
+def _lister(jvm):
+    """``_LISTER_SOURCE`` as an object, built by the Java compiler that comes with Spark."""
+    compiler = getattr(jvm, "org.codehaus.janino.SimpleCompiler")()
+    compiler.cook(_LISTER_SOURCE)
+    return compiler.getClassLoader().loadClass("Lister").newInstance()
+
+
+def _fetched(spark: SparkSession, statuses) -> Iterator[Entry]:
+    while text := _lister(spark._jvm).take(statuses, _ENTRIES_PER_CALL):
+        for size, path in re.findall(r"(\d*) ([^\0]*)\0", text):
+            yield Entry(path, not size, int(size) if size else None)
 
 
 def entries(spark: SparkSession, path: str) -> Iterator[Entry]:
     """Everything directly in a folder, or a file itself, fetched as it is consumed."""
     fs, hadoop_path = _resolve(spark, path)
-    statuses = fs.listStatusIterator(hadoop_path)
-    while statuses.hasNext():
-        yield _entry(statuses.next())
+    return _fetched(spark, fs.listStatusIterator(hadoop_path))
 
 
 def depth(spark: SparkSession, path: str) -> int:
@@ -68,14 +99,14 @@ def total_bytes(spark: SparkSession, folders: Sequence[str]) -> int:
 
 def each_match(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The paths that match the glob ``pattern``."""
-    fs, hadoop_path = _resolve(spark, pattern)
-    return (status.getPath().toString() for status in fs.globStatus(hadoop_path) or ())
+    return (entry.path for entry in matching_entries(spark, pattern))
 
 
 def matching_entries(spark: SparkSession, pattern: str) -> Iterator[Entry]:
     """The files and folders that match the glob ``pattern``."""
     fs, hadoop_path = _resolve(spark, pattern)
-    return map(_entry, fs.globStatus(hadoop_path) or ())
+    statuses = fs.globStatus(hadoop_path)
+    return _fetched(spark, _lister(spark._jvm).over(statuses)) if statuses else iter(())
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from termloom import read_corpus
 from termloom.jobs import scoring
 from termloom.jobs.inventory import take_inventory
-from termloom.sources import corpus_folder, unpacking
+from termloom.sources import corpus_folder, filesystem, unpacking
 from termloom.sources.corpus_folder import MAX_SCANNED_FILES, TextFiles
 from tests import brute_force
 from tests.support import assert_same_rows, failing_once, final_plan, rows_of, session_settings
@@ -85,6 +85,19 @@ def test_jobs_run_without_a_scan(spark, folder_of, output, unscanned):
         read_corpus(spark, folder).count()
 
 
+@pytest.mark.parametrize("per_call", [1, 4, 1000])
+def test_entries_come_whole_however_many_a_call_fetches(spark, folder_of, monkeypatch, per_call):
+    monkeypatch.setattr(filesystem, "_ENTRIES_PER_CALL", per_call)
+    names = ["empty", "12 3", " a b ", "line\nfeed\rreturn", "back\\nslash", "語🙂", "%20"]
+    folder = folder_of({name: "x" * size for size, name in enumerate(names)})
+    expected = [(f"file:{folder}/{name}", False, size) for size, name in enumerate(names)]
+    subfolder = folder_of({}, "input/sub")
+    expected.append((f"file:{subfolder}", True, None))
+    assert sorted(filesystem.entries(spark, folder)) == sorted(expected)
+    assert list(filesystem.entries(spark, f"{folder}/empty")) == expected[:1]
+    assert list(filesystem.entries(spark, subfolder)) == []
+
+
 def test_a_missing_folder_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         read_corpus(spark, f"{tmp_path}/nowhere")
