@@ -11,7 +11,7 @@ Anastasiu and Karypis, 2014):
    Common terms, having little weight and coming first, drop out altogether.
 3. The other shared terms are joined and summed. A pair can reach a threshold only if this
    *evidence* is at least the threshold less the bound.
-4. The few pairs that remain get their true cosine, over all terms.
+4. The pairs that remain get their true cosine, over all terms, in the task that found them.
 
 In a *crowd* of near copies every pair is similar. Families and nearest neighbours do not need
 those pairs, so they find the crowds first and never list them.

@@ -130,3 +130,29 @@ def final_plan(frame) -> str:
     """The physical plan that Spark settled on while running ``frame``."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def shuffled_rows(frame) -> int:
+    """The rows that running ``frame`` writes to shuffles, apart from stored and cached inputs."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written = node.metrics().get("shuffleRecordsWritten")
+        children = (node.children().apply(i) for i in range(node.children().size()))
+        return (written.get().value() if written.isDefined() else 0) + sum(map(below, children))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def calls_to(monkeypatch, owner, name: str) -> list[tuple]:
+    """A list that gains the positional arguments of each later call to ``owner``'s ``name``."""
+    calls, original = [], getattr(owner, name)
+
+    def recording(*arguments, **options):
+        calls.append(arguments)
+        return original(*arguments, **options)
+
+    monkeypatch.setattr(owner, name, recording)
+    return calls
