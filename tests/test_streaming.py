@@ -212,3 +212,15 @@ def test_applying_the_changes_again_alters_nothing(spark, awkward_dir, output, q
     once = rows_of(query(spark, awkward_dir, output))
     assert_same_rows(query(spark, awkward_dir, output), once)
     assert len(list(Path(output).glob("snapshot-*"))) <= 1
+
+
+def test_term_statistics_keep_no_state_per_word(spark, tmp_path, output):
+    feed, schema = tmp_path / "feed", "doc string, text string"
+    feed.mkdir()
+    job = corpus.TermStatistics(spark, output)
+    for number, rows in enumerate([[("a", "x x y")], [("a", "x"), ("b", "x")]]):
+        pq.write_table(arrow_table(schema, rows), feed / f"{number}.parquet")
+        query = job.start(spark.readStream.schema(schema).parquet(str(feed)))
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+    assert_same_rows(job.result(), [("x", 4, 2, 2.0), ("y", 1, 1, 1.0)])
