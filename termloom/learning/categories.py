@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termloom.functions.arrays import one_hot
 from termloom.functions.weights import comparable
 from termloom.operators.features import unit_length
 from termloom.operators.matrix import Links
+from termloom.operators.ordering import number_rows
 from termloom.operators.scoring import attach_idf, inverse_document_frequency
 from termloom.operators.skew import salted_join, top_k
 from termloom.operators.terms import document_lengths
@@ -21,6 +23,9 @@ from termloom.workspace import materialize, supersede
 
 _TIE_DECIMALS = 6
 
+# The scores of up to so many categories, a *band*, are spread as one vector.
+_BAND_CATEGORIES = 16
+
 
 def _training_labels(labels: DataFrame) -> DataFrame:
     return labels.where(~F.col("holdout") & F.col("category").isNotNull()).select("doc", "category")
@@ -185,17 +190,11 @@ def holdout_accuracy(predictions: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def _averaging(entries: DataFrame, source: str, target: str) -> Links:
-    """Links whose weights sum to 1 for each ``target``."""
-    totals = entries.groupBy(target).agg(F.sum("weight").alias("total"), F.count("*").alias("size"))
-    shares = salted_join(entries, totals, [target], salt_by=source, size="size")
-    shares = shares.select(source, target, (F.col("weight") / F.col("total")).alias("weight"))
-    return Links(materialize(shares), source, target)
-
-
-def _passed_on(scores: DataFrame, links: Links) -> DataFrame:
-    received = links.joined(scores).groupBy(links.target, "category")
-    return received.agg(F.sum(F.col("weight") * F.col("score")).alias("score"))
+def _means(scores: DataFrame, links: Links, totals: DataFrame, width: int) -> DataFrame:
+    """The weighted mean ``vector`` per band, for the targets whose ``weight`` is in ``totals``."""
+    sums = links.sums(scores, width, ["band"]).join(totals, links.target)
+    mean = F.array(*(F.col("vector")[i] / F.col("weight") for i in range(width)))
+    return sums.select(links.target, "band", mean.alias("vector"))
 
 
 def propagate_categories(scores: DataFrame, labels: DataFrame, iterations: int = 5) -> DataFrame:
@@ -206,13 +205,22 @@ def propagate_categories(scores: DataFrame, labels: DataFrame, iterations: int =
     of 0 has no row.
     """
     entries = materialize(scores.where("tfidf > 0").selectExpr("doc", "term", "tfidf AS weight"))
-    seeds = materialize(_training_labels(labels).withColumn("score", F.lit(1.0)))
+    training = _training_labels(labels)
+    names = number_rows(training.select("category").distinct(), ["category"], "number", start=0)
+    width = min(max(names.count(), 1), _BAND_CATEGORIES)
+    band, vector = F.expr(f"number div {width:d}"), one_hot(F.col("number") % width, width)
+    seeds = salted_join(training, names, ["category"], salt_by="doc")
+    seeds = materialize(seeds.select("doc", band.alias("band"), vector.alias("vector")))
+    of_terms, of_docs = (
+        entries.groupBy(key).agg(F.sum("weight").alias("weight")) for key in ("term", "doc")
+    )
+    of_terms = materialize(of_terms)
+    of_others = materialize(of_docs.join(training, "doc", "left_anti"))
     others = seeds.limit(0)
-    with (
-        _averaging(entries, "doc", "term") as to_terms,
-        _averaging(outside_training(entries, labels), "term", "doc") as to_others,
-    ):
+    with Links(entries, "doc", "term") as to_terms:
         for _ in range(iterations):
-            terms = _passed_on(seeds.union(others), to_terms)
-            others = supersede(others, _passed_on(terms, to_others))
-    return others.where("score > 0")
+            terms = _means(seeds.union(others), to_terms, of_terms, width)
+            others = supersede(others, _means(terms, to_terms.reversed(), of_others, width))
+    listed = others.select("doc", "band", F.posexplode("vector").alias("place", "score"))
+    listed = listed.where("score > 0").withColumn("number", F.col("band") * width + F.col("place"))
+    return salted_join(listed, names, ["number"], salt_by="doc").select("doc", "category", "score")
