@@ -90,7 +90,8 @@ def cluster_documents(
     vectors = materialize(vectors)
     by_name = F.pmod(F.xxhash64("doc"), F.lit(k)).cast("int")
     start = vectors.select("doc").distinct().withColumn("cluster_no", by_name)
-    with Links(vectors, "doc", "term") as to_terms, Links(vectors, "term", "doc") as to_docs:
+    with Links(vectors, "doc", "term") as to_terms:
+        to_docs = to_terms.reversed()
         clusters, moving_share = _Clusters(start, to_terms, to_docs, k), 0.8
         for iteration in range(warm_up):
             may_move = F.abs(F.xxhash64("doc", F.lit(iteration)) / 2.0**63) < moving_share
