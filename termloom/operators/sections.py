@@ -18,13 +18,15 @@ from termloom.functions.text import has_terms, terms_of
 from termloom.functions.weights import comparable
 from termloom.operators.ordering import with_total_before
 from termloom.operators.scoring import attach_idf, inverse_document_frequency
-from termloom.operators.skew import salted_join
+from termloom.operators.skew import salted_join, text_tasks
 from termloom.operators.terms import count_terms, count_whole_texts
 from termloom.workspace import materialize
 
 STRETCH_LINES = 1024
 
 _STRETCH = ("doc", "stretch")
+# A posting enters one window, passes into the other and leaves that.
+_ROWS_PER_POSTING = 3
 # The three sums of a cosine, by the two counts that each multiplies.
 _SUMS = {
     "shared": ("before", "after"),
@@ -78,7 +80,10 @@ def _cuts(postings: DataFrame, window: int, below: float, stretch_lines: int) ->
     """Per stretch, its ``cuts`` as ``gap, cohesion`` and the document's ``n_earlier_cuts``."""
     first, last = (f"(place {sign} {2 * window:d}) div {stretch_lines:d}" for sign in "-+")
     stretches = F.explode(F.expr(f"sequence(greatest({first}, 0), {last})"))
-    gaps = _cohesions(postings.withColumn("stretch", stretches).repartition(*_STRETCH), window)
+    # Spark would size these tasks by their compressed input, a small part of what they hold.
+    n_tasks = text_tasks(postings, _ROWS_PER_POSTING)
+    layout = (n_tasks, *_STRETCH) if n_tasks else _STRETCH
+    gaps = _cohesions(postings.withColumn("stretch", stretches).repartition(*layout), window)
 
     depth = F.when(F.isnotnull("cohesion"), F.struct(comparable("cohesion").alias("level"), "gap"))
     nearby = Window.partitionBy(*_STRETCH).orderBy("gap").rangeBetween(-window, window)
@@ -89,6 +94,7 @@ def _cuts(postings: DataFrame, window: int, below: float, stretch_lines: int) ->
         .groupBy(*_STRETCH)
         .agg(F.collect_list("cut").alias("cuts"))
     )
+    cuts = materialize(cuts)
     return with_total_before(cuts, ["doc"], ["stretch"], F.size("cuts"), "n_earlier_cuts")
 
 
