@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from termloom.functions.arrays import neighbours, run_edges
 from termloom.functions.text import has_terms, terms_of
 from termloom.functions.weights import mean_count
-from termloom.operators.skew import salted_join
+from termloom.operators.skew import in_text_tasks, salted_join
 
 _NO_NULLS = "doc IS NOT NULL AND term IS NOT NULL"
 
@@ -60,7 +60,7 @@ def term_counts(tokens: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def count_terms(corpus: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Corpus to counts."""
-    return term_counts(tokenize(corpus, by), by)
+    return term_counts(tokenize(in_text_tasks(corpus), by), by)
 
 
 def count_whole_texts(texts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
