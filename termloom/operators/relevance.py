@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -138,6 +139,27 @@ def _average_precision(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.groupBy(*keys).agg(F.avg(precision).alias("ap"))
 
 
+def _scores_per_setting(
+    search: Search, judged: DataFrame, settings: Sequence[tuple[float, float]]
+) -> DataFrame:
+    """Each judged pair with its ``score`` under every ``k1, b``.
+
+    A pair's scores are summed side by side, and become rows only once they are complete.
+    """
+
+    def scored(k1: Column, b: Column) -> Column:
+        score = F.coalesce(F.sum(_bm25_weight(k1=k1, b=b)), F.lit(0.0))
+        return F.struct(k1.alias("k1"), b.alias("b"), score.alias("score"))
+
+    pair = ["query_id", "holdout", "doc", "gain"]
+    return (
+        judged.join(_bm25_hits(search), ["query_id", "doc"], "left")
+        .groupBy(*pair)
+        .agg(F.array(*(scored(F.lit(k1), F.lit(b)) for k1, b in settings)).alias("scores"))
+        .select(*pair, F.inline("scores"))
+    )
+
+
 def tune_bm25(
     search: Search,
     judged: DataFrame,
@@ -154,12 +176,9 @@ def tune_bm25(
         rows = rows.withColumn("k1", F.explode(F.lit(list(k1_values))))
         return rows.withColumn("b", F.explode(F.lit(list(b_values))))
 
-    ranking, weight = ["query_id", "holdout", "k1", "b"], _bm25_weight(k1=F.col("k1"), b=F.col("b"))
-    scored = materialize(
-        per_setting(judged.join(_bm25_hits(search), ["query_id", "doc"], "left"))
-        .groupBy(*ranking, "doc", "gain")
-        .agg(F.coalesce(F.sum(weight), F.lit(0.0)).alias("score"))
-    )
+    ranking = ["query_id", "holdout", "k1", "b"]
+    grid = sorted(set(product(k1_values, b_values)))
+    scored = materialize(_scores_per_setting(search, judged, grid))
     means = _average_precision(scored, ranking).groupBy("k1", "b").agg(
         F.avg(F.when(~F.col("holdout"), F.col("ap"))).alias("train_map"),
         F.avg(F.when(F.col("holdout"), F.col("ap"))).alias("holdout_map"),
