@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, calls_to, rows_of, session_settings
     "name",
     [
         "term_counts",
+        "gap_encoded_postings",
     ],
 )
 def test_words_are_counted_in_tasks_of_bounded_size(spark, sample_dir, monkeypatch, name):
