@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, calls_to, rows_of, session_settings
     [
         "term_counts",
         "gap_encoded_postings",
+        "index_upsert",
     ],
 )
 def test_words_are_counted_in_tasks_of_bounded_size(spark, sample_dir, monkeypatch, name):
