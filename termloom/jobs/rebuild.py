@@ -22,6 +22,7 @@ from termloom.operators.terms import average_frequency, count_terms
 from termloom.sources import filesystem, line_files
 from termloom.sources.reports import write_report
 from termloom.sources.tables import store_table
+from termloom.workspace import scratch_scope
 
 STAGES = ("counts", "index", "ranking", "term_idf", "scores")
 _MARKER_PREFIX = "_FINISHED-"
@@ -31,6 +32,7 @@ def _stored_records(spark: SparkSession, root: str, layout: str) -> DataFrame:
     return split_records(line_files.read_lines(spark, f"{root}/{layout}"), layout)
 
 
+@scratch_scope()
 def _write_stage(stage: str, corpus: DataFrame, root: str, n_docs: int) -> None:
     spark, path = corpus.sparkSession, f"{root}/{stage}"
     if stage == "counts":
@@ -43,10 +45,11 @@ def _write_stage(stage: str, corpus: DataFrame, root: str, n_docs: int) -> None:
     elif stage == "ranking":
         line_files.write_ranking(average_frequency(counts), path, overwrite=True)
     elif stage == "term_idf":
-        line_files.write_term_idf(term_idf(counts, n_docs), path, overwrite=True)
+        records = term_idf(counts, n_docs, ordered=True)
+        line_files.write_term_idf(records, path, overwrite=True, presorted=True)
     else:
-        scores = score_term_idf(_stored_records(spark, root, "term_idf"))
-        line_files.write_tfidf(scores, path, overwrite=True)
+        scores = score_term_idf(_stored_records(spark, root, "term_idf"), ordered=True)
+        line_files.write_tfidf(scores, path, overwrite=True, presorted=True)
 
 
 def rebuild(

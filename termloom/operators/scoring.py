@@ -2,6 +2,7 @@
 
 Document lengths and document frequencies are aggregated and joined back with salting. A window
 would do it in fewer lines, but would put a whole document or a whole term in one task.
+Results that are asked for ``ordered`` take those totals from the shuffle that sorts them instead.
 Functions that take ``by`` treat each value of those columns as a corpus of its own.
 """
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from termloom.functions.text import distinct_terms_of
 from termloom.functions.weights import idf
+from termloom.operators.ordering import sorted_with_total
 from termloom.operators.ranking import preview
 from termloom.operators.skew import join_on_group, salted_join, text_tasks
 from termloom.operators.terms import (
@@ -91,14 +93,30 @@ def term_frequency(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return joined.select(*counts.columns, F.try_divide("n", "doc_len").alias("tf"))
 
 
-def term_idf(counts: DataFrame, n_docs: int | DataFrame) -> DataFrame:
-    """The first stage, ``doc, term, n, idf``, from which scores follow without the corpus."""
-    return attach_idf(counts, inverse_document_frequency(counts, n_docs))
+def term_idf(counts: DataFrame, n_docs: int | DataFrame, *, ordered: bool = False) -> DataFrame:
+    """The first stage, ``doc, term, n, idf``, from which scores follow without the corpus.
 
+    With ``ordered`` the rows come sorted by term, then document.
+    """
+    if not ordered:
+        return attach_idf(counts, inverse_document_frequency(counts, n_docs))
+    size = n_docs.scalar() if isinstance(n_docs, DataFrame) else n_docs
+    records = sorted_with_total(counts, ["term"], "doc", F.lit(1), "df")
+    return records.withColumn("idf", idf(size, F.col("df"))).drop("df")
+
+
+def score_term_idf(
+    records: DataFrame, by: Sequence[str] = (), *, ordered: bool = False
+) -> DataFrame:
+    """The second stage: ``doc, term, n, idf`` records to ``doc, term, tfidf``.
 
-def score_term_idf(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The second stage: ``doc, term, n, idf`` records to ``doc, term, tfidf``."""
-    shares = term_frequency(records, by)
+    With ``ordered`` the rows come sorted by document, then term.
+    """
+    if ordered:
+        sized = sorted_with_total(records, [*by, "doc"], "term", F.col("n"), "doc_len")
+        shares = sized.withColumn("tf", F.try_divide("n", "doc_len"))
+    else:
+        shares = term_frequency(records, by)
     return shares.select(*by, "doc", "term", (F.col("tf") * F.col("idf")).alias("tfidf"))
 
 

@@ -47,8 +47,12 @@ def write_lines(
     by: Sequence[str] = (),
     overwrite: bool = False,
     single_file: bool = False,
+    presorted: bool = False,
 ) -> None:
-    """Write ``line`` for each row, in a ``name=value`` subfolder for each column of ``by``."""
+    """Write ``line`` for each row, in a ``name=value`` subfolder for each column of ``by``.
+
+    ``presorted`` promises that the rows are in ``order`` already, across their partitions.
+    """
     filesystem.check_outputs(rows.sparkSession, [path], overwrite=overwrite)
     opens_subfolder = F.lit(False)
     if by:
@@ -57,7 +61,7 @@ def write_lines(
         opens_subfolder = _opens_subfolder(rows, by, order)
     if single_file:
         rows = rows.repartition(1).sortWithinPartitions(*by, *order)
-    elif order:
+    elif by or (order and not presorted):
         rows = rows.orderBy(*by, *order)
     # Readers drop a file's leading byte order mark, so a first line that starts with one of its
     # own gets another in front. A task starts a file with its first row and with each subfolder.

@@ -11,7 +11,7 @@ from termloom.sources.tables import Tables
 from termloom.workspace import materialize
 from tests import awkward_tables
 from tests.catalogue import QUERIES, STATEMENTS
-from tests.support import assert_same_rows, frame_of, run_sql, session_settings
+from tests.support import assert_same_rows, frame_of, run_sql, session_settings, stored_text
 
 N_DOCS, N_LINES, N_WORDS = 200, 4, 50
 N_POSTINGS = N_DOCS * N_LINES * N_WORDS
@@ -93,3 +93,19 @@ def test_gaps_are_measured_within_and_between_runs(spark):
     rows = [("cat", 1), ("cat", 900_005), ("cat", 5), ("cat", 900_008), ("dog", 7)]
     cost = renumbering.gap_cost(frame_of(spark, "term string, doc_no bigint", rows), "doc_no")
     assert cost == pytest.approx(math.log2(4 * 900_000 * 3))
+
+
+def _assert_sorted(folder: str, *fields: int) -> None:
+    lines = [line.split("\t") for line in stored_text(folder).splitlines()]
+    keys = [[line[field].encode() for field in fields] for line in lines]
+    assert keys and keys == sorted(keys)
+
+
+def test_a_rebuild_shuffles_its_postings_once_per_output(spark, wordy_dir, as_if_large, output):
+    def rebuild():
+        _check(spark, wordy_dir, "full_rebuild_with_restart", output)
+
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert _shuffles_per_posting(spark, rebuild) < 4.5
+    _assert_sorted(f"{output}/term_idf", 1, 0)
+    _assert_sorted(f"{output}/scores", 0, 1)
