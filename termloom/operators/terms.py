@@ -73,15 +73,18 @@ def term_counts(tokens: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def _count_by_document(corpus: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count each document within one task. Only those too long for a task shuffle their counts."""
     sizes = corpus.groupBy(F.xxhash64("doc").alias("hash")).agg(
-        F.sum(F.octet_length("text")).alias("n_bytes")
+        F.sum(F.octet_length("text")).alias("n_bytes"), F.count("*").alias("n_rows")
     )
     # Each hash that is collected stands for more text than a task holds.
     too_long = F.collect_list(F.when(F.col("n_bytes") > text_task_bytes(corpus), F.col("hash")))
-    (long_ones,) = sizes.agg(too_long).first()
+    long_ones, most_rows = sizes.agg(too_long, F.max("n_rows")).first()
     is_long = F.xxhash64("doc").isin(long_ones)
-    long = corpus.where(is_long)
-    short = corpus.where(~is_long).repartition(text_tasks(corpus), document_name())
-    whole = term_counts(tokenize(short, by), by).sortWithinPartitions(*by, "doc")
+    short, long = corpus.where(~is_long), corpus.where(is_long)
+    if most_rows == 1:
+        whole = count_whole_texts(short, by).drop("tf")
+    else:
+        short = short.repartition(text_tasks(corpus), document_name())
+        whole = term_counts(tokenize(short, by), by).sortWithinPartitions(*by, "doc")
     spread = term_counts(tokenize(in_text_tasks(long), by), by)
     return whole.unionByName(spread)
 

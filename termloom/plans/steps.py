@@ -220,8 +220,8 @@ def write_term_idf(
 ) -> DataFrame:
     """Export the counts of ``documents`` with their IDF as text, and read them back."""
     corpus, output = _numbered_documents(spark, data_dir), output or new_path(spark, "term-idf")
-    records = scoring.term_idf(terms.count_terms(corpus), terms.corpus_size(corpus))
-    line_files.write_term_idf(records, output, **options)
+    records = scoring.term_idf(terms.count_terms(corpus), terms.corpus_size(corpus), ordered=True)
+    line_files.write_term_idf(records, output, presorted=True, **options)
     return line_files.read_term_idf(spark, output)
 
 

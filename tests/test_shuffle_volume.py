@@ -109,3 +109,19 @@ def test_a_rebuild_shuffles_its_postings_once_per_output(spark, wordy_dir, as_if
         assert _shuffles_per_posting(spark, rebuild) < 4.5
     _assert_sorted(f"{output}/term_idf", 1, 0)
     _assert_sorted(f"{output}/scores", 0, 1)
+
+
+def test_exported_counts_are_shuffled_once(spark, wordy_dir, as_if_large, output):
+    settings = {skew.HOT_KEY_ROWS: "150", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        moved = _shuffles_per_posting(
+            spark, lambda: _check(spark, wordy_dir, "write_term_idf", output)
+        )
+    assert moved < 1.5
+    _assert_sorted(output, 1, 0)
+
+
+def test_rows_that_share_an_id_are_still_one_document(spark, tmp_path, as_if_large):
+    rows = [(1, "cat cat", "en", "web"), (1, "cat dog", "en", "web"), (2, None, "en", "web")]
+    records = QUERIES["write_term_idf"](spark, awkward_tables.write(tmp_path, {"documents": rows}))
+    assert_same_rows(records, [("1", "cat", 3, 0.0), ("1", "dog", 1, 0.0)])
