@@ -25,6 +25,7 @@ from termloom.operators.terms import (
     count_whole_texts,
     document_frequency,
     document_lengths,
+    with_lengths,
 )
 from termloom.workspace import ensure_materialized, reads_materialized
 
@@ -88,9 +89,7 @@ def attach_idf(counts: DataFrame, term_weights: DataFrame, by: Sequence[str] = (
 
 def term_frequency(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``tf``, the count's share of its document; null if the document's counts sum to 0."""
-    lengths = document_lengths(counts, by)
-    joined = salted_join(counts, lengths, [*by, "doc"], salt_by="term", size="doc_len", how="left")
-    return joined.select(*counts.columns, F.try_divide("n", "doc_len").alias("tf"))
+    return with_lengths(counts, by).withColumn("tf", F.try_divide("n", "doc_len")).drop("doc_len")
 
 
 def term_idf(counts: DataFrame, n_docs: int | DataFrame, *, ordered: bool = False) -> DataFrame:
@@ -113,10 +112,8 @@ def score_term_idf(
     With ``ordered`` the rows come sorted by document, then term.
     """
     if ordered:
-        sized = sorted_with_total(records, [*by, "doc"], "term", F.col("n"), "doc_len")
-        shares = sized.withColumn("tf", F.try_divide("n", "doc_len"))
-    else:
-        shares = term_frequency(records, by)
+        records = sorted_with_total(records, [*by, "doc"], "term", F.col("n"), "doc_len")
+    shares = term_frequency(records, by)
     return shares.select(*by, "doc", "term", (F.col("tf") * F.col("idf")).alias("tfidf"))
 
 

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.text import distinct_terms_of
 from termloom.functions.weights import comparable
 from termloom.operators.scoring import inverse_document_frequency
-from termloom.operators.skew import salted_join, top_k
-from termloom.operators.terms import document_lengths
+from termloom.operators.skew import hot_keys, salted_join, text_tasks, top_k, with_pieces
+from termloom.operators.terms import document_lengths, text_lengths
 
 
 def keywords(scores: DataFrame, k: int = 10, by: Sequence[str] = ()) -> DataFrame:
@@ -20,19 +20,50 @@ def keywords(scores: DataFrame, k: int = 10, by: Sequence[str] = ()) -> DataFram
     return best.select(*by, "doc", "place", "term", "tfidf")
 
 
-def key_lines(corpus: DataFrame, scores: DataFrame, k: int = 3) -> DataFrame:
-    """Each document's ``k`` different lines whose distinct terms carry the most TF-IDF."""
-    # Equal lines are told by a hash, so that the text is shuffled only to fetch the winners.
-    lines = corpus.withColumn("line", F.xxhash64("text"))
+def _tokens_by_term(lines: DataFrame, scores: DataFrame) -> DataFrame:
+    """The distinct terms of each line with their ``tfidf``, joined on many tasks."""
     term = F.explode(distinct_terms_of("text")).alias("term")
-    tokens = lines.select("doc", "line", "line_no", term)
-    weighed = (
-        salted_join(tokens, scores, ["doc", "term"], salt_by="line_no", size="n", how="left")
-        .groupBy("doc", "line", "line_no")
+    tokens = lines.withColumn("line", F.xxhash64("text")).select("doc", "line", "line_no", term)
+    return salted_join(tokens, scores, ["doc", "term"], salt_by="line_no", size="n", how="left")
+
+
+def _tokens_by_document(lines: DataFrame, scores: DataFrame) -> DataFrame:
+    """The same for documents that fit a task: lines travel whole, and are split beside scores."""
+    one_word_lines = scores.select("doc", F.col("term").alias("text"), "tfidf")
+    both = lines.select("doc", "line_no", "text", F.lit(True).alias("is_line"))
+    both = both.unionByName(one_word_lines, allowMissingColumns=True)
+    n_tasks = text_tasks(lines)
+    both = both.repartition(n_tasks, "doc") if n_tasks else both.repartition("doc")
+    # With the hash in front, the sort seldom has to compare strings.
+    same_pair = Window.partitionBy(F.xxhash64("doc", "term"), "doc", "term")
+    return (
+        both.withColumn("line", F.xxhash64("text"))
+        .withColumn("term", F.explode(distinct_terms_of("text")))
+        .withColumn("tfidf", F.max("tfidf").over(same_pair))
+        .where("is_line")
+    )
+
+
+def _line_scores(tokens: DataFrame) -> DataFrame:
+    # Equal lines are told by a hash, so that no token has to carry its line's text.
+    return (
+        tokens.groupBy("doc", "line", "line_no")
         .agg(F.sum("tfidf").alias("score"))
         .groupBy("doc", "line")
         .agg(F.min("line_no").alias("line_no"), F.max("score").alias("score"))
     )
+
+
+def key_lines(corpus: DataFrame, scores: DataFrame, k: int = 3) -> DataFrame:
+    """Each document's ``k`` different lines whose distinct terms carry the most TF-IDF."""
+    hot = hot_keys(text_lengths(corpus), ["doc"], "doc_len")
+    lines, scores = (with_pieces(rows, hot, ["doc"]) for rows in (corpus, scores))
+
+    def chosen(condition: str) -> list[DataFrame]:
+        return [rows.where(condition).drop("_pieces") for rows in (lines, scores)]
+
+    short = _line_scores(_tokens_by_document(*chosen("_pieces = 1")))
+    weighed = short.unionByName(_line_scores(_tokens_by_term(*chosen("_pieces > 1"))))
     best = top_k(weighed, ["doc"], [comparable("score").desc(), "line_no"], k)
     return best.join(corpus, ["doc", "line_no"]).select("doc", "place", "line_no", "score", "text")
 

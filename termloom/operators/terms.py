@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import neighbours, run_edges
@@ -70,7 +70,12 @@ def term_counts(tokens: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return count_rows(tokens, [*by, "doc", "term"], "n")
 
 
-def _count_by_document(corpus: DataFrame, by: Sequence[str]) -> DataFrame:
+def _with_local_lengths(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``with_lengths`` for counts that are partitioned by document, with no shuffle."""
+    return counts.withColumn("doc_len", F.sum("n").over(Window.partitionBy(*by, "doc")))
+
+
+def _count_by_document(corpus: DataFrame, by: Sequence[str], keep_lengths: bool) -> DataFrame:
     """Count each document within one task. Only those too long for a task shuffle their counts."""
     sizes = corpus.groupBy(F.xxhash64("doc").alias("hash")).agg(
         F.sum(F.octet_length("text")).alias("n_bytes"), F.count("*").alias("n_rows")
@@ -80,19 +85,26 @@ def _count_by_document(corpus: DataFrame, by: Sequence[str]) -> DataFrame:
     long_ones, most_rows = sizes.agg(too_long, F.max("n_rows")).first()
     is_long = F.xxhash64("doc").isin(long_ones)
     short, long = corpus.where(~is_long), corpus.where(is_long)
-    if most_rows == 1:
+    if most_rows == 1 and not keep_lengths:
         whole = count_whole_texts(short, by).drop("tf")
     else:
         short = short.repartition(text_tasks(corpus), document_name())
         whole = term_counts(tokenize(short, by), by).sortWithinPartitions(*by, "doc")
     spread = term_counts(tokenize(in_text_tasks(long), by), by)
+    if keep_lengths:
+        whole, spread = _with_local_lengths(whole, by), with_lengths(spread, by)
     return whole.unionByName(spread)
 
 
-def count_terms(corpus: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Corpus to counts. Those of a large table are materialized at once, document by document."""
+def count_terms(
+    corpus: DataFrame, by: Sequence[str] = (), *, keep_lengths: bool = False
+) -> DataFrame:
+    """Corpus to counts. Those of a large table are materialized at once, document by document.
+
+    With ``keep_lengths`` such counts also carry ``doc_len``, which spares scoring a shuffle.
+    """
     if is_large_table(corpus):
-        return materialize(_count_by_document(corpus, by))
+        return materialize(_count_by_document(corpus, by, keep_lengths))
     return term_counts(tokenize(in_text_tasks(corpus), by), by)
 
 
@@ -147,6 +159,15 @@ def document_lengths(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def with_lengths(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add ``doc_len`` to each count, unless the counts carry it already."""
+    if "doc_len" in counts.columns:
+        return counts
+    lengths = document_lengths(counts, by)
+    joined = salted_join(counts, lengths, [*by, "doc"], salt_by="term", size="doc_len", how="left")
+    return joined.select(*counts.columns, "doc_len")
+
+
 def text_lengths(corpus: DataFrame) -> DataFrame:
     """``doc, doc_len`` straight from the text, for jobs that need no complete counts."""
     lengths = corpus.groupBy("doc").agg(F.sum(F.size(terms_of("text"))).alias("doc_len"))

@@ -125,3 +125,7 @@ def test_rows_that_share_an_id_are_still_one_document(spark, tmp_path, as_if_lar
     rows = [(1, "cat cat", "en", "web"), (1, "cat dog", "en", "web"), (2, None, "en", "web")]
     records = QUERIES["write_term_idf"](spark, awkward_tables.write(tmp_path, {"documents": rows}))
     assert_same_rows(records, [("1", "cat", 3, 0.0), ("1", "dog", 1, 0.0)])
+
+
+def test_lines_meet_their_scores_without_shuffling_their_words(spark, wordy_dir, as_if_large):
+    assert _shuffles_per_posting(spark, lambda: _check(spark, wordy_dir, "key_lines")) < 2.5
