@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termloom.functions.text import distinct_terms_of
 from termloom.functions.weights import idf
-from termloom.operators.ordering import sorted_with_total
+from termloom.operators.ordering import in_ranges, sorted_with_total
 from termloom.operators.ranking import preview
-from termloom.operators.skew import join_on_group, salted_join, text_tasks
+from termloom.operators.skew import is_large_table, join_on_group, salted_join, text_tasks
 from termloom.operators.terms import (
     corpus_size,
     count_rows,
@@ -25,6 +25,7 @@ from termloom.operators.terms import (
     count_whole_texts,
     document_frequency,
     document_lengths,
+    document_name,
     with_lengths,
 )
 from termloom.workspace import ensure_materialized, reads_materialized
@@ -130,13 +131,48 @@ def tfidf(corpus: DataFrame, n_docs: int | None = None, by: Sequence[str] = ())
     return score_counts(count_terms(corpus, by), size, by).select(*by, "doc", "term", "tfidf")
 
 
-def tfidf_of_whole_texts(texts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The same scores when each row is a whole document, with one large shuffle, not three."""
-    holdings = texts.select(*by, F.explode(distinct_terms_of("text")).alias("term"))
-    frequencies = count_rows(holdings, [*by, "term"], "df")
+def _holdings(texts: DataFrame, by: Sequence[str]) -> DataFrame:
+    return texts.select(*by, "doc", F.explode(distinct_terms_of("text")).alias("term"))
+
+
+def _weigh_in_ranges(texts: DataFrame, term_weights: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Counts with their ``idf``, in ranges of documents. Texts are shuffled before being split.
+
+    The weights of common terms are broadcast. Any other weight travels to each document that needs
+    it as a text of one word.
+    """
+    term_weights, keys = ensure_materialized(term_weights), [*by, "term"]
+    is_common = _is_common(term_weights)
+    common = F.broadcast(term_weights.where(is_common))
+    others = join_on_group(_holdings(texts, by), common, keys, "left_anti")
+    words = _join_weights(others, term_weights.where(~is_common), by).select(
+        *by, "doc", F.col("term").alias("text"), F.col("idf").alias("_sent")
+    )
+    both = texts.select(*by, "doc", "text", F.lit(True).alias("_is_text"))
+    both = in_ranges(both.unionByName(words, allowMissingColumns=True), document_name())
+    counts = (
+        count_whole_texts(both, [*by, "_is_text", "_sent"])
+        .withColumn("_sent", F.max("_sent").over(Window.partitionBy("doc", "term", *by)))
+        .where("_is_text")
+    )
+    return join_on_group(counts, common, keys, "left").withColumn("idf", F.coalesce("idf", "_sent"))
+
+
+def tfidf_of_whole_texts(
+    texts: DataFrame, by: Sequence[str] = (), *, ordered: bool = False
+) -> DataFrame:
+    """The same scores when each row is a whole document, with one large shuffle, not three.
+
+    With ``ordered`` the rows come sorted by document, then term.
+    """
+    frequencies = count_rows(_holdings(texts, by), [*by, "term"], "df")
     term_weights = _with_idf(frequencies, texts.groupBy(*by).agg(F.count("*").alias("n_docs")), by)
-    weighted = attach_idf(count_whole_texts(texts, by), term_weights, by)
-    return weighted.select(*by, "doc", "term", (F.col("tf") * F.col("idf")).alias("tfidf"))
+    if ordered and is_large_table(texts):
+        weighted = _weigh_in_ranges(texts, term_weights, by)
+    else:
+        weighted = attach_idf(count_whole_texts(texts, by), term_weights, by)
+    scores = weighted.select(*by, "doc", "term", (F.col("tf") * F.col("idf")).alias("tfidf"))
+    return scores.orderBy("doc", "term") if ordered else scores
 
 
 def preview_scores(counts: DataFrame, n_docs: int) -> DataFrame:

@@ -233,8 +233,8 @@ def write_tfidf(
 ) -> DataFrame:
     """Export the scores of ``documents`` as text, and read them back."""
     output = output or new_path(spark, "scores")
-    scores = scoring.tfidf_of_whole_texts(_numbered_documents(spark, data_dir))
-    line_files.write_tfidf(scores, output, **options)
+    scores = scoring.tfidf_of_whole_texts(_numbered_documents(spark, data_dir), ordered=True)
+    line_files.write_tfidf(scores, output, presorted=True, **options)
     return line_files.read_tfidf(spark, output)
 
 

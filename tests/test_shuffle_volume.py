@@ -129,3 +129,17 @@ def test_rows_that_share_an_id_are_still_one_document(spark, tmp_path, as_if_lar
 
 def test_lines_meet_their_scores_without_shuffling_their_words(spark, wordy_dir, as_if_large):
     assert _shuffles_per_posting(spark, lambda: _check(spark, wordy_dir, "key_lines")) < 2.5
+
+
+def test_exported_scores_are_ordered_by_shuffling_texts(spark, wordy_dir, as_if_large, output):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        moved = _shuffles_per_posting(
+            spark, lambda: _check(spark, wordy_dir, "write_tfidf", output)
+        )
+    assert moved < 0.5
+    _assert_sorted(output, 0, 1)
+
+
+def test_awkward_texts_are_exported_alike_when_large(spark, awkward_dir, as_if_large, monkeypatch):
+    monkeypatch.setattr(scoring, "MAX_COMMON_TERMS", 3)
+    _check(spark, awkward_dir, "write_tfidf")
