@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termloom.operators.ordering import concat_in_order, number_rows
+from termloom.operators.ordering import collect_in_order, number_rows
 from termloom.operators.scoring import (
     attach_idf,
     inverse_document_frequency,
@@ -53,18 +53,14 @@ def numbered_vocabulary(counts: DataFrame, n_docs: int) -> DataFrame:
 def sparse_vectors(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """One row per document: ``norm``, ascending ``term_ids`` and their unit-length ``weights``."""
     # The document length cancels out of a unit vector, so it is summed along, not joined in.
-    weight = F.col("n") * F.col("idf")
-    pieces = attach_idf(counts, vocabulary).withColumns(
-        {"entries": F.array(F.struct("term_id", weight.alias("weight"))), "square": weight * weight}
-    )
-    vectors = concat_in_order(
-        pieces, ["doc"], "term_id", "entries", F.flatten, sums=["n", "square"]
-    )
+    weighted = attach_idf(counts, vocabulary).withColumn("weight", F.col("n") * F.col("idf"))
+    sums = {"n_words": F.col("n"), "square": F.col("weight") * F.col("weight")}
+    vectors = collect_in_order(weighted, ["doc"], ["term_id", "weight"], "entries", sums)
     length = F.sqrt("square")
     weights = F.transform("entries.weight", lambda w: F.when(length > 0, w / length).otherwise(0.0))
     return vectors.select(
         "doc",
-        (length / F.col("n")).alias("norm"),
+        (length / F.col("n_words")).alias("norm"),
         F.col("entries.term_id").alias("term_ids"),
         weights.alias("weights"),
     )

@@ -20,7 +20,7 @@ from termloom.plans.inputs import corpus_counts, run_on_lines, text_folder
 from termloom.sources.filesystem import check_outputs
 from termloom.sources.line_files import read_lines, read_tfidf
 from termloom.sources.tables import Tables, store_table
-from termloom.workspace import materialize, new_path
+from termloom.workspace import ensure_materialized, new_path
 
 
 def tfidf(
@@ -196,7 +196,7 @@ def sparse_tfidf_vectors(
     """Store a numbered ``vocabulary`` and the documents' unit ``vectors`` over it, as tables."""
     tables, output = Tables(spark, data_dir), output or new_path(spark, "vectors")
     check_outputs(spark, [output], overwrite=overwrite)
-    counts = materialize(corpus_counts(tables))
+    counts = ensure_materialized(corpus_counts(tables))
     vocabulary = features.numbered_vocabulary(counts, tables.n_entries())
     vocabulary = store_table(vocabulary, f"{output}/vocabulary", overwrite=overwrite)
     vectors = features.sparse_vectors(counts, vocabulary)

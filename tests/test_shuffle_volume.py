@@ -143,3 +143,8 @@ def test_exported_scores_are_ordered_by_shuffling_texts(spark, wordy_dir, as_if_
 def test_awkward_texts_are_exported_alike_when_large(spark, awkward_dir, as_if_large, monkeypatch):
     monkeypatch.setattr(scoring, "MAX_COMMON_TERMS", 3)
     _check(spark, awkward_dir, "write_tfidf")
+
+
+def test_vectors_are_gathered_in_one_shuffle(spark, wordy_dir, as_if_large):
+    moved = _shuffles_per_posting(spark, lambda: _check(spark, wordy_dir, "sparse_tfidf_vectors"))
+    assert moved < 2
