@@ -148,3 +148,16 @@ def test_awkward_texts_are_exported_alike_when_large(spark, awkward_dir, as_if_l
 def test_vectors_are_gathered_in_one_shuffle(spark, wordy_dir, as_if_large):
     moved = _shuffles_per_posting(spark, lambda: _check(spark, wordy_dir, "sparse_tfidf_vectors"))
     assert moved < 2
+
+
+def _largest_share(spark, data_dir: str, name: str, monkeypatch) -> float:
+    """The greatest share of the postings that a stage reads per task, given tables for 48 tasks."""
+    n_tasks = max(48, 2 * spark.sparkContext.defaultParallelism + 1)
+    monkeypatch.setattr(skew, "input_bytes", lambda _: n_tasks * 5000)
+    stages = _stages(spark, lambda: _check(spark, data_dir, name))
+    most_rows = max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages)
+    return most_rows / N_POSTINGS
+
+
+def test_gaps_are_encoded_in_tasks_that_follow_the_size(spark, wordy_dir, as_if_large, monkeypatch):
+    assert _largest_share(spark, wordy_dir, "gap_encoded_postings", monkeypatch) < 0.3
