@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termloom.operators.changes import is_known_op, is_put, version, winning_changes
-from termloom.operators.skew import salted_join
+from termloom.operators.skew import salted_join, sort_tasks
 from termloom.operators.terms import count_terms
 from termloom.sources.keyed import BUCKET_ROWS, KeyedTable
 from termloom.sources.segments import SegmentedTable
@@ -27,7 +27,9 @@ def _latest_versions(rows: DataFrame) -> DataFrame:
 
 
 def _current(rows: DataFrame) -> DataFrame:
-    dated = salted_join(rows, _latest_versions(rows), ["doc"], salt_by="term", how="left")
+    dated = salted_join(
+        rows, _latest_versions(rows), ["doc"], salt_by="term", how="left", n_tasks=sort_tasks(rows)
+    )
     return dated.where(F.col("change_id").eqNullSafe(F.col("latest.change_id"))).drop("latest")
 
 

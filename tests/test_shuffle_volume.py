@@ -161,3 +161,9 @@ def _largest_share(spark, data_dir: str, name: str, monkeypatch) -> float:
 
 def test_gaps_are_encoded_in_tasks_that_follow_the_size(spark, wordy_dir, as_if_large, monkeypatch):
     assert _largest_share(spark, wordy_dir, "gap_encoded_postings", monkeypatch) < 0.3
+
+
+def test_versions_are_read_in_tasks_that_follow_the_size(
+    spark, wordy_dir, as_if_large, monkeypatch
+):
+    assert _largest_share(spark, wordy_dir, "index_upsert", monkeypatch) < 0.3
