@@ -27,6 +27,7 @@ def _publish(rows: DataFrame, write: Callable[..., None], output: str, **options
     write_with_report(rows, holds_any("doc", FIELD_SEPARATORS), write, output, **options)
 
 
+@scratch_scope()
 def score_corpus(
     corpus: DataFrame,
     output: str,
@@ -41,6 +42,7 @@ def score_corpus(
     _publish(scores, write_tfidf, output, overwrite=overwrite, single_file=single_file)
 
 
+@scratch_scope()
 def store_term_idf(
     corpus: DataFrame,
     output: str,

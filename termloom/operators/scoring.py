@@ -128,7 +128,8 @@ def score_counts(counts: DataFrame, n_docs: int | DataFrame, by: Sequence[str] =
 def tfidf(corpus: DataFrame, n_docs: int | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Corpus to ``doc, term, tfidf``. By default ``n_docs`` counts the corpus's documents."""
     size = corpus_size(corpus, by) if n_docs is None else n_docs
-    return score_counts(count_terms(corpus, by), size, by).select(*by, "doc", "term", "tfidf")
+    counts = count_terms(corpus, by, keep_lengths=True)
+    return score_counts(counts, size, by).select(*by, "doc", "term", "tfidf")
 
 
 def _holdings(texts: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -167,3 +167,8 @@ def test_versions_are_read_in_tasks_that_follow_the_size(
     spark, wordy_dir, as_if_large, monkeypatch
 ):
     assert _largest_share(spark, wordy_dir, "index_upsert", monkeypatch) < 0.3
+
+
+def test_scores_are_shuffled_only_to_be_sorted(spark, wordy_dir, as_if_large, output):
+    assert _shuffles_per_posting(spark, lambda: _check(spark, wordy_dir, "tfidf", output)) < 2
+    _assert_sorted(output, 0, 1)
