@@ -7,28 +7,23 @@ scoring and search never build whole lists.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termloom.functions.arrays import evaluated_once
 from termloom.functions.records import entry_text
 from termloom.functions.text import fold_case
 from termloom.functions.weights import mean_count
-from termloom.operators.ordering import concat_in_order
+from termloom.operators.ordering import collect_in_order, concat_in_order
 from termloom.operators.terms import add_up_counts, count_terms
 
-_TOTALS = ("cf", "df")
-
 
-def _with_totals(counts: DataFrame) -> DataFrame:
-    return counts.withColumns({"cf": F.col("n"), "df": F.lit(1).cast("long")})
+def _totals() -> dict[str, Column]:
+    return {"cf": F.col("n"), "df": F.lit(1).cast("long")}
 
 
-def _typed_lists(counts: DataFrame, sums: Sequence[str] = ()) -> DataFrame:
-    pieces = _with_totals(counts).withColumn("postings", F.array(F.struct("doc", "n")))
-    return concat_in_order(pieces, ["term"], "doc", "postings", F.flatten, sums=sums)
+def _typed_lists(counts: DataFrame) -> DataFrame:
+    return collect_in_order(counts, ["term"], ["doc", "n"], "postings", _totals())
 
 
 def _index(lists: DataFrame, postings: str) -> DataFrame:
@@ -37,17 +32,17 @@ def _index(lists: DataFrame, postings: str) -> DataFrame:
 
 def posting_lists(counts: DataFrame) -> DataFrame:
     """``term, postings``, the postings being an array of ``doc, n`` ordered by document."""
-    return _typed_lists(counts)
+    return _typed_lists(counts).select("term", "postings")
 
 
 def inverted_index(corpus: DataFrame) -> DataFrame:
     """Corpus to ``term, avg_freq, postings``."""
-    return _index(_typed_lists(count_terms(corpus), _TOTALS), "postings")
+    return _index(_typed_lists(count_terms(corpus)), "postings")
 
 
 def index_from_counts(partial_counts: DataFrame) -> DataFrame:
     """The same index from pre-counted ``doc, term, n`` rows, in which a pair may repeat."""
-    return _index(_typed_lists(add_up_counts(partial_counts), _TOTALS), "postings")
+    return _index(_typed_lists(add_up_counts(partial_counts)), "postings")
 
 
 def text_index(counts: DataFrame) -> DataFrame:
@@ -55,9 +50,10 @@ def text_index(counts: DataFrame) -> DataFrame:
 
     Spelling each posting before the lists are gathered keeps a common term's list compact.
     """
-    pieces = _with_totals(counts).withColumn("postings_text", entry_text(F.col("doc"), F.col("n")))
+    totals = _totals()
+    pieces = counts.withColumns({**totals, "postings_text": entry_text(F.col("doc"), F.col("n"))})
     lists = concat_in_order(
-        pieces, ["term"], "doc", "postings_text", lambda run: F.array_join(run, ""), sums=_TOTALS
+        pieces, ["term"], "doc", "postings_text", lambda run: F.array_join(run, ""), sums=[*totals]
     )
     return _index(lists, "postings_text")
 
@@ -71,5 +67,5 @@ def case_folded_index(counts: DataFrame) -> DataFrame:
         "doc", F.col("term").alias("word"), evaluated_once(fold_case("term")).alias("term"), "n"
     ).where(F.col("term") != "")
     forms = folded.groupBy("term").agg(F.count_distinct("word").alias("n_forms"))
-    lists = _typed_lists(add_up_counts(folded), ["cf"])
+    lists = _typed_lists(add_up_counts(folded))
     return lists.join(forms, "term", "left").select("term", "n_forms", "cf", "postings")

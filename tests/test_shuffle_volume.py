@@ -172,3 +172,11 @@ def test_versions_are_read_in_tasks_that_follow_the_size(
 def test_scores_are_shuffled_only_to_be_sorted(spark, wordy_dir, as_if_large, output):
     assert _shuffles_per_posting(spark, lambda: _check(spark, wordy_dir, "tfidf", output)) < 2
     _assert_sorted(output, 0, 1)
+
+
+def test_typed_lists_are_gathered_in_one_shuffle(spark, wordy_dir, as_if_large):
+    def index():
+        _check(spark, wordy_dir, "table_inverted_index")
+
+    with session_settings(spark, {skew.HOT_KEY_ROWS: "150"}):
+        assert _shuffles_per_posting(spark, index) < 1.5
