@@ -8,6 +8,7 @@ import pytest
 from termloom.learning import renumbering
 from termloom.operators import scoring, skew, terms
 from termloom.sources.tables import Tables
+from termloom.streaming.corpus import LiveTfidf
 from termloom.workspace import materialize
 from tests import awkward_tables
 from tests.catalogue import QUERIES, STATEMENTS
@@ -180,3 +181,8 @@ def test_typed_lists_are_gathered_in_one_shuffle(spark, wordy_dir, as_if_large):
 
     with session_settings(spark, {skew.HOT_KEY_ROWS: "150"}):
         assert _shuffles_per_posting(spark, index) < 1.5
+
+
+def test_streamed_counts_are_scored_in_one_shuffle(spark, wordy_dir, as_if_large, output):
+    _check(spark, wordy_dir, "stream_tfidf", output)
+    assert _shuffles_per_posting(spark, lambda: LiveTfidf(spark, output).result().toArrow()) < 2
